@@ -1,0 +1,60 @@
+"""Small file operations on whatever file system Spark is configured for."""
+
+import secrets
+import uuid
+from collections.abc import Iterator
+from contextlib import closing, contextmanager
+
+from py4j.java_gateway import JavaObject
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+
+
+def exists(spark: SparkSession, pattern: str) -> bool:
+    """Whether anything matches the path or glob."""
+    system, path = _resolve(spark, pattern)
+    return bool(system.globStatus(path))
+
+
+def make_folder(spark: SparkSession, location: str) -> None:
+    system, path = _resolve(spark, location)
+    system.mkdirs(path)
+
+
+def read_note(spark: SparkSession, location: str) -> str:
+    """The text of a small file, empty if there is none."""
+    system, path = _resolve(spark, location)
+    if not system.exists(path):
+        return ""
+    with closing(system.open(path)) as stream:
+        return bytes(stream.readAllBytes()).decode()
+
+
+def write_note(spark: SparkSession, location: str, text: str) -> None:
+    system, path = _resolve(spark, location)
+    with closing(system.create(path, True)) as stream:
+        stream.write(text.encode())
+
+
+@contextmanager
+def staging_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """A new folder that readers of ``parent`` skip. It is removed only if the block succeeds."""
+    location = f"{parent}/_staging_{uuid.uuid4().hex}"
+    system, path = _resolve(spark, location)
+    system.mkdirs(path)
+    yield location
+    system.delete(path, True)
+
+
+def appending(rows: DataFrame) -> DataFrameWriter:
+    """A writer that appends these rows and nothing else.
+
+    Hadoop's committer publishes all finished tasks under its attempt number. With the default
+    number that includes the tasks of an earlier job that was killed before it could commit.
+    """
+    attempt = 1 + secrets.randbelow(2**31 - 1)
+    return rows.write.mode("append").option("mapreduce.job.application.attempt.id", attempt)
+
+
+def _resolve(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
+    path = spark._jvm.org.apache.hadoop.fs.Path(location)
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
