@@ -1,16 +1,21 @@
 """Summaries of the curated approaches over time."""
 
+import math
+from collections import Counter
 from datetime import date
+from itertools import product
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from skyledger.datasets import APPROACHES, FEED_WINDOW_DAYS
 from skyledger.functions import measures, times
+from skyledger.operators.cuts import array_literal
 from skyledger.operators.percentiles import exact_percentiles, focused_tally
 
 # Each class holds the diameters, in km, below its bound and not in an earlier class.
-SIZE_CLASSES = (("tiny", 0.01), ("small", 0.1), ("medium", 1.0))
+SIZE_CLASSES = {"tiny": 0.01, "small": 0.1, "medium": 1.0, "large": math.inf}
 
 
 def feed_window(approaches: DataFrame, run_date: date, days: int = FEED_WINDOW_DAYS) -> DataFrame:
@@ -72,33 +77,43 @@ def weekly_outlook(approaches: DataFrame, days: int = FEED_WINDOW_DAYS) -> DataF
 
 
 def size_hazard_totals(approaches: DataFrame) -> DataFrame:
-    """Approaches by year, size class and hazard, with every subtotal labelled ``all``."""
-    size_class = F.when(F.isnull("diameter_km"), "unknown")
-    for name, bound in SIZE_CLASSES:
-        size_class = size_class.when(F.col("diameter_km") < bound, name)
-    labels = {
-        "year": F.lpad(F.year("reference_date").cast("string"), 4, "0"),
-        "size_class": size_class.otherwise("large"),
-        "hazard_label": measures.hazard_label(F.col("is_hazardous")),
-    }
-    # Collapsing each object's rows first leaves less for the cube to multiply by eight.
-    per_object = (
-        approaches.withColumns(labels)
-        .groupBy(*labels, "object_id")
+    """Approaches by year, size class and hazard, with every subtotal labelled ``all``.
+
+    ``CUBE`` with a distinct count would shuffle each object eight times. Instead each pair of size
+    and hazard is a bit, an object is the union of its bits, and only tallies of those are expanded.
+    """
+    sizes = [*SIZE_CLASSES, "unknown"]
+    bits = {kind: 1 << place for place, kind in enumerate(product(sizes, measures.HAZARD_LABELS))}
+    size = sum((F.col("diameter_km") >= bound).cast("int") for bound in SIZE_CLASSES.values())
+    is_harmless = ~measures.is_flagged(F.col("is_hazardous"))
+    place = 2 * F.coalesce(size, F.lit(sizes.index("unknown"))) + is_harmless.cast("int")
+    labelled = approaches.withColumn("bits", F.call_function("shiftleft", F.lit(1), place)).withColumn(
+        "year", F.explode(F.array(F.year("reference_date"), F.lit(None)))
+    )
+    rows = labelled.groupBy("year", "bits").agg(
+        F.count("*").alias("approaches"),
+        F.min("distance_km").alias("min_distance_km"),
+        F.sum(F.col("velocity_kms").cast("double")).alias("velocity_sum"),
+        F.count("velocity_kms").alias("velocities"),
+    )
+    objects = (
+        labelled.groupBy("year", "object_id")
+        .agg(F.bit_or("bits").alias("bits"))
+        .groupBy("year", "bits")
+        .agg(F.count("*").alias("objects"))
+    )
+    return (
+        rows.unionByName(objects, allowMissingColumns=True)
+        .select("*", F.inline(_subtotals(bits)))
+        .where("bits & covered != 0")
+        .groupBy(F.coalesce(F.lpad("year", 4, "0"), F.lit("all")).alias("year"), "size_class", "hazard_label")
         .agg(
-            F.count("*").alias("approaches"),
-            F.min("distance_km").alias("min_distance_km"),
-            F.sum(F.col("velocity_kms").cast("double")).alias("velocity_sum"),
-            F.count("velocity_kms").alias("velocities"),
+            F.sum("approaches").alias("approaches"),
+            F.sum("objects").alias("objects"),
+            F.min("min_distance_km").alias("min_distance_km"),
+            F.try_divide(F.sum("velocity_sum"), F.sum("velocities")).alias("mean_velocity_kms"),
         )
     )
-    totals = per_object.cube(*labels).agg(
-        F.sum("approaches").alias("approaches"),
-        F.count_distinct("object_id").alias("objects"),
-        F.min("min_distance_km").alias("min_distance_km"),
-        F.try_divide(F.sum("velocity_sum"), F.sum("velocities")).alias("mean_velocity_kms"),
-    )
-    return totals.fillna("all", list(labels))
 
 
 def monthly_distance_percentiles(
@@ -113,3 +128,12 @@ def monthly_distance_percentiles(
         "measured",
         *(measures.lunar_distances(F.col(name)).alias(name) for name in named),
     )
+
+
+def _subtotals(bits: dict[tuple[str, str], int]) -> Column:
+    """Each pair of size class and hazard label, either of which may be ``all``, with its bits."""
+    covered = Counter()
+    for (size, hazard), bit in bits.items():
+        covered.update(dict.fromkeys(product((size, "all"), (hazard, "all")), bit))
+    schema = StructType.fromDDL("size_class string, hazard_label string, covered int")
+    return array_literal([dict(zip(schema.names, (*pair, bit))) for pair, bit in covered.items()], schema)

@@ -88,9 +88,12 @@ def parse_object(text: Column, schema: StructType) -> Column:
 def parse_by_level(text: Column, schema: DataType) -> Column:
     """The slow way to parse, for JSON in which one misshapen value would void a whole map or list."""
     if isinstance(schema, StructType):
-        shallow = StructType([StructField(name, StringType()) for name in schema.names])
-        members = F.from_json(text, shallow, STRICT)
-        return F.struct(*(parse_by_level(members[f.name], f.dataType).alias(f.name) for f in schema))
+        deep = [field for field in schema if _holds_collection(field.dataType)]
+        shallow = [StructField(f.name, StringType()) if f in deep else f for f in schema]
+        parsed = members = F.from_json(text, StructType(shallow), STRICT)
+        for field in deep:
+            parsed = parsed.withField(field.name, parse_by_level(members[field.name], field.dataType))
+        return parsed
     if isinstance(schema, ArrayType):
         elements = F.from_json(text, "array<string>", STRICT)
         return F.transform(elements, lambda element: parse_by_level(element, schema.elementType))
@@ -100,6 +103,12 @@ def parse_by_level(text: Column, schema: DataType) -> Column:
     return text
 
 
+def _holds_collection(schema: DataType) -> bool:
+    if isinstance(schema, StructType):
+        return any(_holds_collection(field.dataType) for field in schema)
+    return isinstance(schema, ArrayType | MapType)
+
+
 def _after_first(text: Column, last: Column, element_type: str) -> Column:
     pair = F.concat(F.lit("["), text, F.lit(","), last, F.lit("]"))
     return F.slice(F.from_json(pair, f"array<{element_type}>", STRICT), 2, 2)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from skyledger.datasets import APPROACHES, DATASETS, STAGED_ORDER, Dataset
 from skyledger.jobs.load import first_fitting
 from skyledger.operators.dedup import keep_first, keep_last, unseen
+from skyledger.operators.lookup import Lookup
 from skyledger.session import cached, materialize, side_by_side
 from skyledger.sources import landing, storage
 from skyledger.sources.tables import curated_table
@@ -26,11 +27,12 @@ def archive_landing(spark: SparkSession, data_dir: str, archive_dir: str) -> Non
     """
 
     def archive(dataset: Dataset) -> None:
-        texts = keep_first(landing.read_texts(spark, data_dir, dataset), ["file_name"], ["document"])
+        texts = landing.read_texts(spark, data_dir, dataset)
         if storage.exists(spark, f"{landing.bundle_folder(archive_dir, dataset)}/landing_day=*"):
             texts = unseen(texts, landing.read_texts(spark, archive_dir, dataset), ["file_name"])
-        by_day = texts.select("*", _landing_day()).hint("rebalance", "landing_day")
-        landing.append_bundles(by_day, archive_dir, dataset, partition_by=["landing_day"])
+        # Ranges of names give a quiet day one file and spread a busy one over many.
+        distinct = keep_first(texts.repartitionByRange("file_name"), ["file_name"], ["file_name"])
+        landing.append_bundles(distinct.select("*", _landing_day()), archive_dir, dataset, ["landing_day"])
 
     side_by_side(spark, archive, DATASETS)
 
@@ -66,7 +68,7 @@ def merge_latest_forecasts(staged: DataFrame, tables_dir: str) -> DataFrame:
         compared = newest.join(stored, key, "left").select(*table.schema.names, action.alias("action"))
         changes = materialize(compared.where("action IS NOT NULL"))
     table.upsert(changes)
-    merged = table.read().join(changes.select(*key, "action"), key, "left")
+    merged = Lookup(changes.select(*key, "action"), key).join(table.read(), "left")
     return merged.select(*table.schema.names, F.coalesce("action", F.lit("unchanged")).alias("action"))
 
 

@@ -20,7 +20,7 @@ _FIT_SCHEMA = (
     "median_error_deg double, first_unix long, last_unix long"
 )
 _TRIAL_RATES = 2 * np.pi / np.linspace(*PERIOD_RANGE_S, 81)
-_SCORED_READINGS = 96
+_SEARCH_READINGS = 100
 _MOST_STARTS = 40
 _REFINEMENTS = 12
 _GOOD_FIT_DEG = 0.005
@@ -111,23 +111,27 @@ class _Track:
     latitudes: np.ndarray
 
     def fit(self) -> tuple[float, float, float, float]:
-        """Period, inclination, node and median error, from random starts until one fits well."""
+        """Period, inclination, node and median error, from random starts until one fits well.
+
+        Starts are searched on an outline of the day, then judged and refined on all its readings.
+        """
         generator = np.random.default_rng(0)
+        every = max(len(self.seconds) // _SEARCH_READINGS, 1)
+        outline = _Track(self.seconds[::every], self.latitudes[::every])
         found = []
-        for _ in range(_MOST_STARTS):
-            wave = self._refine(self._start(generator))
-            found.append((np.median(self._errors(*wave)), *wave))
-            if found[-1][0] <= _GOOD_FIT_DEG:
-                break
-        error, a, b, rate = min(found)
+        while len(found) < _MOST_STARTS and not (found and found[-1][0] <= _GOOD_FIT_DEG):
+            found.append(self._scored(outline._refine(outline._start(generator))))
+        error, a, b, rate = min(*found, self._scored(self._refine(np.array(min(found)[1:]))))
         period = np.clip(2 * np.pi / rate, *PERIOD_RANGE_S)
         inclination = np.degrees(np.arcsin(min(np.hypot(a, b), 1)))
         return period, inclination, (np.arctan2(-b, a) / rate + period) % period, error
 
-    def _errors(self, a: np.ndarray, b: np.ndarray, rate: np.ndarray, every: int = 1) -> np.ndarray:
-        phases = rate * self.seconds[::every]
-        heights = np.clip(a * np.sin(phases) + b * np.cos(phases), -1, 1)
-        return np.abs(np.degrees(np.arcsin(heights)) - self.latitudes[::every])
+    def _errors(self, a: np.ndarray, b: np.ndarray, rate: np.ndarray) -> np.ndarray:
+        heights = np.clip(np.hypot(a, b) * np.sin(rate * self.seconds + np.arctan2(b, a)), -1, 1)
+        return np.abs(np.degrees(np.arcsin(heights)) - self.latitudes)
+
+    def _scored(self, wave: np.ndarray) -> tuple[float, ...]:
+        return np.median(self._errors(*wave)), *wave
 
     def _start(self, generator: np.random.Generator) -> np.ndarray:
         """Of the waves through two random readings, one for each trial period, the best."""
@@ -136,7 +140,7 @@ class _Track:
         bases = np.stack([np.sin(phases), np.cos(phases)], axis=2)
         amplitudes = np.linalg.pinv(bases) @ np.sin(np.radians(self.latitudes[pair]))
         waves = np.column_stack([amplitudes, _TRIAL_RATES])
-        errors = self._errors(*waves.T[:, :, None], every=max(len(self.seconds) // _SCORED_READINGS, 1))
+        errors = self._errors(*waves.T[:, :, None])
         return waves[np.median(errors, axis=1).argmin()]
 
     def _refine(self, wave: np.ndarray) -> np.ndarray:

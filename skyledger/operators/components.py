@@ -25,18 +25,20 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK)
 def _roots(edges: DataFrame, edges_per_task: int, seed: int) -> DataFrame:
     """``(node, root)``, where two nodes share a root exactly if they are connected.
 
-    Each pass merges every node into the neighbour with the least hash. That shrinks chains and
-    hubs alike by a constant factor on average, so the passes grow with the logarithm of the size.
+    Each pass merges every node into the neighbour that drew the least lot. That shrinks any graph
+    by a constant factor on average, so the passes grow with the logarithm of its size. The first
+    pass goes by name instead, which collapses stars around their smallest node at once.
     What is left once it has been counted small enough is finished in memory.
     """
     edges = materialize(edges.where(F.col("node") != F.col("other")).distinct())
     if edges.count() <= edges_per_task:
         return edges.coalesce(1).mapInPandas(_union_find, "node string, root string")
 
-    ends = F.array("node", "other")
-    drawn = F.array_min(F.transform(ends, lambda end: F.struct(F.xxhash64(end, F.lit(seed)), end.alias("end"))))
+    ends = ("node", "other")
+    lots = {end: F.xxhash64(end, F.lit(seed)) if seed else F.lit(0) for end in ends}
+    drawn = F.least(*(F.struct(lots[end].alias("lot"), F.col(end).alias("end")) for end in ends))
     leaders = Lookup(
-        edges.select(F.explode(ends).alias("node"), drawn.alias("drawn"))
+        edges.select(F.explode(F.array(*ends)).alias("node"), drawn.alias("drawn"))
         .groupBy("node")
         .agg(F.min("drawn")["end"].alias("leader")),
         ["node"],

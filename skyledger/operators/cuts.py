@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StructType
 
+from skyledger.functions.evaluation import computed_once
 from skyledger.session import task_count
 
 RANGES_PER_TASK = 4
@@ -48,16 +49,18 @@ class Cuts:
         places = sorted({len(sample) * part // ranges for part in range(ranges)} - {0})
         return cls(points.schema, [tuple(sample[place]) for place in places])
 
-    def range_number(self) -> Column:
-        """How many cuts lie at or before the row, found by binary search."""
-        cuts, point = self._literal(), F.struct(*self.point_type.names)
-        steps = [2**power for power in reversed(range(len(self.points).bit_length()))] or [1]
-
-        def advance(passed: Column, step: Column) -> Column:
-            ahead = passed + step
-            return F.when(F.try_element_at(cuts, ahead) <= point, ahead).otherwise(passed)
-
-        return F.aggregate(F.lit(steps), F.lit(0), advance)
+    def with_range_number(self, rows: DataFrame, name: str, only: Column | None = None) -> DataFrame:
+        """Add how many cuts lie at or before each row; 0 for rows that don't meet ``only``.
+
+        The binary search is unrolled into projections, which keeps it in generated code.
+        """
+        cuts, point, passed = self._literal(), F.struct(*self.point_type.names), F.col(name)
+        search = rows.withColumns({"_point": point if only is None else F.when(only, point), name: F.lit(0)})
+        for power in reversed(range(len(self.points).bit_length())):
+            ahead = passed + 2**power
+            is_passed = F.try_element_at(cuts, ahead) <= F.col("_point")
+            search = search.withColumn(name, F.when(is_passed, ahead).otherwise(passed))
+        return search.select(*rows.columns, computed_once(F.struct(name)))
 
     def is_on_cut(self, range_number: Column) -> Column:
         """Whether the row equals the cut that opens its range."""

@@ -23,9 +23,16 @@ def keep_last(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> Data
     return _keep_one(rows, key, order, F.max_by, [])
 
 
-def unseen(rows: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The rows whose key is not stored. Deduplicate them first, and the join has no hot key."""
-    return rows.join(stored.select(*key), list(key), "left_anti").select(*rows.columns)
+def unseen(rows: DataFrame, stored: DataFrame, key: Sequence[str], few: bool = False) -> DataFrame:
+    """The rows whose key is not stored. Deduplicate them first, and the join has no hot key.
+
+    ``few`` says that the caller has measured the rows' keys to be small enough to broadcast. The
+    stored keys, which must then be distinct, are scanned for them and never shuffled.
+    """
+    known = stored.select(*key)
+    if few:
+        known = F.broadcast(known.join(F.broadcast(rows.select(*key)), list(key), "left_semi"))
+    return rows.join(known, list(key), "left_anti").select(*rows.columns)
 
 
 def _keep_one(

@@ -51,9 +51,9 @@ def _prune_by_cells(points: DataFrame, columns: Sequence[str], count: int) -> Da
     spark = points.sparkSession
     first, second, third = columns
     side = min(RANGES_PER_TASK * task_count(spark), _MOST_STRIPES)
-    orders = ([first, second, third], [second, first, third])
-    numbers = [Cuts.estimate(points, order, side, count).range_number() for order in orders]
-    striped = points.withColumns(dict(zip(_STRIPES, numbers)))
+    striped = points
+    for stripe, order in zip(_STRIPES, ([first, second, third], [second, first, third])):
+        striped = Cuts.estimate(points, order, side, count).with_range_number(striped, stripe)
 
     cells = striped.groupBy(*_STRIPES).agg(F.min(third)).toArrow()
     across, down, least = (column.to_numpy() for column in cells.columns)

@@ -3,7 +3,7 @@
 from collections import Counter
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructField
 
@@ -16,15 +16,19 @@ _VALUE_BYTES = 16
 _ELEMENT_BYTES = 64
 
 
+def may_broadcast(spark: SparkSession, size_bytes: int) -> bool:
+    return size_bytes <= int(spark.conf.get(BROADCAST_SETTING, str(_DEFAULT_BROADCAST_BYTES)))
+
+
 class Lookup:
     """A measured table: broadcast if it is small, otherwise joined with its hot keys salted."""
 
     def __init__(self, table: DataFrame, key: Sequence[str]):
         self.table = materialize(table)
         self.key = list(key)
-        limit = table.sparkSession.conf.get(BROADCAST_SETTING, str(_DEFAULT_BROADCAST_BYTES))
         row_bytes = sum(map(_field_bytes, table.schema), F.lit(0))
-        self.is_small = (self.table.agg(F.sum(row_bytes)).first()[0] or 0) <= int(limit)
+        (total_bytes,) = self.table.agg(F.sum(row_bytes)).first()
+        self.is_small = may_broadcast(table.sparkSession, total_bytes or 0)
 
     def join(self, rows: DataFrame, how: str = "inner") -> DataFrame:
         """``rows.join(table, key, how)`` for an inner, left, semi or anti join."""

@@ -93,9 +93,10 @@ class Sequences:
         cuts = Cuts.estimate(hashed, [_KEY_HASH, *order])
         spans = Counter(point[0] for point in cuts.points)
         hot = [key_hash for key_hash, count in spans.items() if count > 1]
-        is_hot = F.xxhash64(*key).isin(hot) if hot else F.lit(False)
-        sliced = hashed.withColumn(_SLICE, F.when(is_hot, cuts.range_number()).otherwise(0))
-        return cls(sliced.drop(_KEY_HASH), key, order, is_hot)
+        if not hot:
+            return cls(rows.withColumn(_SLICE, F.lit(0)), key, order, F.lit(False))
+        is_hot = F.xxhash64(*key).isin(hot)
+        return cls(cuts.with_range_number(hashed, _SLICE, is_hot).drop(_KEY_HASH), key, order, is_hot)
 
     @classmethod
     def split_by(

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from skyledger.datasets import APPROACHES, DATASETS, POSITIONS, Dataset
 from skyledger.jobs import extract, maintenance, transform
 from skyledger.plans.workspace import Workspace
+from skyledger.session import on_all_cores
 from skyledger.sources.clean_csv import read_clean_csv, write_clean_csv
 from skyledger.sources.services import feed_service
 from skyledger.sources.snapshot import Snapshot
@@ -68,8 +69,8 @@ def transform_run(spark: SparkSession, snapshot_dir: str) -> DataFrame:
 def clean_csv_round_trip(spark: SparkSession, snapshot_dir: str) -> DataFrame:
     """Hand the staged approaches over as clean CSV and read them back."""
     work = Workspace(spark, snapshot_dir)
-    rows = blanks_as_null(work.snapshot.staged(APPROACHES).select(*APPROACHES.clean_columns))
-    write_clean_csv(rows, work.output_dir, APPROACHES)
+    rows = on_all_cores(work.snapshot.staged(APPROACHES).select(*APPROACHES.clean_columns))
+    write_clean_csv(blanks_as_null(rows), work.output_dir, APPROACHES)
     return read_clean_csv(spark, work.output_dir, APPROACHES)
 
 

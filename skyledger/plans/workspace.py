@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.datasets import Dataset
-from skyledger.session import new_workspace, side_by_side
+from skyledger.session import new_workspace, on_all_cores, side_by_side
 from skyledger.sources import landing
 from skyledger.sources.clean_csv import write_clean_csv
 from skyledger.sources.snapshot import Snapshot
@@ -45,11 +45,12 @@ class Workspace:
         return curated_table(self.spark, self.tables_dir, dataset).read()
 
     def _restore_documents(self, dataset: Dataset) -> None:
-        texts = landing.as_texts(self.snapshot.documents(dataset), dataset)
+        texts = landing.as_texts(on_all_cores(self.snapshot.documents(dataset)), dataset)
         landing.append_bundles(texts, self.data_dir, dataset)
 
     def _restore_staged(self, dataset: Dataset) -> None:
-        write_clean_csv(self.snapshot.staged(dataset), self.staged_path(dataset), dataset)
+        staged = on_all_cores(self.snapshot.staged(dataset))
+        write_clean_csv(staged, self.staged_path(dataset), dataset)
 
     def _restore_table(self, dataset: Dataset) -> None:
         table = curated_table(self.spark, self.tables_dir, dataset).ensure()

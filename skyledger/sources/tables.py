@@ -4,7 +4,7 @@ import json
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -14,6 +14,7 @@ from skyledger.operators.dedup import unseen
 from skyledger.sources import storage
 
 MONTH = "month"
+_DATE = "_date"
 
 
 @dataclass(frozen=True)
@@ -54,31 +55,49 @@ class MonthlyTable:
 
     def append(self, rows: DataFrame) -> None:
         """Add rows whose keys the caller knows to be distinct and new."""
-        storage.appending(self._laid_out(rows)).partitionBy(MONTH).parquet(self.path)
+        laid_out = self._in_ranges(rows.select(*self.schema.names)).drop(_DATE)
+        storage.appending(laid_out).partitionBy(MONTH).parquet(self.path)
 
     def upsert(self, rows: DataFrame) -> None:
         """Insert rows with distinct keys or replace the stored ones. Only their months change."""
         months = self.months_of(rows)
-        if months:
-            kept = unseen(self.read(months), rows, self.key)
-            self.replace_months(kept.unionByName(rows.select(*self.schema.names)), months)
+        if not months:
+            return
+        stored = self.read(months).withColumn("_is_old", F.lit(True))
+        both = self._in_ranges(stored.union(rows.select(*self.schema.names, F.lit(False))))
+        # The shuffle that lays the files out also brings a key's old and new row together.
+        place = F.row_number().over(Window.partitionBy(*self._file_order).orderBy("_is_old"))
+        self._rewrite(both.withColumn("_place", place).where("_place = 1"), months)
 
     def replace_months(self, rows: DataFrame, months: Collection[str]) -> None:
-        """Make ``rows``, which all lie in ``months``, the whole content of those months.
+        """Make ``rows``, which all lie in ``months``, the whole content of those months."""
+        self._rewrite(self._in_ranges(rows), months)
+
+    @property
+    def _file_order(self) -> list[str]:
+        return [MONTH, _DATE, *self.key]
+
+    @property
+    def _pending_note(self) -> str:
+        return f"{self.path}/_pending"
 
-        Overwriting a partition deletes it before the new files are in place. The new content is
-        therefore saved and noted first, so that :meth:`ensure` can redo the swap after a stop.
+    def _in_ranges(self, rows: DataFrame) -> DataFrame:
+        """Ranges of date and key give a small month one file and spread a crowded day over many."""
+        dated = rows.select("*", self.month, self.date.alias(_DATE))
+        return dated.repartitionByRange(*self._file_order).sortWithinPartitions(*self._file_order)
+
+    def _rewrite(self, laid_out: DataFrame, months: Collection[str]) -> None:
+        """Overwriting a partition deletes it before the new files are in place.
+
+        The new content is therefore saved and noted first, so that :meth:`ensure` can redo the
+        swap after a stop.
         """
         with storage.staging_folder(self.spark, self.path) as folder:
-            self._laid_out(rows).write.partitionBy(MONTH).parquet(f"{folder}/rows")
             pending = {"rows": f"{folder}/rows", "months": sorted(months)}
+            laid_out.select(*self.schema.names, MONTH).write.partitionBy(MONTH).parquet(pending["rows"])
             storage.write_note(self.spark, self._pending_note, json.dumps(pending))
             self._finish_rewrite()
 
-    @property
-    def _pending_note(self) -> str:
-        return f"{self.path}/_pending"
-
     def _finish_rewrite(self) -> None:
         note = storage.read_note(self.spark, self._pending_note)
         if not note:
@@ -95,11 +114,6 @@ class MonthlyTable:
         schema = StructType([*self.schema, StructField(MONTH, StringType())])
         return self.spark.read.schema(schema).parquet(path)
 
-    def _laid_out(self, rows: DataFrame) -> DataFrame:
-        """Rebalancing gives a small month one file and splits a large one over many tasks."""
-        by_month = rows.select(*self.schema.names, self.month).hint("rebalance", MONTH)
-        return by_month.sortWithinPartitions(MONTH, self.date)
-
 
 def curated_table(spark: SparkSession, tables_dir: str, dataset: Dataset) -> MonthlyTable:
     """The dataset's curated table under ``tables_dir``, which need not exist yet."""

@@ -6,6 +6,7 @@ can leave it until repeats and stored keys are gone.
 
 from collections.abc import Sequence
 from decimal import Decimal
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -40,11 +41,13 @@ def stored_key(dataset: Dataset) -> dict[str, Column]:
     return {name: _stored_value(dataset.field(name)) for name in dataset.key}
 
 
+@cache
 def fits(dataset: Dataset) -> Column:
     """Whether a clean row can be stored; never null."""
     return F.coalesce(*(_violation(field) for field in dataset.fields)).isNull()
 
 
+@cache
 def violations(dataset: Dataset) -> Column:
     """A ``(column_name, reason)`` for each value that is ``missing``, ``too_large`` or ``too_long``."""
     names = F.lit([field.name for field in dataset.fields]).alias("column_name")
@@ -52,6 +55,7 @@ def violations(dataset: Dataset) -> Column:
     return F.filter(F.arrays_zip(names, reasons), lambda found: found["reason"].isNotNull())
 
 
+@cache
 def _stored_value(field: Field) -> Column:
     value = F.col(field.name)
     match field.stored_type:
@@ -74,6 +78,7 @@ def _present(value: Column, kind: DataType) -> Column:
     return value
 
 
+@cache
 def _violation(field: Field) -> Column:
     value, stored = _present(F.col(field.name), field.clean_type), field.stored_type
     match stored:
