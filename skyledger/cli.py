@@ -191,7 +191,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
         return 0
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)
-    return int(_COMMANDS[command](session_builder().getOrCreate(), **options) is False)
+    spark = SparkSession.getActiveSession() or session_builder().getOrCreate()
+    return int(_COMMANDS[command](spark, **options) is False)
 
 
 def _parser() -> argparse.ArgumentParser:
