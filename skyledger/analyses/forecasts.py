@@ -87,7 +87,7 @@ def forecast_error_by_lead(staged: DataFrame) -> DataFrame:
     lead_days = F.datediff("reference_date", times.utc_date(F.unix_seconds("ingested_at")))
     error = F.abs(distance - F.col("final_km"))
     return (
-        salted_join(timed, finals, key, keys_like=staged)
+        salted_join(timed, finals, key, rows_like=staged)
         .where(F.struct(*STAGED_ORDER) != F.col("final_line"))
         .groupBy(lead_days.alias("lead_days"))
         .agg(

@@ -29,7 +29,7 @@ def load_audit(staged: DataFrame, stored: DataFrame, dataset: Dataset) -> DataFr
         stored.select(*key, F.lit(True).alias("is_stored")),
         key,
         "left",
-        keys_like=keyed,
+        rows_like=keyed,
     )
     # Rows of stored keys collapse by batch, the others by key, whose first batch inserts it.
     is_new = F.isnull("is_stored")

@@ -45,17 +45,24 @@ ORDER BY total_registros DESC, quadrante NULLS LAST;
 
 -- Hazardous approaches by velocity, unknown ones first. A plain RANK would sort them all in one
 -- task, so distinct velocities are ranked in bands of 1 km/s: the column's type allows a million
--- values per band at most. Adaptive execution splits a hot velocity in the last join.
+-- values per band at most. The salt spreads the rows of a common velocity in the last join.
 WITH hazardous AS (
-    SELECT *, coalesce(velocidade_kms, 1000000) AS speed FROM neo_objects WHERE is_perigoso = 1
+    SELECT *,
+           coalesce(velocidade_kms, 1000000) AS speed,
+           pmod(hash(neo_id, data_referencia), 1024) AS salt
+    FROM neo_objects
+    WHERE is_perigoso = 1
 ), speeds AS (
-    SELECT speed, floor(speed) AS band, count(*) AS ties FROM hazardous GROUP BY speed
+    SELECT speed, floor(speed) AS band, count(*) AS ties, collect_set(salt) AS salts
+    FROM hazardous
+    GROUP BY speed
 ), bands AS (
     SELECT band, sum(sum(ties)) OVER (ORDER BY band DESC) - sum(ties) AS faster
     FROM speeds
     GROUP BY band
 ), places AS (
-    SELECT speed, 1 + faster + sum(ties) OVER (PARTITION BY band ORDER BY speed DESC) - ties AS place
+    SELECT speed, salts,
+           1 + faster + sum(ties) OVER (PARTITION BY band ORDER BY speed DESC) - ties AS place
     FROM speeds JOIN bands USING (band)
 )
 SELECT neo_id,
@@ -66,5 +73,5 @@ SELECT neo_id,
        magnitude::decimal(8, 2) AS magnitude,
        data_referencia::string AS data_referencia,
        place AS ranking_velocidade
-FROM hazardous JOIN places USING (speed)
+FROM hazardous JOIN (SELECT speed, place, explode(salts) AS salt FROM places) USING (speed, salt)
 ORDER BY ranking_velocidade, neo_id, data_referencia;

@@ -25,6 +25,7 @@ _MOST_STARTS = 40
 _REFINEMENTS = 12
 _GOOD_FIT_DEG = 0.005
 _USABLE_FIT_DEG = 0.02
+_LEAST_READINGS_FOR_A_PERIOD = 20
 
 
 def fit_orbits(positions: DataFrame, least_readings: int = 60) -> DataFrame:
@@ -44,43 +45,56 @@ def fit_orbits(positions: DataFrame, least_readings: int = 60) -> DataFrame:
 
 
 def find_manoeuvres(positions: DataFrame, least_gain_s: float = 1.0) -> DataFrame:
-    """The times at which the orbit was raised, from lasting jumps in the daily period.
+    """The moments at which the orbit was raised, from lasting jumps in the daily period.
 
-    Drag shortens the period steadily, so a day's ``period_gain_s`` is measured against the usual
-    drift since the last fitted day. A jump that the neighbouring step undoes is a bad fit, not a
-    burn. The burn lies between ``earliest_unix`` and ``latest_unix``, the middles of the readings
-    on either side; several burns within one outage show as one.
+    Drag shortens the period steadily, so ``period_gain_s`` is measured against the usual drift
+    since the last fitted day. A jump that the neighbouring step undoes is a bad fit, not a burn.
+
+    The burn lies between ``earliest_unix`` and ``latest_unix``, the middles of the fitted readings
+    on either side. From the burn on, the station falls behind its old schedule at a known rate, and
+    how far behind it is gives ``manoeuvre_unix``. Several burns within one outage show as one.
     """
-    fits = _daily_fits(positions, least_readings=20).where(
+    fits = _daily_fits(positions, _LEAST_READINGS_FOR_A_PERIOD).where(
         (F.col("median_error_deg") <= _USABLE_FIT_DEG)
         & (F.col("last_unix") - F.col("first_unix") >= PERIOD_RANGE_S[1])
     )
+    middle, period = F.expr("(first_unix + last_unix) DIV 2"), F.col("period_s")
+    turns = (middle - F.col("day") * times.DAY - F.col("node_s")) / period
     # One row per calendar day is left, so a single window is safe.
     by_day = Window.orderBy("day")
-    middle, period = F.expr("(first_unix + last_unix) DIV 2"), F.col("period_s")
     steps = fits.select(
         "day",
         F.lag(middle).over(by_day).alias("earliest_unix"),
         middle.alias("latest_unix"),
         F.lag(period).over(by_day).alias("period_before_s"),
         period.alias("period_after_s"),
+        (turns - F.lag(turns).over(by_day)).alias("phase_shift"),
     )
-    change, elapsed = F.expr("period_after_s - period_before_s"), F.expr("latest_unix - earliest_unix")
-    drift = F.least(F.median(change / elapsed).over(Window.partitionBy()), F.lit(0.0))
-    gain = F.col("period_gain_s")
+
+    before, after = F.col("period_before_s"), F.col("period_after_s")
+    elapsed, gain = F.expr("latest_unix - earliest_unix"), F.col("period_gain_s")
+    usual_rate = F.median((after - before) / elapsed).over(Window.partitionBy())
     undone = F.least(F.lag(gain).over(by_day), F.lead(gain).over(by_day), F.lit(0.0))
-    return (
-        steps.withColumn("period_gain_s", change - drift * elapsed)
+    burns = (
+        steps.withColumn("drift_s", F.least(usual_rate, F.lit(0.0)) * elapsed)
+        .withColumn("period_gain_s", after - before - F.col("drift_s"))
         .withColumn("lasting_gain_s", gain + undone)
         .where(F.col("lasting_gain_s") >= least_gain_s)
-        .selectExpr(
-            "(earliest_unix + latest_unix) DIV 2 AS manoeuvre_unix",
-            "earliest_unix",
-            "latest_unix",
-            "period_before_s",
-            "period_after_s",
-            "period_gain_s",
-        )
+    )
+
+    # The phase is known only up to whole turns; take the lag nearest to that of a burn midway.
+    turns_if_last = elapsed / (before + F.col("drift_s") / 2)
+    most_lag = turns_if_last - elapsed / (after - F.col("drift_s") / 2)
+    beyond_half = turns_if_last - F.col("phase_shift") - most_lag / 2
+    share = 0.5 + (beyond_half - F.rint(beyond_half)) / most_lag
+    since_burn = (F.least(F.greatest(share, F.lit(0.0)), F.lit(1.0)) * elapsed).cast("long")
+    return burns.select(
+        (F.col("latest_unix") - since_burn).alias("manoeuvre_unix"),
+        "earliest_unix",
+        "latest_unix",
+        "period_before_s",
+        "period_after_s",
+        "period_gain_s",
     )
 
 

@@ -5,6 +5,7 @@ handles a row, never a result. Being literals, they stay the same when a lost ta
 """
 
 import json
+from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -49,6 +50,11 @@ class Cuts:
         places = sorted({len(sample) * part // ranges for part in range(ranges)} - {0})
         return cls(points.schema, [tuple(sample[place]) for place in places])
 
+    def hot_values(self) -> dict[object, int]:
+        """The values of the first column that fill at least one range, and how many cuts each has."""
+        spans = Counter(point[0] for point in self.points)
+        return {value: count for value, count in spans.items() if count > 1}
+
     def with_range_number(self, rows: DataFrame, name: str, only: Column | None = None) -> DataFrame:
         """Add how many cuts lie at or before each row; 0 for rows that don't meet ``only``.
 

@@ -1,6 +1,5 @@
 """Joining rows to a table with one row per key, when many of the rows may share a key."""
 
-from collections import Counter
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -42,17 +41,16 @@ def salted_join(
     table: DataFrame,
     key: Sequence[str],
     how: str = "inner",
-    keys_like: DataFrame | None = None,
+    rows_like: DataFrame | None = None,
 ) -> DataFrame:
     """A shuffle join in which a hot key's rows are dealt out among copies of its table row.
 
     A key gets as many copies as it fills task-sized ranges. That is estimated from ``rows``, or
-    from ``keys_like`` if that has about the same keys and is cheaper to scan.
+    from ``rows_like`` if that has about the same keys and is cheaper to scan.
     """
     key_hash = F.xxhash64(*key).alias("_key_hash")
-    hashes = (rows if keys_like is None else keys_like).select(key_hash)
-    spans = Counter(Cuts.estimate(hashes, ["_key_hash"]).points)
-    hot = [(hashed, count) for (hashed,), count in spans.items() if count > 1]
+    hashes = (rows if rows_like is None else rows_like).select(key_hash)
+    hot = Cuts.estimate(hashes, ["_key_hash"]).hot_values().items()
     if not hot:
         return rows.join(table, list(key), how)
 

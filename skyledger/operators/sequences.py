@@ -5,7 +5,6 @@ then goes through the same window, and what it finds in other slices is joined b
 on the window's own partitioning, so the rows are shuffled once.
 """
 
-from collections import Counter
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
@@ -86,17 +85,25 @@ class Sequences:
 
     @classmethod
     def split_hot_keys(
-        cls, rows: DataFrame, key: Sequence[str], order: Sequence[str]
+        cls,
+        rows: DataFrame,
+        key: Sequence[str],
+        order: Sequence[str],
+        rows_like: DataFrame | None = None,
     ) -> "Sequences":
-        """Slice the groups that are larger than a task's share. ``order`` must be numeric."""
-        hashed = rows.withColumn(_KEY_HASH, F.xxhash64(*key))
-        cuts = Cuts.estimate(hashed, [_KEY_HASH, *order])
-        spans = Counter(point[0] for point in cuts.points)
-        hot = [key_hash for key_hash, count in spans.items() if count > 1]
+        """Slice the groups that are larger than a task's share. ``order`` must be numeric.
+
+        Sizes are estimated from ``rows``, or from ``rows_like`` if that is cheaper to scan.
+        """
+        key_hash = F.xxhash64(*key)
+        model = (rows if rows_like is None else rows_like).withColumn(_KEY_HASH, key_hash)
+        cuts = Cuts.estimate(model, [_KEY_HASH, *order])
+        hot = list(cuts.hot_values())
         if not hot:
             return cls(rows.withColumn(_SLICE, F.lit(0)), key, order, F.lit(False))
-        is_hot = F.xxhash64(*key).isin(hot)
-        return cls(cuts.with_range_number(hashed, _SLICE, is_hot).drop(_KEY_HASH), key, order, is_hot)
+        is_hot = key_hash.isin(hot)
+        sliced = cuts.with_range_number(rows.withColumn(_KEY_HASH, key_hash), _SLICE, is_hot)
+        return cls(sliced.drop(_KEY_HASH), key, order, is_hot)
 
     @classmethod
     def split_by(

@@ -24,6 +24,8 @@ from skyledger.sources import storage
 
 Reader = DataFrameReader | DataStreamReader
 
+_WHOLE_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+
 
 def bundle_folder(data_dir: str, dataset: Dataset) -> str:
     return f"{data_dir}/{dataset.raw_name}"
@@ -86,7 +88,10 @@ def _read(
 ) -> DataFrame:
     layouts = []
     files = _single_files(spark.read, data_dir, dataset)
-    if not files.isEmpty():
+    if listed := len(files.inputFiles()):
+        # Spark skips empty files. Counting the others doesn't open them.
+        if files.count() < listed:
+            raise ValueError(f"Malformed JSON in {data_dir}: a {dataset.raw_name} file is empty")
         unknown = {field.name: F.lit(None).cast(field.dataType) for field in lineage}
         layouts.append(_split_files(files, document_type).withColumns(unknown))
     if storage.exists(spark, f"{bundle_folder(data_dir, dataset)}/*"):
@@ -97,13 +102,13 @@ def _read(
 
 
 def _single_files(reader: Reader, data_dir: str, dataset: Dataset) -> DataFrame:
-    pattern = f"{dataset.raw_name}_*.json"
-    return reader.text(data_dir, wholetext=True, pathGlobFilter=pattern, recursiveFileLookup=True)
+    named = reader.options(pathGlobFilter=f"{dataset.raw_name}_*.json", recursiveFileLookup=True)
+    return named.load(data_dir, "binaryFile", _WHOLE_FILE_SCHEMA)
 
 
 def _split_files(files: DataFrame, document_type: StructType | StringType) -> DataFrame:
     """Spark's multi-line JSON reader would silently skip all but the first document of a file."""
-    text, name = F.col("value"), F.col("_metadata.file_name")
+    text, name = F.col("content").cast("string"), F.col("_metadata.file_name")
     lines = F.regexp_extract_all(text, F.lit(r"\S[^\n]*"), 0)
     pieces = (
         F.when(json_text.is_json_object(text), F.array(text))

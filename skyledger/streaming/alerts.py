@@ -10,6 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from skyledger.datasets import APPROACHES, STAGED_ORDER
 from skyledger.functions.numbers import is_finite
+from skyledger.operators.dedup import keep_last, unseen
 from skyledger.operators.sequences import Sequences, least_before
 from skyledger.session import cached
 from skyledger.sources import storage
@@ -41,16 +42,20 @@ def raise_alerts(staged: DataFrame, path: str, run: StreamRun) -> StreamingQuery
 
 
 def new_alerts(sightings: DataFrame, raised: DataFrame) -> DataFrame:
-    """The sightings that are nearer than all earlier sightings and alerts of their object.
+    """The alerts that a stretch of sightings calls for and that were not raised yet.
 
-    A replayed sighting sorts right after its own alert, so it is no nearer and raises nothing.
+    Only alerts from before the stretch count as memory. A stretch that is replayed, even one that
+    was half written, therefore calls for the same alerts as the first time.
     """
-    objects = sightings.select("object_id").distinct()
-    known = raised.join(objects, "object_id", "left_semi").select(*_SIGHTING)
-    both = known.withColumn("is_new", F.lit(0)).unionByName(sightings.withColumn("is_new", F.lit(1)))
-    return (
-        Sequences.split_hot_keys(both, ["object_id"], [*STAGED_ORDER, "is_new"])
+    (first,) = sightings.agg(F.min(F.struct(*STAGED_ORDER))).first()
+    batch_id, line_no = (F.lit(value).cast("long") for value in first or (None, None))
+    is_earlier = F.struct(*STAGED_ORDER) < F.struct(batch_id, line_no)
+    latest = keep_last(raised.where(is_earlier).select(*_SIGHTING), ["object_id"], STAGED_ORDER)
+    record_lows = (
+        Sequences.split_hot_keys(latest.union(sightings), ["object_id"], STAGED_ORDER, sightings)
         .with_running(previous_km=least_before(F.col("distance_km")))
-        .rows.where("is_new = 1 AND (previous_km IS NULL OR distance_km < previous_km)")
+        .rows.where("previous_km IS NULL OR distance_km < previous_km")
+        .where(~is_earlier)
         .select(*_SIGHTING, "previous_km")
     )
+    return unseen(record_lows, raised.where(F.col("batch_id") >= batch_id), STAGED_ORDER)

@@ -15,6 +15,7 @@ from skyledger.datasets import Dataset
 from skyledger.jobs.load import load_documents, load_staged
 from skyledger.jobs.report import report_on_tables
 from skyledger.session import side_by_side
+from skyledger.sources.tables import curated_table
 from skyledger.streaming.running import StreamRun
 from skyledger.transforms.cleaning import RECIPES
 
@@ -29,6 +30,7 @@ def append_unseen(
     documents: DataFrame, tables_dir: str, dataset: Dataset, run: StreamRun
 ) -> StreamingQuery:
     """Clean documents as they land and add their unseen keys to the curated table."""
+    curated_table(documents.sparkSession, tables_dir, dataset).ensure()
     return run.for_each_batch(documents, lambda batch: load_documents(batch, tables_dir, dataset))
 
 

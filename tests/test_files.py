@@ -50,6 +50,13 @@ def test_a_malformed_file_fails_the_job_by_name(spark, tmp_path, name, text):
         cleaned(spark, tmp_path, POSITIONS).collect()
 
 
+def test_an_empty_file_is_malformed_too(spark, tmp_path):
+    land_files(tmp_path, "iss_raw", [position(1)])
+    (tmp_path / "iss_raw_2.json").touch()
+    with pytest.raises(ValueError, match="is empty"):
+        read_documents(spark, str(tmp_path), POSITIONS)
+
+
 def test_a_folder_without_documents_is_an_error(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         read_documents(spark, str(tmp_path), POSITIONS)

@@ -177,15 +177,18 @@ def test_an_orbit_is_found_although_a_third_of_the_readings_are_spikes(spark, st
         assert (fit.period_s, fit.inclination_deg, fit.node_s) == pytest.approx((5432.1, 51.6, 321), abs=0.05)
 
 
-def test_planted_burns_are_found_and_a_one_day_blip_is_not(spark):
+def test_planted_burns_are_timed_even_in_an_outage_and_a_blip_is_ignored(spark):
     seconds, burns = np.arange(0, 60 * DAY, 600), (20.3 * DAY, 41.5 * DAY)
     periods = 5578 - 0.15 * seconds / DAY + sum(4 * (seconds > burn) for burn in burns)
     periods[seconds // DAY == 10] += 5
     turns = np.cumsum(600 / periods)
-    found = sorted(orbit.find_manoeuvres(planted_track(spark, seconds, turns, spikes=0.02)).collect())
+    is_seen = (seconds < 40 * DAY) | (seconds > 50 * DAY)
+    positions = planted_track(spark, seconds[is_seen], turns[is_seen], spikes=0.02)
+    found = sorted(orbit.find_manoeuvres(positions).collect())
     assert len(found) == len(burns)
     for manoeuvre, burn in zip(found, burns):
         assert manoeuvre.earliest_unix <= JUNE_FIRST + burn <= manoeuvre.latest_unix
+        assert manoeuvre.manoeuvre_unix == pytest.approx(JUNE_FIRST + burn, abs=3600)
         assert manoeuvre.period_gain_s == pytest.approx(4, abs=0.3)
 
 
