@@ -36,7 +36,7 @@ def station_at_approach(approaches: DataFrame, positions: DataFrame) -> DataFram
         track.unionByName(moments, allowMissingColumns=True),
         key=[],
         order=["second", "is_approach"],
-        slice_number=times.day_number(F.col("second")),
+        slice_of=times.day_number(F.col("second")),
     )
     known = (
         timeline.with_running(last_known=greatest_before(F.col("position")))

@@ -7,7 +7,7 @@ from skyledger.datasets import APPROACHES
 from skyledger.functions.measures import is_flagged
 from skyledger.operators.components import connected_components
 from skyledger.operators.lookup import Lookup
-from skyledger.session import materialize
+from skyledger.scratch import materialize
 
 
 def object_catalog(approaches: DataFrame) -> DataFrame:

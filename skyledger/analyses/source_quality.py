@@ -9,6 +9,7 @@ from skyledger.datasets import APPROACHES, POSITIONS, Dataset
 from skyledger.functions.json_text import member_types
 from skyledger.functions.numbers import parse_count, parse_number
 from skyledger.functions.times import parse_date, utc_date
+from skyledger.operators.sequences import Sequences, group_sum, sum_before
 from skyledger.transforms.cleaning import RECIPES, count_entries, feed_days, readings
 from skyledger.transforms.responses import succeeded
 
@@ -94,23 +95,14 @@ def conflicting_readings(position_docs: DataFrame) -> DataFrame:
 
 
 def feed_overlap(feeds: DataFrame) -> DataFrame:
-    """How many of each feed's (id, date) keys are new, repeat an earlier feed, or are in no other."""
-    days = feed_days(feeds, "file_name").select(
-        "file_name",
-        parse_date(F.col("date_key")).alias("reference_date"),
-        F.array_compact(F.array_distinct("entries.id")).alias("ids"),
-    )
-    dated = days.where("reference_date IS NOT NULL")
+    """How many of each feed's (id, date) keys are new, repeat earlier feeds, or are in no other."""
+    dated = _ids_per_day(feeds)
     # A key's first and last feed say all that is asked, so keys are never joined back to feeds.
-    keys = (
-        dated.select("file_name", "reference_date", F.explode("ids").alias("object_id"))
-        .groupBy(*APPROACHES.key)
-        .agg(F.min("file_name").alias("file_name"), F.max("file_name").alias("last_file"))
-    )
+    keys = _listings(dated)
     parts = (
         feeds.selectExpr("file_name", "0 AS listed", "false AS is_new", "false AS is_sole"),
         dated.selectExpr("file_name", "array_size(ids)", "false", "false"),
-        keys.selectExpr("file_name", "0", "true", "file_name = last_file"),
+        keys.selectExpr("first_file", "0", "true", "first_file = last_file"),
     )
     return (
         reduce(DataFrame.union, parts)
@@ -124,6 +116,48 @@ def feed_overlap(feeds: DataFrame) -> DataFrame:
     )
 
 
+def withdrawn_approaches(feeds: DataFrame) -> DataFrame:
+    """The approaches that later feeds no longer list for their day, which the load never removes.
+
+    ``later_feeds`` counts the feeds since the last listing that give other objects for that day.
+    """
+    dated = _ids_per_day(feeds).where(F.array_size("ids") > 0)
+    # The start of a file name is its landing day, which slices a date's feeds in order.
+    coverage = Sequences.split_by(
+        dated.drop("ids"), ["reference_date"], ["file_name"], F.substring("file_name", 1, 16)
+    ).with_running(earlier=sum_before(F.lit(1)), feeds=group_sum(F.lit(1)))
+    followed = coverage.rows.selectExpr(
+        "reference_date", "file_name AS last_file", "feeds - earlier - 1 AS later_feeds"
+    ).where("later_feeds > 0")
+    return (
+        _listings(dated)
+        .join(followed, ["reference_date", "last_file"])
+        .select(*APPROACHES.key, "listings", "first_file", "last_file", "later_feeds")
+    )
+
+
+def _ids_per_day(feeds: DataFrame) -> DataFrame:
+    """The distinct ``ids`` that each feed lists under each real date."""
+    days = feed_days(feeds, "file_name").select(
+        "file_name",
+        parse_date(F.col("date_key")).alias("reference_date"),
+        F.array_compact(F.array_distinct("entries.id")).alias("ids"),
+    )
+    return days.where("reference_date IS NOT NULL")
+
+
+def _listings(ids_per_day: DataFrame) -> DataFrame:
+    return (
+        ids_per_day.withColumn("object_id", F.explode("ids"))
+        .groupBy(*APPROACHES.key)
+        .agg(
+            F.count("*").alias("listings"),
+            F.min("file_name").alias("first_file"),
+            F.max("file_name").alias("last_file"),
+        )
+    )
+
+
 def _profile(documents: DataFrame, dataset: Dataset) -> DataFrame:
     fields = _NUMERIC_FIELDS[dataset]
     parsed = RECIPES[dataset].flatten(documents).withColumns(

@@ -1,9 +1,9 @@
 """Checks of the curated tables and of what is about to be loaded into them."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.datasets import POSITIONS, STAGED_ORDER, Dataset
+from skyledger.datasets import APPROACHES, POSITIONS, STAGED_ORDER, Dataset
 from skyledger.functions import geo, times
 from skyledger.functions.numbers import to_decimal
 from skyledger.operators.dedup import keep_first
@@ -114,8 +114,21 @@ def stored_position_checks(positions: DataFrame) -> DataFrame:
         "hour": F.col("hour_utc").eqNullSafe(times.utc_hour(second)),
         "quadrant": F.col("quadrant").eqNullSafe(geo.quadrant(latitude, longitude)),
     }
-    problems = F.array(*(F.when(~sound, problem) for problem, sound in is_sound.items()))
-    return positions.select(second, F.explode(problems).alias("problem")).dropna()
+    return _problems(positions, POSITIONS, is_sound)
+
+
+def stored_approach_checks(approaches: DataFrame) -> DataFrame:
+    """One row per approach and problem that the table's constraints let through."""
+    text, day = F.col("approach_time"), F.col("reference_date")
+    stated_day = F.coalesce(times.utc_date(times.parse_approach_second(text)), times.parse_date(text))
+    is_sound = {
+        "time_unreadable": stated_day.isNotNull(),
+        "time_on_other_day": stated_day == day,
+        "measure_not_positive": F.least("distance_km", "velocity_kms", "diameter_km") > 0,
+        "flag_unknown": F.coalesce(F.col("is_hazardous").isin(0, 1), F.lit(False)),
+        "ingested_afterwards": times.days_ahead(day, F.col("ingestion_ts")) >= 0,
+    }
+    return _problems(approaches, APPROACHES, is_sound)
 
 
 def missed_hours(positions: DataFrame) -> DataFrame:
@@ -136,3 +149,9 @@ def missed_hours(positions: DataFrame) -> DataFrame:
             "first_after",
         )
     )
+
+
+def _problems(rows: DataFrame, dataset: Dataset, is_sound: dict[str, Column]) -> DataFrame:
+    """The key and ``problem`` of each check that is false; one that is null doesn't apply."""
+    problems = F.array(*(F.when(~sound, problem) for problem, sound in is_sound.items()))
+    return rows.select(*dataset.key, F.explode(problems).alias("problem")).dropna(subset="problem")

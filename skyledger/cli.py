@@ -27,7 +27,6 @@ _OPTIONS = {
     "responses": "a Parquet table of responses to use instead of asking the services",
     "quarantine": "where unusable responses are kept",
     "staged": "CSV files of staged approaches, with batch_id and line_no",
-    "archive": "the folder of the daily archive",
     "progress": "where the streams save their progress",
     "every": "keep running at this interval, such as '1 hour'",
     "month": "the month, as yyyy-MM",
@@ -128,9 +127,16 @@ def _backfill(spark: SparkSession, data: str) -> bool:
     return windows.where("status = 'failed'").isEmpty()
 
 
-def _compact(spark: SparkSession, data: str, archive: str) -> None:
+def _archive(spark: SparkSession, data: str, output: str) -> None:
     """Pack the landed documents into a daily archive."""
-    maintenance.archive_landing(spark, data, archive)
+    maintenance.archive_landing(spark, data, output)
+
+
+def _compact(spark: SparkSession, tables: str) -> None:
+    """Merge the small files that hourly loads leave in the curated tables."""
+    for dataset in DATASETS:
+        months = curated_table(spark, tables, dataset).ensure().compact()
+        logger.info("Compacted %s: %s", dataset.name, ", ".join(months) or "nothing to do")
 
 
 def _rebuild(spark: SparkSession, data: str, tables: str, month: str) -> None:
@@ -173,6 +179,7 @@ _COMMANDS: dict[str, Callable[..., bool | None]] = {
     "process": _process,
     "stream": _stream,
     "backfill": _backfill,
+    "archive": _archive,
     "compact": _compact,
     "rebuild": _rebuild,
     "merge": _merge,

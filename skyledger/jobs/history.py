@@ -7,7 +7,7 @@ from pyspark.sql.types import StructType
 from skyledger.analyses.forecasts import forecast_values, forecasts
 from skyledger.datasets import APPROACHES
 from skyledger.operators.sequences import Sequences, following, previous, sum_before
-from skyledger.session import cached
+from skyledger.scratch import saved
 from skyledger.sources.tables import MonthlyTable
 
 _SCHEMA = (
@@ -33,11 +33,11 @@ def extend_history(staged: DataFrame, path: str) -> None:
     (last_applied,) = table.read().agg(F.max("valid_from_batch")).first()
     if last_applied is not None:
         sightings = sightings.where(F.col("batch_id") > last_applied)
-    per_batch = sightings.groupBy(*key, "batch_id").agg(
+    first_lines = sightings.groupBy(*key, "batch_id").agg(
         *(F.min_by(name, "line_no").alias(name) for name in ("distance_km", "velocity_kms"))
     )
 
-    with cached(per_batch):
+    with saved(first_lines) as per_batch:
         # A key's current version goes first and stands for all the versions up to itself.
         current = (
             table.read(table.months_of(per_batch))
@@ -46,7 +46,7 @@ def extend_history(staged: DataFrame, path: str) -> None:
             .withColumnsRenamed({"valid_from_batch": "batch_id", "version_no": "versions"})
             .select(*per_batch.columns, "versions")
         )
-        with cached(_versions(current.union(per_batch.select("*", F.lit(1))))) as versions:
+        with saved(_versions(current.union(per_batch.select("*", F.lit(1))))) as versions:
             table.upsert(versions)
 
 

@@ -6,12 +6,14 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skyledger import storage
 from skyledger.datasets import APPROACHES, DATASETS, STAGED_ORDER, Dataset
 from skyledger.jobs.load import first_fitting
 from skyledger.operators.dedup import keep_first, keep_last, unseen
 from skyledger.operators.lookup import Lookup
-from skyledger.session import cached, materialize, side_by_side
-from skyledger.sources import landing, storage
+from skyledger.scratch import materialize, saved
+from skyledger.session import side_by_side
+from skyledger.sources import landing
 from skyledger.sources.tables import curated_table
 from skyledger.transforms.cleaning import RECIPES, count_entries, typed_rows
 from skyledger.transforms.conforming import conform, fits
@@ -28,8 +30,11 @@ def archive_landing(spark: SparkSession, data_dir: str, archive_dir: str) -> Non
 
     def archive(dataset: Dataset) -> None:
         texts = landing.read_texts(spark, data_dir, dataset)
-        if storage.exists(spark, f"{landing.bundle_folder(archive_dir, dataset)}/landing_day=*"):
-            texts = unseen(texts, landing.read_texts(spark, archive_dir, dataset), ["file_name"])
+        folder = landing.bundle_folder(archive_dir, dataset)
+        if storage.exists(spark, folder):
+            days = [day for (day,) in texts.select(_landing_day()).distinct().collect()]
+            paths = storage.partition_paths(spark, folder, "landing_day", days)
+            texts = unseen(texts, spark.read.json(paths, "file_name string"), ["file_name"])
         # Ranges of names give a quiet day one file and spread a busy one over many.
         distinct = keep_first(texts.repartitionByRange("file_name"), ["file_name"], ["file_name"])
         landing.append_bundles(distinct.select("*", _landing_day()), archive_dir, dataset, ["landing_day"])
@@ -62,8 +67,8 @@ def merge_latest_forecasts(staged: DataFrame, tables_dir: str) -> DataFrame:
     key = list(APPROACHES.key)
     content = F.struct(*(name for name in table.schema.names if name not in (*key, *_PROVENANCE)))
     action = F.when(F.isnull("stored"), "inserted").when(F.col("stored") != content, "updated")
-    newest = conform(keep_last(staged.where(fits(APPROACHES)), key, STAGED_ORDER), APPROACHES)
-    with cached(newest):
+    last_fitting = keep_last(staged.where(fits(APPROACHES)), key, STAGED_ORDER)
+    with saved(conform(last_fitting, APPROACHES)) as newest:
         stored = table.read(table.months_of(newest)).select(*key, content.alias("stored"))
         compared = newest.join(stored, key, "left").select(*table.schema.names, action.alias("action"))
         changes = materialize(compared.where("action IS NOT NULL"))

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from skyledger.datasets import APPROACHES, DATASETS, Dataset
 from skyledger.functions.numbers import parse_count
-from skyledger.session import cached, side_by_side, small_table
+from skyledger.scratch import saved
+from skyledger.session import side_by_side, small_table
 from skyledger.sources.clean_csv import write_clean_csv
 from skyledger.sources.landing import read_documents
 from skyledger.transforms.cleaning import clean_rows, tally_rows
@@ -35,7 +36,7 @@ def clean_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     landed = {dataset: read_documents(spark, data_dir, dataset) for dataset in DATASETS}
 
     def clean(dataset: Dataset) -> tuple:
-        with cached(tally_rows(landed[dataset], dataset)) as tally:
+        with saved(tally_rows(landed[dataset], dataset)) as tally:
             rows = tally.where("is_complete").select(*dataset.clean_columns)
             write_clean_csv(rows, clean_path(data_dir, dataset), dataset)
             read, complete, kept = tally.selectExpr(

@@ -9,7 +9,7 @@ from skyledger.analyses.forecasts import forecast_values, forecasts
 from skyledger.datasets import APPROACHES, STAGED_ORDER
 from skyledger.functions.times import days_ahead
 from skyledger.models.scorecard import Banding, Scorecard
-from skyledger.session import materialize
+from skyledger.scratch import materialize
 
 # An object counts as potentially hazardous if its orbit comes within 0.05 au of Earth's.
 _HAZARD_DISTANCE_KM = 0.05 * 149_597_870.7

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.operators.lookup import Lookup
-from skyledger.session import materialize
+from skyledger.scratch import materialize
 
 EDGES_PER_TASK = 100_000
 

@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.operators.cuts import RANGES_PER_TASK, Cuts
-from skyledger.session import materialize, task_count
+from skyledger.scratch import materialize
+from skyledger.session import task_count
 
 POINTS_PER_TASK = 2_000_000
 

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructField
 
 from skyledger.operators.cuts import Cuts
-from skyledger.session import materialize, small_table
+from skyledger.scratch import materialize
+from skyledger.session import small_table
 
 BROADCAST_SETTING = "spark.skyledger.broadcastBytes"
 _DEFAULT_BROADCAST_BYTES = 128 * 2**20

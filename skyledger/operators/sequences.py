@@ -107,13 +107,13 @@ class Sequences:
 
     @classmethod
     def split_by(
-        cls, rows: DataFrame, key: Sequence[str], order: Sequence[str], slice_number: Column
+        cls, rows: DataFrame, key: Sequence[str], order: Sequence[str], slice_of: Column
     ) -> "Sequences":
-        """Slice every group by a non-null number that never decreases along ``order``.
+        """Slice every group by a non-null value that never decreases along ``order``.
 
         A task then holds either one slice, or one summary row for each slice of a group.
         """
-        return cls(rows.withColumn(_SLICE, slice_number), key, order, F.lit(True))
+        return cls(rows.withColumn(_SLICE, slice_of), key, order, F.lit(True))
 
     @property
     def rows(self) -> DataFrame:

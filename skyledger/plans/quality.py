@@ -38,6 +38,11 @@ def feed_overlap(spark: SparkSession, snapshot_dir: str) -> DataFrame:
     return source_quality.feed_overlap(Snapshot(spark, snapshot_dir).documents(APPROACHES))
 
 
+def withdrawn_approaches(spark: SparkSession, snapshot_dir: str) -> DataFrame:
+    """The approaches that later feeds no longer list for their day."""
+    return source_quality.withdrawn_approaches(Snapshot(spark, snapshot_dir).documents(APPROACHES))
+
+
 def ingestion_lag(spark: SparkSession, snapshot_dir: str) -> DataFrame:
     """Per day, how long position readings took to be ingested."""
     return table_quality.ingestion_lag(Snapshot(spark, snapshot_dir).stored(POSITIONS))
@@ -54,6 +59,11 @@ def stored_position_checks(spark: SparkSession, snapshot_dir: str) -> DataFrame:
     return table_quality.stored_position_checks(Snapshot(spark, snapshot_dir).stored(POSITIONS))
 
 
+def stored_approach_checks(spark: SparkSession, snapshot_dir: str) -> DataFrame:
+    """The stored approaches with a doubtful time, measure or flag, or recorded too late."""
+    return table_quality.stored_approach_checks(Snapshot(spark, snapshot_dir).stored(APPROACHES))
+
+
 def missed_hours(spark: SparkSession, snapshot_dir: str) -> DataFrame:
     """The stretches in which the hourly schedule delivered no position."""
     return table_quality.missed_hours(Snapshot(spark, snapshot_dir).stored(POSITIONS))

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.datasets import Dataset
-from skyledger.session import new_workspace, on_all_cores, side_by_side
+from skyledger.scratch import new_workspace
+from skyledger.session import on_all_cores, side_by_side
 from skyledger.sources import landing
 from skyledger.sources.clean_csv import write_clean_csv
 from skyledger.sources.snapshot import Snapshot

@@ -18,14 +18,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StringType, StructField, StructType
 
+from skyledger import storage
 from skyledger.datasets import Dataset
 from skyledger.functions import json_text
-from skyledger.sources import storage
 
 Reader = DataFrameReader | DataStreamReader
 
-_WHOLE_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
-
 
 def bundle_folder(data_dir: str, dataset: Dataset) -> str:
     return f"{data_dir}/{dataset.raw_name}"
@@ -103,7 +101,7 @@ def _read(
 
 def _single_files(reader: Reader, data_dir: str, dataset: Dataset) -> DataFrame:
     named = reader.options(pathGlobFilter=f"{dataset.raw_name}_*.json", recursiveFileLookup=True)
-    return named.load(data_dir, "binaryFile", _WHOLE_FILE_SCHEMA)
+    return named.load(data_dir, "binaryFile", storage.FILE_SCHEMA)
 
 
 def _split_files(files: DataFrame, document_type: StructType | StringType) -> DataFrame:

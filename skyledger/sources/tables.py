@@ -1,6 +1,7 @@
 """Keyed Parquet tables, partitioned by month. Each table has one writer at a time."""
 
 import json
+import math
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 
@@ -8,13 +9,14 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from skyledger import storage
 from skyledger.datasets import POSITIONS, Dataset
 from skyledger.functions.times import month_text, utc_date
 from skyledger.operators.dedup import unseen
-from skyledger.sources import storage
 
 MONTH = "month"
 _DATE = "_date"
+_FILE_BYTES = 128 * 2**20
 
 
 @dataclass(frozen=True)
@@ -46,8 +48,7 @@ class MonthlyTable:
         """The whole table, or some months without listing the others. Fails if it doesn't exist."""
         if months is None:
             return self._read_partitioned(self.path).drop(MONTH)
-        pattern = f"{self.path}/{MONTH}={{{','.join(months)}}}"
-        paths = [pattern] if months and storage.exists(self.spark, pattern) else []
+        paths = storage.partition_paths(self.spark, self.path, MONTH, months)
         return self.spark.read.schema(self.schema).parquet(*paths)
 
     def months_of(self, rows: DataFrame) -> list[str]:
@@ -73,6 +74,21 @@ class MonthlyTable:
         """Make ``rows``, which all lie in ``months``, the whole content of those months."""
         self._rewrite(self._in_ranges(rows), months)
 
+    def compact(self) -> list[str]:
+        """Rewrite the months that many small appends have split into many files. Returns them."""
+        files = self.spark.read.load(self.path, "binaryFile", f"{storage.FILE_SCHEMA}, {MONTH} string")
+        fragmented = (
+            files.groupBy(MONTH)
+            .agg(F.count("*").alias("files"), (F.sum("length") / _FILE_BYTES).alias("needed"))
+            .where("files > 2 * needed + 2")
+            .collect()
+        )
+        months = sorted(row[MONTH] for row in fragmented)
+        if months:
+            tasks = math.ceil(sum(row.needed for row in fragmented))
+            self._rewrite(self._in_ranges(self.read(months), tasks), months)
+        return months
+
     @property
     def _file_order(self) -> list[str]:
         return [MONTH, _DATE, *self.key]
@@ -81,10 +97,11 @@ class MonthlyTable:
     def _pending_note(self) -> str:
         return f"{self.path}/_pending"
 
-    def _in_ranges(self, rows: DataFrame) -> DataFrame:
-        """Ranges of date and key give a small month one file and spread a crowded day over many."""
-        dated = rows.select("*", self.month, self.date.alias(_DATE))
-        return dated.repartitionByRange(*self._file_order).sortWithinPartitions(*self._file_order)
+    def _in_ranges(self, rows: DataFrame, tasks: int | None = None) -> DataFrame:
+        """Ranges of date and key give a small month one file and a crowded day many."""
+        dated, order = rows.select("*", self.month, self.date.alias(_DATE)), self._file_order
+        ranged = dated.repartitionByRange(tasks, *order) if tasks else dated.repartitionByRange(*order)
+        return ranged.sortWithinPartitions(*order)
 
     def _rewrite(self, laid_out: DataFrame, months: Collection[str]) -> None:
         """Overwriting a partition deletes it before the new files are in place.

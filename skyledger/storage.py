@@ -2,12 +2,15 @@
 
 import secrets
 import uuid
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 from contextlib import closing, contextmanager
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
+# The columns of Spark's binaryFile source.
+FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+
 
 def exists(spark: SparkSession, pattern: str) -> bool:
     """Whether anything matches the path or glob."""
@@ -15,6 +18,12 @@ def exists(spark: SparkSession, pattern: str) -> bool:
     return bool(system.globStatus(path))
 
 
+def partition_paths(spark: SparkSession, root: str, column: str, values: Collection[str]) -> list[str]:
+    """What to read for some partitions without listing the others; empty if none of them exists."""
+    pattern = f"{root}/{column}={{{','.join(values)}}}"
+    return [pattern] if values and exists(spark, pattern) else []
+
+
 def make_folder(spark: SparkSession, location: str) -> None:
     system, path = _resolve(spark, location)
     system.mkdirs(path)

@@ -8,12 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from skyledger import storage
 from skyledger.datasets import APPROACHES, STAGED_ORDER
 from skyledger.functions.numbers import is_finite
 from skyledger.operators.dedup import keep_last, unseen
 from skyledger.operators.sequences import Sequences, least_before
-from skyledger.session import cached
-from skyledger.sources import storage
+from skyledger.scratch import saved
 from skyledger.streaming.running import StreamRun
 
 _SIGHTING = (*STAGED_ORDER, *APPROACHES.key, "distance_km")
@@ -33,8 +33,8 @@ def raise_alerts(staged: DataFrame, path: str, run: StreamRun) -> StreamingQuery
     sightings = staged.where(is_threat).dropna(subset=APPROACHES.key).select(*_SIGHTING)
 
     def append(batch: DataFrame) -> None:
-        with cached(batch):
-            alerts = new_alerts(batch, read_alerts(batch.sparkSession, path))
+        with saved(batch) as stretch:
+            alerts = new_alerts(stretch, read_alerts(batch.sparkSession, path))
             storage.appending(alerts).parquet(path)
 
     storage.make_folder(staged.sparkSession, path)

@@ -13,7 +13,7 @@ from skyledger.analyses.track import MAX_STEP_S
 from skyledger.datasets import DATASETS
 from skyledger.functions.times import HOUR, utc_date
 from skyledger.operators.runs import merge_runs
-from skyledger.session import cached
+from skyledger.scratch import saved
 from skyledger.sources.tables import MonthlyTable
 from skyledger.streaming.running import StreamRun
 from skyledger.transforms.cleaning import readings
@@ -87,8 +87,8 @@ def track_sessions(
         )
     )
 
-    def write_sessions(all_spans: DataFrame) -> None:
-        with cached(all_spans):
+    def write_sessions(batch: DataFrame) -> None:
+        with saved(batch) as all_spans:
             merged = merge_runs(all_spans.withColumn("label", F.lit("tracked")), max_gap_s)
             sessions = merged.selectExpr("start_unix", "end_unix", "weight AS documents")
             sessions.write.parquet(path, mode="overwrite")
@@ -101,8 +101,8 @@ def _table_by_time(spark: SparkSession, path: str, schema: str, key: str) -> Mon
 
 
 def _keep_current(aggregate: DataFrame, table: MonthlyTable, run: StreamRun) -> StreamingQuery:
-    def upsert(changed: DataFrame) -> None:
-        with cached(changed):
+    def upsert(batch: DataFrame) -> None:
+        with saved(batch) as changed:
             table.upsert(changed)
 
     table.ensure()

@@ -5,7 +5,7 @@ from py4j.protocol import Py4JJavaError
 
 from skyledger.datasets import APPROACHES, POSITIONS
 from skyledger.jobs.load import load_database
-from skyledger.session import materialize
+from skyledger.scratch import materialize
 from skyledger.sources.database import Database, create_statement, embedded_database
 from tests.rows import staged_approaches
 

@@ -8,7 +8,7 @@ from skyledger.datasets import APPROACHES
 from skyledger.operators.dedup import unseen
 from skyledger.plans.catalog import named_queries
 from skyledger.plans.workspace import Workspace
-from skyledger.session import CHECKPOINT_SETTING, new_workspace
+from skyledger.scratch import CHECKPOINT_SETTING, new_workspace
 from skyledger.sources.snapshot import Snapshot
 from skyledger.sources.tables import curated_table
 
