@@ -54,7 +54,8 @@ def weekly_outlook(approaches: DataFrame, days: int = FEED_WINDOW_DAYS) -> DataF
     day, length = F.col("reference_date"), F.lit(days + 1)
     is_hazardous = measures.is_flagged(F.col("is_hazardous"))
     # The table's key allows an object one row per day, so the calendar bounds each window.
-    earlier = Window.partitionBy("object_id").orderBy(day).rowsBetween(Window.unboundedPreceding, -1)
+    visits = Window.partitionBy("object_id").orderBy(day)
+    earlier = visits.rowsBetween(Window.unboundedPreceding, -1)
     reach = F.least(length, F.datediff(day, F.max(day).over(earlier)))
     hazard_reach = F.least(length, F.datediff(day, F.max(F.when(is_hazardous, day)).over(earlier)))
     nearness = F.when(F.isnotnull("distance_km"), F.struct("distance_km", "object_id"))
@@ -87,8 +88,10 @@ def size_hazard_totals(approaches: DataFrame) -> DataFrame:
     size = sum((F.col("diameter_km") >= bound).cast("int") for bound in SIZE_CLASSES.values())
     is_harmless = ~measures.is_flagged(F.col("is_hazardous"))
     place = 2 * F.coalesce(size, F.lit(sizes.index("unknown"))) + is_harmless.cast("int")
-    labelled = approaches.withColumn("bits", F.call_function("shiftleft", F.lit(1), place)).withColumn(
-        "year", F.explode(F.array(F.year("reference_date"), F.lit(None)))
+    labelled = approaches.select(
+        "*",
+        F.call_function("shiftleft", F.lit(1), place).alias("bits"),
+        F.explode(F.array(F.year("reference_date"), F.lit(None))).alias("year"),
     )
     rows = labelled.groupBy("year", "bits").agg(
         F.count("*").alias("approaches"),
@@ -102,11 +105,12 @@ def size_hazard_totals(approaches: DataFrame) -> DataFrame:
         .groupBy("year", "bits")
         .agg(F.count("*").alias("objects"))
     )
+    year = F.coalesce(F.lpad("year", 4, "0"), F.lit("all")).alias("year")
     return (
         rows.unionByName(objects, allowMissingColumns=True)
         .select("*", F.inline(_subtotals(bits)))
         .where("bits & covered != 0")
-        .groupBy(F.coalesce(F.lpad("year", 4, "0"), F.lit("all")).alias("year"), "size_class", "hazard_label")
+        .groupBy(year, "size_class", "hazard_label")
         .agg(
             F.sum("approaches").alias("approaches"),
             F.sum("objects").alias("objects"),
@@ -136,4 +140,5 @@ def _subtotals(bits: dict[tuple[str, str], int]) -> Column:
     for (size, hazard), bit in bits.items():
         covered.update(dict.fromkeys(product((size, "all"), (hazard, "all")), bit))
     schema = StructType.fromDDL("size_class string, hazard_label string, covered int")
-    return array_literal([dict(zip(schema.names, (*pair, bit))) for pair, bit in covered.items()], schema)
+    subtotals = [dict(zip(schema.names, (*pair, bit))) for pair, bit in covered.items()]
+    return array_literal(subtotals, schema)

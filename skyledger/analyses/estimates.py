@@ -51,7 +51,8 @@ def velocity_quantiles(
     groups = (
         approaches.where("velocity_kms IS NOT NULL")
         .groupBy(
-            F.year("reference_date").alias("year"), is_flagged(F.col("is_hazardous")).alias("hazardous")
+            F.year("reference_date").alias("year"),
+            is_flagged(F.col("is_hazardous")).alias("hazardous"),
         )
         .agg(
             F.count("*").alias("measured"),

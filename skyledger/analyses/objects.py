@@ -49,7 +49,9 @@ def return_intervals(approaches: DataFrame) -> DataFrame:
 def object_alias_groups(sightings: DataFrame) -> DataFrame:
     """Group the ids that belong to one asteroid: those joined by any chain of shared names."""
     name = F.when(F.trim("name") != "", F.col("name")).alias("name")
-    aliases = materialize(sightings.where("object_id IS NOT NULL").select("object_id", name).distinct())
+    aliases = materialize(
+        sightings.where("object_id IS NOT NULL").select("object_id", name).distinct()
+    )
     named = aliases.where("name IS NOT NULL")
     # Linking each id to its name's smallest id connects them all without listing pairs.
     shared_names = (
@@ -64,6 +66,8 @@ def object_alias_groups(sightings: DataFrame) -> DataFrame:
         .distinct()
         .join(groups, "object_id", "left")
         .selectExpr(
-            "object_id", "coalesce(component, object_id) AS group_id", "coalesce(size, 1) AS group_size"
+            "object_id",
+            "coalesce(component, object_id) AS group_id",
+            "coalesce(size, 1) AS group_size",
         )
     )

@@ -36,7 +36,9 @@ def closest_per_month(approaches: DataFrame, count: int = 10) -> DataFrame:
     )
     columns = ("object_id", "name", "reference_date", "distance_km", "is_hazardous")
     objects = keep_first(
-        candidates.select("month", *columns), ["month", "object_id"], ["distance_km", "reference_date"]
+        candidates.select("month", *columns),
+        key=["month", "object_id"],
+        order=["distance_km", "reference_date"],
     )
     place = F.row_number().over(Window.partitionBy("month").orderBy("distance_km", "object_id"))
     placed = objects.withColumn("place", place).where(F.col("place") <= count)
@@ -88,7 +90,8 @@ def _days_to_beat(measured: DataFrame) -> DataFrame:
     return (
         blocks.withColumn("inherited", _unbeaten_since(inherited))
         .withColumn("reference_date", F.explode("days.date"))
-        .select("reference_date", _unbeaten_since(F.concat(in_block, "inherited")).alias("earlier_days"))
+        .withColumn("earlier_days", _unbeaten_since(F.concat(in_block, "inherited")))
+        .select("reference_date", "earlier_days")
     )
 
 

@@ -74,7 +74,7 @@ def feed_count_check(feeds: DataFrame) -> DataFrame:
 
 
 def raw_field_profile(position_docs: DataFrame, feeds: DataFrame) -> DataFrame:
-    """For each numeric field of the documents, how much is missing or unparseable, and its range."""
+    """For each raw numeric field, how much is missing or unparseable, and its range."""
     return _profile(position_docs, POSITIONS).union(_profile(feeds, APPROACHES))
 
 

@@ -17,7 +17,7 @@ from skyledger.operators.ranking import rank_and_sort
 
 
 def positions_by_hour(positions: DataFrame) -> DataFrame:
-    """Readings and mean coordinates per stored UTC hour of day. Longitude is not taken as circular."""
+    """Readings and plain, not circular, mean coordinates per stored UTC hour of day."""
     means = (
         measures.reported_degrees(rounded_mean(F.col(axis), 4)).alias(f"mean_{axis}")
         for axis in ("latitude", "longitude")

@@ -18,7 +18,7 @@ _HOURS_PER_SLICE = 4096
 
 
 def load_audit(staged: DataFrame, stored: DataFrame, dataset: Dataset) -> DataFrame:
-    """What a load would do with each batch's rows: reject, find stored, find repeated, or insert."""
+    """Per batch, the rows that a load would reject, find stored, find repeated, or insert."""
     key = list(dataset.key)
     read = staged.groupBy("batch_id").agg(
         F.count("*").alias("rows_read"), F.count_if(~fits(dataset)).alias("rows_rejected")
@@ -34,7 +34,9 @@ def load_audit(staged: DataFrame, stored: DataFrame, dataset: Dataset) -> DataFr
     # Rows of stored keys collapse by batch, the others by key, whose first batch inserts it.
     is_new = F.isnull("is_stored")
     fates = (
-        marked.groupBy("is_stored", F.when(~is_new, F.col("batch_id")), F.when(is_new, F.struct(*key)))
+        marked.groupBy(
+            "is_stored", F.when(~is_new, F.col("batch_id")), F.when(is_new, F.struct(*key))
+        )
         .agg(F.min("batch_id").alias("batch_id"), F.count("is_stored").alias("rows_already_stored"))
         .select("batch_id", "rows_already_stored", is_new.cast("long").alias("rows_inserted"))
     )
@@ -62,12 +64,13 @@ def ingestion_lag(positions: DataFrame, late_after_s: int = times.HOUR) -> DataF
         times.utc_date(F.unix_seconds("timestamp_utc")).alias("reading_date"),
         (ingested - F.col("timestamp_unix")).alias("value"),
     ).agg(F.count("*").alias("weight"))
+    late = F.when(F.col("value") > late_after_s, F.col("weight")).otherwise(0)
     days = exact_percentiles(
         tally,
         ["reading_date"],
         {"median_lag_s": 50, "p95_lag_s": 95, "max_lag_s": 100},
         F.sum("weight").alias("row_count"),
-        F.sum(F.when(F.col("value") > late_after_s, F.col("weight")).otherwise(0)).alias("late_rows"),
+        F.sum(late).alias("late_rows"),
     )
     return days.selectExpr(
         "reading_date",
@@ -120,7 +123,9 @@ def stored_position_checks(positions: DataFrame) -> DataFrame:
 def stored_approach_checks(approaches: DataFrame) -> DataFrame:
     """One row per approach and problem that the table's constraints let through."""
     text, day = F.col("approach_time"), F.col("reference_date")
-    stated_day = F.coalesce(times.utc_date(times.parse_approach_second(text)), times.parse_date(text))
+    stated_day = F.coalesce(
+        times.utc_date(times.parse_approach_second(text)), times.parse_date(text)
+    )
     is_sound = {
         "time_unreadable": stated_day.isNotNull(),
         "time_on_other_day": stated_day == day,

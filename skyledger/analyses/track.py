@@ -64,7 +64,7 @@ def position_spikes(positions: DataFrame, limit_kms: float = 10) -> DataFrame:
 
 
 def equator_crossings(positions: DataFrame) -> DataFrame:
-    """The northbound equator crossings. The time between two successive ones is the orbital period."""
+    """The northbound equator crossings, which follow each other by one orbital period."""
     crossings = (
         _steps(positions)
         .where("step_s IS NOT NULL AND before.latitude < 0 AND latitude >= 0")
@@ -86,7 +86,10 @@ def equator_crossings(positions: DataFrame) -> DataFrame:
 def quadrant_visits(positions: DataFrame) -> DataFrame:
     """The track split into stays in one stored quadrant; an outage ends a stay too."""
     spans = positions.selectExpr(
-        "timestamp_unix AS start_unix", "timestamp_unix AS end_unix", "quadrant AS label", "1 AS weight"
+        "timestamp_unix AS start_unix",
+        "timestamp_unix AS end_unix",
+        "quadrant AS label",
+        "1 AS weight",
     )
     return merge_runs(spans, MAX_STEP_S).selectExpr(
         "start_unix",
@@ -122,7 +125,8 @@ def coverage_grid(positions: DataFrame, cell_degrees: int = 5) -> DataFrame:
             F.max("wait_s").alias("wait_s"),
         )
     )
-    overnight = F.col("first_unix") - F.lag("last_unix").over(Window.partitionBy(*cell).orderBy("day"))
+    across_days = Window.partitionBy(*cell).orderBy("day")
+    overnight = F.col("first_unix") - F.lag("last_unix").over(across_days)
     return (
         days.withColumn("wait_s", F.greatest("wait_s", overnight))
         .groupBy(*cell)
@@ -161,10 +165,12 @@ def track_by_minute(positions: DataFrame) -> DataFrame:
     )
     minute_unix = F.col("minute") * times.MINUTE
     to_go, unit = second - minute_unix, step * _MICRO
+    latitude = micro("latitude") * step - F.col("north") * to_go
+    longitude = wrapped(micro("longitude") * step - F.col("east") * to_go, unit)
     return minutes.select(
         minute_unix.alias("minute_unix"),
-        ((micro("latitude") * step - F.col("north") * to_go) / unit).alias("latitude"),
-        (wrapped(micro("longitude") * step - F.col("east") * to_go, unit) / unit).alias("longitude"),
+        (latitude / unit).alias("latitude"),
+        (longitude / unit).alias("longitude"),
         (to_go > 0).alias("interpolated"),
     )
 
@@ -178,7 +184,7 @@ def _by_day(rows: DataFrame, second: str) -> Sequences:
 
 
 def _steps(positions: DataFrame) -> DataFrame:
-    """The readings with their day's ``block``, and with ``before`` and ``step_s`` if one ends a step."""
+    """Each reading with its day's ``block``, the one ``before`` and, unless far off, ``step_s``."""
     before = F.lag(_reading()).over(Window.partitionBy("block").orderBy("timestamp_unix"))
     elapsed = F.col("timestamp_unix") - F.col("before.timestamp_unix")
     return (

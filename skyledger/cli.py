@@ -9,7 +9,16 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.datasets import APPROACHES, DATASETS, RESPONSE_SCHEMA, Dataset
-from skyledger.jobs import extract, full_run, history, load, maintenance, report, transform, warehouse
+from skyledger.jobs import (
+    extract,
+    full_run,
+    history,
+    load,
+    maintenance,
+    report,
+    transform,
+    warehouse,
+)
 from skyledger.plans.catalog import named_queries
 from skyledger.session import session_builder
 from skyledger.sources import clean_csv, landing, services
@@ -237,7 +246,10 @@ def _is_answered(responses: DataFrame) -> bool:
 
 
 def _clean_outputs(spark: SparkSession, data: str) -> dict[Dataset, DataFrame]:
-    return {ds: clean_csv.read_clean_batch(spark, transform.clean_path(data, ds), ds) for ds in DATASETS}
+    return {
+        dataset: clean_csv.read_clean_batch(spark, transform.clean_path(data, dataset), dataset)
+        for dataset in DATASETS
+    }
 
 
 def _database(spark: SparkSession) -> Database:

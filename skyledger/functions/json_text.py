@@ -1,6 +1,6 @@
 """Checking, inspecting and extending JSON text with Spark's own JSON reader."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -86,13 +86,14 @@ def parse_object(text: Column, schema: StructType) -> Column:
 
 
 def parse_by_level(text: Column, schema: DataType) -> Column:
-    """The slow way to parse, for JSON in which one misshapen value would void a whole map or list."""
+    """The slow way, for JSON in which one misshapen value would void a whole map or list."""
     if isinstance(schema, StructType):
         deep = [field for field in schema if _holds_collection(field.dataType)]
         shallow = [StructField(f.name, StringType()) if f in deep else f for f in schema]
         parsed = members = F.from_json(text, StructType(shallow), STRICT)
         for field in deep:
-            parsed = parsed.withField(field.name, parse_by_level(members[field.name], field.dataType))
+            value = parse_by_level(members[field.name], field.dataType)
+            parsed = parsed.withField(field.name, value)
         return parsed
     if isinstance(schema, ArrayType):
         elements = F.from_json(text, "array<string>", STRICT)

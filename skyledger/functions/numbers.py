@@ -18,6 +18,10 @@ def is_finite(number: Column) -> Column:
     return F.abs(number) < math.inf
 
 
+def clamp(number: Column, least: float, greatest: float) -> Column:
+    return F.least(F.greatest(number, F.lit(least)), F.lit(greatest))
+
+
 def parse_number(text: Column) -> Column:
     """The finite decimal number that the text holds, outer spaces aside; otherwise null."""
     number = text.try_cast("double")

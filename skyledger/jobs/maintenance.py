@@ -37,7 +37,8 @@ def archive_landing(spark: SparkSession, data_dir: str, archive_dir: str) -> Non
             texts = unseen(texts, spark.read.json(paths, "file_name string"), ["file_name"])
         # Ranges of names give a quiet day one file and spread a busy one over many.
         distinct = keep_first(texts.repartitionByRange("file_name"), ["file_name"], ["file_name"])
-        landing.append_bundles(distinct.select("*", _landing_day()), archive_dir, dataset, ["landing_day"])
+        by_day = distinct.select("*", _landing_day())
+        landing.append_bundles(by_day, archive_dir, dataset, partition_by=["landing_day"])
 
     side_by_side(spark, archive, DATASETS)
 
@@ -70,11 +71,11 @@ def merge_latest_forecasts(staged: DataFrame, tables_dir: str) -> DataFrame:
     last_fitting = keep_last(staged.where(fits(APPROACHES)), key, STAGED_ORDER)
     with saved(conform(last_fitting, APPROACHES)) as newest:
         stored = table.read(table.months_of(newest)).select(*key, content.alias("stored"))
-        compared = newest.join(stored, key, "left").select(*table.schema.names, action.alias("action"))
-        changes = materialize(compared.where("action IS NOT NULL"))
+        compared = newest.join(stored, key, "left").withColumn("action", action)
+        changes = materialize(compared.where("action IS NOT NULL").drop("stored"))
     table.upsert(changes)
     merged = Lookup(changes.select(*key, "action"), key).join(table.read(), "left")
-    return merged.select(*table.schema.names, F.coalesce("action", F.lit("unchanged")).alias("action"))
+    return merged.select(*table.schema.names, "action").fillna({"action": "unchanged"})
 
 
 def reprocess_month(feeds: DataFrame, tables_dir: str, month: str) -> None:

@@ -9,12 +9,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.datasets import APPROACHES
+from skyledger.functions.numbers import clamp
 
 _AXES = ("distance_km", "velocity_kms", "magnitude")
 
 # The grid reaches eight standard deviations each way, so it has at most 65 ** 3 cells.
 _CELLS_PER_DEVIATION = 4
-_GRID_REACH = 32
+_REACH = 8
 
 _STARTS = 4
 _MOST_PASSES = 100
@@ -22,7 +23,7 @@ _SETTLED_SHARE = 0.01
 
 
 def cluster_approaches(approaches: DataFrame, clusters: int = 6) -> DataFrame:
-    """Each fully measured approach with its ``cluster`` and its distance from that cluster's mean."""
+    """Each fully measured approach with its ``cluster`` and distance from that cluster's mean."""
     points = _standardised(approaches.dropna(subset=_AXES))
     centres, means = _settle(points, _centres_on_grid(points, clusters), clusters)
     gaps = F.array(*map(_squared_distance, means))
@@ -42,16 +43,16 @@ def _standardised(rows: DataFrame) -> DataFrame:
 
 
 def _centres_on_grid(points: DataFrame, clusters: int) -> np.ndarray:
-    cell = [
-        F.least(F.greatest(F.rint(F.col(axis) * _CELLS_PER_DEVIATION), F.lit(-_GRID_REACH)), F.lit(_GRID_REACH))
-        for axis in _AXES
-    ]
+    cell = [F.rint(clamp(F.col(axis), -_REACH, _REACH) * _CELLS_PER_DEVIATION) for axis in _AXES]
     grid = np.column_stack([c.to_numpy() for c in points.groupBy(*cell).count().toArrow().columns])
     if not len(grid):
         return np.zeros((1, len(_AXES)))
     grid = grid[np.lexsort(grid.T)]
     cells, weights = grid[:, :-1] / _CELLS_PER_DEVIATION, grid[:, -1]
-    tries = (_weighted_k_means(cells, weights, min(clusters, len(cells)), seed) for seed in range(_STARTS))
+    tries = (
+        _weighted_k_means(cells, weights, min(clusters, len(cells)), seed)
+        for seed in range(_STARTS)
+    )
     return min(tries, key=lambda found: found[0])[1]
 
 
@@ -113,7 +114,9 @@ def _split_widest(means: np.ndarray, extents: np.ndarray) -> np.ndarray:
     """One more centre, made by cutting the widest cluster in two at its mean."""
     cluster, axis = np.unravel_index(extents.argmax(), extents.shape)
     nudge = np.eye(len(_AXES))[axis] * extents[cluster, axis] / 1000
-    return np.vstack([np.delete(means, cluster, axis=0), means[cluster] - nudge, means[cluster] + nudge])
+    return np.vstack(
+        [np.delete(means, cluster, axis=0), means[cluster] - nudge, means[cluster] + nudge]
+    )
 
 
 def _squared_distance(centre: np.ndarray) -> Column:

@@ -19,7 +19,9 @@ def fill_diameters(approaches: DataFrame) -> DataFrame:
 
     Brightness falls with size, so log10(diameter) is fitted as a straight line in the magnitude.
     """
-    magnitude = F.when(F.col("magnitude").between(*PLAUSIBLE_MAGNITUDES), F.col("magnitude").cast("double"))
+    magnitude = F.when(
+        F.col("magnitude").between(*PLAUSIBLE_MAGNITUDES), F.col("magnitude").cast("double")
+    )
     diameter = F.col("diameter_km").cast("double")
     line = (fit(F.log10(diameter), magnitude) for fit in (F.regr_intercept, F.regr_slope))
     intercept, slope = approaches.where("diameter_km > 0").agg(*line).first()

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.functions import geo, times
+from skyledger.functions.numbers import clamp
 from skyledger.session import task_count
 
 PERIOD_RANGE_S = (5400.0, 5800.0)
@@ -87,7 +88,7 @@ def find_manoeuvres(positions: DataFrame, least_gain_s: float = 1.0) -> DataFram
     most_lag = turns_if_last - elapsed / (after - F.col("drift_s") / 2)
     beyond_half = turns_if_last - F.col("phase_shift") - most_lag / 2
     share = 0.5 + (beyond_half - F.rint(beyond_half)) / most_lag
-    since_burn = (F.least(F.greatest(share, F.lit(0.0)), F.lit(1.0)) * elapsed).cast("long")
+    since_burn = (clamp(share, 0, 1) * elapsed).cast("long")
     return burns.select(
         (F.col("latest_unix") - since_burn).alias("manoeuvre_unix"),
         "earliest_unix",

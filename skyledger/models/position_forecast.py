@@ -30,12 +30,16 @@ def forecast_positions(positions: DataFrame, from_unix: int, lead_s: int = HOUR)
         seconds = block["timestamp_unix"].to_numpy()
         first = np.searchsorted(seconds, seconds - 2 * lead_s, side="left")
         known = np.searchsorted(seconds, seconds - lead_s, side="right") - first
-        wanted = ~block["is_margin"].to_numpy() & (seconds >= from_unix) & (known >= _LEAST_READINGS)
+        is_target = ~block["is_margin"].to_numpy() & (seconds >= from_unix)
+        wanted = is_target & (known >= _LEAST_READINGS)
         spacing = np.outer(known[wanted] - 1, np.arange(_LEAST_READINGS)) // (_LEAST_READINGS - 1)
         picks = first[wanted, None] + spacing
         places = _to_space(seconds, block["latitude"].to_numpy(), block["longitude"].to_numpy())
-        predicted = _carry_forward(seconds[picks], places[picks], seconds[wanted])
-        return pd.DataFrame(dict(enumerate((seconds[wanted], *_to_ground(seconds[wanted], predicted)))))
+        targets = seconds[wanted]
+        north, east = _to_ground(targets, _carry_forward(seconds[picks], places[picks], targets))
+        return pd.DataFrame(
+            {"timestamp_unix": targets, "predicted_latitude": north, "predicted_longitude": east}
+        )
 
     recent = on_globe(positions).where(F.col("timestamp_unix") >= from_unix - 2 * lead_s)
     readings = recent.selectExpr("timestamp_unix", "double(latitude)", "double(longitude)")

@@ -16,12 +16,12 @@ _HAZARD_DISTANCE_KM = 0.05 * 149_597_870.7
 
 
 def hazard_probabilities(approaches: DataFrame, first_scored: date) -> DataFrame:
-    """Learn the hazard flag from stored approaches before a date and score all from that date on."""
-    nearness = F.log2(F.greatest(F.col("distance_km").cast("double"), F.lit(1.0)) / _HAZARD_DISTANCE_KM)
+    """Learn the hazard flag from the stored approaches before a date and score all others."""
+    doublings = F.log2((F.col("distance_km").cast("double") + 1) / _HAZARD_DISTANCE_KM)
     features = [
         Banding(F.col("magnitude"), start=16, width=1, bands=12),
         Banding(F.log10("diameter_km"), start=-2.5, width=0.5, bands=7),
-        Banding(F.when(F.isnotnull("distance_km"), nearness), start=-3, width=1, bands=7),
+        Banding(doublings, start=-3, width=1, bands=7),
         Banding(F.col("velocity_kms"), start=0, width=10, bands=4),
     ]
     is_scored = F.col("reference_date") >= first_scored
@@ -55,4 +55,6 @@ def revision_probabilities(staged: DataFrame, first_scored: date) -> DataFrame:
     ]
     is_scored = F.col("reference_date") >= first_scored
     model = Scorecard.fit(keys.where(~is_scored), features, F.col("is_revised"))
-    return keys.where(is_scored).select(*APPROACHES.key, model.probability.alias("revision_probability"))
+    return keys.where(is_scored).select(
+        *APPROACHES.key, model.probability.alias("revision_probability")
+    )

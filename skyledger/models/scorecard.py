@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
-from skyledger.functions.numbers import is_finite
+from skyledger.functions.numbers import clamp, is_finite
 from skyledger.operators.cuts import array_literal
 
 _NEWTON_STEPS = 50
@@ -21,7 +21,7 @@ _NEWTON_STEPS = 50
 
 @dataclass(frozen=True)
 class Banding:
-    """``bands`` bands of equal ``width`` from ``start``, the outer ones open, and one for unknown."""
+    """Bands of equal ``width`` from ``start``, the outer ones open, and one more for unknown."""
 
     value: Column
     start: float
@@ -31,8 +31,8 @@ class Banding:
     @property
     def band(self) -> Column:
         place = (self.value.cast("double") - self.start) / self.width
-        clamped = F.least(F.greatest(place, F.lit(0)), F.lit(self.bands - 1))
-        return F.when(is_finite(place), clamped.cast("int")).otherwise(self.bands)
+        known = clamp(place, 0, self.bands - 1).cast("int")
+        return F.when(is_finite(place), known).otherwise(self.bands)
 
 
 @dataclass(frozen=True)

@@ -45,7 +45,7 @@ def _roots(edges: DataFrame, edges_per_task: int, seed: int) -> DataFrame:
     )
 
     def merge_one_end(pairs: DataFrame) -> DataFrame:
-        return leaders.join(pairs).select(F.col("other").alias("node"), F.col("leader").alias("other"))
+        return leaders.join(pairs).selectExpr("other AS node", "leader AS other")
 
     merged = merge_one_end(merge_one_end(edges).distinct()).select(
         F.least("node", "other").alias("node"), F.greatest("node", "other").alias("other")

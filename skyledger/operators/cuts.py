@@ -51,17 +51,20 @@ class Cuts:
         return cls(points.schema, [tuple(sample[place]) for place in places])
 
     def hot_values(self) -> dict[object, int]:
-        """The values of the first column that fill at least one range, and how many cuts each has."""
+        """The first column's values that fill a range or more, with their numbers of cuts."""
         spans = Counter(point[0] for point in self.points)
         return {value: count for value, count in spans.items() if count > 1}
 
-    def with_range_number(self, rows: DataFrame, name: str, only: Column | None = None) -> DataFrame:
+    def with_range_number(
+        self, rows: DataFrame, name: str, only: Column | None = None
+    ) -> DataFrame:
         """Add how many cuts lie at or before each row; 0 for rows that don't meet ``only``.
 
         The binary search is unrolled into projections, which keeps it in generated code.
         """
         cuts, point, passed = self._literal(), F.struct(*self.point_type.names), F.col(name)
-        search = rows.withColumns({"_point": point if only is None else F.when(only, point), name: F.lit(0)})
+        sought = point if only is None else F.when(only, point)
+        search = rows.withColumns({"_point": sought, name: F.lit(0)})
         for power in reversed(range(len(self.points).bit_length())):
             ahead = passed + 2**power
             is_passed = F.try_element_at(cuts, ahead) <= F.col("_point")

@@ -61,7 +61,9 @@ def _prune_by_cells(points: DataFrame, columns: Sequence[str], count: int) -> Da
     grid = np.full((side + 1, side + 1), np.inf)
     grid[across + 1, down + 1] = least
     earlier = np.minimum.accumulate(np.minimum.accumulate(grid, axis=0), axis=1)
-    bars = spark.createDataFrame(pa.table([across, down, earlier[across, down]], [*_STRIPES, "_bar"]))
+    bars = spark.createDataFrame(
+        pa.table([across, down, earlier[across, down]], [*_STRIPES, "_bar"])
+    )
     return (
         striped.join(F.broadcast(bars), _STRIPES)
         .where(F.col(third) < F.col("_bar"))

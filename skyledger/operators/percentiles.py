@@ -26,8 +26,8 @@ def exact_percentiles(
 ) -> DataFrame:
     """One row per group of a tally with the columns ``value`` and ``weight``.
 
-    ``measured`` is the weight n of the non-null values, and percentile p is the ceil(p * n / 100)-th
-    of them. ``aggregates`` are further aggregates over the group's tally.
+    ``measured`` is the weight n of the non-null values, and percentile p is the one at place
+    ceil(p * n / 100). ``aggregates`` are further aggregates over the group's tally.
     """
     value = F.col("value")
     weight = F.when(value.isNotNull(), F.col("weight")).otherwise(0)
@@ -50,7 +50,9 @@ def focused_tally(
     A first pass counts the values in narrow logarithmic bands. The second tells values apart only
     in the bands that hold a wanted percentile, so all other rows collapse before the shuffle.
     """
-    banded = rows.select(*key, value.alias("value"), _log_band(value, _BANDS_PER_E_FOLD).alias("band"))
+    banded = rows.select(
+        *key, value.alias("value"), _log_band(value, _BANDS_PER_E_FOLD).alias("band")
+    )
     # A group has at most some ten thousand bands, as its values have at most 38 digits.
     group = Window.partitionBy(*key)
     weight = F.col("weight")

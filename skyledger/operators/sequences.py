@@ -135,10 +135,8 @@ class Sequences:
             .agg(*(f.summarise(f.value, place).alias(name) for name, f in wanted.items()))
         )
         outside = F.struct(*(f.over(F.col(name), across).alias(name) for name, f in wanted.items()))
-        sliced = (
-            self.sliced.withColumns({name: f.over(f.value, inside) for name, f in wanted.items()})
-            .join(summaries.select(*slice_key, outside.alias("_outside")), slice_key, "left")
-            .withColumns({n: f.combine(F.col(n), F.col(f"_outside.{n}")) for n, f in wanted.items()})
-            .drop("_outside")
-        )
-        return replace(self, sliced=sliced)
+        carried = summaries.select(*slice_key, outside.alias("_outside"))
+        local = {name: f.over(f.value, inside) for name, f in wanted.items()}
+        whole = {n: f.combine(F.col(n), F.col("_outside")[n]) for n, f in wanted.items()}
+        joined = self.sliced.withColumns(local).join(carried, slice_key, "left")
+        return replace(self, sliced=joined.withColumns(whole).drop("_outside"))

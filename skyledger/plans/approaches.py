@@ -76,7 +76,9 @@ def object_alias_groups(spark: SparkSession, snapshot_dir: str) -> DataFrame:
     """The ids that belong to one asteroid, through any chain of renumberings and renamings."""
     tables = Snapshot(spark, snapshot_dir)
     stored = tables.stored(APPROACHES).select("object_id", "name")
-    return objects.object_alias_groups(stored.union(tables.staged(APPROACHES).select(*stored.columns)))
+    return objects.object_alias_groups(
+        stored.union(tables.staged(APPROACHES).select(*stored.columns))
+    )
 
 
 def forecast_revisions(spark: SparkSession, snapshot_dir: str) -> DataFrame:

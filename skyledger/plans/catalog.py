@@ -18,7 +18,9 @@ from skyledger.plans import (
     values,
 )
 
-_MODULES = (ingestion, loading, reports, streams, quality, approaches, track, estimates, steps, values)
+_MODULES = (
+    ingestion, loading, reports, streams, quality, approaches, track, estimates, steps, values
+)
 
 
 def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:

@@ -43,12 +43,16 @@ def approach_clusters(spark: SparkSession, snapshot_dir: str) -> DataFrame:
     return clusters.cluster_approaches(Snapshot(spark, snapshot_dir).stored(APPROACHES))
 
 
-def hazard_classifier(spark: SparkSession, snapshot_dir: str, since: date = HAZARDS_SCORED_FROM) -> DataFrame:
+def hazard_classifier(
+    spark: SparkSession, snapshot_dir: str, since: date = HAZARDS_SCORED_FROM
+) -> DataFrame:
     """The chance that each newer approach is hazardous, learned from the older ones."""
     return risk.hazard_probabilities(Snapshot(spark, snapshot_dir).stored(APPROACHES), since)
 
 
-def revision_predictor(spark: SparkSession, snapshot_dir: str, since: date = REVISIONS_SCORED_FROM) -> DataFrame:
+def revision_predictor(
+    spark: SparkSession, snapshot_dir: str, since: date = REVISIONS_SCORED_FROM
+) -> DataFrame:
     """The chance, at first sight, that each newer forecast will be revised."""
     return risk.revision_probabilities(Snapshot(spark, snapshot_dir).staged(APPROACHES), since)
 

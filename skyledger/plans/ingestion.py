@@ -42,7 +42,7 @@ def parse_feed_payloads(spark: SparkSession, snapshot_dir: str) -> DataFrame:
 
 
 def fetch_feed_windows(spark: SparkSession, snapshot_dir: str) -> DataFrame:
-    """Backfill the windows that no feed covers; they stay planned unless a feed URL is configured."""
+    """Backfill the windows that no feed covers; without a configured feed URL, only plan them."""
     work = Workspace(spark, snapshot_dir)
     url = spark.conf.get(FEED_URL_SETTING, None)
     service = feed_service(url) if url else None

@@ -25,7 +25,9 @@ def feed_count_check(spark: SparkSession, snapshot_dir: str) -> DataFrame:
 def raw_field_profile(spark: SparkSession, snapshot_dir: str) -> DataFrame:
     """Missing and unparseable values and the range of each numeric field of the documents."""
     tables = Snapshot(spark, snapshot_dir)
-    return source_quality.raw_field_profile(tables.documents(POSITIONS), tables.documents(APPROACHES))
+    return source_quality.raw_field_profile(
+        tables.documents(POSITIONS), tables.documents(APPROACHES)
+    )
 
 
 def conflicting_readings(spark: SparkSession, snapshot_dir: str) -> DataFrame:

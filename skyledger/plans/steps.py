@@ -55,8 +55,10 @@ def flatten_positions(spark: SparkSession, snapshot_dir: str) -> DataFrame:
 
 def explode_feed(spark: SparkSession, snapshot_dir: str) -> DataFrame:
     """Each feed entry's object with the places that give its order of arrival."""
-    entries = cleaning.feed_entries(Snapshot(spark, snapshot_dir).documents(APPROACHES), "file_name")
-    return entries.selectExpr("file_name", "date_no", "date_key", "entry_no", "entry.id AS object_id")
+    feeds = Snapshot(spark, snapshot_dir).documents(APPROACHES)
+    return cleaning.feed_entries(feeds, "file_name").selectExpr(
+        "file_name", "date_no", "date_key", "entry_no", "entry.id AS object_id"
+    )
 
 
 def flatten_approaches(spark: SparkSession, snapshot_dir: str) -> DataFrame:

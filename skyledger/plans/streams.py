@@ -43,7 +43,8 @@ def stream_refresh_report(spark: SparkSession, snapshot_dir: str) -> DataFrame:
     """A digest of the report that is kept current while staged rows stream into the tables."""
     work = Workspace(spark, snapshot_dir).restore(tables=DATASETS)
     staged = {dataset: work.snapshot.stream_staged(dataset) for dataset in DATASETS}
-    loading.refresh_report(staged, work.tables_dir, work.output_dir, work.stream_run).awaitTermination()
+    query = loading.refresh_report(staged, work.tables_dir, work.output_dir, work.stream_run)
+    query.awaitTermination()
     return read_digest(spark, work.output_dir)
 
 

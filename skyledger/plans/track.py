@@ -53,6 +53,9 @@ def orbit_manoeuvres(spark: SparkSession, snapshot_dir: str) -> DataFrame:
     return orbit.find_manoeuvres(Snapshot(spark, snapshot_dir).stored(POSITIONS))
 
 
-def next_position_forecast(spark: SparkSession, snapshot_dir: str, since: datetime = FORECASTS_FROM) -> DataFrame:
+def next_position_forecast(
+    spark: SparkSession, snapshot_dir: str, since: datetime = FORECASTS_FROM
+) -> DataFrame:
     """Each reading since a given time, as predicted from the readings an hour or more before it."""
-    return forecast_positions(Snapshot(spark, snapshot_dir).stored(POSITIONS), int(since.timestamp()))
+    positions = Snapshot(spark, snapshot_dir).stored(POSITIONS)
+    return forecast_positions(positions, int(since.timestamp()))

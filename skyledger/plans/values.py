@@ -12,7 +12,9 @@ from skyledger.transforms.cleaning import RECIPES, derive_approaches, derive_pos
 
 def coerce_numeric(spark: SparkSession, snapshot_dir: str) -> DataFrame:
     """Each document's coordinates as text and as numbers."""
-    return _positions(spark, snapshot_dir, "latitude_text", "latitude", "longitude_text", "longitude")
+    return _positions(
+        spark, snapshot_dir, "latitude_text", "latitude", "longitude_text", "longitude"
+    )
 
 
 def epoch_to_utc(spark: SparkSession, snapshot_dir: str) -> DataFrame:
@@ -33,7 +35,9 @@ def quadrant(spark: SparkSession, snapshot_dir: str) -> DataFrame:
 def coerce_date(spark: SparkSession, snapshot_dir: str) -> DataFrame:
     """Each feed's date keys and the days they are read as."""
     days = feed_days(Snapshot(spark, snapshot_dir).documents(APPROACHES), "file_name")
-    return days.select("file_name", "date_key", times.parse_date(F.col("date_key")).alias("reference_date"))
+    return days.select(
+        "file_name", "date_key", times.parse_date(F.col("date_key")).alias("reference_date")
+    )
 
 
 def first_approach(spark: SparkSession, snapshot_dir: str) -> DataFrame:

@@ -47,17 +47,17 @@ class Database:
         url = setting("url")
         if not url:
             return None
-        properties = {name: value for name in ("user", "password", "driver") if (value := setting(name))}
+        properties = {
+            name: value for name in ("user", "password", "driver") if (value := setting(name))
+        }
         return cls(spark, url, properties, int(setting("connections") or cls.connections))
 
     def ensure_table(self, dataset: Dataset) -> None:
-        """Create the dataset's table, with its required columns and unique key, unless it exists."""
+        """Create the table, with its required columns and unique key, unless it exists."""
         with closing(self.connect()) as connection:
             catalog, name = connection.getMetaData(), dataset.warehouse_name
             stored_name = name.lower() if catalog.storesLowerCaseIdentifiers() else name
-            with closing(catalog.getTables(None, connection.getSchema(), stored_name, None)) as found:
-                is_there = found.next()
-            if not is_there:
+            if not catalog.getTables(None, connection.getSchema(), stored_name, None).next():
                 connection.createStatement().executeUpdate(create_statement(dataset, self.url))
 
     def read(self, dataset: Dataset) -> DataFrame:
@@ -72,8 +72,15 @@ class Database:
             )
             bounds.next()
             first, last = bounds.getLong(1), bounds.getLong(2)
-        reader = self.spark.read.option("fetchsize", _ROWS_PER_ROUND_TRIP)
-        rows = reader.jdbc(self.url, table, "ID", first, last, self.connections, None, self.properties)
+        rows = self.spark.read.option("fetchsize", _ROWS_PER_ROUND_TRIP).jdbc(
+            self.url,
+            table,
+            column="ID",
+            lowerBound=first,
+            upperBound=last,
+            numPartitions=self.connections,
+            properties=self.properties,
+        )
         return rows.select(
             *(F.col(f.warehouse_name).cast(f.stored_type).alias(f.name) for f in dataset.fields)
         )
@@ -151,7 +158,8 @@ def create_statement(dataset: Dataset, url: str) -> str:
                 # Derby ignores trailing spaces when it compares, so the length joins the key.
                 key.append(f'"{column.warehouse_name}_LENGTH"')
                 columns.append(f"{key[-1]} INT GENERATED ALWAYS AS (LENGTH({name})) NOT NULL")
-    return f"CREATE TABLE {dataset.warehouse_name} ({', '.join(columns)}, UNIQUE ({', '.join(key)}))"
+    definition = ", ".join([*columns, f"UNIQUE ({', '.join(key)})"])
+    return f"CREATE TABLE {dataset.warehouse_name} ({definition})"
 
 
 def _integer_type(product: str) -> str:

@@ -43,7 +43,7 @@ def http_get(url: str, timeout_s: float) -> Reply:
 
 @dataclass(frozen=True)
 class Service:
-    """Where and how politely to ask. ``get`` and ``sleep`` can be swapped, say for a proxy client."""
+    """Where and how often to ask. ``get`` may be swapped for another HTTP client."""
 
     feed: str
     url: str
@@ -54,7 +54,7 @@ class Service:
     sleep: Callable[[float], None] = time.sleep
 
     def request_url(self, run_at: datetime) -> str:
-        """The feed is asked for a run's window of days; the position service takes no parameters."""
+        """The feed is asked for a run's window of days; the position takes no parameters."""
         if self.feed != APPROACHES.feed:
             return self.url
         first_day = run_at.date()
@@ -83,8 +83,9 @@ class Service:
             .sortWithinPartitions("run_unix")
             .mapInPandas(ask, "run_unix long, fetched_us long, http_status int, body string")
         )
+        digest = F.xxhash64(F.lit(self.feed), "run_unix", "fetched_us")
         return replies.select(
-            F.shiftrightunsigned(F.xxhash64(F.lit(self.feed), "run_unix", "fetched_us"), 1).alias("response_id"),
+            F.shiftrightunsigned(digest, 1).alias("response_id"),
             F.lit(self.feed).alias("feed"),
             F.timestamp_seconds("run_unix").alias("run_at"),
             F.lit(attempt).alias("attempt"),
@@ -98,7 +99,9 @@ def position_service(url: str = POSITION_URL) -> Service:
     return Service(POSITIONS.feed, url, timeout_s=10, requests_per_hour=HOUR)
 
 
-def feed_service(url: str = FEED_URL, requests_per_hour: float = TRIAL_REQUESTS_PER_HOUR) -> Service:
+def feed_service(
+    url: str = FEED_URL, requests_per_hour: float = TRIAL_REQUESTS_PER_HOUR
+) -> Service:
     """The close-approach feed, with the key from ``SKYLEDGER_API_KEY`` or else the trial key."""
     api_key = os.environ.get(API_KEY_VARIABLE, TRIAL_KEY)
     return Service(APPROACHES.feed, url, 30, requests_per_hour, api_key)

@@ -76,7 +76,9 @@ class MonthlyTable:
 
     def compact(self) -> list[str]:
         """Rewrite the months that many small appends have split into many files. Returns them."""
-        files = self.spark.read.load(self.path, "binaryFile", f"{storage.FILE_SCHEMA}, {MONTH} string")
+        files = self.spark.read.load(
+            self.path, "binaryFile", f"{storage.FILE_SCHEMA}, {MONTH} string"
+        )
         fragmented = (
             files.groupBy(MONTH)
             .agg(F.count("*").alias("files"), (F.sum("length") / _FILE_BYTES).alias("needed"))
@@ -100,8 +102,8 @@ class MonthlyTable:
     def _in_ranges(self, rows: DataFrame, tasks: int | None = None) -> DataFrame:
         """Ranges of date and key give a small month one file and a crowded day many."""
         dated, order = rows.select("*", self.month, self.date.alias(_DATE)), self._file_order
-        ranged = dated.repartitionByRange(tasks, *order) if tasks else dated.repartitionByRange(*order)
-        return ranged.sortWithinPartitions(*order)
+        count = [tasks] if tasks else []
+        return dated.repartitionByRange(*count, *order).sortWithinPartitions(*order)
 
     def _rewrite(self, laid_out: DataFrame, months: Collection[str]) -> None:
         """Overwriting a partition deletes it before the new files are in place.
@@ -111,7 +113,8 @@ class MonthlyTable:
         """
         with storage.staging_folder(self.spark, self.path) as folder:
             pending = {"rows": f"{folder}/rows", "months": sorted(months)}
-            laid_out.select(*self.schema.names, MONTH).write.partitionBy(MONTH).parquet(pending["rows"])
+            rows = laid_out.select(*self.schema.names, MONTH)
+            rows.write.partitionBy(MONTH).parquet(pending["rows"])
             storage.write_note(self.spark, self._pending_note, json.dumps(pending))
             self._finish_rewrite()
 

@@ -18,7 +18,9 @@ def exists(spark: SparkSession, pattern: str) -> bool:
     return bool(system.globStatus(path))
 
 
-def partition_paths(spark: SparkSession, root: str, column: str, values: Collection[str]) -> list[str]:
+def partition_paths(
+    spark: SparkSession, root: str, column: str, values: Collection[str]
+) -> list[str]:
     """What to read for some partitions without listing the others; empty if none of them exists."""
     pattern = f"{root}/{column}={{{','.join(values)}}}"
     return [pattern] if values and exists(spark, pattern) else []

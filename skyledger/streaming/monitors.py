@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from skyledger.analyses.track import MAX_STEP_S
-from skyledger.datasets import DATASETS
+from skyledger.datasets import APPROACHES, POSITIONS
 from skyledger.functions.times import HOUR, utc_date
 from skyledger.operators.runs import merge_runs
 from skyledger.scratch import saved
@@ -21,9 +21,12 @@ from skyledger.transforms.responses import succeeded
 
 SESSIONS_SCHEMA = "start_unix bigint, end_unix bigint, documents bigint"
 _HOURS_SCHEMA = (
-    "hour_start timestamp, documents bigint, readings bigint, min_latitude double, max_latitude double"
+    "hour_start timestamp, documents bigint, readings bigint, "
+    "min_latitude double, max_latitude double"
+)
+_READY_RUNS_SCHEMA = (
+    "run_at timestamp, position_at timestamp, approach_at timestamp, ready_at timestamp"
 )
-_READY_RUNS_SCHEMA = "run_at timestamp, position_at timestamp, approach_at timestamp, ready_at timestamp"
 
 
 def hours_table(spark: SparkSession, path: str) -> MonthlyTable:
@@ -55,8 +58,8 @@ def count_hours(documents: DataFrame, path: str, run: StreamRun) -> StreamingQue
 def announce_ready_runs(responses: DataFrame, path: str, run: StreamRun) -> StreamingQuery:
     """Keep the runs for which both extracts have succeeded, with each one's earliest success."""
     first_successes = [
-        F.min(F.when(F.col("feed") == dataset.feed, F.col("fetched_at"))).alias(f"{dataset.feed}_at")
-        for dataset in DATASETS
+        F.min(F.when(F.col("feed") == feed, F.col("fetched_at"))).alias(f"{feed}_at")
+        for feed in (POSITIONS.feed, APPROACHES.feed)
     ]
     ready = (
         responses.where(succeeded())
@@ -97,7 +100,9 @@ def track_sessions(
 
 
 def _table_by_time(spark: SparkSession, path: str, schema: str, key: str) -> MonthlyTable:
-    return MonthlyTable(spark, path, StructType.fromDDL(schema), [key], utc_date(F.unix_seconds(key)))
+    return MonthlyTable(
+        spark, path, StructType.fromDDL(schema), [key], utc_date(F.unix_seconds(key))
+    )
 
 
 def _keep_current(aggregate: DataFrame, table: MonthlyTable, run: StreamRun) -> StreamingQuery:

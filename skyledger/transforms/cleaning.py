@@ -49,7 +49,7 @@ def count_entries(is_counted: Callable[[Column], Column] = F.isnotnull) -> Colum
     """The number of a feed's entries, null ones too, under the date keys that pass the test."""
 
     def add(total: Column, day: Column) -> Column:
-        return total + F.coalesce(F.when(is_counted(day["key"]), F.array_size(day["value"])), F.lit(0))
+        return total + F.zeroifnull(F.when(is_counted(day["key"]), F.array_size(day["value"])))
 
     zero = F.lit(0).cast("long")
     return F.coalesce(F.aggregate(_days(), zero, add), zero)

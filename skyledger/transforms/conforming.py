@@ -32,7 +32,7 @@ def blanks_as_null(rows: DataFrame) -> DataFrame:
 
 
 def conform(rows: DataFrame, dataset: Dataset, keep: Sequence[str] = ()) -> DataFrame:
-    """The ``keep`` columns, then the stored columns of clean rows in the table's order and types."""
+    """Clean rows in the table's column order and types, after any ``keep`` columns."""
     return rows.select(*keep, *(_stored_value(field).alias(field.name) for field in dataset.fields))
 
 
@@ -49,7 +49,7 @@ def fits(dataset: Dataset) -> Column:
 
 @cache
 def violations(dataset: Dataset) -> Column:
-    """A ``(column_name, reason)`` for each value that is ``missing``, ``too_large`` or ``too_long``."""
+    """A ``(column_name, reason)`` for each unfit value: missing, too_large or too_long."""
     names = F.lit([field.name for field in dataset.fields]).alias("column_name")
     reasons = F.array(*(_violation(field) for field in dataset.fields)).alias("reason")
     return F.filter(F.arrays_zip(names, reasons), lambda found: found["reason"].isNotNull())

@@ -31,11 +31,17 @@ TEXTS += ["🛰" * 50, "x" * 51, "x" * 201]
 IDS = [None, "", "007", "7", " 7", "7 ", "a", "A", "é", "～", "🛰", "9" * 20, "9" * 21]
 STAMPS = [None, "", "unknown", "2026-02-30T00:00:00", "2026-06-01 00:00:00", "2026-06-01T24:00:00"]
 STAMPS += ["2026-06-01T00:00:00Z", "2026-06-01T00:00:00.1234567", "2026-03-08T02:30:00.5"]
-TIMES = [None, "2026-06-01", "2026-jun-01 00:00", "2026-Feb-30 00:00", "2026-Jun-1 00:00", "pending"]
+TIMES = [
+    None, "2026-06-01", "2026-jun-01 00:00", "2026-Feb-30 00:00", "2026-Jun-1 00:00", "pending"
+]
 TIMES += ["2026-Jun-01 24:00", "2026-Mar-08 02:30", "1969-Dec-31 23:59"]
 DATE_KEYS = ["", "undated", "2026-06-31", "2026-6-01", "2026-06-01 ", "2026-06-01T00"]
-BODIES = [None, "", " ", "null", "[]", "[{}]", "3", '"{}"', "<html>", '{"a": ', "{} x", "{}{}", "{},{}"]
-BODIES += ["{'a': 1}", "{}", " {\n} ", '{"_source": "forged", "_ingestion_ts": 1, "a": "{\\"b\\": 1}"}']
+BODIES = [
+    None, "", " ", "null", "[]", "[{}]", "3", '"{}"', "<html>", '{"a": ', "{} x", "{}{}", "{},{}"
+]
+BODIES += [
+    "{'a': 1}", "{}", " {\n} ", '{"_source": "forged", "_ingestion_ts": 1, "a": "{\\"b\\": 1}"}'
+]
 BODIES += ['{"iss_position": "{}", "near_earth_objects": [], "timestamp": true, "é\\n": null}']
 BODIES += ['{"iss_position": {}, "near_earth_objects": {}}', '{"ISS_POSITION": {}, "n": "3"}']
 
@@ -49,7 +55,10 @@ class _Maker:
         return self.pick(odd_ones) if self.random.random() < odds else usual
 
     def seconds(self, count: int) -> list[int]:
-        steps = (self.mostly(self.pick([1, 59, 60, 120, 300, 600]), [601, 3600, 86400]) for _ in range(count))
+        steps = (
+            self.mostly(self.pick([1, 59, 60, 120, 300, 600]), [601, 3600, 86400])
+            for _ in range(count)
+        )
         return list(accumulate(steps, initial=START))
 
     def degrees(self, limit: int) -> float:
@@ -74,8 +83,13 @@ class _Maker:
         return self.mostly(str(usual), NUMBER_TEXTS)
 
     def position_document(self, second: int) -> dict:
-        place = {"latitude": self.number_text(self.degrees(90)), "longitude": self.number_text(self.degrees(180))}
-        epoch = self.mostly(second + self.pick([0, 0, 0.7]), [START] * 6 + [second * 1000, -0.5, 9e9], 0.4)
+        place = {
+            "latitude": self.number_text(self.degrees(90)),
+            "longitude": self.number_text(self.degrees(180)),
+        }
+        epoch = self.mostly(
+            second + self.pick([0, 0, 0.7]), [START] * 6 + [second * 1000, -0.5, 9e9], 0.4
+        )
         return {
             "timestamp": self.number_text(epoch),
             "iss_position": self.mostly(place, [None, {"latitude": "-0.0", "longitude": "1.50"}]),
@@ -86,17 +100,25 @@ class _Maker:
         approaches = [
             {
                 "close_approach_date_full": self.mostly("2026-Jun-01 04:15", TIMES + TEXTS),
-                "relative_velocity": self.mostly({"kilometers_per_second": self.number_text(self.measure())}, [None], 0.04),
-                "miss_distance": self.mostly({"kilometers": self.number_text(self.measure())}, [None], 0.04),
+                "relative_velocity": self.mostly(
+                    {"kilometers_per_second": self.number_text(self.measure())}, [None], 0.04
+                ),
+                "miss_distance": self.mostly(
+                    {"kilometers": self.number_text(self.measure())}, [None], 0.04
+                ),
             }
             for _ in range(self.pick([1, 1, 2]))
         ]
-        bounds = {f"estimated_diameter_{end}": self.number_text(self.measure()) for end in ("min", "max")}
+        bounds = {
+            f"estimated_diameter_{end}": self.number_text(self.measure()) for end in ("min", "max")
+        }
         entry = {
             "id": self.object_id(),
             "name": self.mostly("rock", TEXTS),
             "absolute_magnitude_h": self.number_text(self.measure()),
-            "is_potentially_hazardous_asteroid": self.pick(["true", "false", " TRUE ", "1", "yes", None]),
+            "is_potentially_hazardous_asteroid": self.pick(
+                ["true", "false", " TRUE ", "1", "yes", None]
+            ),
             "estimated_diameter": self.mostly({"kilometers": bounds}, [None, {"kilometers": None}]),
             "close_approach_data": self.mostly(approaches, [None, [], [None, *approaches]]),
         }
@@ -104,11 +126,15 @@ class _Maker:
 
     def feed(self) -> dict:
         days = {
-            self.mostly(self.day().isoformat(), DATE_KEYS): self.mostly([self.entry() for _ in range(5)], [None, []])
+            self.mostly(self.day().isoformat(), DATE_KEYS): self.mostly(
+                [self.entry() for _ in range(5)], [None, []]
+            )
             for _ in range(4)
         }
         return {
-            "element_count": self.mostly(self.pick(["10", "15", "020"]), NUMBER_TEXTS + ["1234567890"], 0.3),
+            "element_count": self.mostly(
+                self.pick(["10", "15", "020"]), NUMBER_TEXTS + ["1234567890"], 0.3
+            ),
             "near_earth_objects": self.mostly(days, [None, {}]),
         }
 
@@ -120,7 +146,9 @@ class _Maker:
     def response(self, number: int) -> dict:
         feed = self.mostly(self.pick(["position", "approach"]), ["other"], 0.05)
         document = self.position_document(START + number) if feed == "position" else self.feed()
-        body = json.dumps(self.unquoted(document), indent=self.pick([None, 2]), ensure_ascii=number % 2)
+        body = json.dumps(
+            self.unquoted(document), indent=self.pick([None, 2]), ensure_ascii=number % 2
+        )
         run_at = instant(START + self.random.randrange(50) * 3600)
         return {
             "response_id": number,
@@ -143,11 +171,16 @@ class _Maker:
 
     def staged(self, rows: list[dict]) -> list[dict]:
         batches = [self.mostly(self.random.randrange(250), [100], 0.33) for _ in rows]
-        return [{"batch_id": batch, "line_no": line, **row} for line, (batch, row) in enumerate(zip(batches, rows), 1)]
+        return [
+            {"batch_id": batch, "line_no": line, **row}
+            for line, (batch, row) in enumerate(zip(batches, rows), 1)
+        ]
 
     def staged_position(self, second: int) -> dict:
         return {
-            "timestamp_unix": self.mostly(second + self.pick([0.0, 0.5]), DOUBLES + [float(START)] * 40, 0.4),
+            "timestamp_unix": self.mostly(
+                second + self.pick([0.0, 0.5]), DOUBLES + [float(START)] * 40, 0.4
+            ),
             "latitude": self.mostly(self.degrees(90), DOUBLES),
             "longitude": self.mostly(self.degrees(180), DOUBLES),
             "message": self.mostly("success", TEXTS),
@@ -162,10 +195,17 @@ class _Maker:
         measures = ("diameter_km", "velocity_kms", "distance_km", "magnitude")
         return {
             "object_id": self.object_id(),
-            "name": self.mostly(self.pick([None, "", " "]), [f"name {n}" for n in range(60)] + TEXTS),
-            "reference_date": self.mostly(self.mostly(self.day(), [date(2026, 6, 1)], 0.7), [None], 0.03),
+            "name": self.mostly(
+                self.pick([None, "", " "]), [f"name {n}" for n in range(60)] + TEXTS
+            ),
+            "reference_date": self.mostly(
+                self.mostly(self.day(), [date(2026, 6, 1)], 0.7), [None], 0.03
+            ),
             "approach_time": self.mostly("2026-Jun-01 04:15", TEXTS),
-            **{name: self.mostly(self.mostly(20.5, [self.measure()], 0.4), DOUBLES) for name in measures},
+            **{
+                name: self.mostly(self.mostly(20.5, [self.measure()], 0.4), DOUBLES)
+                for name in measures
+            },
             "is_hazardous": self.pick([True, True, False, None]),
             "ingestion_ts": self.stamp(),
             "source": self.mostly("somewhere", TEXTS),
@@ -219,9 +259,13 @@ def tables(seed: int) -> dict[str, list[dict]]:
             for number, second in enumerate(make.seconds(400))
         ],
         "approach_feeds": [make.landed("neo_raw", number, make.feed()) for number in range(50)],
-        "staged_positions": make.staged([make.staged_position(second) for second in make.seconds(400)]),
+        "staged_positions": make.staged(
+            [make.staged_position(second) for second in make.seconds(400)]
+        ),
         "staged_approaches": make.staged([make.staged_approach() for _ in range(900)]),
-        "stored_positions": [make.stored_position(second) for second in [-61, 59, *make.seconds(900)]],
+        "stored_positions": [
+            make.stored_position(second) for second in [-61, 59, *make.seconds(900)]
+        ],
         "stored_approaches": [make.stored_approach(*key) for key in keys],
     }
 

@@ -39,7 +39,9 @@ def assert_same_rows(
     actual: DataFrame | pa.Table, expected: DataFrame | pa.Table, ordered: bool = False
 ) -> None:
     """Equal column names and rows. Doubles may differ by rounding; everything else is exact."""
-    tables = [side.toArrow() if isinstance(side, DataFrame) else side for side in (actual, expected)]
+    tables = [
+        side.toArrow() if isinstance(side, DataFrame) else side for side in (actual, expected)
+    ]
     assert tables[0].column_names == tables[1].column_names
     found, wanted = (tuples(t) if ordered else sorted(tuples(t), key=_sort_key) for t in tables)
     differing = [pair for pair in zip(found, wanted) if not all(map(_is_same, *pair))]

@@ -63,7 +63,8 @@ def test_settings_come_from_the_session_or_the_environment(spark, monkeypatch):
 
 
 def test_column_types_follow_the_kind_of_database():
-    assert '"MESSAGE" VARCHAR2(50 CHAR)' in create_statement(POSITIONS, "jdbc:oracle:thin:@db.invalid")
+    oracle = create_statement(POSITIONS, "jdbc:oracle:thin:@db.invalid")
+    assert '"MESSAGE" VARCHAR2(50 CHAR)' in oracle
     standard = create_statement(POSITIONS, "jdbc:postgresql://db.invalid/x")
     assert '"LATITUDE" DECIMAL(10,6) NOT NULL' in standard
     assert standard.endswith('"SOURCE" VARCHAR(50), UNIQUE ("TIMESTAMP_UNIX"))')

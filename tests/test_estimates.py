@@ -40,27 +40,31 @@ def test_large_estimates_are_close_and_ignore_repeats_and_layout(spark, tmp_path
 
     keys = many_keys(spark, 0, 300_000)
     once = estimated(keys.coalesce(1))
-    assert once == pytest.approx(dict.fromkeys(["2026-01", "2026-02", "2026", "all"], 150_000), rel=0.03)
+    assert once == pytest.approx(
+        dict.fromkeys(["2026-01", "2026-02", "2026", "all"], 150_000), rel=0.03
+    )
     assert estimated(keys.union(keys).repartition(7)) == once
 
 
 def test_velocity_quantiles_are_values_near_the_right_rank(tables):
     groups = """
-        SELECT year(reference_date), coalesce(is_hazardous = 1, false), list_sort(list(velocity_kms))
+        SELECT year(reference_date), coalesce(is_hazardous = 1, false),
+               list_sort(list(velocity_kms))
         FROM stored_approaches WHERE velocity_kms IS NOT NULL GROUP BY ALL
     """
     ordered = {row[:2]: row[2] for row in tuples(run_duckdb(tables.folder, groups))}
     found = tuples(queries.approx_velocity_quantiles(tables.spark, tables.folder))
     assert len(found) == 6 * len(ordered)
     for year, hazardous, percent, measured, velocity in found:
-        values, target, slack = ordered[year, hazardous], percent * measured / 100, measured / 100 + 1
+        values = ordered[year, hazardous]
+        target, slack = percent * measured / 100, measured / 100 + 1
         first, last = bisect_left(values, velocity) + 1, bisect_right(values, velocity)
         assert measured == len(values)
         assert first <= last and first <= target + slack and last >= target - slack
 
 
 def test_frequent_objects_are_found_in_a_long_tail(spark):
-    ids = "CASE WHEN id % 200 = 0 THEN 'just' WHEN id % 250 = 1 THEN 'not quite' ELSE string(id) END"
+    ids = "CASE WHEN id % 200 = 0 THEN 'just' WHEN id % 250 = 1 THEN 'nearly' ELSE string(id) END"
     rows = spark.range(200_000).selectExpr(f"{ids} AS object_id")
     assert tuples(estimates.frequent_objects(rows)) == [("just", 1000, 200_000)]
 

@@ -16,7 +16,9 @@ from tests.rows import JUNE_FIRST, frame, land_files, position
 
 
 def responses(spark, *replies):
-    usual = {"feed": "position", "run_at": instant(JUNE_FIRST), "fetched_at": instant(JUNE_FIRST + 0.25)}
+    usual = {
+        "feed": "position", "run_at": instant(JUNE_FIRST), "fetched_at": instant(JUNE_FIRST + 0.25)
+    }
     rows = [
         {**usual, "response_id": number, "attempt": 1, "http_status": status, "body": body}
         for number, (status, body) in enumerate(replies)
@@ -50,7 +52,9 @@ def test_landed_documents_are_stamped_and_otherwise_unchanged(spark, tmp_path):
 
     landed = [text for _, text in sorted(tuples(read_texts(spark, str(tmp_path), POSITIONS)))]
     stamps = {"_ingestion_ts": "2026-06-01T00:00:00.250000", "_source": POSITIONS.source}
-    assert list(map(json.loads, landed)) == [json.loads(text) | stamps for text in (body, plain, plain)]
+    assert list(map(json.loads, landed)) == [
+        json.loads(text) | stamps for text in (body, plain, plain)
+    ]
     assert "0.1234567890123456789012" in landed[1]
 
 
@@ -66,7 +70,9 @@ def test_unusable_responses_are_quarantined_once_with_their_bodies(spark, tmp_pa
     for _ in range(2):
         outcomes = extract.quarantine_responses(received, str(tmp_path))
     assert [row[2] for row in sorted(tuples(outcomes))] == [*unusable, "ok"]
-    kept = spark.read.parquet(str(tmp_path)).orderBy("response_id").select("outcome", "http_status", "body")
+    kept = spark.read.parquet(str(tmp_path)).orderBy("response_id").select(
+        "outcome", "http_status", "body"
+    )
     assert tuples(kept) == [(outcome, *reply) for outcome, reply in unusable.items()]
 
 

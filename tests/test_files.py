@@ -69,7 +69,9 @@ def test_a_misshapen_value_costs_only_itself(spark, tmp_path, bundled):
     feed = {"near_earth_objects": {"2026-06-01": [7, sound, odd], "2026-06-02": "closed"}}
     (tmp_path / "neo_raw").mkdir()
     if bundled:
-        (tmp_path / "neo_raw/part-1.txt").write_text(json.dumps({"file_name": "a", "document": feed}))
+        (tmp_path / "neo_raw/part-1.txt").write_text(
+            json.dumps({"file_name": "a", "document": feed})
+        )
     else:
         land_files(tmp_path, "neo_raw", [feed])
     flat = flatten_approaches(read_documents(spark, str(tmp_path), APPROACHES))
@@ -79,15 +81,22 @@ def test_a_misshapen_value_costs_only_itself(spark, tmp_path, bundled):
 
 def test_order_within_a_feed_decides_and_a_repeated_date_key_counts_once(spark, tmp_path):
     first, second, third = (json.dumps(entry("1", (distance, "1"))) for distance in "123")
-    days = f'"z": [{first}], "a": [{second}], "2026-06-01": [{first}], "2026-06-01": [{third}, {second}]'
+    undated = f'"z": [{first}], "a": [{second}]'
+    days = f'{undated}, "2026-06-01": [{first}], "2026-06-01": [{third}, {second}]'
     (tmp_path / "neo_raw_1.json").write_text(f'{{"near_earth_objects": {{{days}}}}}')
-    rows = cleaned(spark, tmp_path, APPROACHES).select("reference_date", "approach_time", "distance_km")
+    rows = cleaned(spark, tmp_path, APPROACHES).select(
+        "reference_date", "approach_time", "distance_km"
+    )
     assert set(tuples(rows)) == {(None, "z", 1.0), (date(2026, 6, 1), "2026-06-01", 3.0)}
 
 
 def test_clean_output_is_plain_csv_under_the_warehouse_names(spark, tmp_path):
     name = ' a,"b"\\\r\né '
-    land_files(tmp_path, "neo_raw", [{"near_earth_objects": {"2026-06-01": [entry("007", ("1", "2"), name=name)]}}])
+    land_files(
+        tmp_path,
+        "neo_raw",
+        [{"near_earth_objects": {"2026-06-01": [entry("007", ("1", "2"), name=name)]}}],
+    )
     for _ in range(2):
         clean_dataset(spark, str(tmp_path), APPROACHES)
     (part,) = (tmp_path / "neo_clean.csv").glob("part-*")
@@ -117,8 +126,12 @@ def test_archiving_keeps_whole_documents_and_adds_each_once(spark, tmp_path):
     land_files(data, "iss_raw", [position(1)], first=1)
     archive_landing(spark, str(data), archive)
 
-    manifest = landing_manifest(spark, archive).select("dataset", "landing_day", "documents", "records")
-    assert set(tuples(manifest)) == {("positions", "20260601", 2, 2), ("approaches", "20260601", 1, 2)}
+    manifest = landing_manifest(spark, archive).select(
+        "dataset", "landing_day", "documents", "records"
+    )
+    assert set(tuples(manifest)) == {
+        ("positions", "20260601", 2, 2), ("approaches", "20260601", 1, 2)
+    }
     assert (tmp_path / "archive/neo_raw/landing_day=20260601").is_dir()
     (archived,) = read_texts(spark, archive, APPROACHES).collect()
     assert json.dumps(json.loads(archived.document)) == json.dumps(feed)

@@ -121,7 +121,8 @@ def test_documents_become_the_report_and_a_second_run_changes_nothing(spark, pla
 
 def test_the_sql_script_gives_the_same_five_results(spark, places):
     data_dir, tables_dir, output_dir = places
-    assert main(["stream", "--data", data_dir, "--tables", tables_dir, "--progress", output_dir]) == 0
+    options = ["--data", data_dir, "--tables", tables_dir, "--progress", f"{output_dir}/progress"]
+    assert main(["stream", *options]) == 0
     warehouse.expose_tables(lambda dataset: curated_table(spark, tables_dir, dataset).read())
     results = warehouse.run_script(spark, warehouse.standard_script(), output_dir)
     expected = [[line.replace("NÃO", "NAO") for line in lines] for lines in REPORT.values()]

@@ -30,7 +30,9 @@ def check(spark, function, cases, kind="string"):
 
 
 def test_only_plain_finite_decimals_are_numbers(spark):
-    refused = ["", " ", ".", "NaN", "Infinity", "1e400", "3.5d", "0x1p4", "12,75", "1\n", "\t1", "١", None]
+    refused = [
+        "", " ", ".", "NaN", "Infinity", "1e400", "3.5d", "0x1p4", "12,75", "1\n", "\t1", "١", None
+    ]
     accepted = {" -1.5 ": -1.5, ".5": 0.5, "5.": 5.0, "+2E3": 2000.0, "007": 7.0}
     check(spark, numbers.parse_number, dict.fromkeys(refused) | accepted)
 
@@ -55,7 +57,13 @@ def test_doubles_round_from_their_shortest_form_and_fit_if_that_does(spark, valu
 
 @pytest.mark.parametrize(
     ("values", "mean"),
-    [(["0.5"], 1), (["-0.5"], -1), (["0.499"] + ["0.5"] * 99_999, 0), (["3", None], 3), ([None], None)],
+    [
+        (["0.5"], 1),
+        (["-0.5"], -1),
+        (["0.499"] + ["0.5"] * 99_999, 0),
+        (["3", None], 3),
+        ([None], None),
+    ],
     ids=["half", "negative half", "just under half", "some null", "all null"],
 )
 def test_means_are_rounded_once(spark, values, mean):
@@ -72,7 +80,11 @@ def test_dates_and_times_must_be_real_and_written_exactly(spark):
     refused = ["2026-02-29", "2026-6-01", "2026-06-01 ", "0000-01-01"]
     check(spark, times.parse_date, dict.fromkeys(refused) | {"2024-02-29": date(2024, 2, 29)})
     refused = ["2026-jun-01 00:00", "2026-Jun-31 00:00", "2026-Jun-01 24:00", "2026-06-01"]
-    check(spark, times.parse_approach_second, dict.fromkeys(refused) | {"2026-Jun-01 00:01": 1780272060})
+    check(
+        spark,
+        times.parse_approach_second,
+        dict.fromkeys(refused) | {"2026-Jun-01 00:01": 1780272060},
+    )
 
 
 def test_ingestion_text_is_utc_and_round_trips(spark):
@@ -81,7 +93,9 @@ def test_ingestion_text_is_utc_and_round_trips(spark):
     texts = [moment.replace(tzinfo=None).isoformat() for moment in moments]
     assert apply(spark, times.ingestion_text, moments, "timestamp") == texts
     assert [t.isoformat() for t in apply(spark, times.parse_ingestion_time, texts)] == texts
-    assert apply(spark, times.batch_stamp, moments, "timestamp") == [f"{m:%Y%m%d_%H%M%S}" for m in moments]
+    assert apply(spark, times.batch_stamp, moments, "timestamp") == [
+        f"{m:%Y%m%d_%H%M%S}" for m in moments
+    ]
 
 
 def test_zero_is_north_and_east_and_null_is_not(spark):
@@ -99,10 +113,12 @@ def test_only_the_word_true_is_hazardous(spark):
 
 
 def test_json_is_judged_by_the_standard(spark):
-    objects = ["{}", ' \n{"a": [1, {"b": null}]}\r\n', '{"a": 1, "a": 2}', '{"end": {}}', '{"a": 1e400}']
+    objects = [
+        "{}", ' \n{"a": [1, {"b": null}]}\r\n', '{"a": 1, "a": 2}', '{"end": {}}', '{"a": 1e400}'
+    ]
     others = ["null", "[]", "[{}]", '"{}"', "-1.5", "true"]
     malformed = [None, "", " ", "{", "{} x", "{}{}", "{},{}", "{}]", "{'a': 1}", '{"a": NaN}']
-    malformed += ['{"a": 01}', '{"a": 1,}', '{"a": "\t"}', '{"a": "\\x"}', '{"a": [1}', "﻿{}"]
+    malformed += ['{"a": 01}', '{"a": 1,}', '{"a": "\t"}', '{"a": "\\x"}', '{"a": [1}', "\ufeff{}"]
     texts = objects + others + malformed
     check(spark, json_text.is_json_object, {text: text in objects for text in texts})
     check(spark, json_text.is_json, {text: text not in malformed for text in texts})
@@ -127,15 +143,18 @@ def test_member_types_survive_a_very_long_string(spark):
     assert [member["json_type"] for member in members] == ["string", "number"]
 
 
+finite_floats = st.floats(allow_nan=False, allow_infinity=False)
 json_values = st.recursive(
-    st.none() | st.booleans() | st.integers() | st.floats(allow_nan=False, allow_infinity=False) | st.text(),
+    st.none() | st.booleans() | st.integers() | finite_floats | st.text(),
     lambda inner: st.lists(inner, max_size=3) | st.dictionaries(st.text(), inner, max_size=3),
     max_leaves=4,
 )
 
 
 @few_examples
-@given(st.lists(st.dictionaries(st.text() | st.just("stamp"), json_values, max_size=4), min_size=10))
+@given(
+    st.lists(st.dictionaries(st.text() | st.just("stamp"), json_values, max_size=4), min_size=10)
+)
 @example([{}, {"stamp": 1}, {"z": "}", "stamp": {}, "a": {"stamp": "[", "b": "1"}, "n": None}])
 def test_added_members_replace_old_ones_and_leave_the_rest(spark, documents):
     texts = [json.dumps(document, indent=2) for document in documents]
@@ -144,4 +163,5 @@ def test_added_members_replace_old_ones_and_leave_the_rest(spark, documents):
         expected = {name: value for name, value in document.items() if name != "stamp"}
         assert "\n" not in text
         assert json.loads(text) == expected | {"stamp": "new"}
-        assert [name for name, _ in json.loads(text, object_pairs_hook=list)] == [*expected, "stamp"]
+        names = [name for name, _ in json.loads(text, object_pairs_hook=list)]
+        assert names == [*expected, "stamp"]

@@ -8,8 +8,8 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from skyledger.datasets import APPROACHES, POSITIONS, STAGED_ORDER
 from skyledger.analyses.forecasts import forecasts
+from skyledger.datasets import APPROACHES, POSITIONS, STAGED_ORDER
 from skyledger.models import clusters, measures, orbit, risk
 from skyledger.models.position_forecast import forecast_positions
 from skyledger.operators.dedup import keep_first
@@ -23,12 +23,17 @@ DAY = 86400
 
 def as_pandas(rows):
     decimals = [name for name, kind in rows.dtypes if kind.startswith("decimal")]
-    return rows.withColumns({name: F.col(name).cast("double") for name in decimals}).toArrow().to_pandas()
+    doubles = {name: F.col(name).cast("double") for name in decimals}
+    return rows.withColumns(doubles).toArrow().to_pandas()
 
 
 def approaches(spark, columns, *points):
     rows = [
-        {"object_id": str(n), "reference_date": date(2026, 6, 1), **dict(zip(columns, map(Decimal, point)))}
+        {
+            "object_id": str(n),
+            "reference_date": date(2026, 6, 1),
+            **dict(zip(columns, map(Decimal, point))),
+        }
         for n, point in enumerate(points)
     ]
     return frame(spark, rows, APPROACHES.stored_schema)
@@ -41,7 +46,10 @@ def planted_track(spark, seconds, turns, spikes=0.0):
     latitudes += generator.normal(0, 0.001, len(seconds))
     is_spike = generator.random(len(seconds)) < spikes
     latitudes[is_spike] = generator.uniform(-90, 90, is_spike.sum())
-    rows = [{"timestamp_unix": JUNE_FIRST + s, "latitude": x} for s, x in zip(seconds.tolist(), latitudes)]
+    rows = [
+        {"timestamp_unix": JUNE_FIRST + s, "latitude": x}
+        for s, x in zip(seconds.tolist(), latitudes)
+    ]
     return frame(spark, rows, "timestamp_unix long, latitude double")
 
 
@@ -60,7 +68,9 @@ def separation_deg(latitude, longitude, other_latitude, other_longitude):
 def test_clusters_are_tight_and_settled(request, tables):
     snapshot, axes = request.getfixturevalue(tables), ["distance_km", "velocity_kms", "magnitude"]
     taken = as_pandas(snapshot.stored(APPROACHES)).dropna(subset=axes)
-    rows = taken.merge(as_pandas(estimates.approach_clusters(snapshot.spark, snapshot.folder)), "outer")
+    rows = taken.merge(
+        as_pandas(estimates.approach_clusters(snapshot.spark, snapshot.folder)), "outer"
+    )
     points = (rows[axes] - rows[axes].mean()) / rows[axes].std(ddof=0)
     means = points.groupby(rows.cluster).mean()
     gaps = np.linalg.norm(points.to_numpy()[:, None] - means.to_numpy(), axis=2)
@@ -85,10 +95,14 @@ def test_unusual_approaches_equal_numpy(request, tables):
     rows = as_pandas(snapshot.stored(APPROACHES))
     rows = rows[(rows[axes] > 0).all(axis=1)]
     offsets = np.log(rows[axes]) - np.log(rows[axes]).mean()
-    rows = rows.assign(score=(offsets.to_numpy() @ np.linalg.inv(offsets.cov()) * offsets).sum(axis=1))
+    rows = rows.assign(
+        score=(offsets.to_numpy() @ np.linalg.inv(offsets.cov()) * offsets).sum(axis=1)
+    )
     expected = rows.sort_values(["score", *KEY], ascending=[False, True, True]).head(100)
     found = as_pandas(estimates.unusual_approaches(snapshot.spark, snapshot.folder))
-    pd.testing.assert_frame_equal(found, expected[[*KEY, "score"]].reset_index(drop=True), rtol=1e-9)
+    pd.testing.assert_frame_equal(
+        found, expected[[*KEY, "score"]].reset_index(drop=True), rtol=1e-9
+    )
 
 
 @pytest.mark.parametrize(
@@ -107,8 +121,11 @@ def test_a_singular_covariance_gives_no_rows(spark, points):
 
 
 def test_one_magnitude_is_too_few_to_estimate_diameters(spark):
-    rows = approaches(spark, ["magnitude", "diameter_km"], *(("20.1", n) for n in range(1, 30)), ("21",))
-    assert tuples(measures.fill_diameters(rows).where("object_id = '29'"))[0][2:] == (None, "unknown")
+    rows = approaches(
+        spark, ["magnitude", "diameter_km"], *(("20.1", n) for n in range(1, 30)), ("21",)
+    )
+    missing = measures.fill_diameters(rows).where("object_id = '29'")
+    assert tuples(missing.select("filled_diameter_km", "origin")) == [(None, "unknown")]
 
 
 def test_hazard_scores_beat_the_baselines_on_newer_rows(sample):
@@ -119,13 +136,17 @@ def test_hazard_scores_beat_the_baselines_on_newer_rows(sample):
     assert scored.hazard_probability.between(0, 1).all()
     scored = scored.dropna(subset="is_hazardous")
     labels, chances = scored.is_hazardous == 1, scored.hazard_probability
-    assert area_under_curve(chances, labels) > area_under_curve(-scored.magnitude.fillna(np.inf), labels) - 0.01
-    assert ((chances - labels) ** 2).mean() < 0.8 * ((stored.is_hazardous[~is_newer].mean() - labels) ** 2).mean()
+    brightness = -scored.magnitude.fillna(np.inf)
+    assert area_under_curve(chances, labels) > area_under_curve(brightness, labels)
+    base_error = ((stored.is_hazardous[~is_newer].mean() - labels) ** 2).mean()
+    assert ((chances - labels) ** 2).mean() < 0.8 * base_error
 
 
 def test_hazard_scores_ignore_the_flags_of_scored_rows(odd):
     stored, since = odd.stored(APPROACHES), date(2026, 6, 1)
-    flipped = stored.withColumn("is_hazardous", F.when(F.col("reference_date") < since, F.col("is_hazardous")))
+    flipped = stored.withColumn(
+        "is_hazardous", F.when(F.col("reference_date") < since, F.col("is_hazardous"))
+    )
     found = sorted(tuples(risk.hazard_probabilities(stored, since)))
     assert found == sorted(tuples(risk.hazard_probabilities(flipped.repartition(5), since)))
     assert all(0 <= row[2] <= 1 for row in found)
@@ -146,7 +167,9 @@ def test_revision_scores_use_only_the_first_sighting(odd):
     is_newer = F.col("reference_date") >= since
     firsts = keep_first(forecasts(staged).where(is_newer), KEY, STAGED_ORDER)
     found = sorted(tuples(risk.revision_probabilities(staged, since)))
-    assert found == sorted(tuples(risk.revision_probabilities(staged.where(~is_newer).union(firsts), since)))
+    assert found == sorted(
+        tuples(risk.revision_probabilities(staged.where(~is_newer).union(firsts), since))
+    )
     assert all(0 <= row[2] <= 1 for row in found)
 
 
@@ -156,25 +179,33 @@ def test_orbit_fits_report_their_true_median_error(request, tables, tolerance):
     readings = as_pandas(snapshot.stored(POSITIONS).where("abs(latitude) <= 90"))
     days = readings.groupby(pd.to_datetime(readings.timestamp_unix, unit="s").dt.date)
     fits = track.orbit_fit(snapshot.spark, snapshot.folder).collect()
-    assert {fit.track_date: fit.readings for fit in fits} == days.size()[days.size() >= 60].to_dict()
+    sizes = days.size()
+    assert {fit.track_date: fit.readings for fit in fits} == sizes[sizes >= 60].to_dict()
     assert fits
     for fit in fits:
         day = days.get_group(fit.track_date)
         wave = np.sin(2 * np.pi * (day.timestamp_unix % DAY - fit.node_s) / fit.period_s)
         fitted = np.degrees(np.arcsin(np.sin(np.radians(fit.inclination_deg)) * wave))
-        assert fit.median_error_deg == pytest.approx((fitted - day.latitude).abs().median(), abs=1e-6)
+        assert fit.median_error_deg == pytest.approx(
+            (fitted - day.latitude).abs().median(), abs=1e-6
+        )
         assert fit.median_error_deg <= tolerance
         assert 0 <= fit.node_s < fit.period_s and 5400 <= fit.period_s <= 5800
         assert 0 <= fit.inclination_deg <= 90
 
 
-@pytest.mark.parametrize(("step_s", "count"), [(1, 60), (30, 100), (1, DAY), (1400, 61), (600, 144)])
+@pytest.mark.parametrize(
+    ("step_s", "count"), [(1, 60), (30, 100), (1, DAY), (1400, 61), (600, 144)]
+)
 def test_an_orbit_is_found_although_a_third_of_the_readings_are_spikes(spark, step_s, count):
     seconds = np.arange(count) * step_s
-    (fit,) = orbit.fit_orbits(planted_track(spark, seconds, (seconds - 321) / 5432.1, spikes=0.33)).collect()
+    positions = planted_track(spark, seconds, (seconds - 321) / 5432.1, spikes=0.33)
+    (fit,) = orbit.fit_orbits(positions).collect()
     assert fit.median_error_deg < 0.005
     if seconds[-1] > DAY / 2:
-        assert (fit.period_s, fit.inclination_deg, fit.node_s) == pytest.approx((5432.1, 51.6, 321), abs=0.05)
+        assert (fit.period_s, fit.inclination_deg, fit.node_s) == pytest.approx(
+            (5432.1, 51.6, 321), abs=0.05
+        )
 
 
 def test_planted_burns_are_timed_even_in_an_outage_and_a_blip_is_ignored(spark):
@@ -193,13 +224,17 @@ def test_planted_burns_are_timed_even_in_an_outage_and_a_blip_is_ignored(spark):
 
 
 def test_position_forecasts_are_close_wherever_ten_readings_precede(sample):
-    readings = as_pandas(sample.stored(POSITIONS).where("abs(latitude) <= 90 AND abs(longitude) <= 180"))
+    readings = as_pandas(
+        sample.stored(POSITIONS).where("abs(latitude) <= 90 AND abs(longitude) <= 180")
+    )
     seconds = np.sort(readings.timestamp_unix)
     recent = seconds[seconds >= track.FORECASTS_FROM.timestamp()]
     wanted = [s for s in recent if ((seconds >= s - 7200) & (seconds <= s - 3600)).sum() >= 10]
     rows = as_pandas(track.next_position_forecast(sample.spark, sample.folder)).merge(readings)
     assert sorted(rows.timestamp_unix) == wanted
-    errors = separation_deg(rows.latitude, rows.longitude, rows.predicted_latitude, rows.predicted_longitude)
+    errors = separation_deg(
+        rows.latitude, rows.longitude, rows.predicted_latitude, rows.predicted_longitude
+    )
     assert np.quantile(errors, 0.9) < 1
 
 
@@ -209,6 +244,9 @@ def test_position_forecasts_do_not_look_at_the_last_hour(odd):
     rows = sorted(tuples(found))
     assert all(abs(latitude) <= 90 and abs(longitude) <= 180 for _, latitude, longitude in rows)
     target = rows[len(rows) // 2][0]
-    is_recent, is_target = F.col("timestamp_unix") > target - 3600, F.col("timestamp_unix") == target
-    mirrored = positions.withColumn("latitude", F.when(is_recent, -positions.latitude).otherwise(positions.latitude))
+    is_recent = F.col("timestamp_unix") > target - 3600
+    is_target = F.col("timestamp_unix") == target
+    mirrored = positions.withColumn(
+        "latitude", F.when(is_recent, -positions.latitude).otherwise(positions.latitude)
+    )
     assert_same_rows(forecast_positions(mirrored, 0).where(is_target), found.where(is_target))

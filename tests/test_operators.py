@@ -48,9 +48,11 @@ def largest_task_share(rows):
 
 
 def test_first_and_last_rows_follow_the_given_order_and_null_is_a_key(spark):
-    rows = [(None, 2, "b"), (None, 1, None), (1, 9, "z"), (1, 3, "c")]
-    rows = frame(spark, [dict(zip("kov", row)) for row in rows], "k int, o int, v string").repartition(3)
-    assert set(tuples(keep_first(rows, ["k"], ["o"], "copies"))) == {(None, 1, None, 2), (1, 3, "c", 2)}
+    values = [(None, 2, "b"), (None, 1, None), (1, 9, "z"), (1, 3, "c")]
+    rows = spark.createDataFrame(values, "k int, o int, v string")
+    assert set(tuples(keep_first(rows, ["k"], ["o"], "copies"))) == {
+        (None, 1, None, 2), (1, 3, "c", 2)
+    }
     assert set(tuples(keep_last(rows, ["k"], ["o"]))) == {(None, 2, "b"), (1, 9, "z")}
 
 
@@ -103,7 +105,8 @@ def test_a_hot_key_does_not_land_in_one_window_task(uncoalesced):
 def test_ranks_equal_plain_ones_and_ties_are_spread(uncoalesced):
     rows = skewed(uncoalesced)
     ranked = rank_and_sort(rows, F.col("value"), ["id"], "place")
-    expected = rows.withColumn("place", F.rank().over(Window.orderBy("value"))).orderBy("place", "id")
+    plain_rank = F.rank().over(Window.orderBy("value"))
+    expected = rows.withColumn("place", plain_rank).orderBy("place", "id")
     assert_same_rows(ranked, expected, ordered=True)
     assert largest_task_share(ranked) < 0.1
 
@@ -130,17 +133,27 @@ def test_percentiles_are_exact_when_values_crowd_together(spark):
     rows = [{"k": key, "x": x} for key, values in groups.items() for x in [*values, None]]
     percents = {"p1": 1, "p50": 50, "p100": 100}
     tally = focused_tally(
-        frame(spark, [*rows, {"k": "none"}], "k string, x decimal(20,3)"), ["k"], F.col("x"), [1, 50, 100]
+        frame(
+            spark, [*rows, {"k": "none"}], "k string, x decimal(20,3)"
+        ), ["k"], F.col("x"), [1, 50, 100]
     )
     expected = {
-        (key, len(values), *(sorted(values)[-(-p * len(values) // 100) - 1] for p in percents.values()))
+        (
+            key,
+            len(values),
+            *(sorted(values)[-(-p * len(values) // 100) - 1] for p in percents.values()),
+        )
         for key, values in groups.items()
     }
-    assert set(tuples(exact_percentiles(tally, ["k"], percents))) == expected | {("none", 0, None, None, None)}
+    assert set(tuples(exact_percentiles(tally, ["k"], percents))) == expected | {
+        ("none", 0, None, None, None)
+    }
 
 
 def test_a_run_may_last_many_days(spark):
-    spans = spark.range(0, 400_000, 600).selectExpr("id AS start_unix", "id AS end_unix", "'a' AS label", "1 AS weight")
+    spans = spark.range(0, 400_000, 600).selectExpr(
+        "id AS start_unix", "id AS end_unix", "'a' AS label", "1 AS weight"
+    )
     runs = merge_runs(spans, 600).select("start_unix", "end_unix", "weight", "next_label")
     assert tuples(runs) == [(0, 399_600, 667, None)]
     assert merge_runs(spans, 599).count() == 667
@@ -149,7 +162,9 @@ def test_a_run_may_last_many_days(spark):
 @pytest.mark.parametrize("edges_per_task", [20, 10_000])
 def test_components_follow_long_chains_and_hubs(spark, edges_per_task):
     chain = [f"c{number:03}" for number in random.Random(0).sample(range(200), 200)]
-    edges = [*zip(chain, chain[1:]), *(("hub", f"leaf{n}") for n in range(100)), ("y", "x"), ("x", "y")]
+    edges = [
+        *zip(chain, chain[1:]), *(("hub", f"leaf{n}") for n in range(100)), ("y", "x"), ("x", "y")
+    ]
     rows = frame(spark, [{"node": a, "other": b} for a, b in edges], "node string, other string")
     found = tuples(connected_components(rows, edges_per_task))
     assert Counter(row[1:] for row in found) == {("c000", 200): 200, ("hub", 101): 101, ("x", 2): 2}
@@ -164,5 +179,8 @@ def test_the_frontier_equals_brute_force(spark, shape):
     noise = {"scattered": 100_000, "tied": 3, "all unbeaten": 1}[shape]
     points = [(a, float(b), float(generator.randrange(noise) - a - b)) for a, b in pairs]
     rows = frame(spark, [dict(zip("abc", point)) for point in points], "a long, b double, c double")
-    unbeaten = {p for p in points if not any(q != p and all(x <= y for x, y in zip(q, p)) for q in points)}
-    assert sorted(tuples(pareto_frontier(rows, ["a", "b", "c"], points_per_task=50))) == sorted(unbeaten)
+    unbeaten = {
+        p for p in points if not any(q != p and all(x <= y for x, y in zip(q, p)) for q in points)
+    }
+    found = pareto_frontier(rows, ["a", "b", "c"], points_per_task=50)
+    assert sorted(tuples(found)) == sorted(unbeaten)

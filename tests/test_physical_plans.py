@@ -16,8 +16,9 @@ from skyledger.sources.tables import curated_table
 @pytest.fixture
 def plan_of(unbroadcast, sample, capsys):
     def explain(query):
-        rows = named_queries()[query](unbroadcast, sample.folder) if isinstance(query, str) else query
-        rows.explain()
+        if isinstance(query, str):
+            query = named_queries()[query](unbroadcast, sample.folder)
+        query.explain()
         return capsys.readouterr().out
 
     unbroadcast.conf.set("spark.sql.maxMetadataStringLength", "2000")
@@ -50,7 +51,9 @@ def test_the_nearest_ten_need_no_shuffle(plan_of):
     assert "TakeOrderedAndProject" in plan and "Exchange" not in plan
 
 
-@pytest.mark.parametrize("name", ["hazard_ranking", "daily_ground_track", "track_by_minute", "dedup_approaches"])
+@pytest.mark.parametrize(
+    "name", ["hazard_ranking", "daily_ground_track", "track_by_minute", "dedup_approaches"]
+)
 def test_one_shuffle_is_enough(plan_of, name):
     assert plan_of(name).count("Exchange") == 1
 
@@ -74,12 +77,15 @@ def test_a_small_batch_is_checked_against_the_table_without_a_shuffle(plan_of, u
 
 def test_reading_some_months_lists_no_others(sample):
     work = Workspace(sample.spark, sample.folder).restore(tables=(APPROACHES,))
-    files = curated_table(work.spark, work.tables_dir, APPROACHES).read(["2026-05", "1999-01"]).inputFiles()
+    table = curated_table(work.spark, work.tables_dir, APPROACHES)
+    files = table.read(["2026-05", "1999-01"]).inputFiles()
     assert files and all("month=2026-05" in name for name in files)
 
 
 def test_scratch_space_lies_in_the_configured_shared_folder(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(type(spark.conf), "get", lambda _, key, default: {CHECKPOINT_SETTING: str(tmp_path)}[key])
+    monkeypatch.setattr(
+        type(spark.conf), "get", lambda _, key, default: {CHECKPOINT_SETTING: str(tmp_path)}[key]
+    )
     assert new_workspace(spark).startswith(f"{tmp_path}/")
 
 

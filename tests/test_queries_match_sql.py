@@ -31,13 +31,11 @@ def run_query(name: str, snapshot: Snapshot) -> pa.Table:
 @pytest.fixture(scope="module")
 def results(request: pytest.FixtureRequest) -> Iterator[dict[tuple[str, str], Future]]:
     """The selected queries, run a few at a time because each is too small to fill the cores."""
-    cases = [item.callspec.params for item in request.session.items if "results" in item.fixturenames]
-    snapshots = {case["tables"]: request.getfixturevalue(case["tables"]) for case in cases}
+    items = [item for item in request.session.items if "results" in item.fixturenames]
+    cases = [(item.callspec.params["name"], item.callspec.params["tables"]) for item in items]
+    snapshots = {tables: request.getfixturevalue(tables) for _, tables in cases}
     pool = ThreadPoolExecutor(6)
-    yield {
-        (case["name"], case["tables"]): pool.submit(run_query, case["name"], snapshots[case["tables"]])
-        for case in cases
-    }
+    yield {case: pool.submit(run_query, case[0], snapshots[case[1]]) for case in cases}
     pool.shutdown(cancel_futures=True)
 
 
@@ -45,6 +43,7 @@ def results(request: pytest.FixtureRequest) -> Iterator[dict[tuple[str, str], Fu
 @pytest.mark.parametrize("tables", ["sample", "odd_unbroadcast", "empty"])
 def test_query_matches_its_sql(request, results, tables, name):
     expected = run_duckdb(request.getfixturevalue(tables).folder, duckdb_sql(name))
+    assert len(expected) or tables == "empty"
     assert_same_rows(results[name, tables].result(), expected, ordered=name in ORDERED)
 
 

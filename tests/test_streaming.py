@@ -57,21 +57,26 @@ def assert_matches(work, rows, name):
 
 
 @pytest.mark.parametrize(
-    ("dataset", "name"), [(POSITIONS, "stream_ingest_positions"), (APPROACHES, "stream_ingest_feeds")]
+    ("dataset", "name"), [
+        (POSITIONS, "stream_ingest_positions"), (APPROACHES, "stream_ingest_feeds")
+    ]
 )
 def test_a_later_run_ingests_only_new_files(work, dataset, name):
     for part in IN_NO_ORDER:
         documents = deliver_documents(work, dataset, part)
         query = loading.ingest_raw(documents, work.output_dir, dataset, work.stream_run)
         query.awaitTermination()
-        assert query.lastProgress.numInputRows == work.snapshot.documents(dataset).where(part).count()
+        delivered = work.snapshot.documents(dataset).where(part).count()
+        assert query.lastProgress.numInputRows == delivered
     assert_matches(work, work.spark.read.parquet(work.output_dir), name)
 
 
 @pytest.mark.parametrize("dataset", DATASETS, ids=lambda dataset: dataset.name)
 def test_appending_survives_a_stop(work, dataset):
     def start(part, run):
-        return loading.append_unseen(deliver_documents(work, dataset, part), work.tables_dir, dataset, run)
+        return loading.append_unseen(
+            deliver_documents(work, dataset, part), work.tables_dir, dataset, run
+        )
 
     stop_and_resume(work.restore(tables=(dataset,)), start, IN_NAME_ORDER)
     assert_matches(work, work.read_table(dataset), f"stream_append_{dataset.name}")
@@ -94,12 +99,16 @@ def test_hourly_counts_take_late_documents_after_a_stop(work):
         return monitors.count_hours(deliver_documents(work, POSITIONS, part), work.output_dir, run)
 
     stop_and_resume(work, start, IN_NO_ORDER)
-    assert_matches(work, monitors.hours_table(work.spark, work.output_dir).read(), "stream_hourly_positions")
+    assert_matches(
+        work, monitors.hours_table(work.spark, work.output_dir).read(), "stream_hourly_positions"
+    )
 
 
 def test_sessions_take_late_documents_after_a_stop(work):
     def start(part, run):
-        return monitors.track_sessions(deliver_documents(work, POSITIONS, part), work.output_dir, run)
+        return monitors.track_sessions(
+            deliver_documents(work, POSITIONS, part), work.output_dir, run
+        )
 
     stop_and_resume(work, start, IN_NO_ORDER)
     assert_matches(work, work.spark.read.parquet(work.output_dir), "stream_tracking_sessions")
@@ -109,7 +118,9 @@ def test_a_late_file_joins_two_sessions_in_a_running_stream(spark, tmp_path: Pat
     data, output = tmp_path / "data", str(tmp_path / "sessions")
     land_files(data, "iss_raw", [position(0), position(1200), position(1801)])
     run = StreamRun(str(tmp_path / "progress"), every="100 milliseconds")
-    query = monitors.track_sessions(landing.stream_documents(spark, str(data), POSITIONS), output, run)
+    query = monitors.track_sessions(
+        landing.stream_documents(spark, str(data), POSITIONS), output, run
+    )
     try:
         query.processAllAvailable()
         assert spark.read.parquet(output).count() == 3
@@ -140,4 +151,6 @@ def test_half_finished_runs_are_remembered_across_a_stop(work):
         return monitors.announce_ready_runs(responses, work.output_dir, run)
 
     stop_and_resume(work, start, ("response_id % 2 = 0", "response_id % 2 = 1"))
-    assert_matches(work, monitors.ready_runs_table(work.spark, work.output_dir).read(), "stream_run_readiness")
+    assert_matches(
+        work, monitors.ready_runs_table(work.spark, work.output_dir).read(), "stream_run_readiness"
+    )
