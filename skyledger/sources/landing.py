@@ -92,7 +92,7 @@ def _read(
             raise ValueError(f"Malformed JSON in {data_dir}: a {dataset.raw_name} file is empty")
         unknown = {field.name: F.lit(None).cast(field.dataType) for field in lineage}
         layouts.append(_split_files(files, document_type).withColumns(unknown))
-    if storage.exists(spark, f"{bundle_folder(data_dir, dataset)}/*"):
+    if storage.has_entries(spark, bundle_folder(data_dir, dataset)):
         layouts.append(_bundles(spark.read, data_dir, dataset, document_type, lineage))
     if not layouts:
         raise FileNotFoundError(f"No {dataset.raw_name} documents in {data_dir}")

@@ -2,7 +2,7 @@
 
 import secrets
 import uuid
-from collections.abc import Collection, Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import closing, contextmanager
 
 from py4j.java_gateway import JavaObject
@@ -12,18 +12,22 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 
-def exists(spark: SparkSession, pattern: str) -> bool:
-    """Whether anything matches the path or glob."""
-    system, path = _resolve(spark, pattern)
-    return bool(system.globStatus(path))
+def exists(spark: SparkSession, location: str) -> bool:
+    system, path = _resolve(spark, location)
+    return system.exists(path)
+
+
+def has_entries(spark: SparkSession, folder: str) -> bool:
+    system, path = _resolve(spark, folder)
+    return system.exists(path) and system.listStatusIterator(path).hasNext()
 
 
 def partition_paths(
-    spark: SparkSession, root: str, column: str, values: Collection[str]
+    spark: SparkSession, root: str, column: str, values: Iterable[str]
 ) -> list[str]:
-    """What to read for some partitions without listing the others; empty if none of them exists."""
-    pattern = f"{root}/{column}={{{','.join(values)}}}"
-    return [pattern] if values and exists(spark, pattern) else []
+    """The folders of those partitions that exist, for reading them without listing the others."""
+    folders = (f"{root}/{column}={value}" for value in values)
+    return [folder for folder in folders if exists(spark, folder)]
 
 
 def make_folder(spark: SparkSession, location: str) -> None:
@@ -67,5 +71,5 @@ def appending(rows: DataFrame) -> DataFrameWriter:
 
 
 def _resolve(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
-    path = spark._jvm.org.apache.hadoop.fs.Path(location)
+    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
