@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from skyledger import storage
 from skyledger.datasets import APPROACHES, DATASETS, STAGED_ORDER, Dataset
+from skyledger.functions.evaluation import computed_once
 from skyledger.jobs.load import first_fitting
 from skyledger.operators.dedup import keep_first, keep_last, unseen
 from skyledger.operators.lookup import Lookup
@@ -85,7 +86,8 @@ def reprocess_month(feeds: DataFrame, tables_dir: str, month: str) -> None:
     days = APPROACHES.data_field
     in_month = feeds.withColumn(days, F.map_filter(days, lambda key, _: key.startswith(month)))
     complete = typed_rows(in_month, APPROACHES).where("is_complete")
-    firsts = first_fitting(complete, RECIPES[APPROACHES].arrival, APPROACHES)
+    parsed = complete.select(computed_once(F.struct("*")))
+    firsts = first_fitting(parsed, RECIPES[APPROACHES].arrival, APPROACHES)
     table.replace_months(conform(firsts, APPROACHES), [month])
 
 

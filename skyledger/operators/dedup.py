@@ -5,6 +5,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from skyledger.operators.lookup import may_broadcast
+
 
 def keep_first(
     rows: DataFrame, key: Sequence[str], order: Sequence[str], count_as: str | None = None
@@ -23,14 +25,16 @@ def keep_last(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> Data
     return _keep_one(rows, key, order, F.max_by, [])
 
 
-def unseen(rows: DataFrame, stored: DataFrame, key: Sequence[str], few: bool = False) -> DataFrame:
+def unseen(
+    rows: DataFrame, stored: DataFrame, key: Sequence[str], key_bytes: int | None = None
+) -> DataFrame:
     """The rows whose key is not stored. Deduplicate them first, and the join has no hot key.
 
-    ``few`` says that the caller has measured the rows' keys to be small enough to broadcast. The
+    ``key_bytes`` is a measured bound on the size of the rows' keys. If they may be broadcast, the
     stored keys, which must then be distinct, are scanned for them and never shuffled.
     """
     known = stored.select(*key)
-    if few:
+    if key_bytes is not None and may_broadcast(rows.sparkSession, key_bytes):
         known = F.broadcast(known.join(F.broadcast(rows.select(*key)), list(key), "left_semi"))
     return rows.join(known, list(key), "left_anti").select(*rows.columns)
 

@@ -1,10 +1,12 @@
 """A scratch place in which a job runs on a snapshot's rows without changing the snapshot."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.datasets import Dataset
 from skyledger.scratch import new_workspace
-from skyledger.session import on_all_cores, side_by_side
+from skyledger.session import on_all_cores, together
 from skyledger.sources import landing
 from skyledger.sources.clean_csv import write_clean_csv
 from skyledger.sources.snapshot import Snapshot
@@ -31,12 +33,12 @@ class Workspace:
         tables: tuple[Dataset, ...] = (),
     ) -> "Workspace":
         """Write layers of the snapshot out in the form in which the jobs meet them."""
-        steps = [
-            *((self._restore_documents, dataset) for dataset in documents),
-            *((self._restore_staged, dataset) for dataset in staged),
-            *((self._restore_table, dataset) for dataset in tables),
-        ]
-        side_by_side(self.spark, lambda step: step[0](step[1]), steps)
+        together(
+            self.spark,
+            *(partial(self._restore_documents, dataset) for dataset in documents),
+            *(partial(self._restore_staged, dataset) for dataset in staged),
+            *(partial(self._restore_table, dataset) for dataset in tables),
+        )
         return self
 
     def staged_path(self, dataset: Dataset) -> str:

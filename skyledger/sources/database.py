@@ -14,6 +14,7 @@ from pyspark.sql.types import LongType, StringType
 
 from skyledger.datasets import Dataset, Field
 from skyledger.operators.dedup import unseen
+from skyledger.session import is_local
 
 SETTING_PREFIX = "spark.skyledger.jdbc."
 ENVIRONMENT_PREFIX = "SKYLEDGER_JDBC_"
@@ -126,6 +127,8 @@ def embedded_database(spark: SparkSession) -> Iterator[Database]:
 
     It opens no port and only this process sees it, so executors of a cluster cannot use it.
     """
+    if not is_local(spark):
+        raise ValueError(f"Executors cannot see an embedded database; set {SETTING_PREFIX}url")
     system = spark._jvm.java.lang.System
     system.setProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
     # Parallel inserts may have to wait for one that has locked the whole table.

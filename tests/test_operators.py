@@ -56,9 +56,10 @@ def test_first_and_last_rows_follow_the_given_order_and_null_is_a_key(spark):
     assert set(tuples(keep_last(rows, ["k"], ["o"]))) == {(None, 2, "b"), (1, 9, "z")}
 
 
-@pytest.mark.parametrize("few", [False, True])
-def test_unseen_keeps_the_keys_that_are_not_stored(spark, few):
-    assert sorted(tuples(unseen(spark.range(5), spark.range(2, 99), ["id"], few))) == [(0,), (1,)]
+@pytest.mark.parametrize("key_bytes", [None, 40, 2**40])
+def test_unseen_keeps_the_keys_that_are_not_stored(spark, key_bytes):
+    fresh = unseen(spark.range(5), spark.range(2, 99), ["id"], key_bytes)
+    assert sorted(tuples(fresh)) == [(0,), (1,)]
 
 
 def test_range_numbers_count_the_cuts_up_to_a_row(spark):

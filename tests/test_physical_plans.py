@@ -69,10 +69,13 @@ def test_filters_and_columns_reach_the_scan(plan_of):
     assert "ingestion_ts" not in plan_of("forecast_revisions")
 
 
-def test_a_small_batch_is_checked_against_the_table_without_a_shuffle(plan_of, unbroadcast, sample):
-    tables = Snapshot(unbroadcast, sample.folder)
-    fresh = unseen(tables.staged(APPROACHES), tables.stored(APPROACHES), APPROACHES.key, few=True)
-    assert "hashpartitioning" not in plan_of(fresh)
+@pytest.mark.parametrize(("key_bytes", "is_small"), [(2**20, True), (2**40, False)])
+def test_only_a_small_batch_is_broadcast_against_the_table(plan_of, sample, key_bytes, is_small):
+    tables = Snapshot(sample.spark.newSession(), sample.folder)
+    tables.spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    staged, stored = tables.staged(APPROACHES), tables.stored(APPROACHES)
+    plan = plan_of(unseen(staged, stored, APPROACHES.key, key_bytes))
+    assert ("Broadcast" in plan, "hashpartitioning" in plan) == (is_small, not is_small)
 
 
 def test_reading_some_months_lists_no_others(sample):
