@@ -49,11 +49,11 @@ def closest_since(approaches: DataFrame) -> DataFrame:
     """For each hazardous approach, the last earlier day on which anything came at least as near."""
     measured = approaches.where("distance_km IS NOT NULL")
     threats = hazardous_only(measured).select(*APPROACHES.key, "distance_km")
-    as_near = F.filter("earlier_days", lambda day: day["nearest"] <= F.col("distance_km"))
+    as_near = _first_as_near(F.col("earlier_days"), F.col("distance_km"))
     return (
         Lookup(_days_to_beat(measured), ["reference_date"])
         .join(threats)
-        .select(*APPROACHES.key, "distance_km", F.get(as_near, 0)["date"].alias("since_date"))
+        .select(*APPROACHES.key, "distance_km", as_near["date"].alias("since_date"))
         .withColumn("days_since", F.datediff("reference_date", "since_date"))
         .withColumn("is_record", F.isnull("since_date"))
     )
@@ -95,6 +95,17 @@ def _days_to_beat(measured: DataFrame) -> DataFrame:
     )
 
 
+def _first_as_near(days: Column, distance: Column) -> Column:
+    """Binary search among days whose nearest distance falls; null if none is near enough."""
+
+    def skip_farther(passed: Column, power: Column) -> Column:
+        ahead = passed + F.call_function("shiftleft", F.lit(1), power)
+        return F.when(F.try_element_at(days, ahead)["nearest"] > distance, ahead).otherwise(passed)
+
+    powers = F.sequence(F.log2(F.array_size(days) + 1).cast("int"), F.lit(0), F.lit(-1))
+    return F.get(days, F.aggregate(powers, F.lit(0), skip_farther))
+
+
 def _unbeaten_since(days: Column) -> Column:
     def look_back(kept: Column, day: Column) -> Column:
         is_beaten = F.try_element_at(kept, F.lit(-1))["nearest"] <= day["nearest"]

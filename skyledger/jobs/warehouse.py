@@ -26,6 +26,7 @@ def run_script(spark: SparkSession, script: str, output_dir: str) -> list[DataFr
     """Run queries that each end with a semicolon at the end of a line.
 
     The results are saved as Parquet in ``result_1``, ``result_2``, ... and returned as read back.
+    A result's files are numbered in its order, which reading several of them does not keep.
     """
     statements = filter(str.strip, re.split(r";[ \t]*$", script, flags=re.MULTILINE))
     results = [spark.sql(statement) for statement in statements]

@@ -74,16 +74,31 @@ def _prune_by_cells(points: DataFrame, columns: Sequence[str], count: int) -> Da
 
 def _sweep(batches: Iterator[pa.RecordBatch], second: str, third: str) -> Iterator[pa.RecordBatch]:
     """Of sorted distinct points, keep those below the staircase that the earlier ones form."""
-    rising, falling = [-np.inf], [np.inf]
+    rising, falling = np.array([-np.inf]), np.array([np.inf])
     for batch in batches:
         xs, ys = batch[second].to_numpy(), batch[third].to_numpy()
-        kept = ys < np.take(falling, np.searchsorted(rising, xs, side="right") - 1)
-        for row in np.flatnonzero(kept):
-            x, y = xs[row], ys[row]
-            kept[row] = y < falling[bisect_right(rising, x) - 1]
-            if kept[row]:
-                start = end = bisect_left(rising, x)
-                while end < len(falling) and falling[end] >= y:
-                    end += 1
-                rising[start:end], falling[start:end] = [x], [y]
+        kept = ys < falling[np.searchsorted(rising, xs, side="right") - 1]
+        kept[kept] = list(_below_earlier(xs[kept].tolist(), ys[kept].tolist()))
         yield batch.filter(kept)
+        rising, falling = _staircase(np.append(rising, xs[kept]), np.append(falling, ys[kept]))
+
+
+def _below_earlier(xs: list[float], ys: list[float]) -> Iterator[bool]:
+    """For each point, whether no earlier one is at most as large in both coordinates."""
+    rising, falling = [-np.inf], [np.inf]
+    for x, y in zip(xs, ys):
+        is_below = y < falling[bisect_right(rising, x) - 1]
+        if is_below:
+            start = end = bisect_left(rising, x)
+            while end < len(falling) and falling[end] >= y:
+                end += 1
+            rising[start:end], falling[start:end] = [x], [y]
+        yield is_below
+
+
+def _staircase(xs: np.ndarray, ys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The points, by rising x, that are lower than all before them."""
+    order = np.argsort(xs, kind="stable")
+    xs, lowest = xs[order], np.minimum.accumulate(ys[order])
+    is_step = np.append(True, lowest[1:] < lowest[:-1])
+    return xs[is_step], lowest[is_step]

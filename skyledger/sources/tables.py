@@ -112,9 +112,9 @@ class MonthlyTable:
         swap after a stop.
         """
         with storage.staging_folder(self.spark, self.path) as folder:
-            pending = {"rows": f"{folder}/rows", "months": sorted(months)}
             rows = laid_out.select(*self.schema.names, MONTH)
-            rows.write.partitionBy(MONTH).parquet(pending["rows"])
+            rows.write.partitionBy(MONTH).parquet(f"{folder}/rows")
+            pending = {"folder": folder.rpartition("/")[2], "months": sorted(months)}
             storage.write_note(self.spark, self._pending_note, json.dumps(pending))
             self._finish_rewrite()
 
@@ -123,10 +123,11 @@ class MonthlyTable:
         if not note:
             return
         pending = json.loads(note)
-        writer = self._read_partitioned(pending["rows"]).write.partitionBy(MONTH)
+        staged = f"{self.path}/{pending['folder']}/rows"
+        writer = self._read_partitioned(staged).write.partitionBy(MONTH)
         writer.option("partitionOverwriteMode", "dynamic").parquet(self.path, mode="overwrite")
         for month in pending["months"]:
-            if not storage.exists(self.spark, f"{pending['rows']}/{MONTH}={month}"):
+            if not storage.exists(self.spark, f"{staged}/{MONTH}={month}"):
                 self.read([]).write.parquet(f"{self.path}/{MONTH}={month}", mode="overwrite")
         storage.write_note(self.spark, self._pending_note, "")
 

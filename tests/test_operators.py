@@ -174,6 +174,8 @@ def test_components_follow_long_chains_and_hubs(spark, edges_per_task):
 
 @pytest.mark.parametrize("shape", ["scattered", "tied", "all unbeaten"])
 def test_the_frontier_equals_brute_force(spark, shape):
+    spark = spark.newSession()
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "16")
     generator = random.Random(0)
     reach = 6 if shape == "tied" else 1000
     pairs = [(generator.randrange(reach), generator.randrange(reach)) for _ in range(700)]
