@@ -54,11 +54,11 @@ def forecast_revisions(staged: DataFrame) -> DataFrame:
 
 def hazard_flag_changes(staged: DataFrame) -> DataFrame:
     """Every row at which the source changed its mind on whether an object is hazardous."""
-    flagged = staged.where("object_id IS NOT NULL AND is_hazardous IS NOT NULL")
+    flagged = staged.select(*STAGED_ORDER, "object_id", "is_hazardous").dropna()
     changes = (
         Sequences.split_hot_keys(flagged, ["object_id"], STAGED_ORDER)
         .with_running(before=previous(F.struct("is_hazardous", "batch_id")))
-        .where(F.col("is_hazardous") != F.col("before.is_hazardous"))
+        .narrowed_to(F.col("is_hazardous") != F.col("before.is_hazardous"))
         .with_running(earlier_changes=sum_before(F.lit(1)))
     )
     return changes.rows.selectExpr(

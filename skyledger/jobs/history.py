@@ -55,7 +55,7 @@ def _versions(candidates: DataFrame) -> DataFrame:
     opened = (
         Sequences.split_hot_keys(candidates, APPROACHES.key, ["batch_id"])
         .with_running(values_before=previous(forecast_values()))
-        .where(~forecast_values().eqNullSafe(F.col("values_before")))
+        .narrowed_to(~forecast_values().eqNullSafe(F.col("values_before")))
         .with_running(earlier=sum_before(F.col("versions")), closed_by=following(F.col("batch_id")))
     )
     return opened.rows.selectExpr(

@@ -48,7 +48,7 @@ class Cuts:
         wanted = min(ranges * _SAMPLES_PER_RANGE, _MOST_SAMPLES)
         sample = sorted(points.sample(wanted / max(row_count, wanted), seed=0).collect())
         places = sorted({len(sample) * part // ranges for part in range(ranges)} - {0})
-        return cls(points.schema, [tuple(sample[place]) for place in places])
+        return cls(points.schema.toNullable(), [tuple(sample[place]) for place in places])
 
     def hot_values(self) -> dict[object, int]:
         """The first column's values that fill a range or more, with their numbers of cuts."""
@@ -62,7 +62,7 @@ class Cuts:
 
         The binary search is unrolled into projections, which keeps it in generated code.
         """
-        cuts, point, passed = self._literal(), F.struct(*self.point_type.names), F.col(name)
+        cuts, point, passed = self._literal(), self._point(), F.col(name)
         sought = point if only is None else F.when(only, point)
         search = rows.withColumns({"_point": sought, name: F.lit(0)})
         for power in reversed(range(len(self.points).bit_length())):
@@ -74,7 +74,10 @@ class Cuts:
     def is_on_cut(self, range_number: Column) -> Column:
         """Whether the row equals the cut that opens its range."""
         opening = F.get(self._literal(), range_number - 1)
-        return opening.eqNullSafe(F.struct(*self.point_type.names))
+        return opening.eqNullSafe(self._point())
+
+    def _point(self) -> Column:
+        return F.struct(*self.point_type.names).cast(self.point_type)
 
     def _literal(self) -> Column:
         names = self.point_type.names

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from skyledger.operators.cuts import Cuts
+from skyledger.scratch import materialize
 
 _SLICE = "_slice"
 _KEY_HASH = "_key_hash"
@@ -98,11 +99,12 @@ class Sequences:
         key_hash = F.xxhash64(*key)
         model = (rows if rows_like is None else rows_like).withColumn(_KEY_HASH, key_hash)
         cuts = Cuts.estimate(model, [_KEY_HASH, *order])
-        hot = list(cuts.hot_values())
+        hot = cuts.hot_values()
         if not hot:
             return cls(rows.withColumn(_SLICE, F.lit(0)), key, order, F.lit(False))
-        is_hot = key_hash.isin(hot)
-        sliced = cuts.with_range_number(rows.withColumn(_KEY_HASH, key_hash), _SLICE, is_hot)
+        is_hot = key_hash.isin(*hot)
+        hot_cuts = replace(cuts, points=[point for point in cuts.points if point[0] in hot])
+        sliced = hot_cuts.with_range_number(rows.withColumn(_KEY_HASH, key_hash), _SLICE, is_hot)
         return cls(sliced.drop(_KEY_HASH), key, order, is_hot)
 
     @classmethod
@@ -119,8 +121,12 @@ class Sequences:
     def rows(self) -> DataFrame:
         return self.sliced.drop(_SLICE)
 
-    def where(self, condition: Column) -> "Sequences":
-        return replace(self, sliced=self.sliced.where(condition))
+    def narrowed_to(self, condition: Column) -> "Sequences":
+        """The rows that meet the condition, in the same slices, for a further :meth:`with_running`.
+
+        They are computed here, because slices and summaries would each repeat the earlier windows.
+        """
+        return replace(self, sliced=materialize(self.sliced.where(condition)))
 
     def with_running(self, **wanted: Running) -> "Sequences":
         """Add a column for each function, as if each group were a single window partition."""
