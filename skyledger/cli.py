@@ -88,8 +88,8 @@ def _load(spark: SparkSession, data: str, tables: str, strict: bool = False) ->
 
 
 def _load_database(spark: SparkSession, data: str) -> None:
-    """Load the two CSV outputs into the configured database."""
-    load.load_database(_clean_outputs(spark, data), _database(spark))
+    """Load the two CSV outputs into the configured database; unfit rows are logged beside them."""
+    load.load_database(_clean_outputs(spark, data), _database(spark), rejects_dir=data)
 
 
 def _report(spark: SparkSession, output: str, tables: str | None = None) -> bool:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructField, StructType
 
+from skyledger import storage
 from skyledger.datasets import Dataset
 
 # Quotes are doubled and infinity is spelt as pandas and spreadsheets expect.
@@ -51,7 +52,7 @@ def read_staged_csv(spark: SparkSession, path: str, dataset: Dataset) -> DataFra
 
 def stream_staged_csv(spark: SparkSession, path: str, dataset: Dataset) -> DataFrame:
     """:func:`read_staged_csv` as a stream over a folder and its subfolders."""
-    reader = spark.readStream.option("recursiveFileLookup", True)
+    reader = storage.file_stream(spark).option("recursiveFileLookup", True)
     return _read(reader, path, dataset, dataset.staged_schema)
 
 

@@ -3,7 +3,7 @@
 Documents lie there in either or both of two layouts:
 
 * single files such as ``iss_raw_20260601_000001.json``, at any depth, holding one document,
-  indented or not, or one document per line;
+  indented or not, or one document per line. Each is read whole, so they suit small deliveries;
 * bundles under ``iss_raw/``, where each line is ``{"file_name": ..., "document": {...}}``. Bundles
   are few and splittable, so they are the layout that the jobs write.
 
@@ -11,7 +11,7 @@ Either way a document has a ``file_name``, and sorting by it gives the order of
 """
 
 from collections.abc import Sequence
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
@@ -66,11 +66,7 @@ def stream_documents(
     spark: SparkSession, data_dir: str, dataset: Dataset, files_per_batch: int | None = None
 ) -> DataFrame:
     """:func:`read_documents` as a stream, which takes files in the order in which they landed."""
-
-    def reader() -> DataStreamReader:
-        limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
-        return spark.readStream.options(**limit)
-
+    reader = partial(storage.file_stream, spark, files_per_batch)
     storage.make_folder(spark, bundle_folder(data_dir, dataset))
     singles = _split_files(_single_files(reader(), data_dir, dataset), dataset.document_schema)
     bundled = _bundles(reader(), data_dir, dataset, dataset.document_schema, ())

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from skyledger.datasets import APPROACHES, POSITIONS, RESPONSE_SCHEMA, Dataset
+from skyledger.storage import file_stream
 
 _DOCUMENT_TABLES = {POSITIONS: "position_docs", APPROACHES: "approach_feeds"}
 
@@ -44,4 +45,5 @@ class Snapshot:
 
     def _stream(self, name: str, schema: StructType | str) -> DataFrame:
         # A file stream accepts a single file only through a glob.
-        return self.spark.readStream.schema(schema).parquet(f"{self.folder}/{name}[.]parquet")
+        pattern = f"{self.folder}/{name}[.]parquet"
+        return file_stream(self.spark).schema(schema).parquet(pattern)

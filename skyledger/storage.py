@@ -7,10 +7,20 @@ from contextlib import closing, contextmanager
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 # The columns of Spark's binaryFile source.
 FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
+# By default a file stream skips files that are a week older than the newest it has seen.
+_ANY_FILE_AGE = "36500d"
+
+
+def file_stream(spark: SparkSession, files_per_batch: int | None = None) -> DataStreamReader:
+    """A stream reader that takes every new file, even one that was moved in with an old date."""
+    reader = spark.readStream.option("maxFileAge", _ANY_FILE_AGE)
+    return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
+
 
 def exists(spark: SparkSession, location: str) -> bool:
     system, path = _resolve(spark, location)

@@ -5,7 +5,7 @@ from py4j.protocol import Py4JJavaError
 
 from skyledger.datasets import APPROACHES, POSITIONS
 from skyledger.jobs.load import load_database
-from skyledger.scratch import materialize
+from skyledger.scratch import materialize, new_workspace
 from skyledger.sources.database import Database, create_statement, embedded_database
 from tests.rows import staged_approaches
 
@@ -18,7 +18,7 @@ def database(spark):
 
 def load_ids(database, *ids):
     staged = staged_approaches(database.spark, *({"object_id": object_id} for object_id in ids))
-    load_database({APPROACHES: staged}, database)
+    load_database({APPROACHES: staged}, database, new_workspace(database.spark))
     return sorted(row.object_id for row in database.read(APPROACHES).collect())
 
 

@@ -148,6 +148,7 @@ def test_a_database_gives_the_same_report(spark, places, monkeypatch):
         assert main(["transform", "--data", data_dir]) == 0
         assert main(["load-database", "--data", data_dir]) == 0
         assert main(["report", "--output", report_dir]) == 0
+    assert spark.read.parquet(rejects_path(data_dir, POSITIONS)).count() == 1
     assert written_report(report_dir) == REPORT
 
 

@@ -1,6 +1,6 @@
 """Streams give the batch result however their input is cut, restarted or replayed."""
 
-from pathlib import Path
+import os
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -71,6 +71,23 @@ def test_a_later_run_ingests_only_new_files(work, dataset, name):
     assert_matches(work, work.spark.read.parquet(work.output_dir), name)
 
 
+def test_a_backlog_is_taken_in_portions_and_old_file_dates_are_no_obstacle(spark, tmp_path):
+    data, output = tmp_path / "data", str(tmp_path / "raw")
+
+    def catch_up():
+        documents = landing.stream_documents(spark, str(data), POSITIONS, files_per_batch=2)
+        query = loading.ingest_raw(documents, output, POSITIONS, StreamRun(f"{tmp_path}/progress"))
+        query.awaitTermination()
+        return [progress.numInputRows for progress in query.recentProgress]
+
+    land_files(data, "iss_raw", [position(1), position(2), position(3)])
+    assert catch_up() == [2, 1]
+    land_files(data, "iss_raw", [position(4)], first=3)
+    os.utime(max(data.glob("*.json")), (1e9, 1e9))
+    assert catch_up() == [1]
+    assert spark.read.parquet(output).count() == 4
+
+
 @pytest.mark.parametrize("dataset", DATASETS, ids=lambda dataset: dataset.name)
 def test_appending_survives_a_stop(work, dataset):
     def start(part, run):
@@ -114,7 +131,7 @@ def test_sessions_take_late_documents_after_a_stop(work):
     assert_matches(work, work.spark.read.parquet(work.output_dir), "stream_tracking_sessions")
 
 
-def test_a_late_file_joins_two_sessions_in_a_running_stream(spark, tmp_path: Path):
+def test_a_late_file_joins_two_sessions_in_a_running_stream(spark, tmp_path):
     data, output = tmp_path / "data", str(tmp_path / "sessions")
     land_files(data, "iss_raw", [position(0), position(1200), position(1801)])
     run = StreamRun(str(tmp_path / "progress"), every="100 milliseconds")
