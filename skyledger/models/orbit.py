@@ -28,6 +28,9 @@ _GOOD_FIT_DEG = 0.005
 _USABLE_FIT_DEG = 0.02
 _LEAST_READINGS_FOR_A_PERIOD = 20
 
+# A wave's median error, then the wave.
+_ScoredWave = tuple[float, float, float, float]
+
 
 def fit_orbits(positions: DataFrame, least_readings: int = 60) -> DataFrame:
     """Period, inclination and time of the ascending node for each well-observed UTC day.
@@ -74,7 +77,8 @@ def find_manoeuvres(positions: DataFrame, least_gain_s: float = 1.0) -> DataFram
 
     before, after = F.col("period_before_s"), F.col("period_after_s")
     elapsed, gain = F.expr("latest_unix - earliest_unix"), F.col("period_gain_s")
-    usual_rate = F.median((after - before) / elapsed).over(Window.partitionBy())
+    # Burns only ever raise the period, so the lowest rates of change are those of drag alone.
+    usual_rate = F.percentile((after - before) / elapsed, 0.25).over(Window.partitionBy())
     undone = F.least(F.lag(gain).over(by_day), F.lead(gain).over(by_day), F.lit(0.0))
     burns = (
         steps.withColumn("drift_s", F.least(usual_rate, F.lit(0.0)) * elapsed)
@@ -135,8 +139,9 @@ class _Track:
         outline = _Track(self.seconds[::every], self.latitudes[::every])
         found = []
         while len(found) < _MOST_STARTS and not (found and found[-1][0] <= _GOOD_FIT_DEG):
-            found.append(self._scored(outline._refine(outline._start(generator))))
-        error, a, b, rate = min(*found, self._scored(self._refine(np.array(min(found)[1:]))))
+            _, *wave = outline._refine(*outline._start(generator))
+            found.append(self._scored(*wave))
+        error, a, b, rate = self._refine(*min(found)[1:])
         period = np.clip(2 * np.pi / rate, *PERIOD_RANGE_S)
         inclination = np.degrees(np.arcsin(min(np.hypot(a, b), 1)))
         return period, inclination, (np.arctan2(-b, a) / rate + period) % period, error
@@ -145,29 +150,33 @@ class _Track:
         heights = np.clip(np.hypot(a, b) * np.sin(rate * self.seconds + np.arctan2(b, a)), -1, 1)
         return np.abs(np.degrees(np.arcsin(heights)) - self.latitudes)
 
-    def _scored(self, wave: np.ndarray) -> tuple[float, ...]:
-        return np.median(self._errors(*wave)), *wave
+    def _scored(self, a: float, b: float, rate: float) -> _ScoredWave:
+        return np.median(self._errors(a, b, rate)), a, b, rate
 
     def _start(self, generator: np.random.Generator) -> np.ndarray:
         """Of the waves through two random readings, one for each trial period, the best."""
         pair = generator.choice(len(self.seconds), 2, replace=False)
-        phases = np.outer(_TRIAL_RATES, self.seconds[pair])
-        bases = np.stack([np.sin(phases), np.cos(phases)], axis=2)
+        bases = _basis(self.seconds[pair], _TRIAL_RATES[:, None])
         amplitudes = np.linalg.pinv(bases) @ np.sin(np.radians(self.latitudes[pair]))
         waves = np.column_stack([amplitudes, _TRIAL_RATES])
         errors = self._errors(*waves.T[:, :, None])
         return waves[np.median(errors, axis=1).argmin()]
 
-    def _refine(self, wave: np.ndarray) -> np.ndarray:
-        """Gauss-Newton steps on the better half of the readings, and lastly on all but outliers."""
-        for step in range(_REFINEMENTS):
-            errors = self._errors(*wave)
-            kept = errors <= np.median(errors) * (1 if step < _REFINEMENTS - 3 else 4)
-            seconds, (a, b, rate) = self.seconds[kept], wave
-            sines, cosines = np.sin(rate * seconds), np.cos(rate * seconds)
-            slopes = np.column_stack([sines, cosines, seconds * (a * cosines - b * sines)])
-            misses = np.sin(np.radians(self.latitudes[kept])) - a * sines - b * cosines
-            wave = wave + np.linalg.lstsq(slopes, misses, rcond=None)[0]
-            wave[:2] /= max(np.hypot(*wave[:2]), 1)
-            wave[2] = np.clip(wave[2], _TRIAL_RATES[-1], _TRIAL_RATES[0])
-        return wave
+    def _refine(self, a: float, b: float, rate: float) -> _ScoredWave:
+        """The best wave met in Gauss-Newton steps on the better half of the readings."""
+        met = [self._scored(a, b, rate)]
+        for _ in range(_REFINEMENTS):
+            kept = np.argsort(self._errors(a, b, rate))[: len(self.seconds) // 2 + 1]
+            seconds, heights = self.seconds[kept], np.sin(np.radians(self.latitudes[kept]))
+            basis = _basis(seconds, rate)
+            slopes = np.column_stack([basis, seconds * (basis @ (-b, a))])
+            rate += np.linalg.lstsq(slopes, heights - basis @ (a, b), rcond=None)[0][2]
+            rate = np.clip(rate, _TRIAL_RATES[-1], _TRIAL_RATES[0])
+            amplitudes = np.linalg.lstsq(_basis(seconds, rate), heights, rcond=None)[0]
+            a, b = amplitudes / max(np.hypot(*amplitudes), 1)
+            met.append(self._scored(a, b, rate))
+        return min(met)
+
+
+def _basis(seconds: np.ndarray, rate: float | np.ndarray) -> np.ndarray:
+    return np.stack([np.sin(rate * seconds), np.cos(rate * seconds)], axis=-1)

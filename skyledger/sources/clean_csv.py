@@ -14,6 +14,8 @@ from skyledger.datasets import Dataset
 _FORMAT = {
     "header": True,
     "escape": '"',
+    # Left unset, this is NUL, which then vanishes from quoted text.
+    "charToEscapeQuoteEscaping": '"',
     "timeZone": "UTC",
     "positiveInf": "inf",
     "negativeInf": "-inf",

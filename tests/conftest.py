@@ -18,6 +18,7 @@ def spark() -> Iterator[SparkSession]:
         session_builder()
         .master("local[*]")
         .config("spark.driver.memory", "6g")
+        .config("spark.sql.sources.parallelPartitionDiscovery.threshold", "1024")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "America/St_Johns")
         .config("spark.ui.showConsoleProgress", "false")
@@ -64,4 +65,4 @@ def odd_unbroadcast(unbroadcast: SparkSession, odd: Snapshot) -> Snapshot:
 def empty(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> Snapshot:
     folder = tmp_path_factory.mktemp("empty")
     awkward.write_snapshot(folder, {})
-    return Snapshot(spark, str(folder))
+    return Snapshot(spark.newSession(), str(folder))

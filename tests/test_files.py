@@ -3,7 +3,9 @@
 import csv
 import json
 import math
+from collections import Counter
 from datetime import date, datetime
+from itertools import product
 
 import pytest
 from py4j.protocol import Py4JJavaError
@@ -12,11 +14,11 @@ from pyspark.errors import PySparkException
 from skyledger.datasets import APPROACHES, POSITIONS
 from skyledger.jobs.maintenance import archive_landing, landing_manifest
 from skyledger.jobs.transform import clean_dataset
-from skyledger.sources.clean_csv import read_clean_csv
+from skyledger.sources.clean_csv import read_clean_csv, write_clean_csv
 from skyledger.sources.landing import read_documents, read_texts
 from skyledger.transforms.cleaning import clean_rows, flatten_approaches
 from tests.comparing import tuples
-from tests.rows import JUNE_FIRST, entry, land_files, position
+from tests.rows import JUNE_FIRST, entry, frame, land_files, position
 
 
 def cleaned(spark, folder, dataset):
@@ -106,6 +108,17 @@ def test_clean_output_is_plain_csv_under_the_warehouse_names(spark, tmp_path):
     assert (row["NEO_ID"], row["NOME"], row["MAGNITUDE"]) == ("007", name, "")
 
 
+def test_any_text_and_extreme_values_survive_csv(spark, tmp_path):
+    pieces = ['"', ",", "\\", "\n", "\r", " ", "#", "\0", "\ufeff", "🛰", ""]
+    texts = map("".join, product(pieces, repeat=3))
+    rows = [{"object_id": text, "name": text, "source": text} for text in texts]
+    rows += [{}, {"reference_date": date.min, "magnitude": 5e-324}, {"reference_date": date.max}]
+    written = frame(spark, rows, APPROACHES.clean_schema)
+    write_clean_csv(written, str(tmp_path), APPROACHES)
+    read = read_clean_csv(spark, str(tmp_path), APPROACHES)
+    assert Counter(tuples(read)) == Counter(tuples(written))
+
+
 def test_csv_written_by_pandas_can_be_read(spark, tmp_path):
     header = ",".join(POSITIONS.to_warehouse_names[name] for name in POSITIONS.clean_columns)
     line = f"{JUNE_FIRST}.0,-inf,,success,,x,2026-06-01 00:00:00+00:00,0,SW"

@@ -208,6 +208,20 @@ def test_an_orbit_is_found_although_a_third_of_the_readings_are_spikes(spark, st
         )
 
 
+def test_orbits_are_found_from_bunched_readings_and_at_the_edges_of_the_period_range(spark):
+    generator = np.random.default_rng(1)
+    bunches = [
+        day * DAY + generator.integers(DAY - 20_000) + np.arange(60) * step_s
+        for day in range(150)
+        for step_s in generator.choice([1, 5, 300], 3)
+    ]
+    seconds = np.unique(np.concatenate(bunches))
+    periods = np.array([5400, 5580, 5800])[seconds // DAY % 3]
+    fits = as_pandas(orbit.fit_orbits(planted_track(spark, seconds, seconds / periods, 0.35)))
+    assert len(fits) == 150
+    assert fits.median_error_deg.max() <= 0.005
+
+
 def test_planted_burns_are_timed_even_in_an_outage_and_a_blip_is_ignored(spark):
     seconds, burns = np.arange(0, 60 * DAY, 600), (20.3 * DAY, 41.5 * DAY)
     periods = 5578 - 0.15 * seconds / DAY + sum(4 * (seconds > burn) for burn in burns)
