@@ -43,6 +43,15 @@ def member_types(text: Column) -> Column:
     return last_of_each_key(members)
 
 
+def holds_object(text: Column, name: str) -> Column:
+    """Whether the named member of a well-formed object is itself an object."""
+    in_any_value = F.from_json(text, f"`{name}` struct<>", STRICT)[name].isNotNull()
+    wanted = F.struct(F.lit(name).alias("key"), F.lit("object").alias("json_type"))
+    in_last_value = F.array_contains(member_types(text), wanted)
+    # The slower test is needed only if the name may be repeated.
+    return in_any_value & ((F.regexp_count(text, F.lit(name)) == 1) | in_last_value)
+
+
 def last_of_each_key(members: Column) -> Column:
     """Of an array of structs with a ``key``, the last of each key, as JSON readers decide."""
 

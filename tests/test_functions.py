@@ -137,6 +137,15 @@ def test_member_types_take_the_last_value_of_a_name(spark):
     ]
 
 
+def test_a_member_holds_an_object_if_its_last_value_is_one(spark):
+    holding = ['{"p": {}}', '{"p": 1, "p": {"p": 2}}', '{"\\u0070": {}}']
+    lacking = [
+        "{}", '{"P": {}}', '{"p": "{}"}', '{"p": [{}]}', '{"p": {}, "p": 1}', '{"a": {"p": {}}}'
+    ]
+    cases = {text: text in holding for text in holding + lacking}
+    check(spark, lambda x: json_text.holds_object(x, "p"), cases)
+
+
 def test_member_types_survive_a_very_long_string(spark):
     text = json.dumps({"a": '"\\\n' * 300_000, "b": 1})
     (members,) = apply(spark, json_text.member_types, [text])
