@@ -9,13 +9,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.datasets import APPROACHES
-from skyledger.functions.numbers import clamp
 
 _AXES = ("distance_km", "velocity_kms", "magnitude")
 
-# The grid reaches eight standard deviations each way, so it has at most 65 ** 3 cells.
+# Cells are a quarter of a deviation wide at the centre and grow exponentially outwards. No row of
+# n lies beyond sqrt(n) deviations, so even 10 ** 12 rows span fewer than 120 cells per axis.
 _CELLS_PER_DEVIATION = 4
-_REACH = 8
 
 _STARTS = 4
 _MOST_PASSES = 100
@@ -43,12 +42,12 @@ def _standardised(rows: DataFrame) -> DataFrame:
 
 
 def _centres_on_grid(points: DataFrame, clusters: int) -> np.ndarray:
-    cell = [F.rint(clamp(F.col(axis), -_REACH, _REACH) * _CELLS_PER_DEVIATION) for axis in _AXES]
+    cell = [F.rint(F.asinh(axis) * _CELLS_PER_DEVIATION) for axis in _AXES]
     grid = np.column_stack([c.to_numpy() for c in points.groupBy(*cell).count().toArrow().columns])
     if not len(grid):
         return np.zeros((1, len(_AXES)))
     grid = grid[np.lexsort(grid.T)]
-    cells, weights = grid[:, :-1] / _CELLS_PER_DEVIATION, grid[:, -1]
+    cells, weights = np.sinh(grid[:, :-1] / _CELLS_PER_DEVIATION), grid[:, -1]
     tries = (
         _weighted_k_means(cells, weights, min(clusters, len(cells)), seed)
         for seed in range(_STARTS)

@@ -89,6 +89,15 @@ def test_few_distinct_points_each_get_a_cluster(spark, distances):
     assert np.allclose(found.centre_distance, 0)
 
 
+def test_far_outliers_get_clusters_of_their_own(spark):
+    points = np.random.default_rng(0).integers(100, size=(3000, 3)).tolist()
+    points += (90_000 * np.eye(3, dtype=int)).tolist()
+    rows = approaches(spark, ["distance_km", "velocity_kms", "magnitude"], *points)
+    found = as_pandas(clusters.cluster_approaches(rows))
+    assert sorted(found.cluster.value_counts())[:3] == [1, 1, 1]
+    assert found.cluster.nunique() == 6
+
+
 @pytest.mark.parametrize("tables", ["sample", "odd"])
 def test_unusual_approaches_equal_numpy(request, tables):
     snapshot, axes = request.getfixturevalue(tables), ["distance_km", "velocity_kms", "diameter_km"]
