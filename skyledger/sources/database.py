@@ -133,6 +133,7 @@ def embedded_database(spark: SparkSession) -> Iterator[Database]:
     system.setProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
     # Parallel inserts may have to wait for one that has locked the whole table.
     system.setProperty("derby.locks.waitTimeout", "-1")
+    # Reserving row ids in bulk keeps them from queueing for the counter.
     system.setProperty("derby.language.sequence.preallocator", "1000000")
     url = f"jdbc:derby:memory:skyledger_{uuid.uuid4().hex}"
     Database(spark, f"{url};create=true").connect().close()

@@ -19,7 +19,7 @@ from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StringType, StructField, StructType
 
 from skyledger import storage
-from skyledger.datasets import Dataset
+from skyledger.datasets import DATASETS, Dataset
 from skyledger.functions import json_text
 
 Reader = DataFrameReader | DataStreamReader
@@ -81,20 +81,29 @@ def _read(
     lineage: Sequence[StructField],
 ) -> DataFrame:
     layouts = []
-    files = _single_files(spark.read, data_dir, dataset)
-    if listed := len(files.inputFiles()):
-        # Spark skips empty files. Counting the others doesn't open them.
-        if files.count() < listed:
-            raise ValueError(f"Malformed JSON in {data_dir}: a {dataset.raw_name} file is empty")
+    if (files := _find_single_files(spark, data_dir, dataset)) is not None:
         unknown = {field.name: F.lit(None).cast(field.dataType) for field in lineage}
         layouts.append(_split_files(files, document_type).withColumns(unknown))
-    if storage.has_entries(spark, bundle_folder(data_dir, dataset)):
+    if any(storage.names_in(spark, bundle_folder(data_dir, dataset))):
         layouts.append(_bundles(spark.read, data_dir, dataset, document_type, lineage))
     if not layouts:
         raise FileNotFoundError(f"No {dataset.raw_name} documents in {data_dir}")
     return reduce(DataFrame.unionByName, layouts)
 
 
+def _find_single_files(spark: SparkSession, data_dir: str, dataset: Dataset) -> DataFrame | None:
+    # A folder that only the jobs wrote to is not searched, which would list every bundle again.
+    written_by_jobs = {name for kind in DATASETS for name in (kind.raw_name, kind.clean_name)}
+    if all(name in written_by_jobs for name in storage.names_in(spark, data_dir)):
+        return None
+    files = _single_files(spark.read, data_dir, dataset)
+    listed = len(files.inputFiles())
+    # Spark skips empty files. Counting the others doesn't open them.
+    if listed and files.count() < listed:
+        raise ValueError(f"Malformed JSON in {data_dir}: a {dataset.raw_name} file is empty")
+    return files if listed else None
+
+
 def _single_files(reader: Reader, data_dir: str, dataset: Dataset) -> DataFrame:
     named = reader.options(pathGlobFilter=f"{dataset.raw_name}_*.json", recursiveFileLookup=True)
     return named.load(data_dir, "binaryFile", storage.FILE_SCHEMA)

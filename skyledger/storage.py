@@ -27,9 +27,13 @@ def exists(spark: SparkSession, location: str) -> bool:
     return system.exists(path)
 
 
-def has_entries(spark: SparkSession, folder: str) -> bool:
+def names_in(spark: SparkSession, folder: str) -> Iterator[str]:
+    """The names in a folder, fetched one by one; none if it doesn't exist."""
     system, path = _resolve(spark, folder)
-    return system.exists(path) and system.listStatusIterator(path).hasNext()
+    if system.exists(path):
+        entries = system.listStatusIterator(path)
+        while entries.hasNext():
+            yield entries.next().getPath().getName()
 
 
 def partition_paths(
