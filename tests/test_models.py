@@ -15,7 +15,7 @@ from skyledger.models.position_forecast import forecast_positions
 from skyledger.operators.dedup import keep_first
 from skyledger.plans import estimates, track
 from tests.comparing import assert_same_rows, tuples
-from tests.rows import JUNE_FIRST, frame
+from tests.rows import JUNE_FIRST, frame, staged_approaches
 
 KEY = list(APPROACHES.key)
 DAY = 86400
@@ -151,6 +151,21 @@ def test_hazard_scores_beat_the_baselines_on_newer_rows(sample):
     assert ((chances - labels) ** 2).mean() < 0.8 * base_error
 
 
+def test_a_planted_hazard_rule_is_learned_and_unmeasured_rows_get_a_middling_score(spark):
+    rows = [
+        {"reference_date": day, "magnitude": Decimal(m), "is_hazardous": int(m < 20)}
+        for day in (date(2025, 1, 1), date(2026, 1, 1))
+        for m in list(range(15, 25)) * 30
+    ]
+    rows += [{"reference_date": date(2026, 1, 1), "distance_km": Decimal(-5)}]
+    numbered = [{"object_id": f"{number:03}", **row} for number, row in enumerate(rows)]
+    stored = frame(spark, numbered, APPROACHES.stored_schema)
+    *measured, unmeasured = sorted(tuples(risk.hazard_probabilities(stored, date(2026, 1, 1))))
+    flags = [row["is_hazardous"] for row in rows[300:600]]
+    assert [row[2] for row in measured] == pytest.approx(flags, abs=0.15)
+    assert 0.3 < unmeasured[2] < 0.7
+
+
 def test_hazard_scores_ignore_the_flags_of_scored_rows(odd):
     stored, since = odd.stored(APPROACHES), date(2026, 6, 1)
     flipped = stored.withColumn(
@@ -171,6 +186,24 @@ def test_revision_scores_beat_the_base_rate_on_newer_keys(sample):
     assert ((scored.revision_probability - scored.revised) ** 2).mean() < 0.92 * base_error
 
 
+def test_a_planted_effect_of_lead_time_on_revisions_is_learned(spark):
+    rows = [
+        {
+            "object_id": str(number),
+            "reference_date": date(2026, month, 8),
+            "ingestion_ts": f"2026-{month:02}-0{8 - lead}T00:00:00",
+            "distance_km": float(sighting if lead >= 4 else 0),
+            "magnitude": [None, np.nan, np.inf, 1e300, 20.0][number % 5],
+        }
+        for month in (6, 7)
+        for number, lead in enumerate(list(range(8)) * 50)
+        for sighting in (1, 2)
+    ]
+    scored = tuples(risk.revision_probabilities(staged_approaches(spark, *rows), date(2026, 7, 1)))
+    assert len(scored) == 400
+    assert all(abs(chance - (int(number) % 8 >= 4)) < 0.2 for number, _, chance in scored)
+
+
 def test_revision_scores_use_only_the_first_sighting(odd):
     staged, since = odd.staged(APPROACHES), date(2026, 6, 1)
     is_newer = F.col("reference_date") >= since
@@ -261,6 +294,27 @@ def test_position_forecasts_are_close_wherever_ten_readings_precede(sample):
     assert np.quantile(errors, 0.9) < 1
 
 
+@pytest.mark.parametrize("step_s", [7, 360])
+def test_a_planted_orbit_is_forecast_through_spikes(spark, step_s):
+    seconds = np.arange(DAY - 20_000, DAY + 20_000, step_s)
+    angle, tilt = 2 * np.pi * seconds / 5500, np.radians(51.6)
+    around = np.arctan2(np.cos(tilt) * np.sin(angle), np.cos(angle)) - 2 * np.pi * seconds / 86164.1
+    truth = pd.DataFrame(
+        {
+            "timestamp_unix": seconds,
+            "latitude": np.degrees(np.arcsin(np.sin(tilt) * np.sin(angle))),
+            "longitude": (np.degrees(around) + 180) % 360 - 180,
+        }
+    )
+    observed = truth.copy()
+    observed.loc[::47, "latitude"] = 80.0
+    rows = as_pandas(forecast_positions(spark.createDataFrame(observed), 0)).merge(truth)
+    errors = separation_deg(
+        rows.latitude, rows.longitude, rows.predicted_latitude, rows.predicted_longitude
+    )
+    assert np.quantile(errors, 0.98) < 0.001
+
+
 def test_position_forecasts_do_not_look_at_the_last_hour(odd):
     positions = odd.stored(POSITIONS)
     found = forecast_positions(positions, 0)
