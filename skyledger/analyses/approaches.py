@@ -13,6 +13,7 @@ from skyledger.datasets import APPROACHES, FEED_WINDOW_DAYS
 from skyledger.functions import measures, times
 from skyledger.operators.cuts import array_literal
 from skyledger.operators.percentiles import exact_percentiles, focused_tally
+from skyledger.operators.sequences import Sequences, greatest_before
 
 # Each class holds the diameters, in km, below its bound and not in an earlier class.
 SIZE_CLASSES = {"tiny": 0.01, "small": 0.1, "medium": 1.0, "large": math.inf}
@@ -53,14 +54,14 @@ def weekly_outlook(approaches: DataFrame, days: int = FEED_WINDOW_DAYS) -> DataF
     """
     day, length = F.col("reference_date"), F.lit(days + 1)
     is_hazardous = measures.is_flagged(F.col("is_hazardous"))
-    # The table's key allows an object one row per day, so the calendar bounds each window.
-    visits = Window.partitionBy("object_id").orderBy(day)
-    earlier = visits.rowsBetween(Window.unboundedPreceding, -1)
-    reach = F.least(length, F.datediff(day, F.max(day).over(earlier)))
-    hazard_reach = F.least(length, F.datediff(day, F.max(F.when(is_hazardous, day)).over(earlier)))
+    visits = Sequences.split_hot_keys(approaches, ["object_id"], ["reference_date"]).with_running(
+        last_seen=greatest_before(day), last_hazardous=greatest_before(F.when(is_hazardous, day))
+    )
+    reach = F.least(length, F.datediff(day, "last_seen"))
+    hazard_reach = F.when(is_hazardous, F.least(length, F.datediff(day, "last_hazardous")))
     nearness = F.when(F.isnotnull("distance_km"), F.struct("distance_km", "object_id"))
     tally = (
-        approaches.withColumns({"reach": reach, "hazard_reach": F.when(is_hazardous, hazard_reach)})
+        visits.rows.withColumns({"reach": reach, "hazard_reach": hazard_reach})
         .groupBy(day, "reach", "hazard_reach")
         .agg(F.count("*").alias("row_count"), F.min(nearness).alias("nearest"))
     )

@@ -1,12 +1,13 @@
 """The asteroids behind the approaches."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.datasets import APPROACHES
 from skyledger.functions.measures import is_flagged
 from skyledger.operators.components import connected_components
 from skyledger.operators.lookup import Lookup
+from skyledger.operators.sequences import Sequences, least_before, previous, sum_before
 from skyledger.scratch import materialize
 
 
@@ -32,18 +33,21 @@ def object_catalog(approaches: DataFrame) -> DataFrame:
 
 def return_intervals(approaches: DataFrame) -> DataFrame:
     """For each return of an object, the days since its last approach and the change in distance."""
-    # The table's key allows an object one row per day, so the calendar bounds each window.
-    visits = Window.partitionBy("object_id").orderBy("reference_date")
-    distance, previous_date = F.col("distance_km"), F.lag("reference_date").over(visits)
-    nearest_before = F.min(distance).over(visits.rowsBetween(Window.unboundedPreceding, -1))
-    return approaches.select(
+    distance, previous_date = F.col("distance_km"), F.col("before.reference_date")
+    visits = Sequences.split_hot_keys(approaches, ["object_id"], ["reference_date"]).with_running(
+        earlier_visits=sum_before(F.lit(1)),
+        before=previous(F.struct("reference_date", distance)),
+        nearest_before=least_before(distance),
+    )
+    is_nearest_yet = F.coalesce(distance < F.col("nearest_before"), distance.isNotNull())
+    return visits.rows.where("earlier_visits > 0").select(
         *APPROACHES.key,
-        F.row_number().over(visits).alias("visit_no"),
+        (F.col("earlier_visits") + 1).cast("int").alias("visit_no"),
         previous_date.alias("previous_date"),
         F.datediff("reference_date", previous_date).alias("days_since"),
-        (distance - F.lag(distance).over(visits)).alias("distance_change_km"),
-        F.coalesce(distance < nearest_before, distance.isNotNull()).alias("is_nearest_yet"),
-    ).where("visit_no > 1")
+        (distance - F.col("before.distance_km")).alias("distance_change_km"),
+        is_nearest_yet.alias("is_nearest_yet"),
+    )
 
 
 def object_alias_groups(sightings: DataFrame) -> DataFrame:

@@ -28,7 +28,7 @@ def array_literal(values: list, element_type: DataType) -> Column:
 
 @dataclass(frozen=True)
 class Cuts:
-    """Ascending points over non-null numeric columns. A frequent value occurs several times."""
+    """Ascending points over non-null numbers or dates. A frequent value occurs several times."""
 
     point_type: StructType
     points: Sequence[tuple]

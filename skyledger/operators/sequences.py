@@ -82,7 +82,7 @@ class Sequences:
     sliced: DataFrame
     key: Sequence[str]
     order: Sequence[str]
-    is_split: Column
+    is_split: Column | None
 
     @classmethod
     def split_hot_keys(
@@ -92,7 +92,7 @@ class Sequences:
         order: Sequence[str],
         rows_like: DataFrame | None = None,
     ) -> "Sequences":
-        """Slice the groups that are larger than a task's share. ``order`` must be numeric.
+        """Slice the groups that are larger than a task's share. ``order`` is numbers or dates.
 
         Sizes are estimated from ``rows``, or from ``rows_like`` if that is cheaper to scan.
         """
@@ -101,7 +101,7 @@ class Sequences:
         cuts = Cuts.estimate(model, [_KEY_HASH, *order])
         hot = cuts.hot_values()
         if not hot:
-            return cls(rows.withColumn(_SLICE, F.lit(0)), key, order, F.lit(False))
+            return cls(rows.withColumn(_SLICE, F.lit(0)), key, order, is_split=None)
         is_hot = key_hash.isin(*hot)
         hot_cuts = replace(cuts, points=[point for point in cuts.points if point[0] in hot])
         sliced = hot_cuts.with_range_number(rows.withColumn(_KEY_HASH, key_hash), _SLICE, is_hot)
@@ -132,17 +132,23 @@ class Sequences:
         """Add a column for each function, as if each group were a single window partition."""
         slice_key = [*self.key, _SLICE]
         inside = Window.partitionBy(*slice_key).orderBy(*self.order)
-        across = Window.partitionBy(*self.key).orderBy(_SLICE)
+        rows = self.sliced.withColumns({n: f.over(f.value, inside) for n, f in wanted.items()})
+        if self.is_split is None:
+            outside = dict.fromkeys(wanted, F.lit(None))
+        else:
+            rows = rows.join(self._from_other_slices(wanted), slice_key, "left")
+            outside = {name: F.col("_outside")[name] for name in wanted}
+        whole = {name: f.combine(F.col(name), outside[name]) for name, f in wanted.items()}
+        return replace(self, sliced=rows.withColumns(whole).drop("_outside"))
+
+    def _from_other_slices(self, wanted: dict[str, Running]) -> DataFrame:
+        """For each slice of a split group, the functions' results over the slices' summaries."""
         place = F.struct(*self.order) if len(self.order) > 1 else F.col(self.order[0])
-
         summaries = (
             self.sliced.where(self.is_split)
-            .groupBy(*slice_key)
+            .groupBy(*self.key, _SLICE)
             .agg(*(f.summarise(f.value, place).alias(name) for name, f in wanted.items()))
         )
+        across = Window.partitionBy(*self.key).orderBy(_SLICE)
         outside = F.struct(*(f.over(F.col(name), across).alias(name) for name, f in wanted.items()))
-        carried = summaries.select(*slice_key, outside.alias("_outside"))
-        local = {name: f.over(f.value, inside) for name, f in wanted.items()}
-        whole = {n: f.combine(F.col(n), F.col("_outside")[n]) for n, f in wanted.items()}
-        joined = self.sliced.withColumns(local).join(carried, slice_key, "left")
-        return replace(self, sliced=joined.withColumns(whole).drop("_outside"))
+        return summaries.select(*self.key, _SLICE, outside.alias("_outside"))

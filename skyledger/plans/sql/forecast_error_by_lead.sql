@@ -1,8 +1,9 @@
+-- NaN is found as text, because DuckDB trusts Parquet statistics that omit it.
 WITH timed AS (
     SELECT *, try_cast(ingestion_ts AS TIMESTAMP) AS ingested_at
     FROM staged_approaches
     WHERE object_id IS NOT NULL AND reference_date IS NOT NULL
-      AND distance_km > 0 AND distance_km < 1e17
+      AND distance_km > 0 AND distance_km < 1e17 AND distance_km::TEXT NOT LIKE '%nan'
       AND regexp_full_match(ingestion_ts, {{shared/ingestion_pattern}}) AND ingested_at IS NOT NULL
 ), errors AS (
     SELECT *, first(distance_km) OVER newest AS final_km, abs(distance_km - final_km) AS error_km

@@ -1,5 +1,6 @@
 -- Staged approaches in the stored types, with their violations. Casting through text rounds a
 -- double from its shortest form.
+-- NaN is found as text, because DuckDB trusts Parquet statistics that omit it.
 SELECT batch_id, line_no, unnest(c),
        list_filter([
            ['object_id', CASE WHEN c.object_id IS NULL THEN 'missing'
@@ -7,10 +8,14 @@ SELECT batch_id, line_no, unnest(c),
            ['name', if(length(name) > 200, 'too_long', NULL)],
            ['reference_date', if(reference_date IS NULL, 'missing', NULL)],
            ['approach_time', if(length(approach_time) > 50, 'too_long', NULL)],
-           ['diameter_km', if(NOT isnan(diameter_km) AND c.diameter_km IS NULL, 'too_large', NULL)],
-           ['velocity_kms', if(NOT isnan(velocity_kms) AND c.velocity_kms IS NULL, 'too_large', NULL)],
-           ['distance_km', if(NOT isnan(distance_km) AND c.distance_km IS NULL, 'too_large', NULL)],
-           ['magnitude', if(NOT isnan(magnitude) AND c.magnitude IS NULL, 'too_large', NULL)],
+           ['diameter_km', if(diameter_km::TEXT NOT LIKE '%nan'
+                AND c.diameter_km IS NULL, 'too_large', NULL)],
+           ['velocity_kms', if(velocity_kms::TEXT NOT LIKE '%nan'
+                AND c.velocity_kms IS NULL, 'too_large', NULL)],
+           ['distance_km', if(distance_km::TEXT NOT LIKE '%nan'
+                AND c.distance_km IS NULL, 'too_large', NULL)],
+           ['magnitude', if(magnitude::TEXT NOT LIKE '%nan'
+                AND c.magnitude IS NULL, 'too_large', NULL)],
            ['ingestion_ts', if(length(ingestion_ts) > 30, 'too_long', NULL)],
            ['source', if(length(source) > 50, 'too_long', NULL)]
        ], lambda v: v[2] IS NOT NULL) AS violations
