@@ -7,8 +7,9 @@ from collections.abc import Callable, Sequence
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
-from skyledger.datasets import APPROACHES, DATASETS, RESPONSE_SCHEMA, Dataset
+from skyledger.datasets import APPROACHES, DATASETS, POSITIONS, RESPONSE_SCHEMA, Dataset
 from skyledger.jobs import (
     extract,
     full_run,
@@ -24,8 +25,9 @@ from skyledger.session import session_builder
 from skyledger.sources import clean_csv, landing, services
 from skyledger.sources.database import Database
 from skyledger.sources.tables import curated_table
+from skyledger.streaming import alerts, monitors
 from skyledger.streaming.loading import append_unseen
-from skyledger.streaming.running import StreamRun
+from skyledger.streaming.running import StreamRun, await_all
 
 logger = logging.getLogger(__name__)
 
@@ -114,18 +116,34 @@ def _stream(
     spark: SparkSession, data: str, tables: str, progress: str, every: str | None = None
 ) -> None:
     """Load only the documents that landed since the last call."""
-    running = [
-        append_unseen(
-            landing.stream_documents(spark, data, dataset),
-            tables,
-            dataset,
-            StreamRun(f"{progress}/{dataset.name}", every),
-        )
-        for dataset in DATASETS
-    ]
-    # Waiting on each in turn lets a failure of either one end the command.
-    while running:
-        running = [query for query in running if not query.awaitTermination(1)]
+
+    def start(dataset: Dataset) -> StreamingQuery:
+        run = StreamRun(f"{progress}/{dataset.name}", every)
+        return append_unseen(landing.stream_documents(spark, data, dataset), tables, dataset, run)
+
+    await_all([start(dataset) for dataset in DATASETS])
+
+
+def _monitor(
+    spark: SparkSession, data: str, output: str, progress: str, every: str | None = None
+) -> None:
+    """Bring the hourly reading counts and the tracking sessions up to date."""
+    documents = landing.stream_documents(spark, data, POSITIONS)
+    hours = monitors.count_hours(
+        documents, f"{output}/hours", StreamRun(f"{progress}/hours", every)
+    )
+    sessions = monitors.track_sessions(
+        documents, f"{output}/sessions", StreamRun(f"{progress}/sessions", every)
+    )
+    await_all([hours, sessions])
+
+
+def _alert(
+    spark: SparkSession, staged: str, output: str, progress: str, every: str | None = None
+) -> None:
+    """Raise alerts for hazardous objects that are new or nearer than ever."""
+    rows = clean_csv.stream_staged_csv(spark, staged, APPROACHES)
+    await_all([alerts.raise_alerts(rows, output, StreamRun(f"{progress}/alerts", every))])
 
 
 def _backfill(spark: SparkSession, data: str) -> bool:
@@ -187,6 +205,8 @@ _COMMANDS: dict[str, Callable[..., bool | None]] = {
     "sql": _sql,
     "process": _process,
     "stream": _stream,
+    "monitor": _monitor,
+    "alert": _alert,
     "backfill": _backfill,
     "archive": _archive,
     "compact": _compact,

@@ -82,10 +82,6 @@ class Dataset:
     def to_warehouse_names(self) -> dict[str, str]:
         return {field.name: field.warehouse_name for field in self.fields}
 
-    @property
-    def from_warehouse_names(self) -> dict[str, str]:
-        return {field.warehouse_name: field.name for field in self.fields}
-
 
 def _object(*leaves: str, **nested: DataType) -> StructType:
     """A JSON object. Leaves stay text, so that a missing value differs from an unparseable one."""

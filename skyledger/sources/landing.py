@@ -24,6 +24,8 @@ from skyledger.functions import json_text
 
 Reader = DataFrameReader | DataStreamReader
 
+_BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+
 
 def bundle_folder(data_dir: str, dataset: Dataset) -> str:
     return f"{data_dir}/{dataset.raw_name}"
@@ -106,7 +108,7 @@ def _find_single_files(spark: SparkSession, data_dir: str, dataset: Dataset) ->
 
 def _single_files(reader: Reader, data_dir: str, dataset: Dataset) -> DataFrame:
     named = reader.options(pathGlobFilter=f"{dataset.raw_name}_*.json", recursiveFileLookup=True)
-    return named.load(data_dir, "binaryFile", storage.FILE_SCHEMA)
+    return named.load(data_dir, "binaryFile", _BINARY_FILE_SCHEMA)
 
 
 def _split_files(files: DataFrame, document_type: StructType | StringType) -> DataFrame:

@@ -76,11 +76,9 @@ class MonthlyTable:
 
     def compact(self) -> list[str]:
         """Rewrite the months that many small appends have split into many files. Returns them."""
-        files = self.spark.read.load(
-            self.path, "binaryFile", f"{storage.FILE_SCHEMA}, {MONTH} string"
-        )
+        files = self.spark.read.load(self.path, "binaryFile", recursiveFileLookup=True)
         fragmented = (
-            files.groupBy(MONTH)
+            files.groupBy(F.regexp_extract("path", f"/{MONTH}=([^/]+)/[^/]+$", 1).alias(MONTH))
             .agg(F.count("*").alias("files"), (F.sum("length") / _FILE_BYTES).alias("needed"))
             .where("files > 2 * needed + 2")
             .collect()

@@ -9,9 +9,6 @@ from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
-# The columns of Spark's binaryFile source.
-FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
-
 # By default a file stream skips files that are a week older than the newest it has seen.
 _ANY_FILE_AGE = "36500d"
 

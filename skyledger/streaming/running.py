@@ -28,3 +28,13 @@ class StreamRun:
         """A batch may be delivered again after a stop, so ``deliver`` must be repeatable."""
         writer = rows.writeStream.outputMode(mode)
         return self.start(writer.foreachBatch(lambda batch, _: deliver(batch)))
+
+
+def await_all(queries: list[StreamingQuery]) -> None:
+    """Wait until all queries have ended. If one fails, stop the others and raise its error."""
+    try:
+        while queries:
+            queries = [query for query in queries if not query.awaitTermination(1)]
+    finally:
+        for query in queries:
+            query.stop()
