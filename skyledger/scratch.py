@@ -37,6 +37,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def written(rows: DataFrame) -> DataFrame:
+    """Like :func:`materialize`, as a Parquet table: for wide rows that are read column by column."""
+    location = new_workspace(rows.sparkSession)
+    rows.write.parquet(location)
+    return rows.sparkSession.read.schema(rows.schema).parquet(location)
+
+
 @contextmanager
 def saved(rows: DataFrame) -> Iterator[DataFrame]:
     """Compute the rows once, as a Parquet table for the several actions of a block."""
