@@ -1,74 +1,54 @@
 """Connected components by randomised contraction (Bögeholz, Brand and Todor, ICDE 2020)."""
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.operators.lookup import Lookup
 from skyledger.scratch import materialize
 
-EDGES_PER_TASK = 100_000
+_ENDS = ("node", "other")
 
 
-def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
-    """``(node, component, size)`` for each text node of the undirected edges ``(node, other)``.
+def connected_components(edges: DataFrame) -> DataFrame:
+    """``(node, component, size)`` for each node of the undirected edges ``(node, other)``.
 
-    A component is named by its smallest node.
+    A component is named by its smallest node. Each pass merges every node into the neighbour that
+    drew the least lot, until no edge is left. That shrinks any graph by a constant factor on
+    average, so the passes grow with the logarithm of its size.
     """
-    roots = materialize(_roots(edges, edges_per_task, seed=0))
+    passes: list[Lookup] = []
+    while not (edges := _distinct_edges(edges)).isEmpty():
+        passes.append(_leaders(edges, seed=len(passes)))
+        edges = _merge_one_end(_merge_one_end(edges, passes[-1]).distinct(), passes[-1])
+    if not passes:
+        return edges.selectExpr("node", "other AS component", "0L AS size")
+
+    roots = passes.pop().table.withColumnRenamed("leader", "root")
+    for leaders in reversed(passes):
+        onward = Lookup(roots.withColumnRenamed("node", "leader"), ["leader"])
+        roots = onward.join(leaders.table, "left").select(
+            "node", F.coalesce("root", "leader").alias("root")
+        )
     names = roots.groupBy("root").agg(F.min("node").alias("component"), F.count("*").alias("size"))
     return Lookup(names, ["root"]).join(roots).drop("root")
 
 
-def _roots(edges: DataFrame, edges_per_task: int, seed: int) -> DataFrame:
-    """``(node, root)``, where two nodes share a root exactly if they are connected.
+def _distinct_edges(edges: DataFrame) -> DataFrame:
+    ordered = edges.select(F.least(*_ENDS).alias("node"), F.greatest(*_ENDS).alias("other"))
+    return materialize(ordered.where(F.col("node") != F.col("other")).distinct())
 
-    Each pass merges every node into the neighbour that drew the least lot. That shrinks any graph
-    by a constant factor on average, so the passes grow with the logarithm of its size. The first
-    pass goes by name instead, which collapses stars around their smallest node at once.
-    What is left once it has been counted small enough is finished in memory.
-    """
-    edges = materialize(edges.where(F.col("node") != F.col("other")).distinct())
-    if edges.count() <= edges_per_task:
-        return edges.coalesce(1).mapInPandas(_union_find, "node string, root string")
 
-    ends = ("node", "other")
-    lots = {end: F.xxhash64(end, F.lit(seed)) if seed else F.lit(0) for end in ends}
-    drawn = F.least(*(F.struct(lots[end].alias("lot"), F.col(end).alias("end")) for end in ends))
-    leaders = Lookup(
-        edges.select(F.explode(F.array(*ends)).alias("node"), drawn.alias("drawn"))
+def _leaders(edges: DataFrame, seed: int) -> Lookup:
+    """The first pass goes by name, which collapses stars around their smallest node at once."""
+    lots = {end: F.xxhash64(end, F.lit(seed)) if seed else F.lit(0) for end in _ENDS}
+    drawn = F.least(*(F.struct(lots[end].alias("lot"), F.col(end).alias("end")) for end in _ENDS))
+    leaders = (
+        edges.select(F.explode(F.array(*_ENDS)).alias("node"), drawn.alias("drawn"))
         .groupBy("node")
-        .agg(F.min("drawn")["end"].alias("leader")),
-        ["node"],
-    )
-
-    def merge_one_end(pairs: DataFrame) -> DataFrame:
-        return leaders.join(pairs).selectExpr("other AS node", "leader AS other")
-
-    merged = merge_one_end(merge_one_end(edges).distinct()).select(
-        F.least("node", "other").alias("node"), F.greatest("node", "other").alias("other")
-    )
-    leader_roots = _roots(merged, edges_per_task, seed + 1).withColumnRenamed("node", "leader")
-    return (
-        Lookup(leader_roots, ["leader"])
-        .join(leaders.table, "left")
-        .select("node", F.coalesce("root", "leader").alias("root"))
+        .agg(F.min("drawn")["end"].alias("leader"))
     )
+    return Lookup(leaders, ["node"])
 
 
-def _union_find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    parents: dict[str, str] = {}
-
-    def root(node: str) -> str:
-        while (parent := parents.setdefault(node, node)) != node:
-            parents[node] = parents[parent]
-            node = parent
-        return node
-
-    for batch in batches:
-        for node, other in zip(batch["node"], batch["other"]):
-            parents[root(node)] = root(other)
-    if parents:
-        yield pd.DataFrame({"node": list(parents), "root": [root(node) for node in parents]})
+def _merge_one_end(edges: DataFrame, leaders: Lookup) -> DataFrame:
+    return leaders.join(edges).selectExpr("other AS node", "leader AS other")

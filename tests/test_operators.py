@@ -160,14 +160,13 @@ def test_a_run_may_last_many_days(spark):
     assert merge_runs(spans, 599).count() == 667
 
 
-@pytest.mark.parametrize("edges_per_task", [20, 10_000])
-def test_components_follow_long_chains_and_hubs(spark, edges_per_task):
+def test_components_follow_long_chains_and_hubs(spark):
     chain = [f"c{number:03}" for number in random.Random(0).sample(range(200), 200)]
     edges = [
         *zip(chain, chain[1:]), *(("hub", f"leaf{n}") for n in range(100)), ("y", "x"), ("x", "y")
     ]
     rows = frame(spark, [{"node": a, "other": b} for a, b in edges], "node string, other string")
-    found = tuples(connected_components(rows, edges_per_task))
+    found = tuples(connected_components(rows))
     assert Counter(row[1:] for row in found) == {("c000", 200): 200, ("hub", 101): 101, ("x", 2): 2}
     assert len({row[0] for row in found}) == len(found)
 
