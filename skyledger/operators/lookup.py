@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StringType, StructField
+from pyspark.sql.types import ArrayType, BinaryType, StringType, StructField
 
 from skyledger.operators.cuts import Cuts
 from skyledger.scratch import materialize
@@ -30,11 +30,11 @@ class Lookup:
         (total_bytes,) = self.table.agg(F.sum(row_bytes)).first()
         self.is_small = may_broadcast(table.sparkSession, total_bytes or 0)
 
-    def join(self, rows: DataFrame, how: str = "inner") -> DataFrame:
+    def join(self, rows: DataFrame, how: str = "inner", spread_by: Sequence[str] = ()) -> DataFrame:
         """``rows.join(table, key, how)`` for an inner, left, semi or anti join."""
         if self.is_small:
             return rows.join(F.broadcast(self.table), self.key, how)
-        return salted_join(rows, self.table, self.key, how)
+        return salted_join(rows, self.table, self.key, how, spread_by=spread_by)
 
 
 def salted_join(
@@ -43,11 +43,13 @@ def salted_join(
     key: Sequence[str],
     how: str = "inner",
     rows_like: DataFrame | None = None,
+    spread_by: Sequence[str] = (),
 ) -> DataFrame:
     """A shuffle join in which a hot key's rows are dealt out among copies of its table row.
 
     A key gets as many copies as it fills task-sized ranges. That is estimated from ``rows``, or
-    from ``rows_like`` if that has about the same keys and is cheaper to scan.
+    from ``rows_like`` if that has about the same keys and is cheaper to scan. Rows are dealt out
+    by the columns ``spread_by``, or else by all their columns.
     """
     key_hash = F.xxhash64(*key).alias("_key_hash")
     hashes = (rows if rows_like is None else rows_like).select(key_hash)
@@ -63,14 +65,14 @@ def salted_join(
         marked = side.select("*", key_hash).join(hot_keys, "_key_hash", "left")
         return marked.select(*side.columns, salt.alias("_salt"))
 
-    dealt = salted(rows, F.pmod(F.xxhash64(*rows.columns), copies))
+    dealt = salted(rows, F.pmod(F.xxhash64(*(spread_by or rows.columns)), copies))
     copied = salted(table, F.explode(F.sequence(F.lit(0), copies - 1)))
     return dealt.join(copied, [*key, "_salt"], how).drop("_salt")
 
 
 def _field_bytes(field: StructField) -> Column:
     """A generous estimate of the memory that one value takes."""
-    if isinstance(field.dataType, StringType):
+    if isinstance(field.dataType, (StringType, BinaryType)):
         return F.zeroifnull(F.octet_length(field.name)) + _VALUE_BYTES
     if isinstance(field.dataType, ArrayType):
         return F.zeroifnull(F.array_size(field.name)) * _ELEMENT_BYTES + _VALUE_BYTES
