@@ -7,6 +7,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import DataType
 
 from skyledger.llm.arrays import portions
 
@@ -14,6 +16,11 @@ from skyledger.llm.arrays import portions
 PORTION_BYTES = 2**19
 
 
+def arrow_type(ddl: str) -> pa.DataType:
+    """The Arrow form of a Spark type. Parsing needs the session, so call this outside tasks."""
+    return to_arrow_type(DataType.fromDDL(ddl))
+
+
 def utf8(text: Column | str) -> Column:
     """The bytes of a text, none for null."""
     return F.coalesce(text, F.lit("")).cast("binary")

@@ -6,10 +6,8 @@ from collections.abc import Iterator, Mapping
 import ahocorasick
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql.pandas.types import to_arrow_type
-from pyspark.sql.types import StructType
 
-from skyledger.llm.columns import map_texts, with_fields
+from skyledger.llm.columns import arrow_type, map_texts, with_fields
 from skyledger.llm.license_expressions import UNKNOWN, Terms, evaluate, restriction_of
 from skyledger.llm.words import NOT_ALPHANUMERIC, Words
 
@@ -73,10 +71,10 @@ def scan_licenses(documents: DataFrame, notices: Mapping[str, str] = NOTICES) ->
         automaton.add_word(pattern, (phrase, pattern.count(" ") - 1, terms))
     automaton.add_word(f" {TAG} ", (TAG, len(TAG.split()), None))
     automaton.make_automaton()
-    arrow_type = to_arrow_type(StructType.fromDDL(_SCAN))
+    as_arrow = arrow_type(_SCAN)
 
     def scan_all(texts: list[bytes]) -> pa.Array:
-        return pa.array([_scan(text, automaton) for text in texts], arrow_type)
+        return pa.array([_scan(text, automaton) for text in texts], as_arrow)
 
     return with_fields(documents, map_texts("text", scan_all, _SCAN))
 

@@ -5,15 +5,52 @@ The folder holds the Parquet tables ``documents``, ``labels``, ``benchmark``, ``
 """
 
 from importlib.resources import files
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyledger.llm import bpe, licenses, top_k, warc
+from skyledger.llm import (
+    bpe,
+    decontamination,
+    licenses,
+    line_dedup,
+    quality,
+    substring_dedup,
+    top_k,
+    toxicity,
+    warc,
+)
+from skyledger.llm.additive_model import AdditiveModel
+from skyledger.llm.jaccard_join import JaccardJoin
 from skyledger.scratch import new_workspace
 from skyledger.session import on_all_cores
 
 
+class Split(NamedTuple):
+    """A column of ``labels``, and the fold of documents whose labels are never learnt from."""
+
+    label: str
+    folds: int
+    held_out_fold: int
+
+    def is_held_out(self) -> Column:
+        fold = F.crc32(F.col("doc_id").cast("string")) % self.folds
+        return fold.eqNullSafe(self.held_out_fold)
+
+    def training_labels(self, spark: SparkSession, folder: str) -> DataFrame:
+        labels = read_table(spark, folder, "labels").where(~self.is_held_out())
+        return labels.select("doc_id", F.col(self.label).alias("label"))
+
+    def predictions(self, scored: DataFrame) -> DataFrame:
+        predicted = (F.col("score") >= 0.5).cast("int").alias("predicted")
+        return scored.select("doc_id", self.is_held_out().alias("held_out"), "score", predicted)
+
+
+TOXICITY_SPLIT = Split("toxic", folds=5, held_out_fold=0)
+QUALITY_SPLIT = Split("quality", folds=3, held_out_fold=1)
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
@@ -22,6 +59,15 @@ def read_documents(spark: SparkSession, folder: str) -> DataFrame:
     return on_all_cores(read_table(spark, folder, "documents").select("doc_id", "text"))
 
 
+def read_test_items(spark: SparkSession, folder: str) -> DataFrame:
+    return decontamination.split_last_sentence(read_table(spark, folder, "benchmark"))
+
+
+def fit_quality(spark: SparkSession, folder: str) -> AdditiveModel:
+    labels = QUALITY_SPLIT.training_labels(spark, folder)
+    return quality.train_quality_model(read_documents(spark, folder), labels)
+
+
 def duckdb_sql(name: str) -> str:
     return files(__package__).joinpath(f"sql/{name}.sql").read_text(encoding="utf-8")
 
@@ -55,6 +101,15 @@ def bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def repeated_substrings(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of each document repeat earlier passages, and a digest of the others."""
+    cut = substring_dedup.remove_repeats(read_documents(spark, folder))
+    spaced = F.regexp_replace(F.coalesce("text", F.lit("")), r"[\t-\r ]{2,}|[\t-\r]", " ")
+    return cut.select(
+        "doc_id", "n_words", "n_removed", F.sha2(F.trim(spaced), 256).alias("kept_sha256")
+    )
+
+
 def warc_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Each page as it is read back after archiving all pages and normalising the archives."""
     workspace = new_workspace(spark)
@@ -68,6 +123,53 @@ def warc_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's number of shingles, and the smallest id of its group of near copies."""
+    return JaccardJoin(read_documents(spark, folder)).components()
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each document gives benchmark items away, which ones, and how much of them."""
+    items = read_test_items(spark, folder)
+    return decontamination.find_leaks(read_documents(spark, folder), items).select(
+        "doc_id",
+        (F.size("leaks") > 0).alias("contaminated"),
+        F.size("leaks").cast("long").alias("n_items"),
+        F.concat_ws(",", F.col("leaks.item_id").cast("array<string>")).alias("item_ids"),
+        *(
+            F.zeroifnull(F.array_max(f"leaks.{measure}")).alias(measure)
+            for measure in ("score", "question_overlap", "answer_overlap")
+        ),
+    )
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's probability of being toxic, learnt from four fifths of the labels."""
+    documents = read_documents(spark, folder)
+    model = toxicity.train_toxicity_model(documents, TOXICITY_SPLIT.training_labels(spark, folder))
+    return TOXICITY_SPLIT.predictions(toxicity.score_toxicity(documents, model, "score"))
+
+
+def repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """How many lines of each document align with earlier documents, and a digest of the rest."""
+    text = F.coalesce("text", F.lit(""))
+    documents = read_documents(spark, folder).withColumn("n_bytes", F.octet_length(text))
+    return line_dedup.remove_common_blocks(documents).select(
+        "doc_id",
+        F.size("common_blocks").cast("long").alias("n_blocks"),
+        "n_removed_lines",
+        (F.col("n_bytes") - F.octet_length(text)).cast("long").alias("n_removed_bytes"),
+        F.sha2(text, 256).alias("kept_sha256"),
+    )
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's probability of being good, learnt from two thirds of the labels."""
+    model = fit_quality(spark, folder)
+    scored = quality.score_quality(read_documents(spark, folder), model, "score")
+    return QUALITY_SPLIT.predictions(scored)
+
+
 def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """For every hundredth vector, the ten others with the highest inner product."""
     vectors = read_table(spark, folder, "embeddings")

@@ -24,11 +24,9 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
 from skyledger.llm import warc_records as records
-from skyledger.llm.columns import PORTION_BYTES, text_portions, utf8
+from skyledger.llm.columns import PORTION_BYTES, arrow_type, text_portions, utf8
 from skyledger.operators.lookup import Lookup
 from skyledger.scratch import written
 from skyledger.session import task_count
@@ -103,7 +101,7 @@ def normalise_archives(
     make_folder(spark, target)
     listing = spark.read.format("binaryFile").options(pathGlobFilter=pattern, recursiveFileLookup=True)
     paths = listing.load(source).select("path").repartition(task_count(spark))
-    schema = to_arrow_schema(StructType.fromDDL(_REPORT))
+    schema = pa.schema(arrow_type(_REPORT))
 
     def normalise_each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -131,7 +129,7 @@ def read_records(index: DataFrame, folder: str) -> DataFrame:
         .repartition(task_count(index.sparkSession), "archive", stretch)
         .sortWithinPartitions("archive", "offset")
     )
-    schema = to_arrow_schema(StructType.fromDDL(_RECORDS))
+    schema = pa.schema(arrow_type(_RECORDS))
     return members.mapInArrow(partial(_read_members, folder, schema), _RECORDS)
 
 
