@@ -127,13 +127,13 @@ class JaccardJoin:
             lambda found: {group: found},
         )
         alone = marked.where(F.col(group)["component"].isNull()).drop(group)
-        row = F.struct(*(marked[index] for index in range(len(alone.columns))))
         leaders = (
             marked.where(order_id() == F.col(group)["component_id"])
-            .groupBy(F.col(group)["component"])
-            .agg(F.min_by(row, "text").alias("row"))
+            .select(f"{group}.component", F.struct("*").alias("row"))
+            .groupBy("component")
+            .agg(F.min_by("row", "row.text").alias("row"))
         )
-        return alone.union(leaders.select("row.*"))
+        return alone.union(leaders.select("row.*").drop(group))
 
     def pairs(self) -> DataFrame:
         """``(doc_id, other_id, jaccard)`` for every link between two different texts.
