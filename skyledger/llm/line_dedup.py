@@ -2,7 +2,7 @@
 
 A rare line that two documents share shows that they overlap. The later document is paired with the
 line's first holder, both line sequences are aligned by patience diff, and the aligned blocks are
-deleted from the later one.
+deleted from the later one. So are blocks that the alignment shows to have moved.
 
 A frequent line would pair much of the corpus with a single document. Pairs that share only such
 lines are aligned too, but on just those lines, whose places the line index already knows. So no
@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from skyledger.llm.arrays import portions
 from skyledger.llm.columns import arrow_type, map_texts, text_portions, utf8, with_fields
 from skyledger.llm.corpus import order_id, text_digest, with_findings
-from skyledger.llm.patience import align
+from skyledger.llm.patience import align, moved
 from skyledger.operators.lookup import Lookup
 from skyledger.scratch import written
 
@@ -162,7 +162,8 @@ def _aligned_blocks(min_block_bytes: int) -> Column:
     ) -> list[tuple[int, int]]:
         blocks: list[list[int]] = []
         follower = None
-        for line, source_line in align(hashes, source_hashes):
+        in_order = align(hashes, source_hashes)
+        for line, source_line in sorted(in_order + moved(hashes, source_hashes, in_order)):
             place, source_place = places[line], source_places[source_line]
             if (place, source_place) != follower:
                 blocks.append([place, place, 0])

@@ -2,7 +2,7 @@
 
 from bisect import bisect_left
 from collections import defaultdict
-from collections.abc import Hashable, Sequence
+from collections.abc import Hashable, Iterable, Sequence
 
 Pair = tuple[int, int]
 
@@ -37,7 +37,14 @@ def align(left: Sequence[Hashable], right: Sequence[Hashable]) -> list[Pair]:
     return sorted(aligned)
 
 
-def _places(items: Sequence[Hashable], span: range) -> dict[Hashable, list[int]]:
+def moved(left: Sequence[Hashable], right: Sequence[Hashable], aligned: list[Pair]) -> list[Pair]:
+    """Pairs of the equal items that an alignment leaves over because their order has changed."""
+    places = _places(left, sorted(set(range(len(left))) - {here for here, _ in aligned}))
+    others = _places(right, sorted(set(range(len(right))) - {there for _, there in aligned}))
+    return [pair for item, own in places.items() for pair in zip(own, others[item])]
+
+
+def _places(items: Sequence[Hashable], span: Iterable[int]) -> dict[Hashable, list[int]]:
     places = defaultdict(list)
     for place in span:
         places[items[place]].append(place)
