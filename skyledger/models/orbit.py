@@ -21,7 +21,6 @@ _FIT_SCHEMA = (
     "median_error_deg double, first_unix long, last_unix long"
 )
 _TRIAL_RATES = 2 * np.pi / np.linspace(*PERIOD_RANGE_S, 81)
-_SEARCH_READINGS = 100
 _MOST_STARTS = 40
 _REFINEMENTS = 12
 _GOOD_FIT_DEG = 0.005
@@ -132,15 +131,12 @@ class _Track:
     def fit(self) -> tuple[float, float, float, float]:
         """Period, inclination, node and median error, from random starts until one fits well.
 
-        Starts are searched on an outline of the day, then judged and refined on all its readings.
+        Every start is drawn from, judged on and refined on all the day's readings.
         """
         generator = np.random.default_rng(0)
-        every = max(len(self.seconds) // _SEARCH_READINGS, 1)
-        outline = _Track(self.seconds[::every], self.latitudes[::every])
         found = []
         while len(found) < _MOST_STARTS and not (found and found[-1][0] <= _GOOD_FIT_DEG):
-            _, *wave = outline._refine(*outline._start(generator))
-            found.append(self._scored(*wave))
+            found.append(self._refine(*self._start(generator)))
         error, a, b, rate = self._refine(*min(found)[1:])
         period = np.clip(2 * np.pi / rate, *PERIOD_RANGE_S)
         inclination = np.degrees(np.arcsin(min(np.hypot(a, b), 1)))

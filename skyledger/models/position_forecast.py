@@ -1,8 +1,8 @@
 """Where the station will be one polling interval ahead.
 
 Seen from a frame that doesn't turn with the Earth, the station moves evenly along a great circle.
-Any two readings fix that motion. Several pairs are carried forward and the median is taken, so
-that a spike among them does no harm.
+Any two readings fix that motion. Each reading of a window's first half is paired with one of its
+second half. All pairs are carried forward and the median is taken, so that spikes do no harm.
 """
 
 import numpy as np
@@ -16,8 +16,8 @@ from skyledger.operators.day_blocks import in_day_blocks
 
 _EARTH_RATE = 2 * np.pi / 86164.1
 _NOMINAL_RATE = 2 * np.pi / 5580
-_PAIRS = 5
-_LEAST_READINGS = 2 * _PAIRS
+_LEAST_READINGS = 10
+_PAIRS_AT_ONCE = 200_000
 
 _SCHEMA = "timestamp_unix long, predicted_latitude double, predicted_longitude double"
 
@@ -32,11 +32,16 @@ def forecast_positions(positions: DataFrame, from_unix: int, lead_s: int = HOUR)
         known = np.searchsorted(seconds, seconds - lead_s, side="right") - first
         is_target = ~block["is_margin"].to_numpy() & (seconds >= from_unix)
         wanted = is_target & (known >= _LEAST_READINGS)
-        spacing = np.outer(known[wanted] - 1, np.arange(_LEAST_READINGS)) // (_LEAST_READINGS - 1)
-        picks = first[wanted, None] + spacing
+        targets, first, known = seconds[wanted], first[wanted], known[wanted]
         places = _to_space(seconds, block["latitude"].to_numpy(), block["longitude"].to_numpy())
-        targets = seconds[wanted]
-        north, east = _to_ground(targets, _carry_forward(seconds[picks], places[picks], targets))
+        ahead = np.empty((len(targets), 3))
+        for count in np.unique(known):
+            alike = np.flatnonzero(known == count)
+            for some in np.array_split(alike, 1 + len(alike) * count // (2 * _PAIRS_AT_ONCE)):
+                earlier = first[some, None] + np.arange(count - count // 2)
+                pairs = np.stack((earlier, earlier + count // 2))
+                ahead[some] = _carry_forward(seconds[pairs], places[pairs], targets[some])
+        north, east = _to_ground(targets, ahead)
         return pd.DataFrame(
             {"timestamp_unix": targets, "predicted_latitude": north, "predicted_longitude": east}
         )
@@ -60,12 +65,12 @@ def _to_ground(seconds: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, np.
 
 def _carry_forward(seconds: np.ndarray, places: np.ndarray, until: np.ndarray) -> np.ndarray:
     """For each target, the median of where its pairs of readings lead by ``until``."""
-    earlier, later = places[:, :_PAIRS], places[:, _PAIRS:]
-    elapsed = seconds[:, _PAIRS:] - seconds[:, :_PAIRS]
+    earlier, later = places
+    elapsed = seconds[1] - seconds[0]
     heading = np.cross(np.cross(earlier, later), later)
     # After more than half an orbit the station went the long way round.
     sine = np.linalg.norm(heading, axis=2) * np.sign(np.sin(_NOMINAL_RATE * elapsed))
     swept = np.arctan2(sine, (earlier * later).sum(axis=2)) % (2 * np.pi)
-    ahead = swept / elapsed * (until[:, None] - seconds[:, _PAIRS:])
+    ahead = swept / elapsed * (until[:, None] - seconds[1])
     along = np.divide(np.sin(ahead), sine, out=np.zeros_like(ahead), where=sine != 0)
     return np.median(later * np.cos(ahead)[..., None] + heading * along[..., None], axis=1)

@@ -250,6 +250,17 @@ def test_an_orbit_is_found_although_a_third_of_the_readings_are_spikes(spark, st
         )
 
 
+def test_spikes_at_regular_intervals_mislead_no_fit_wherever_they_start(spark):
+    seconds = np.arange(0, 14 * DAY, 60)
+    minute = (F.col("timestamp_unix") - JUNE_FIRST) / 60
+    is_spike = minute % 1440 % 14 == F.floor(minute / 1440)
+    positions = planted_track(spark, seconds, (seconds % DAY - 1000) / 5570)
+    spiked = positions.withColumn("latitude", F.when(is_spike, 0.0).otherwise(positions.latitude))
+    fits = as_pandas(orbit.fit_orbits(spiked))
+    assert len(fits) == 14 and fits.median_error_deg.max() < 0.005
+    assert np.allclose(fits[["period_s", "inclination_deg", "node_s"]], (5570, 51.6, 1000), atol=0.05)
+
+
 def test_orbits_are_found_from_bunched_readings_and_at_the_edges_of_the_period_range(spark):
     generator = np.random.default_rng(1)
     bunches = [
@@ -294,8 +305,9 @@ def test_position_forecasts_are_close_wherever_ten_readings_precede(sample):
     assert np.quantile(errors, 0.9) < 1
 
 
-@pytest.mark.parametrize("step_s", [7, 360])
-def test_a_planted_orbit_is_forecast_through_spikes(spark, step_s):
+@pytest.mark.parametrize(("step_s", "spike_every"), [(7, 47), (360, 47), (40, 10)])
+def test_a_planted_orbit_is_forecast_through_spikes(spark, step_s, spike_every):
+    """In the last case, ten evenly spaced readings of a window can all be spikes."""
     seconds = np.arange(DAY - 20_000, DAY + 20_000, step_s)
     angle, tilt = 2 * np.pi * seconds / 5500, np.radians(51.6)
     around = np.arctan2(np.cos(tilt) * np.sin(angle), np.cos(angle)) - 2 * np.pi * seconds / 86164.1
@@ -307,7 +319,7 @@ def test_a_planted_orbit_is_forecast_through_spikes(spark, step_s):
         }
     )
     observed = truth.copy()
-    observed.loc[::47, "latitude"] = 80.0
+    observed.loc[::spike_every, "latitude"] = 80.0
     rows = as_pandas(forecast_positions(spark.createDataFrame(observed), 0)).merge(truth)
     errors = separation_deg(
         rows.latitude, rows.longitude, rows.predicted_latitude, rows.predicted_longitude
