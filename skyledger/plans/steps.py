@@ -42,10 +42,11 @@ def scan_approach_feeds(spark: SparkSession, snapshot_dir: str) -> DataFrame:
 
 
 def union_snapshots(spark: SparkSession, snapshot_dir: str) -> DataFrame:
-    """The readings of a landing folder that two deliveries went into; repeats all stay."""
+    """Every position of a landing folder that two deliveries went into, repeated or incomplete."""
     work = Workspace(spark, snapshot_dir).restore(documents=(POSITIONS,))
     land_responses(work.snapshot.responses(), work.data_dir, POSITIONS)
-    return cleaning.readings(read_documents(spark, work.data_dir, POSITIONS))
+    rows = cleaning.typed_rows(read_documents(spark, work.data_dir, POSITIONS), POSITIONS)
+    return rows.select("file_name", "timestamp_unix", "latitude", "longitude", "is_complete")
 
 
 def flatten_positions(spark: SparkSession, snapshot_dir: str) -> DataFrame:
