@@ -1,6 +1,7 @@
 """Checking, inspecting and extending JSON text with Spark's own JSON reader."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from functools import partial
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -17,7 +18,9 @@ STRICT = {
     "columnNameOfCorruptRecord": CORRUPT_RECORD,
 }
 
-_STRING_LITERAL = r'"(?:[^"\\]++|\\.)*+"'
+_IN_STRING = r'(?:[^"\\]++|\\.)*+'
+_STRING_LITERAL = f'"{_IN_STRING}"'
+_UP_TO_PUNCTUATION = rf'(?:{_STRING_LITERAL}|[^"{{}}\[\],]++)*+[{{}}\[\],]'
 
 
 def is_json(text: Column) -> Column:
@@ -95,22 +98,47 @@ def parse_object(text: Column, schema: StructType) -> Column:
 
 
 def parse_by_level(text: Column, schema: DataType) -> Column:
-    """The slow way, for JSON in which one misshapen value would void a whole map or list."""
+    """The slow way, for JSON in which one misshapen value would void a whole map or list.
+
+    Each level is read as texts. Only those of objects and arrays are parsed further, since a string
+    that happens to hold JSON is still a string.
+    """
     if isinstance(schema, StructType):
         deep = [field for field in schema if _holds_collection(field.dataType)]
         shallow = [StructField(f.name, StringType()) if f in deep else f for f in schema]
-        parsed = members = F.from_json(text, StructType(shallow), STRICT)
+        parsed = F.from_json(text, StructType(shallow), STRICT)
         for field in deep:
-            value = parse_by_level(members[field.name], field.dataType)
-            parsed = parsed.withField(field.name, value)
+            read = partial(F.from_json, schema=f"`{field.name}` string", options=STRICT)
+            value, shape = read(text)[field.name], read(_blanked_values(text))[field.name]
+            member = let(_unless_string(value, shape), _parser_of(field.dataType))
+            parsed = parsed.withField(field.name, member)
         return parsed
     if isinstance(schema, ArrayType):
-        elements = F.from_json(text, "array<string>", STRICT)
-        return F.transform(elements, lambda element: parse_by_level(element, schema.elementType))
+        read = partial(F.from_json, schema="array<string>", options=STRICT)
+        elements = F.zip_with(read(text), read(_blanked_values(text)), _unless_string)
+        return F.transform(elements, _parser_of(schema.elementType))
     if isinstance(schema, MapType):
-        members = F.map_from_entries(last_of_each_key(F.map_entries(_member_texts(text))))
+        members = F.zip_with(
+            F.map_entries(_member_texts(text)),
+            F.map_values(_member_texts(_blanked_values(text))),
+            lambda member, shape: member.withField("value", _unless_string(member["value"], shape)),
+        )
+        members = F.map_from_entries(last_of_each_key(members))
         return F.transform_values(members, lambda _, value: parse_by_level(value, schema.valueType))
-    return text
+    raise TypeError(f"Maps and lists must hold objects, maps or lists, not {schema.simpleString()}")
+
+
+def _parser_of(schema: DataType) -> Callable[[Column], Column]:
+    return lambda text: parse_by_level(text, schema)
+
+
+def _blanked_values(text: Column) -> Column:
+    """The same JSON with every string emptied, except the keys."""
+    return F.regexp_replace(text, rf'"(?:({_IN_STRING})"(?=\s*:)|{_IN_STRING}")', '"$1"')
+
+
+def _unless_string(value: Column, blanked: Column) -> Column:
+    return F.when(blanked != "", value)
 
 
 def _holds_collection(schema: DataType) -> bool:
@@ -146,15 +174,29 @@ def _inside_braces(text: Column) -> Column:
     return F.regexp_extract(text, r"(?s)\{(.*)\}", 1)
 
 
-def _quoted(text: Column) -> Column:
-    return F.btrim(F.to_json(F.array(text)), F.lit("[]"))
-
-
 def _members_except(text: Column, names: Column) -> Column:
-    def written(member: Column, json_type: Column) -> Column:
-        bare = F.coalesce(member["value"], F.lit("null"))
-        value = F.when(json_type == "string", _quoted(member["value"])).otherwise(bare)
-        wanted = ~F.array_contains(names, member["key"])
-        return F.when(wanted, F.concat(_quoted(member["key"]), F.lit(":"), value))
-
-    return F.array_join(F.zip_with(F.map_entries(_member_texts(text)), _types(text), written), ",")
+    """The text inside the braces, cut at its own commas, without the members of these names."""
+
+    def advance(seen: Column, stretch: Column) -> Column:
+        mark, position = F.right(stretch, F.lit(1)), seen["position"] + F.length(stretch)
+        step = F.when(mark.isin("{", "["), 1).when(mark.isin("}", "]"), -1).otherwise(0)
+        is_cut = (mark == ",") & (seen["depth"] == 0)
+        cuts = F.when(is_cut, F.array_append(seen["cuts"], position)).otherwise(seen["cuts"])
+        return F.struct(position, seen["depth"] + step, cuts).cast(state)
+
+    def kept_members(inside: Column) -> Column:
+        def between(cuts: Column) -> Column:
+            ends = F.slice(cuts, 2, F.size(cuts))
+            return F.transform(ends, lambda end, i: F.substr(inside, cuts[i] + 1, end - cuts[i] - 1))
+
+        def is_wanted(member: Column) -> Column:
+            keys = F.json_object_keys(F.concat(F.lit("{"), member, F.lit("}")))
+            return ~F.arrays_overlap(keys, names)
+
+        stretches = F.regexp_extract_all(inside, F.lit(_UP_TO_PUNCTUATION), 0)
+        start = F.struct(F.lit(0), F.lit(0), F.lit([0])).cast(state)
+        members = F.aggregate(stretches, start, advance, lambda seen: between(seen["cuts"]))
+        return F.array_join(F.filter(members, is_wanted), ",")
+
+    state = "struct<position: int, depth: int, cuts: array<int>>"
+    return let(F.concat(_inside_braces(text), F.lit(",")), kept_members)
