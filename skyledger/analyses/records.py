@@ -9,6 +9,7 @@ from skyledger.functions.times import month_text
 from skyledger.operators.dedup import keep_first
 from skyledger.operators.frontier import pareto_frontier
 from skyledger.operators.lookup import Lookup
+from skyledger.scratch import materialize
 
 _SHARDS_PER_PLACE = 8
 _DAYS_PER_BLOCK = 64
@@ -46,14 +47,27 @@ def closest_per_month(approaches: DataFrame, count: int = 10) -> DataFrame:
 
 
 def closest_since(approaches: DataFrame) -> DataFrame:
-    """For each hazardous approach, the last earlier day on which anything came at least as near."""
+    """For each hazardous approach, the last earlier day on which anything came at least as near.
+
+    The day is sought in the approach's own block of days. Failing that, the minima of the earlier
+    blocks name the one block that holds it. A row so meets short lists, however long the history.
+    """
     measured = approaches.where("distance_km IS NOT NULL")
     threats = hazardous_only(measured).select(*APPROACHES.key, "distance_km")
-    as_near = _first_as_near(F.col("earlier_days"), F.col("distance_km"))
+    by_day, by_block = _search_tables(measured)
+
+    def first_as_near(candidates: str) -> Column:
+        return _first_as_near(F.col(candidates), F.col("distance_km"))["date"]
+
+    narrowed = by_day.join(threats).select(
+        *threats.columns,
+        first_as_near("earlier_days").alias("in_own_block"),
+        first_as_near("earlier_blocks").alias("block"),
+    )
+    since_date = F.coalesce("in_own_block", first_as_near("days")).alias("since_date")
     return (
-        Lookup(_days_to_beat(measured), ["reference_date"])
-        .join(threats)
-        .select(*APPROACHES.key, "distance_km", as_near["date"].alias("since_date"))
+        by_block.join(narrowed, "left")
+        .select(*threats.columns, since_date)
         .withColumn("days_since", F.datediff("reference_date", "since_date"))
         .withColumn("is_record", F.isnull("since_date"))
     )
@@ -73,26 +87,29 @@ def threat_frontier(approaches: DataFrame) -> DataFrame:
     return unbeaten.select(*APPROACHES.key, *measures, "is_hazardous")
 
 
-def _days_to_beat(measured: DataFrame) -> DataFrame:
-    """For each day, the earlier days that were nearer than every day since, the latest first.
+def _search_tables(measured: DataFrame) -> tuple[Lookup, Lookup]:
+    """For each day the earlier days of its block and the earlier blocks; for each block its days.
 
-    No other earlier day can be anyone's answer. Everything here has one row per day or fewer.
+    A block goes by its first date. Each list keeps only the entries that are nearer than all later
+    ones, the latest first, since no other can be anyone's answer. There is a row per day at most.
     """
     days = measured.groupBy(F.col("reference_date").alias("date")).agg(
         F.min("distance_km").alias("nearest")
     )
-    blocks = days.groupBy(F.floor(F.unix_date("date") / _DAYS_PER_BLOCK).alias("block")).agg(
-        F.collect_list(F.struct("date", "nearest")).alias("days")
+    blocks = days.groupBy(F.floor(F.unix_date("date") / _DAYS_PER_BLOCK)).agg(
+        F.min("date").alias("block"),
+        F.min("nearest").alias("nearest"),
+        F.collect_list(F.struct("date", "nearest")).alias("days"),
     )
-    earlier_blocks = Window.orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    inherited = F.flatten(F.collect_list(_unbeaten_since(F.col("days"))).over(earlier_blocks))
+    before = Window.orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    minima = F.collect_list(F.struct(F.col("block").alias("date"), "nearest")).over(before)
+    blocks = materialize(blocks.select("block", "days", _unbeaten_since(minima).alias("earlier_blocks")))
     in_block = F.filter("days", lambda day: day["date"] < F.col("reference_date"))
-    return (
-        blocks.withColumn("inherited", _unbeaten_since(inherited))
-        .withColumn("reference_date", F.explode("days.date"))
-        .withColumn("earlier_days", _unbeaten_since(F.concat(in_block, "inherited")))
-        .select("reference_date", "earlier_days")
+    by_day = blocks.withColumn("reference_date", F.explode("days.date")).select(
+        "reference_date", _unbeaten_since(in_block).alias("earlier_days"), "earlier_blocks"
     )
+    by_block = blocks.select("block", _unbeaten_since(F.col("days")).alias("days"))
+    return Lookup(by_day, ["reference_date"]), Lookup(by_block, ["block"])
 
 
 def _first_as_near(days: Column, distance: Column) -> Column:

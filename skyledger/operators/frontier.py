@@ -5,23 +5,22 @@ beats a point lies in a cell that is earlier both ways, or shares one of its two
 first case is settled by a table of cell minima, the other two by sweeping each stripe.
 """
 
-from bisect import bisect_left, bisect_right
+import math
 from collections.abc import Iterator, Sequence
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.operators.cuts import RANGES_PER_TASK, Cuts
+from skyledger.operators.lookup import Lookup
 from skyledger.scratch import materialize
 from skyledger.session import task_count
 
 POINTS_PER_TASK = 2_000_000
 
-# The table of cells is collected and broadcast; this bounds it at 512 * 512 rows.
-_MOST_STRIPES = 512
 _STRIPES = ["_first_stripe", "_second_stripe"]
 
 
@@ -35,38 +34,42 @@ def pareto_frontier(
     points = rows.select(*columns)
     count = points.count()
     while True:
-        striped = materialize(_prune_by_cells(points, columns, count))
+        striped = materialize(_prune_by_cells(points, columns, count, points_per_task))
         before, count = count, striped.count()
         points = striped.select(*columns)
         if count <= points_per_task or count > before / 2:
             break
 
     sweep = partial(_sweep, second=columns[1], third=columns[2])
+    tasks = max(task_count(rows.sparkSession), math.ceil(count / points_per_task))
     for stripe in _STRIPES:
-        ordered = striped.repartition(stripe).sortWithinPartitions(*columns)
+        ordered = striped.repartition(tasks, stripe).sortWithinPartitions(*columns)
         striped = ordered.mapInArrow(sweep, ordered.schema)
     return striped.select(*columns)
 
 
-def _prune_by_cells(points: DataFrame, columns: Sequence[str], count: int) -> DataFrame:
+def _prune_by_cells(
+    points: DataFrame, columns: Sequence[str], count: int, points_per_task: int
+) -> DataFrame:
+    """The stripes multiply with the points so that each fits a task, up to a cell for each point."""
     spark = points.sparkSession
     first, second, third = columns
-    side = min(RANGES_PER_TASK * task_count(spark), _MOST_STRIPES)
+    side = max(RANGES_PER_TASK * task_count(spark), math.ceil(count / points_per_task))
+    side = min(side, math.isqrt(count) + 1)
     striped = points
     for stripe, order in zip(_STRIPES, ([first, second, third], [second, first, third])):
         striped = Cuts.estimate(points, order, side, count).with_range_number(striped, stripe)
 
-    cells = striped.groupBy(*_STRIPES).agg(F.min(third)).toArrow()
-    across, down, least = (column.to_numpy() for column in cells.columns)
-    grid = np.full((side + 1, side + 1), np.inf)
-    grid[across + 1, down + 1] = least
-    earlier = np.minimum.accumulate(np.minimum.accumulate(grid, axis=0), axis=1)
-    bars = spark.createDataFrame(
-        pa.table([across, down, earlier[across, down]], [*_STRIPES, "_bar"])
-    )
+    grid = spark.range(side * side).selectExpr(f"int(id DIV {side})", f"int(id % {side})")
+    cells = striped.groupBy(*_STRIPES).agg(F.min(third).alias("_least"))
+    bars = grid.toDF(*_STRIPES).join(cells, _STRIPES, "left").withColumn("_bar", F.col("_least"))
+    for along, across in (_STRIPES, _STRIPES[::-1]):
+        earlier = Window.partitionBy(across).orderBy(along).rowsBetween(Window.unboundedPreceding, -1)
+        bars = bars.withColumn("_bar", F.min("_bar").over(earlier))
     return (
-        striped.join(F.broadcast(bars), _STRIPES)
-        .where(F.col(third) < F.col("_bar"))
+        Lookup(bars.where("_least IS NOT NULL").drop("_least"), _STRIPES)
+        .join(striped)
+        .where(F.isnull("_bar") | (F.col(third) < F.col("_bar")))
         .drop("_bar")
         .distinct()
     )
@@ -78,22 +81,28 @@ def _sweep(batches: Iterator[pa.RecordBatch], second: str, third: str) -> Iterat
     for batch in batches:
         xs, ys = batch[second].to_numpy(), batch[third].to_numpy()
         kept = ys < falling[np.searchsorted(rising, xs, side="right") - 1]
-        kept[kept] = list(_below_earlier(xs[kept].tolist(), ys[kept].tolist()))
+        kept[kept] = _below_earlier(xs[kept], ys[kept])
         yield batch.filter(kept)
         rising, falling = _staircase(np.append(rising, xs[kept]), np.append(falling, ys[kept]))
 
 
-def _below_earlier(xs: list[float], ys: list[float]) -> Iterator[bool]:
-    """For each point, whether no earlier one is at most as large in both coordinates."""
-    rising, falling = [-np.inf], [np.inf]
-    for x, y in zip(xs, ys):
-        is_below = y < falling[bisect_right(rising, x) - 1]
-        if is_below:
-            start = end = bisect_left(rising, x)
-            while end < len(falling) and falling[end] >= y:
-                end += 1
-            rising[start:end], falling[start:end] = [x], [y]
-        yield is_below
+def _below_earlier(xs: np.ndarray, ys: np.ndarray) -> np.ndarray:
+    """For each point, whether no earlier one is at most as large in both coordinates.
+
+    Each level splits the points into blocks and checks all second halves against their first halves
+    at once: in the order of x, a running minimum gives the lowest y among those that come before.
+    """
+    count = len(xs)
+    by_x, heights = np.argsort(xs, kind="stable"), np.searchsorted(np.sort(ys), ys)
+    is_below = np.ones(count, bool)
+    for level in range(count.bit_length()):
+        order = by_x[np.argsort(by_x >> (level + 1), kind="stable")]
+        is_later = (order >> level) % 2 == 1
+        # Each block lies below the one before, so the running minimum starts afresh in it.
+        lowered = heights[order] - (order >> (level + 1)) * count
+        lowest = np.minimum.accumulate(np.where(is_later, count, lowered))
+        is_below[order[is_later & (lowest <= lowered)]] = False
+    return is_below
 
 
 def _staircase(xs: np.ndarray, ys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
