@@ -4,6 +4,7 @@ import json
 import math
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -19,6 +20,10 @@ _DATE = "_date"
 _FILE_BYTES = 128 * 2**20
 
 
+class UnfinishedRewrite(RuntimeError):
+    """A rewrite is under way or has stopped half-way, so some months may be missing."""
+
+
 @dataclass(frozen=True)
 class MonthlyTable:
     """A table whose ``date`` follows from its key, so that a key has only one month to be in."""
@@ -44,6 +49,12 @@ class MonthlyTable:
         self._finish_rewrite()
         return self
 
+    def settled(self) -> "MonthlyTable":
+        """Prepare for reading: refuse a table that is in the middle of a rewrite."""
+        if storage.read_note(self.spark, self._pending_note):
+            raise UnfinishedRewrite(f"{self.path} is half rewritten; its next load will finish that")
+        return self
+
     def read(self, months: Collection[str] | None = None) -> DataFrame:
         """The whole table, or some months without listing the others. Fails if it doesn't exist."""
         if months is None:
@@ -51,6 +62,10 @@ class MonthlyTable:
         paths = storage.partition_paths(self.spark, self.path, MONTH, months)
         return self.spark.read.schema(self.schema).parquet(*paths)
 
+    def read_days(self, first: date, last: date) -> DataFrame:
+        """The rows from one date to another, both included, listing only their months."""
+        return self.read(months_between(first, last)).where(self.date.between(first, last))
+
     def months_of(self, rows: DataFrame) -> list[str]:
         return [row[MONTH] for row in rows.select(self.month).distinct().collect()]
 
@@ -134,11 +149,20 @@ class MonthlyTable:
         return self.spark.read.schema(schema).parquet(path)
 
 
+def months_between(first: date, last: date) -> list[str]:
+    numbers = range(12 * first.year + first.month - 1, 12 * last.year + last.month)
+    return [f"{number // 12:04}-{number % 12 + 1:02}" for number in numbers]
+
+
+def row_date(dataset: Dataset) -> Column:
+    """The date under which a row with its stored key is filed."""
+    return utc_date(F.col("timestamp_unix")) if dataset is POSITIONS else F.col("reference_date")
+
+
 def curated_table(spark: SparkSession, tables_dir: str, dataset: Dataset) -> MonthlyTable:
     """The dataset's curated table under ``tables_dir``, which need not exist yet."""
-    date = utc_date(F.col("timestamp_unix")) if dataset is POSITIONS else F.col("reference_date")
     path = f"{tables_dir}/{dataset.name}"
-    return MonthlyTable(spark, path, dataset.stored_schema, dataset.key, date)
+    return MonthlyTable(spark, path, dataset.stored_schema, dataset.key, row_date(dataset))
 
 
 def append_once(rows: DataFrame, path: str, key: Sequence[str]) -> None:

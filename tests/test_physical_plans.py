@@ -1,9 +1,11 @@
 """Properties of the plans that decide whether a query scales."""
 
 import re
+from datetime import date
 
 import pytest
 
+from skyledger.analyses import records
 from skyledger.datasets import APPROACHES
 from skyledger.operators.dedup import unseen
 from skyledger.plans.catalog import named_queries
@@ -84,6 +86,31 @@ def test_reading_some_months_lists_no_others(sample):
     files = table.read(["2026-05", "1999-01"]).inputFiles()
     assert files and all("month=2026-05" in name for name in files)
 
+    first, last = date(2026, 5, 25), date(2026, 6, 1)
+    window = table.read_days(first, last)
+    assert {name.split("/")[-2] for name in window.inputFiles()} == {"month=2026-05", "month=2026-06"}
+    assert window.count() == table.read().where(table.date.between(first, last)).count() > 0
+
+
+def test_looking_back_over_ever_farther_days_needs_only_short_lists(spark, monkeypatch):
+    lookup, tables = records.Lookup, []
+
+    def recording(table, key):
+        tables.append(table)
+        return lookup(table, key)
+
+    monkeypatch.setattr(records, "Lookup", recording)
+    rows = spark.range(3001).selectExpr(
+        "string(id) AS object_id",
+        "date_from_unix_date(int(id)) AS reference_date",
+        "CAST(if(id = 3000, 700.5, id) AS decimal(20,3)) AS distance_km",
+        "1 AS is_hazardous",
+    )
+    found = records.closest_since(rows).orderBy("reference_date").collect()
+    assert [row.days_since for row in found] == [None, *[1] * 2999, 2300]
+    cells = [cell for table in tables for row in table.collect() for cell in row]
+    assert max(len(cell) for cell in cells if isinstance(cell, list)) <= 64
+
 
 def test_scratch_space_lies_in_the_configured_shared_folder(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(
