@@ -5,7 +5,9 @@ from pyspark.sql import DataFrame, SparkSession
 from skyledger.datasets import APPROACHES, DATASETS, POSITIONS, Dataset
 from skyledger.jobs.report import read_digest
 from skyledger.plans.workspace import Workspace
+from skyledger.sources.clean_csv import stream_staged_csv
 from skyledger.sources.landing import stream_documents
+from skyledger.storage import FILES_PER_BATCH
 from skyledger.streaming import alerts, loading, monitors
 
 
@@ -29,20 +31,29 @@ def stream_ingest_feeds(spark: SparkSession, snapshot_dir: str) -> DataFrame:
     )
 
 
-def stream_append_positions(spark: SparkSession, snapshot_dir: str) -> DataFrame:
+def stream_append_positions(
+    spark: SparkSession, snapshot_dir: str, files_per_batch: int | None = FILES_PER_BATCH
+) -> DataFrame:
     """The curated positions after streaming the landed documents into them."""
-    return _appended(spark, snapshot_dir, POSITIONS)
+    return _appended(spark, snapshot_dir, POSITIONS, files_per_batch)
 
 
-def stream_append_approaches(spark: SparkSession, snapshot_dir: str) -> DataFrame:
+def stream_append_approaches(
+    spark: SparkSession, snapshot_dir: str, files_per_batch: int | None = FILES_PER_BATCH
+) -> DataFrame:
     """The curated approaches after streaming the landed feeds into them."""
-    return _appended(spark, snapshot_dir, APPROACHES)
+    return _appended(spark, snapshot_dir, APPROACHES, files_per_batch)
 
 
-def stream_refresh_report(spark: SparkSession, snapshot_dir: str) -> DataFrame:
+def stream_refresh_report(
+    spark: SparkSession, snapshot_dir: str, files_per_batch: int | None = FILES_PER_BATCH
+) -> DataFrame:
     """A digest of the report that is kept current while staged rows stream into the tables."""
-    work = Workspace(spark, snapshot_dir).restore(tables=DATASETS)
-    staged = {dataset: work.snapshot.stream_staged(dataset) for dataset in DATASETS}
+    work = Workspace(spark, snapshot_dir).restore(staged=DATASETS, tables=DATASETS)
+    staged = {
+        dataset: stream_staged_csv(spark, work.staged_path(dataset), dataset, files_per_batch)
+        for dataset in DATASETS
+    }
     query = loading.refresh_report(staged, work.tables_dir, work.output_dir, work.stream_run)
     query.awaitTermination()
     return read_digest(spark, work.output_dir)
@@ -61,13 +72,15 @@ def stream_tracking_sessions(spark: SparkSession, snapshot_dir: str) -> DataFram
     work = Workspace(spark, snapshot_dir).restore(documents=(POSITIONS,))
     documents = stream_documents(spark, work.data_dir, POSITIONS)
     monitors.track_sessions(documents, work.output_dir, work.stream_run).awaitTermination()
-    return spark.read.schema(monitors.SESSIONS_SCHEMA).parquet(work.output_dir)
+    return monitors.sessions_table(spark, work.output_dir).read()
 
 
-def stream_hazard_alerts(spark: SparkSession, snapshot_dir: str) -> DataFrame:
+def stream_hazard_alerts(
+    spark: SparkSession, snapshot_dir: str, files_per_batch: int | None = FILES_PER_BATCH
+) -> DataFrame:
     """An alert for each hazardous object when first seen, and whenever it is forecast nearer."""
-    work = Workspace(spark, snapshot_dir)
-    staged = work.snapshot.stream_staged(APPROACHES)
+    work = Workspace(spark, snapshot_dir).restore(staged=(APPROACHES,))
+    staged = stream_staged_csv(spark, work.staged_path(APPROACHES), APPROACHES, files_per_batch)
     alerts.raise_alerts(staged, work.output_dir, work.stream_run).awaitTermination()
     return alerts.read_alerts(spark, work.output_dir)
 
@@ -87,8 +100,10 @@ def _ingested(spark: SparkSession, snapshot_dir: str, dataset: Dataset) -> DataF
     return spark.read.parquet(work.output_dir)
 
 
-def _appended(spark: SparkSession, snapshot_dir: str, dataset: Dataset) -> DataFrame:
+def _appended(
+    spark: SparkSession, snapshot_dir: str, dataset: Dataset, files_per_batch: int | None
+) -> DataFrame:
     work = Workspace(spark, snapshot_dir).restore(documents=(dataset,), tables=(dataset,))
-    documents = stream_documents(spark, work.data_dir, dataset)
+    documents = stream_documents(spark, work.data_dir, dataset, files_per_batch)
     loading.append_unseen(documents, work.tables_dir, dataset, work.stream_run).awaitTermination()
     return work.read_table(dataset)

@@ -8,7 +8,7 @@ from skyledger.datasets import Dataset
 from skyledger.scratch import new_workspace
 from skyledger.session import on_all_cores, together
 from skyledger.sources import landing
-from skyledger.sources.clean_csv import write_clean_csv
+from skyledger.sources.clean_csv import append_staged_csv
 from skyledger.sources.snapshot import Snapshot
 from skyledger.sources.tables import curated_table
 from skyledger.streaming.running import StreamRun
@@ -52,8 +52,7 @@ class Workspace:
         landing.append_bundles(texts, self.data_dir, dataset)
 
     def _restore_staged(self, dataset: Dataset) -> None:
-        staged = on_all_cores(self.snapshot.staged(dataset))
-        write_clean_csv(staged, self.staged_path(dataset), dataset)
+        append_staged_csv(self.snapshot.staged(dataset), self.staged_path(dataset), dataset)
 
     def _restore_table(self, dataset: Dataset) -> None:
         table = curated_table(self.spark, self.tables_dir, dataset).ensure()

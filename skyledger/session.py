@@ -1,6 +1,6 @@
 """The Spark session, and making use of all its cores."""
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from functools import partial
 from typing import TypeVar
@@ -40,6 +40,11 @@ def on_all_cores(scan: DataFrame) -> DataFrame:
     return scan.repartition(cores) if 2 * scan.rdd.getNumPartitions() <= cores else scan
 
 
+def in_ordered_ranges(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+    """The rows sorted, in a range for each task, so that the files written from them ascend."""
+    return rows.repartitionByRange(task_count(rows.sparkSession), *order).sortWithinPartitions(*order)
+
+
 def small_table(spark: SparkSession, rows: Iterable[tuple], schema: str) -> DataFrame:
     """A handful of result rows as a DataFrame. Through Arrow, that starts no Python worker."""
     struct = StructType.fromDDL(schema)

@@ -8,7 +8,8 @@ from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructField, StructType
 
 from skyledger import storage
-from skyledger.datasets import Dataset
+from skyledger.datasets import STAGED_ORDER, Dataset
+from skyledger.session import in_ordered_ranges
 
 # Quotes are doubled and infinity is spelt as pandas and spreadsheets expect.
 _FORMAT = {
@@ -35,6 +36,12 @@ def write_clean_csv(rows: DataFrame, path: str, dataset: Dataset) -> None:
     )
 
 
+def append_staged_csv(staged: DataFrame, path: str, dataset: Dataset) -> None:
+    """Hand staged rows over in files that a stream takes in batch and line order."""
+    with storage.ordered_delivery(staged.sparkSession, path) as draft:
+        write_clean_csv(in_ordered_ranges(staged, STAGED_ORDER), draft, dataset)
+
+
 def read_clean_csv(spark: SparkSession, path: str, dataset: Dataset) -> DataFrame:
     """Read a clean file or folder. A wrong header or a broken record fails the job."""
     return _read(spark.read, path, dataset, dataset.clean_schema)
@@ -52,9 +59,14 @@ def read_staged_csv(spark: SparkSession, path: str, dataset: Dataset) -> DataFra
     return _read(spark.read, path, dataset, dataset.staged_schema)
 
 
-def stream_staged_csv(spark: SparkSession, path: str, dataset: Dataset) -> DataFrame:
+def stream_staged_csv(
+    spark: SparkSession,
+    path: str,
+    dataset: Dataset,
+    files_per_batch: int | None = storage.FILES_PER_BATCH,
+) -> DataFrame:
     """:func:`read_staged_csv` as a stream over a folder and its subfolders."""
-    reader = storage.file_stream(spark).option("recursiveFileLookup", True)
+    reader = storage.file_stream(spark, files_per_batch).option("recursiveFileLookup", True)
     return _read(reader, path, dataset, dataset.staged_schema)
 
 

@@ -3,17 +3,17 @@
 Documents lie there in either or both of two layouts:
 
 * single files such as ``iss_raw_20260601_000001.json``, at any depth, holding one document,
-  indented or not, or one document per line. Each is read whole, so they suit small deliveries;
-* bundles under ``iss_raw/``, where each line is ``{"file_name": ..., "document": {...}}``. Bundles
-  are few and splittable, so they are the layout that the jobs write.
+  indented or not, or one document per line;
+* bundles ``part-*.txt`` under ``iss_raw/``, where each line is ``{"file_name": ..., "document":
+  {...}}``. Bundles are few and splittable, so they are the layout that the jobs write.
 
 Either way a document has a ``file_name``, and sorting by it gives the order of arrival.
 """
 
 from collections.abc import Sequence
-from functools import partial, reduce
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StringType, StructField, StructType
@@ -21,10 +21,18 @@ from pyspark.sql.types import StringType, StructField, StructType
 from skyledger import storage
 from skyledger.datasets import DATASETS, Dataset
 from skyledger.functions import json_text
+from skyledger.functions.evaluation import computed_once
+from skyledger.operators.lookup import may_broadcast
+from skyledger.session import in_ordered_ranges
 
 Reader = DataFrameReader | DataStreamReader
 
+# Up to this size a file of lines is not worth splitting.
+WHOLE_FILE_BYTES = 2**20
+
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+_BUNDLE_PATTERN = "part-*.txt"
+_BYTES_PER_BLOCK_ROW = 2048
 
 
 def bundle_folder(data_dir: str, dataset: Dataset) -> str:
@@ -34,12 +42,16 @@ def bundle_folder(data_dir: str, dataset: Dataset) -> str:
 def append_bundles(
     texts: DataFrame, data_dir: str, dataset: Dataset, partition_by: Sequence[str] = ()
 ) -> None:
-    """Land one-line JSON texts, given as ``document``, with their ``file_name`` and any lineage."""
+    """Land one-line JSON texts, given as ``document``, with their ``file_name`` and any lineage.
+
+    Each bundle holds a range of names, and streams take the bundles in the order of those ranges.
+    """
     lineage = [name for name in texts.columns if name not in ("document", *partition_by)]
     opening = F.rtrim(F.to_json(F.struct(*lineage)), F.lit("}"))
     line = F.concat(opening, F.lit(',"document":'), "document", F.lit("}"))
-    writer = storage.appending(texts.select(line.alias("line"), *partition_by))
-    writer.partitionBy(*partition_by).text(bundle_folder(data_dir, dataset))
+    lines = in_ordered_ranges(texts, ["file_name"]).select(line.alias("line"), *partition_by)
+    with storage.ordered_delivery(texts.sparkSession, bundle_folder(data_dir, dataset)) as draft:
+        lines.write.partitionBy(*partition_by).text(draft)
 
 
 def as_texts(documents: DataFrame, dataset: Dataset) -> DataFrame:
@@ -48,30 +60,58 @@ def as_texts(documents: DataFrame, dataset: Dataset) -> DataFrame:
     return documents.select("file_name", text.alias("document"))
 
 
+def landed_files(spark: SparkSession, data_dir: str, dataset: Dataset) -> DataFrame:
+    """``(path, length, modified_us)`` of the dataset's files in both layouts. None is opened."""
+    files = _both_layouts(spark.read, dataset).load(data_dir, "binaryFile", _BINARY_FILE_SCHEMA)
+    return files.where(_is_single_file() | _is_bundle(dataset)).select(
+        "path", "length", F.unix_micros("modificationTime").alias("modified_us")
+    )
+
+
 def read_documents(
-    spark: SparkSession, data_dir: str, dataset: Dataset, lineage: Sequence[StructField] = ()
+    spark: SparkSession,
+    data_dir: str,
+    dataset: Dataset,
+    lineage: Sequence[StructField] = (),
+    modified_from_us: int | None = None,
 ) -> DataFrame:
-    """All landed documents, with ``file_name`` and the ``lineage`` fields that bundles carry.
+    """The landed documents, with ``file_name`` and the ``lineage`` fields that bundles carry.
 
-    Raises ``FileNotFoundError`` if there is no file. A malformed file fails the job that reads it.
+    Files that were last changed before ``modified_from_us`` are not opened. Raises
+    ``FileNotFoundError`` if there is no file at all. A malformed file fails the job that reads it.
     """
-    landed = _read(spark, data_dir, dataset, dataset.document_schema, lineage)
+    wanted = F.lit(True)
+    if modified_from_us is not None:
+        since = F.timestamp_micros(F.lit(modified_from_us))
+        wanted = F.col("_metadata.file_modification_time") >= since
+    landed = _read(spark, data_dir, dataset, dataset.document_schema, lineage, wanted)
     return landed.select("file_name", *(field.name for field in lineage), "document.*")
 
 
 def read_texts(spark: SparkSession, data_dir: str, dataset: Dataset) -> DataFrame:
     """``(file_name, document)`` with each document as one line of JSON, unknown fields included."""
-    return _read(spark, data_dir, dataset, StringType(), ())
+    return _read(spark, data_dir, dataset, StringType(), (), F.lit(True))
 
 
 def stream_documents(
-    spark: SparkSession, data_dir: str, dataset: Dataset, files_per_batch: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    dataset: Dataset,
+    files_per_batch: int | None = storage.FILES_PER_BATCH,
 ) -> DataFrame:
-    """:func:`read_documents` as a stream, which takes files in the order in which they landed."""
-    reader = partial(storage.file_stream, spark, files_per_batch)
-    storage.make_folder(spark, bundle_folder(data_dir, dataset))
-    singles = _split_files(_single_files(reader(), data_dir, dataset), dataset.document_schema)
-    bundled = _bundles(reader(), data_dir, dataset, dataset.document_schema, ())
+    """:func:`read_documents` as a stream, which takes files in the order in which they landed.
+
+    The readers of the two layouts go through the same list of files in step, each opening only its
+    own. The other dataset's bundles are on that list too. Single files are always read whole.
+    """
+
+    def reader() -> DataStreamReader:
+        return _both_layouts(storage.file_stream(spark, files_per_batch), dataset)
+
+    storage.make_folder(spark, data_dir)
+    files = reader().load(data_dir, "binaryFile", _BINARY_FILE_SCHEMA).where(_is_single_file())
+    singles = _split_files(files, dataset.document_schema)
+    bundled = _bundles(reader(), data_dir, dataset.document_schema, (), _is_bundle(dataset))
     return singles.unionByName(bundled).select("file_name", "document.*")
 
 
@@ -81,34 +121,92 @@ def _read(
     dataset: Dataset,
     document_type: StructType | StringType,
     lineage: Sequence[StructField],
+    wanted: Column,
 ) -> DataFrame:
-    layouts = []
-    if (files := _find_single_files(spark, data_dir, dataset)) is not None:
-        unknown = {field.name: F.lit(None).cast(field.dataType) for field in lineage}
-        layouts.append(_split_files(files, document_type).withColumns(unknown))
-    if any(storage.names_in(spark, bundle_folder(data_dir, dataset))):
-        layouts.append(_bundles(spark.read, data_dir, dataset, document_type, lineage))
+    unknown = {field.name: F.lit(None).cast(field.dataType) for field in lineage}
+    singles = _single_files(spark, data_dir, dataset, document_type, wanted)
+    layouts = [documents.withColumns(unknown) for documents in singles]
+    folder = bundle_folder(data_dir, dataset)
+    if any(storage.names_in(spark, folder)):
+        layouts.append(_bundles(spark.read, folder, document_type, lineage, wanted))
     if not layouts:
         raise FileNotFoundError(f"No {dataset.raw_name} documents in {data_dir}")
     return reduce(DataFrame.unionByName, layouts)
 
 
-def _find_single_files(spark: SparkSession, data_dir: str, dataset: Dataset) -> DataFrame | None:
+def _single_files(
+    spark: SparkSession,
+    data_dir: str,
+    dataset: Dataset,
+    document_type: StructType | StringType,
+    wanted: Column,
+) -> list[DataFrame]:
+    """The documents of the files that are read whole, and of those that are read line by line."""
     # A folder that only the jobs wrote to is not searched, which would list every bundle again.
     written_by_jobs = {name for kind in DATASETS for name in (kind.raw_name, kind.clean_name)}
     if all(name in written_by_jobs for name in storage.names_in(spark, data_dir)):
-        return None
-    files = _single_files(spark.read, data_dir, dataset)
-    listed = len(files.inputFiles())
-    # Spark skips empty files. Counting the others doesn't open them.
-    if listed and files.count() < listed:
+        return []
+
+    def reader() -> DataFrameReader:
+        return spark.read.options(pathGlobFilter=_single_pattern(dataset), recursiveFileLookup=True)
+
+    files = reader().load(data_dir, "binaryFile", _BINARY_FILE_SCHEMA)
+    if not (listed := storage.count_input_files(files)):
+        return []
+    # Spark skips empty files. Measuring the others doesn't open them.
+    not_empty, total_bytes, largest = files.agg(F.count("*"), F.sum("length"), F.max("length")).first()
+    if not_empty < listed:
         raise ValueError(f"Malformed JSON in {data_dir}: a {dataset.raw_name} file is empty")
-    return files if listed else None
+    if largest <= WHOLE_FILE_BYTES:
+        return [_split_files(files.where(wanted), document_type)]
+
+    size = F.col("_metadata.file_size")
+    lines = reader().text(data_dir, lineSep="\n").where(wanted & (size > WHOLE_FILE_BYTES))
+    whole_bytes = _largest_file_not_of_lines(lines) or WHOLE_FILE_BYTES
+    few_blocks = may_broadcast(spark, total_bytes // WHOLE_FILE_BYTES * _BYTES_PER_BLOCK_ROW)
+    return [
+        _split_files(files.where(wanted & (size <= whole_bytes)), document_type),
+        _parse_lines(lines.where(size > whole_bytes), document_type, few_blocks),
+    ]
+
+
+def _largest_file_not_of_lines(lines: DataFrame) -> int | None:
+    """A file has a document per line unless its first line is none; it must then be read whole."""
+    is_document = F.when(F.col("value").rlike(r"\A\s*\{"), F.col("value")).otherwise("")
+    place = F.when(F.col("value").rlike(r"\S"), F.monotonically_increasing_id())
+    return (
+        lines.where("_metadata.file_block_start = 0")
+        .select("_metadata.file_path", "_metadata.file_size", is_document.alias("line"), place.alias("place"))
+        .groupBy("file_path", "file_size")
+        .agg(F.min_by("line", "place").alias("first"))
+        .where(~json_text.is_json_object(F.col("first")))
+        .agg(F.max("file_size"))
+        .first()[0]
+    )
 
 
-def _single_files(reader: Reader, data_dir: str, dataset: Dataset) -> DataFrame:
-    named = reader.options(pathGlobFilter=f"{dataset.raw_name}_*.json", recursiveFileLookup=True)
-    return named.load(data_dir, "binaryFile", _BINARY_FILE_SCHEMA)
+def _parse_lines(
+    lines: DataFrame, document_type: StructType | StringType, few_blocks: bool
+) -> DataFrame:
+    """A line's place in its file is that in its block, plus the lines of the blocks before."""
+    block = ["file_path", "file_block_start"]
+    numbered = lines.where(F.col("value").rlike(r"\S")).select(
+        "value",
+        *(f"_metadata.{name}" for name in ("file_name", *block)),
+        F.monotonically_increasing_id().alias("number"),
+    )
+    up_to_here = Window.partitionBy("file_path").orderBy("file_block_start")
+    shift = F.sum("lines").over(up_to_here) - F.col("lines") - F.col("first_number")
+    shifts = (
+        numbered.groupBy(*block)
+        .agg(F.count("*").alias("lines"), F.min("number").alias("first_number"))
+        .select(*block, shift.alias("shift"))
+    )
+    text = F.col("value")
+    landed = _landed(text, F.col("file_name"), F.col("number") + F.col("shift"), document_type)
+    checked = F.when(json_text.is_json_object(text), landed).otherwise(_malformed("file_path"))
+    placed = numbered.join(F.broadcast(shifts) if few_blocks else shifts, block)
+    return placed.select(computed_once(checked))
 
 
 def _split_files(files: DataFrame, document_type: StructType | StringType) -> DataFrame:
@@ -120,24 +218,27 @@ def _split_files(files: DataFrame, document_type: StructType | StringType) -> Da
         .when((F.size(lines) > 0) & F.forall(lines, json_text.is_json_object), lines)
         .otherwise(_malformed())
     )
+    landed = F.transform(pieces, lambda piece, place: _landed(piece, name, place, document_type))
+    return files.select(F.inline(landed))
 
-    def landed(piece: Column, place: Column) -> Column:
-        file_name = F.when(place == 0, name).otherwise(F.format_string("%s#%010d", name, place))
-        if isinstance(document_type, StructType):
-            document = json_text.parse_object(piece, document_type)
-        else:
-            document = json_text.on_one_line(piece)
-        return F.struct(file_name.alias("file_name"), document.alias("document"))
 
-    return files.select(F.inline(F.transform(pieces, landed)))
+def _landed(
+    text: Column, name: Column, place: Column, document_type: StructType | StringType
+) -> Column:
+    file_name = F.when(place == 0, name).otherwise(F.format_string("%s#%010d", name, place))
+    if isinstance(document_type, StructType):
+        document = json_text.parse_object(text, document_type)
+    else:
+        document = json_text.on_one_line(text)
+    return F.struct(file_name.alias("file_name"), document.alias("document"))
 
 
 def _bundles(
     reader: Reader,
-    data_dir: str,
-    dataset: Dataset,
+    folder: str,
     document_type: StructType | StringType,
     lineage: Sequence[StructField],
+    wanted: Column,
 ) -> DataFrame:
     """Spark flags misshapen lines like malformed ones. Only the latter are an error here."""
     document = StructField("document", document_type)
@@ -148,12 +249,30 @@ def _bundles(
     is_sound = file_name.isNotNull() & (flagged.isNull() | json_text.is_json_object(flagged))
     salvaged = json_text.parse_by_level(flagged, StructType([document]))["document"]
     return (
-        lines.json(bundle_folder(data_dir, dataset))
+        lines.json(folder)
+        .where(wanted)
         .where(F.when(is_sound, True).otherwise(_malformed()))
         .withColumn("document", F.when(flagged.isNull(), F.col("document")).otherwise(salvaged))
         .drop(json_text.CORRUPT_RECORD)
     )
 
 
-def _malformed() -> Column:
-    return F.raise_error(F.concat(F.lit("Malformed JSON in "), "_metadata.file_path"))
+def _single_pattern(dataset: Dataset) -> str:
+    return f"{dataset.raw_name}_*.json"
+
+
+def _both_layouts(reader: Reader, dataset: Dataset) -> Reader:
+    patterns = f"{{{_single_pattern(dataset)},{_BUNDLE_PATTERN}}}"
+    return reader.options(pathGlobFilter=patterns, recursiveFileLookup=True)
+
+
+def _is_single_file() -> Column:
+    return F.col("_metadata.file_name").endswith(".json")
+
+
+def _is_bundle(dataset: Dataset) -> Column:
+    return F.col("_metadata.file_path").rlike(f"/{dataset.raw_name}/([^/]+=[^/]*/)*part-[^/]*$")
+
+
+def _malformed(path: str = "_metadata.file_path") -> Column:
+    return F.raise_error(F.concat(F.lit("Malformed JSON in "), path))

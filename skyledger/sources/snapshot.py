@@ -37,9 +37,6 @@ class Snapshot:
     def stream_responses(self) -> DataFrame:
         return self._stream("api_responses", RESPONSE_SCHEMA)
 
-    def stream_staged(self, dataset: Dataset) -> DataFrame:
-        return self._stream(f"staged_{dataset.name}", dataset.staged_schema)
-
     def _read(self, name: str, schema: StructType | str) -> DataFrame:
         return self.spark.read.schema(schema).parquet(f"{self.folder}/{name}.parquet")
 

@@ -1,6 +1,7 @@
 """Small file operations on whatever file system Spark is configured for."""
 
 import secrets
+import time
 import uuid
 from collections.abc import Iterable, Iterator
 from contextlib import closing, contextmanager
@@ -12,13 +13,20 @@ from pyspark.sql.streaming import DataStreamReader
 # By default a file stream skips files that are a week older than the newest it has seen.
 _ANY_FILE_AGE = "36500d"
 
+FILES_PER_BATCH = 1000
 
-def file_stream(spark: SparkSession, files_per_batch: int | None = None) -> DataStreamReader:
+
+def file_stream(spark: SparkSession, files_per_batch: int | None = FILES_PER_BATCH) -> DataStreamReader:
     """A stream reader that takes every new file, even one that was moved in with an old date."""
     reader = spark.readStream.option("maxFileAge", _ANY_FILE_AGE)
     return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
 
 
+def count_input_files(scan: DataFrame) -> int:
+    """How many files a scan has listed, empty ones too. Their names stay in the JVM."""
+    return len(scan._jdf.inputFiles())
+
+
 def exists(spark: SparkSession, location: str) -> bool:
     system, path = _resolve(spark, location)
     return system.exists(path)
@@ -71,6 +79,27 @@ def staging_folder(spark: SparkSession, parent: str) -> Iterator[str]:
     system.delete(path, True)
 
 
+@contextmanager
+def ordered_delivery(spark: SparkSession, folder: str) -> Iterator[str]:
+    """A location to write to, whose files then join ``folder`` one by one, in task order.
+
+    Streams take files by modification time, and tasks finish in any order. Each file therefore gets
+    a time later than the one before it. After a stop, the files delivered are the first ones.
+    """
+    with staging_folder(spark, folder) as staging:
+        yield f"{staging}/draft"
+        system, draft = _resolve(spark, f"{staging}/draft")
+        prefix = len(system.makeQualified(draft).toString())
+        files = [(path.getName(), path.toString()[prefix:], path) for path in _files(system, draft)]
+        for _, relative, path in sorted(files, key=lambda file: file[:2]):
+            _, destination = _resolve(spark, folder + relative)
+            time.sleep(0.001)
+            system.setTimes(path, time.time_ns() // 10**6, -1)
+            system.mkdirs(destination.getParent())
+            if not system.exists(destination) and not system.rename(path, destination):
+                raise OSError(f"Could not deliver {folder}{relative}")
+
+
 def appending(rows: DataFrame) -> DataFrameWriter:
     """A writer that appends these rows and nothing else.
 
@@ -81,6 +110,14 @@ def appending(rows: DataFrame) -> DataFrameWriter:
     return rows.write.mode("append").option("mapreduce.job.application.attempt.id", attempt)
 
 
+def _files(system: JavaObject, folder: JavaObject) -> Iterator[JavaObject]:
+    for entry in system.listStatus(folder):
+        if entry.isDirectory():
+            yield from _files(system, entry.getPath())
+        else:
+            yield entry.getPath()
+
+
 def _resolve(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
     path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

@@ -12,6 +12,7 @@ from skyledger import storage
 from skyledger.datasets import APPROACHES, STAGED_ORDER
 from skyledger.functions.numbers import is_finite
 from skyledger.operators.dedup import keep_last, unseen
+from skyledger.operators.lookup import Lookup
 from skyledger.operators.sequences import Sequences, least_before
 from skyledger.scratch import saved
 from skyledger.streaming.running import StreamRun
@@ -44,13 +45,15 @@ def raise_alerts(staged: DataFrame, path: str, run: StreamRun) -> StreamingQuery
 def new_alerts(sightings: DataFrame, raised: DataFrame) -> DataFrame:
     """The alerts that a stretch of sightings calls for and that were not raised yet.
 
-    Only alerts from before the stretch count as memory. A stretch that is replayed, even one that
-    was half written, therefore calls for the same alerts as the first time.
+    Only the sighted objects' alerts from before the stretch count as memory. A stretch that is
+    replayed, even one that was half written, therefore calls for the same alerts as the first time.
     """
     (first,) = sightings.agg(F.min(F.struct(*STAGED_ORDER))).first()
     batch_id, line_no = (F.lit(value).cast("long") for value in first or (None, None))
     is_earlier = F.struct(*STAGED_ORDER) < F.struct(batch_id, line_no)
-    latest = keep_last(raised.where(is_earlier).select(*_SIGHTING), ["object_id"], STAGED_ORDER)
+    sighted = Lookup(sightings.select("object_id").distinct(), ["object_id"])
+    memory = sighted.join(raised.where(is_earlier), "left_semi").select(*_SIGHTING)
+    latest = keep_last(memory, ["object_id"], STAGED_ORDER)
     record_lows = (
         Sequences.split_hot_keys(latest.union(sightings), ["object_id"], STAGED_ORDER, sightings)
         .with_running(previous_km=least_before(F.col("distance_km")))

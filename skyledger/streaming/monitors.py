@@ -4,22 +4,23 @@ Their state is keyed by time, so it grows with the calendar and not with the num
 partial aggregation folds a flood of copies before the shuffle.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from skyledger.analyses.track import MAX_STEP_S
 from skyledger.datasets import APPROACHES, POSITIONS
-from skyledger.functions.times import HOUR, utc_date
+from skyledger.functions.times import HOUR, month_text, utc_date
 from skyledger.operators.runs import merge_runs
 from skyledger.scratch import saved
-from skyledger.sources.tables import MonthlyTable
+from skyledger.sources.tables import MonthlyTable, months_between
 from skyledger.streaming.running import StreamRun
 from skyledger.transforms.cleaning import readings
 from skyledger.transforms.responses import succeeded
 
-SESSIONS_SCHEMA = "start_unix bigint, end_unix bigint, documents bigint"
+_SESSIONS_SCHEMA = "start_unix bigint, end_unix bigint, documents bigint"
+_SPANS_SCHEMA = "slot_unix bigint, start_unix bigint, end_unix bigint, weight bigint"
 _HOURS_SCHEMA = (
     "hour_start timestamp, documents bigint, readings bigint, "
     "min_latitude double, max_latitude double"
@@ -37,6 +38,10 @@ def ready_runs_table(spark: SparkSession, path: str) -> MonthlyTable:
     return _table_by_time(spark, path, _READY_RUNS_SCHEMA, "run_at")
 
 
+def sessions_table(spark: SparkSession, path: str) -> MonthlyTable:
+    return _table_by_second(spark, path, _SESSIONS_SCHEMA, "start_unix")
+
+
 def count_hours(documents: DataFrame, path: str, run: StreamRun) -> StreamingQuery:
     """Keep the documents, distinct seconds and latitude range of each UTC clock hour."""
     second = F.col("timestamp_unix")
@@ -77,26 +82,57 @@ def track_sessions(
     """Keep the stretches in which readings follow each other within ``max_gap_s``.
 
     Spark's session window would put all readings into one group. The state here is one span per
-    time slot as long as the gap, since a slot's readings always share a session. The spans are
-    merged anew after each batch, which lets a late reading join two sessions.
+    time slot as long as the gap, since a slot's readings always share a session. After each batch,
+    the sessions around the changed slots are merged anew, which lets a late reading join two.
     """
+    second = F.col("timestamp_unix")
     spans = (
         readings(documents)
-        .groupBy(F.floor(F.col("timestamp_unix") / max_gap_s).alias("slot"))
+        .groupBy((second - second % max_gap_s).alias("slot_unix"))
         .agg(
-            F.min("timestamp_unix").alias("start_unix"),
-            F.max("timestamp_unix").alias("end_unix"),
+            F.min(second).alias("start_unix"),
+            F.max(second).alias("end_unix"),
             F.count("*").alias("weight"),
         )
     )
+    spark = documents.sparkSession
+    sessions = sessions_table(spark, path).ensure()
+    all_spans = _table_by_second(spark, f"{path}/_state/spans", _SPANS_SCHEMA, "slot_unix").ensure()
+
+    def update(batch: DataFrame) -> None:
+        with saved(batch) as changed:
+            all_spans.upsert(changed)
+            if months := _months_covered(changed, max_gap_s):
+                _merge_sessions(sessions, all_spans, months, max_gap_s)
+
+    return run.for_each_batch(spans, update, mode="update")
+
+
+def _merge_sessions(
+    sessions: MonthlyTable, spans: MonthlyTable, months: set[str], max_gap_s: int
+) -> None:
+    """Form the sessions that reach into some months anew. Only their months are read or written."""
+    first, last = (month_text(utc_date(F.col(end))) for end in ("start_unix", "end_unix"))
+    is_affected = F.exists(F.lit(sorted(months)), lambda month: month.between(first, last))
+    reached = months | _months_covered(sessions.read().where(is_affected), 0)
+    merged = merge_runs(spans.read(reached).withColumn("label", F.lit("tracked")), max_gap_s)
+    renewed = merged.selectExpr("start_unix", "end_unix", "weight AS documents").where(is_affected)
+    with saved(renewed.union(sessions.read(reached).where(~is_affected))) as rows:
+        sessions.replace_months(rows, reached)
+
+
+def _months_covered(stretches: DataFrame, margin_s: int) -> set[str]:
+    def month_of(second: Column) -> Column:
+        return F.trunc(utc_date(second), "month")
+
+    ends = stretches.select(
+        month_of(F.col("start_unix") - margin_s), month_of(F.col("end_unix") + margin_s)
+    )
+    return {month for row in ends.distinct().collect() for month in months_between(*row)}
 
-    def write_sessions(batch: DataFrame) -> None:
-        with saved(batch) as all_spans:
-            merged = merge_runs(all_spans.withColumn("label", F.lit("tracked")), max_gap_s)
-            sessions = merged.selectExpr("start_unix", "end_unix", "weight AS documents")
-            sessions.write.parquet(path, mode="overwrite")
 
-    return run.for_each_batch(spans, write_sessions, mode="complete")
+def _table_by_second(spark: SparkSession, path: str, schema: str, key: str) -> MonthlyTable:
+    return MonthlyTable(spark, path, StructType.fromDDL(schema), [key], utc_date(F.col(key)))
 
 
 def _table_by_time(spark: SparkSession, path: str, schema: str, key: str) -> MonthlyTable:

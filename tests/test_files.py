@@ -10,10 +10,12 @@ from itertools import product
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from skyledger.datasets import APPROACHES, POSITIONS
 from skyledger.jobs.maintenance import archive_landing, landing_manifest
 from skyledger.jobs.transform import clean_dataset
+from skyledger.sources import landing
 from skyledger.sources.clean_csv import read_clean_csv, write_clean_csv
 from skyledger.sources.landing import read_documents, read_texts
 from skyledger.transforms.cleaning import clean_rows, flatten_approaches
@@ -34,6 +36,22 @@ def test_documents_may_be_indented_or_one_per_line(spark, tmp_path):
     assert sorted(tuples(rows)) == [(1, 10.0), (2, 12.0), (3, 14.0)]
 
 
+def test_a_large_file_of_lines_is_read_in_parallel_under_the_same_names(spark, tmp_path):
+    lines = [position(n % 5000, n) | {"message": "x" * 50} for n in range(12_000)]
+    (tmp_path / "iss_raw_1.json").write_text("\n" + "\r\n\n".join(map(json.dumps, lines)))
+    land_files(tmp_path, "iss_raw", [position(9000, -1) | {"message": "x" * 2**20}, position(9001, -2)])
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "200k")
+    documents = read_documents(session, str(tmp_path), POSITIONS)
+    found = tuples(documents.select("file_name", "iss_position.latitude", F.spark_partition_id()))
+
+    names, latitudes, tasks = zip(*sorted(found))
+    assert list(map(int, latitudes)) == [*range(12_000), -1, -2]
+    assert names[:2] == ("iss_raw_1.json", "iss_raw_1.json#0000000001") and len(set(tasks[:-2])) > 5
+    assert cleaned(session, tmp_path, POSITIONS).agg(F.max("latitude")).first()[0] == 4999
+
+
+@pytest.mark.parametrize("whole_file_bytes", [1, landing.WHOLE_FILE_BYTES])
 @pytest.mark.parametrize(
     ("name", "text"),
     [
@@ -45,7 +63,10 @@ def test_documents_may_be_indented_or_one_per_line(spark, tmp_path):
         ("iss_raw/part-1.txt", '{"timestamp": 1}'),
     ],
 )
-def test_a_malformed_file_fails_the_job_by_name(spark, tmp_path, name, text):
+def test_a_malformed_file_fails_the_job_by_name(
+    spark, tmp_path, monkeypatch, name, text, whole_file_bytes
+):
+    monkeypatch.setattr(landing, "WHOLE_FILE_BYTES", whole_file_bytes)
     (tmp_path / "iss_raw").mkdir()
     (tmp_path / name).write_text(text)
     with pytest.raises(PySparkException, match=f"Malformed JSON in .*{name}"):

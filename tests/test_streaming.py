@@ -1,5 +1,6 @@
 """Streams give the batch result however their input is cut, restarted or replayed."""
 
+import json
 import os
 
 import pytest
@@ -8,14 +9,15 @@ from pyspark.sql import functions as F
 
 from skyledger.datasets import APPROACHES, DATASETS, POSITIONS, RESPONSE_SCHEMA
 from skyledger.jobs.report import read_digest
-from skyledger.plans import duckdb_sql
+from skyledger.plans import duckdb_sql, streams
 from skyledger.plans.workspace import Workspace
+from skyledger.session import side_by_side, small_table
 from skyledger.sources import landing
 from skyledger.sources.clean_csv import stream_staged_csv, write_clean_csv
 from skyledger.streaming import alerts, loading, monitors
 from skyledger.streaming.running import StreamRun
 from tests.comparing import assert_same_rows, run_duckdb, tuples
-from tests.rows import land_files, position
+from tests.rows import JUNE_FIRST, land_files, position, staged_approaches
 
 IN_NO_ORDER = ("pmod(xxhash64(file_name), 2) = 0", "pmod(xxhash64(file_name), 2) = 1")
 IN_NAME_ORDER = ("substr(file_name, 9) < '20260603'", "substr(file_name, 9) >= '20260603'")
@@ -99,6 +101,44 @@ def test_appending_survives_a_stop(work, dataset):
     assert_matches(work, work.read_table(dataset), f"stream_append_{dataset.name}")
 
 
+@pytest.mark.parametrize(
+    "query",
+    [
+        streams.stream_append_positions,
+        streams.stream_append_approaches,
+        streams.stream_refresh_report,
+        streams.stream_hazard_alerts,
+    ],
+)
+def test_the_result_does_not_depend_on_the_files_per_batch(odd, query):
+    expected = run_duckdb(odd.folder, duckdb_sql(query.__name__))
+
+    def result(files_per_batch):
+        return query(odd.spark, odd.folder, files_per_batch).toArrow()
+
+    for found in side_by_side(odd.spark, result, [1, 2, None]):
+        assert_same_rows(found, expected)
+
+
+def test_single_files_and_bundles_arrive_in_one_order(spark, tmp_path):
+    data, batches = tmp_path / "data", []
+
+    def land_bundles(*numbers):
+        texts = [(f"iss_raw_20260601_{n:06}.json", json.dumps(position(n))) for n in numbers]
+        landing.append_bundles(
+            small_table(spark, texts, "file_name string, document string"), str(data), POSITIONS
+        )
+
+    land_bundles(2, 0, 1)
+    land_files(data, "iss_raw", [position(3)], first=3)
+    land_bundles(5, 4)
+    documents = landing.stream_documents(spark, str(data), POSITIONS, files_per_batch=1)
+    StreamRun(f"{tmp_path}/progress").for_each_batch(
+        documents, lambda batch: batches.append([int(row.timestamp) for row in batch.collect()])
+    ).awaitTermination()
+    assert batches == [[n] for n in range(6)]
+
+
 def test_the_report_covers_all_loads_after_a_stop(work):
     def start(part, run):
         for dataset in DATASETS:
@@ -128,7 +168,25 @@ def test_sessions_take_late_documents_after_a_stop(work):
         )
 
     stop_and_resume(work, start, IN_NO_ORDER)
-    assert_matches(work, work.spark.read.parquet(work.output_dir), "stream_tracking_sessions")
+    sessions = monitors.sessions_table(work.spark, work.output_dir).read()
+    assert_matches(work, sessions, "stream_tracking_sessions")
+
+
+def test_a_late_reading_rewrites_only_the_months_of_the_sessions_next_to_it(spark, tmp_path):
+    data, table = tmp_path / "data", monitors.sessions_table(spark, str(tmp_path / "sessions"))
+
+    def catch_up(seconds, first):
+        land_files(data, "iss_raw", list(map(position, seconds)), first)
+        documents = landing.stream_documents(spark, str(data), POSITIONS)
+        run = StreamRun(str(tmp_path / "progress"))
+        monitors.track_sessions(documents, table.path, run).awaitTermination()
+        return set(tmp_path.glob("sessions/**/month=1970-*/part-*"))
+
+    distant_files = catch_up([5_000_000, JUNE_FIRST - 1, JUNE_FIRST + 599, JUNE_FIRST + 1799], 0)
+    assert distant_files and catch_up([JUNE_FIRST + 1199], 4) == distant_files
+    assert sorted(tuples(table.read())) == [
+        (5_000_000, 5_000_000, 1), (JUNE_FIRST - 1, JUNE_FIRST + 1799, 4)
+    ]
 
 
 def test_a_late_file_joins_two_sessions_in_a_running_stream(spark, tmp_path):
@@ -147,7 +205,8 @@ def test_a_late_file_joins_two_sessions_in_a_running_stream(spark, tmp_path):
         query.processAllAvailable()
     finally:
         query.stop()
-    assert sorted(tuples(spark.read.parquet(output))) == [(0, 1200, 3), (1801, 1801, 1)]
+    sessions = monitors.sessions_table(spark, output).read()
+    assert sorted(tuples(sessions)) == [(0, 1200, 3), (1801, 1801, 1)]
 
 
 def test_alerts_are_raised_once_after_a_stop_and_a_full_replay(work):
@@ -161,6 +220,23 @@ def test_alerts_are_raised_once_after_a_stop_and_a_full_replay(work):
     assert_matches(work, alerts.read_alerts(work.spark, work.output_dir), "stream_hazard_alerts")
 
 
+def test_only_the_sighted_objects_alerts_are_shuffled(spark, monkeypatch):
+    keep_last, shuffled = alerts.keep_last, []
+
+    def counting(rows, key, order):
+        shuffled.append(rows.count())
+        return keep_last(rows, key, order)
+
+    def sightings(*rows):
+        columns = ("batch_id", "line_no", "object_id", "reference_date", "distance_km")
+        return staged_approaches(spark, *rows).select(*columns)
+
+    monkeypatch.setattr(alerts, "keep_last", counting)
+    raised = sightings(*({"object_id": str(n), "distance_km": 5.0} for n in range(500)))
+    (alert,) = alerts.new_alerts(sightings({"batch_id": 2, "distance_km": 4.0}), raised).collect()
+    assert (alert.previous_km, shuffled) == (5.0, [1])
+
+
 def test_half_finished_runs_are_remembered_across_a_stop(work):
     def start(part, run):
         work.snapshot.responses().where(part).write.parquet(work.data_dir, mode="append")
