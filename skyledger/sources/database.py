@@ -1,19 +1,25 @@
-"""The curated tables in a relational database, under the warehouse's names, through JDBC."""
+"""The curated tables in a relational database, under the warehouse's names, through JDBC.
+
+Timestamp columns hold UTC wall time. JDBC would convert them through each JVM's own zone, so they
+are written as text and read field by field.
+"""
 
 import os
 import uuid
 from collections.abc import Iterator
-from contextlib import closing, contextmanager
-from dataclasses import dataclass, field
+from contextlib import ExitStack, closing, contextmanager
+from dataclasses import dataclass, field, replace
 
 from py4j.java_gateway import JavaObject
 from py4j.protocol import Py4JJavaError
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType
+from pyspark.sql.types import LongType, StringType, TimestampType
 
 from skyledger.datasets import Dataset, Field
+from skyledger.functions.times import ingestion_text
 from skyledger.operators.dedup import unseen
+from skyledger.scratch import saved
 from skyledger.session import is_local
 
 SETTING_PREFIX = "spark.skyledger.jdbc."
@@ -22,6 +28,7 @@ ENVIRONMENT_PREFIX = "SKYLEDGER_JDBC_"
 _ROWS_PER_ROUND_TRIP = 5_000
 _WRITE_ATTEMPTS = 3
 _DATABASE_DROPPED = "08006"
+_CLOCK_FIELDS = ("YEAR", "MONTH", "DAY", "HOUR", "MINUTE", "SECOND")
 
 
 @dataclass(frozen=True)
@@ -32,6 +39,7 @@ class Database:
     url: str = field(repr=False)
     properties: dict[str, str] = field(default_factory=dict, repr=False)
     connections: int = 8
+    table_suffix: str = ""
 
     @classmethod
     def from_settings(cls, spark: SparkSession) -> "Database | None":
@@ -53,41 +61,60 @@ class Database:
         }
         return cls(spark, url, properties, int(setting("connections") or cls.connections))
 
-    def ensure_table(self, dataset: Dataset) -> None:
-        """Create the table, with its required columns and unique key, unless it exists."""
+    def table_name(self, dataset: Dataset) -> str:
+        return dataset.warehouse_name + self.table_suffix
+
+    def has_table(self, dataset: Dataset) -> bool:
         with closing(self.connect()) as connection:
-            catalog, name = connection.getMetaData(), dataset.warehouse_name
+            catalog, name = connection.getMetaData(), self.table_name(dataset)
             stored_name = name.lower() if catalog.storesLowerCaseIdentifiers() else name
-            if not catalog.getTables(None, connection.getSchema(), stored_name, None).next():
-                connection.createStatement().executeUpdate(create_statement(dataset, self.url))
+            return catalog.getTables(None, connection.getSchema(), stored_name, None).next()
 
-    def read(self, dataset: Dataset) -> DataFrame:
-        """The table under the library's column names, read in parallel ranges of its row id.
+    def ensure_table(self, dataset: Dataset) -> None:
+        """Create the table, with its required columns and unique key, unless it exists."""
+        if not self.has_table(dataset):
+            self._execute(create_statement(dataset, self.url, self.table_suffix))
 
-        Row ids are dense, so the ranges are even however the rows crowd on a day.
-        """
-        table = dataset.warehouse_name
+    @contextmanager
+    def trial_tables(self, *datasets: Dataset) -> Iterator["Database"]:
+        """The same database with new, empty tables under other names, which are dropped again."""
+        trial = replace(self, table_suffix=f"_{uuid.uuid4().hex[:12].upper()}")
+        with ExitStack() as created:
+            for dataset in datasets:
+                trial._execute(create_statement(dataset, self.url, trial.table_suffix))
+                created.callback(trial._execute, f"DROP TABLE {trial.table_name(dataset)}")
+            yield trial
+
+    def id_range(self, dataset: Dataset) -> tuple[int, int] | None:
+        """The first and last row id; None if the table is empty."""
         with closing(self.connect()) as connection:
             bounds = connection.createStatement().executeQuery(
-                f'SELECT MIN("ID"), MAX("ID") FROM {table}'
+                f'SELECT MIN("ID"), MAX("ID") FROM {self.table_name(dataset)}'
             )
             bounds.next()
             first, last = bounds.getLong(1), bounds.getLong(2)
+            return None if bounds.wasNull() else (first, last)
+
+    def read(self, dataset: Dataset) -> DataFrame:
+        """The table under the library's column names, read in parallel ranges of its row id.
+
+        Row ids are dense, so the ranges are even however the rows crowd on a day.
+        """
+        first, last = self.id_range(dataset) or (0, 0)
+        selected = ", ".join(_selection(column, _product(self.url)) for column in dataset.fields)
         rows = self.spark.read.option("fetchsize", _ROWS_PER_ROUND_TRIP).jdbc(
             self.url,
-            table,
+            f'(SELECT "ID", {selected} FROM {self.table_name(dataset)}) curated',
             column="ID",
             lowerBound=first,
             upperBound=last,
             numPartitions=self.connections,
             properties=self.properties,
         )
-        return rows.select(
-            *(F.col(f.warehouse_name).cast(f.stored_type).alias(f.name) for f in dataset.fields)
-        )
+        return rows.select(*(_selected(column).alias(column.name) for column in dataset.fields))
 
-    def insert_unseen(self, rows: DataFrame, dataset: Dataset) -> None:
-        """Insert those of the conformed rows, distinct by key, whose key the table lacks.
+    def insert_unseen(self, rows: DataFrame, dataset: Dataset) -> int:
+        """Insert and count those of the conformed rows, distinct by key, whose key the table lacks.
 
         Each task commits on its own. If an executor is lost just after its commit, the repeated
         task breaks the unique key; the keys are then read again and the rest is written.
@@ -95,15 +122,21 @@ class Database:
         time_column = dataset.key[-1]
         earliest, latest = rows.agg(F.min(time_column), F.max(time_column)).first()
         if earliest is None:
-            return
-        for attempt in range(1, _WRITE_ATTEMPTS + 1):
+            return 0
+
+        def missing(candidates: DataFrame) -> DataFrame:
             stored = self.read(dataset).where(F.col(time_column).between(earliest, latest))
-            try:
-                self._append(unseen(rows, stored, dataset.key), dataset)
-                return
-            except Py4JJavaError as error:
-                if attempt == _WRITE_ATTEMPTS or "BatchUpdateException" not in str(error):
-                    raise
+            return unseen(candidates, stored, dataset.key)
+
+        with saved(missing(rows)) as fresh:
+            for attempt in range(1, _WRITE_ATTEMPTS + 1):
+                try:
+                    self._append(fresh if attempt == 1 else missing(fresh), dataset)
+                    break
+                except Py4JJavaError as error:
+                    if attempt == _WRITE_ATTEMPTS or "BatchUpdateException" not in str(error):
+                        raise
+            return fresh.count()
 
     def connect(self) -> JavaObject:
         """A JDBC connection of this process, for the few statements that Spark cannot issue."""
@@ -113,11 +146,20 @@ class Database:
             properties.setProperty(name, value)
         return java.sql.DriverManager.getConnection(self.url, properties)
 
+    def _execute(self, statement: str) -> None:
+        with closing(self.connect()) as connection:
+            connection.createStatement().executeUpdate(statement)
+
     def _append(self, rows: DataFrame, dataset: Dataset) -> None:
+        product = _product(self.url)
+        if product == "oracle" and not _runs_in_utc(self.spark):
+            raise ValueError("Oracle takes no timestamps as plain text; run Spark's JVMs in UTC")
+        # PostgreSQL converts text to a timestamp only if its type is left open.
+        properties = {"stringtype": "unspecified"} if product == "postgresql" else {}
         spread = rows.repartition(self.connections, *dataset.key)
-        writer = spread.withColumnsRenamed(dataset.to_warehouse_names).write
+        writer = spread.select(*(_written(column, product) for column in dataset.fields)).write
         writer.option("batchsize", _ROWS_PER_ROUND_TRIP).jdbc(
-            self.url, dataset.warehouse_name, "append", self.properties
+            self.url, self.table_name(dataset), "append", properties | self.properties
         )
 
 
@@ -148,14 +190,23 @@ def embedded_database(spark: SparkSession) -> Iterator[Database]:
                 raise
 
 
-def create_statement(dataset: Dataset, url: str) -> str:
+def create_statement(dataset: Dataset, url: str, table_suffix: str = "") -> str:
     """``CREATE TABLE`` for the kind of database that the JDBC URL names."""
-    product = url.split(":")[1]
+    product = _product(url)
     columns = [f'"ID" {_integer_type(product)} GENERATED BY DEFAULT AS IDENTITY PRIMARY KEY']
     key = []
     for column in dataset.fields:
         name = f'"{column.warehouse_name}"'
-        columns.append(f"{name} {_column_type(column, product)}{' NOT NULL' * column.required}")
+        kind = _column_type(column, product)
+        if product == "derby" and _is_instant(column):
+            # Derby passes even text through the JVM's zone, unless date and time come apart.
+            text = f'"{column.warehouse_name}_TEXT"'
+            columns.append(f"{text} VARCHAR(26)")
+            kind += (
+                f" GENERATED ALWAYS AS (CASE WHEN LENGTH({text}) > 19 THEN TIMESTAMP({text})"
+                f" ELSE TIMESTAMP(DATE(SUBSTR({text}, 1, 10)), TIME(SUBSTR({text}, 12, 8))) END)"
+            )
+        columns.append(f"{name} {kind}{' NOT NULL' * column.required}")
         if column.name in dataset.key:
             key.append(name)
             if product == "derby" and isinstance(column.stored_type, StringType):
@@ -163,7 +214,46 @@ def create_statement(dataset: Dataset, url: str) -> str:
                 key.append(f'"{column.warehouse_name}_LENGTH"')
                 columns.append(f"{key[-1]} INT GENERATED ALWAYS AS (LENGTH({name})) NOT NULL")
     definition = ", ".join([*columns, f"UNIQUE ({', '.join(key)})"])
-    return f"CREATE TABLE {dataset.warehouse_name} ({definition})"
+    return f"CREATE TABLE {dataset.warehouse_name}{table_suffix} ({definition})"
+
+
+def _product(url: str) -> str:
+    return url.split(":")[1]
+
+
+def _runs_in_utc(spark: SparkSession) -> bool:
+    zones = spark._jvm.java.util.TimeZone
+    return zones.getDefault().hasSameRules(zones.getTimeZone("UTC"))
+
+
+def _is_instant(column: Field) -> bool:
+    return isinstance(column.stored_type, TimestampType)
+
+
+def _written(column: Field, product: str) -> Column:
+    value, name = F.col(column.name), column.warehouse_name
+    if not _is_instant(column) or product == "oracle":
+        return value.alias(name)
+    text = F.translate(ingestion_text(value), "T", " ")
+    return text.alias(f"{name}_TEXT" if product == "derby" else name)
+
+
+def _selection(column: Field, product: str) -> str:
+    """What to select for a column; :func:`_selected` makes its value of that."""
+    name = column.warehouse_name
+    if not _is_instant(column):
+        return f'"{name}"'
+    call = '{}("{}")' if product == "derby" else 'EXTRACT({} FROM "{}")'
+    return ", ".join(f'{call.format(part, name)} AS "{name}_{part}"' for part in _CLOCK_FIELDS)
+
+
+def _selected(column: Field) -> Column:
+    name = column.warehouse_name
+    if not _is_instant(column):
+        return F.col(name).cast(column.stored_type)
+    *whole, seconds = (F.col(f"{name}_{part}") for part in _CLOCK_FIELDS)
+    fields = [*(part.cast("int") for part in whole), seconds.cast("decimal(8,6)")]
+    return F.make_timestamp(*fields, F.lit("UTC"))
 
 
 def _integer_type(product: str) -> str:
