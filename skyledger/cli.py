@@ -4,12 +4,20 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
-from datetime import datetime, timezone
+from datetime import date, datetime, time, timedelta, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from skyledger.datasets import APPROACHES, DATASETS, POSITIONS, RESPONSE_SCHEMA, Dataset
+from skyledger.analyses.approaches import feed_window
+from skyledger.datasets import (
+    APPROACHES,
+    DATASETS,
+    FEED_WINDOW_DAYS,
+    POSITIONS,
+    RESPONSE_SCHEMA,
+    Dataset,
+)
 from skyledger.jobs import (
     extract,
     full_run,
@@ -25,6 +33,7 @@ from skyledger.session import session_builder
 from skyledger.sources import clean_csv, landing, services
 from skyledger.sources.database import Database
 from skyledger.sources.tables import curated_table
+from skyledger.sources.targets import DatabaseTarget, ParquetTarget
 from skyledger.streaming import alerts, monitors
 from skyledger.streaming.loading import append_unseen
 from skyledger.streaming.running import StreamRun, await_all
@@ -41,6 +50,8 @@ _OPTIONS = {
     "progress": "where the streams save their progress",
     "every": "keep running at this interval, such as '1 hour'",
     "month": "the month, as yyyy-MM",
+    "run_date": "the first day of the feed's window, as yyyy-MM-dd; today in UTC by default",
+    "warehouse_names": "name the columns as the warehouse's reports do",
     "strict": "load nothing if any row doesn't fit",
     "name": "the query, as the 'queries' command lists it",
     "snapshot": "the folder of the snapshot's Parquet tables",
@@ -54,19 +65,26 @@ def _run(
     output: str | None = None,
     responses: str | None = None,
     quarantine: str | None = None,
+    run_date: str | None = None,
 ) -> bool:
-    """The hourly run: ask both services, land, clean and, given tables, load and report."""
-    received = _receive(spark, responses, quarantine)
-    _show(full_run.process_responses(received, data, tables, output))
-    is_delivered = not (tables and output) or _is_delivered(report.read_status(spark, output))
+    """The hourly run: ask both services, land, clean and, given tables or a database, load and report."""
+    received = _receive(spark, responses, quarantine, run_date)
+    database = Database.from_settings(spark)
+    target = tables or (database and DatabaseTarget(database, data))
+    _show(full_run.process_responses(received, data, target, output))
+    is_delivered = not (target and output) or _is_delivered(report.read_status(spark, output))
     return _is_answered(received) and is_delivered
 
 
 def _extract(
-    spark: SparkSession, data: str, responses: str | None = None, quarantine: str | None = None
+    spark: SparkSession,
+    data: str,
+    responses: str | None = None,
+    quarantine: str | None = None,
+    run_date: str | None = None,
 ) -> bool:
     """Ask both services and land their answers."""
-    received = _receive(spark, responses, quarantine)
+    received = _receive(spark, responses, quarantine, run_date)
     for dataset in DATASETS:
         extract.land_responses(received, data, dataset)
     return _is_answered(received)
@@ -89,14 +107,30 @@ def _load(spark: SparkSession, data: str, tables: str, strict: bool = False) ->
     return True
 
 
-def _load_database(spark: SparkSession, data: str) -> None:
+def _load_database(spark: SparkSession, data: str, strict: bool = False) -> bool:
     """Load the two CSV outputs into the configured database; unfit rows are logged beside them."""
-    load.load_database(_clean_outputs(spark, data), _database(spark), rejects_dir=data)
+    try:
+        load.load_database(_clean_outputs(spark, data), _database(spark), data, strict)
+    except load.UnfitRows as refusal:
+        logger.error("%s", refusal)
+        return False
+    return True
 
 
-def _report(spark: SparkSession, output: str, tables: str | None = None) -> bool:
+def _report(
+    spark: SparkSession, output: str, tables: str | None = None, warehouse_names: bool = False
+) -> bool:
     """Write the JSON report on the curated tables, or else on the configured database."""
-    return _is_delivered(report.write_report(spark, _table_reader(spark, tables), output))
+    read_table = _table_reader(spark, tables)
+    return _is_delivered(report.write_report(spark, read_table, output, warehouse_names))
+
+
+def _upcoming(spark: SparkSession, tables: str, run_date: str | None = None) -> None:
+    """Show the nearest stored approaches of a run's window."""
+    first = _run_time(run_date).date()
+    table = curated_table(spark, tables, APPROACHES).settled()
+    window = feed_window(table.read_days(first, first + timedelta(FEED_WINDOW_DAYS)), first)
+    _show(window.orderBy(window.distance_km.asc_nulls_last()))
 
 
 def _sql(spark: SparkSession, output: str, tables: str | None = None) -> None:
@@ -106,9 +140,9 @@ def _sql(spark: SparkSession, output: str, tables: str | None = None) -> None:
         _show(result)
 
 
-def _process(spark: SparkSession, data: str, tables: str, output: str) -> bool:
-    """Load the documents that have landed and refresh the report, without asking the services."""
-    full_run.process_documents(spark, data, tables, output)
+def _process(spark: SparkSession, data: str, output: str, tables: str | None = None) -> bool:
+    """Load newly landed documents into the tables or the database, and refresh the report."""
+    full_run.process_documents(spark, data, tables or DatabaseTarget(_database(spark), data), output)
     return _is_delivered(report.read_status(spark, output))
 
 
@@ -202,6 +236,7 @@ _COMMANDS: dict[str, Callable[..., bool | None]] = {
     "load": _load,
     "load-database": _load_database,
     "report": _report,
+    "upcoming": _upcoming,
     "sql": _sql,
     "process": _process,
     "stream": _stream,
@@ -239,7 +274,7 @@ def _parser() -> argparse.ArgumentParser:
         _, *parameters = inspect.signature(command).parameters.values()
         for parameter in parameters:
             options.add_argument(
-                f"--{parameter.name}",
+                f"--{parameter.name.replace('_', '-')}",
                 action="store_true" if parameter.default is False else "store",
                 required=parameter.default is parameter.empty,
                 help=_OPTIONS[parameter.name],
@@ -248,12 +283,20 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
-def _receive(spark: SparkSession, responses: str | None, quarantine: str | None) -> DataFrame:
+def _run_time(run_date: str | None) -> datetime:
+    if run_date is None:
+        return datetime.now(timezone.utc)
+    return datetime.combine(date.fromisoformat(run_date), time(), timezone.utc)
+
+
+def _receive(
+    spark: SparkSession, responses: str | None, quarantine: str | None, run_date: str | None
+) -> DataFrame:
     if responses:
         received = spark.read.schema(RESPONSE_SCHEMA).parquet(responses)
     else:
         both = [services.position_service(), services.feed_service()]
-        received = extract.poll(spark, both, datetime.now(timezone.utc))
+        received = extract.poll(spark, both, _run_time(run_date))
     if quarantine:
         extract.quarantine_responses(received, quarantine)
     return received
@@ -280,9 +323,7 @@ def _database(spark: SparkSession) -> Database:
 
 
 def _table_reader(spark: SparkSession, tables: str | None) -> Callable[[Dataset], DataFrame]:
-    if tables:
-        return lambda dataset: curated_table(spark, tables, dataset).read()
-    return _database(spark).read
+    return ParquetTarget(spark, tables).read if tables else _database(spark).read
 
 
 def _is_delivered(status: DataFrame) -> bool:

@@ -53,6 +53,10 @@ class Service:
     get: Callable[[str, float], Reply] = http_get
     sleep: Callable[[float], None] = time.sleep
 
+    @property
+    def pause_s(self) -> float:
+        return HOUR / self.requests_per_hour
+
     def request_url(self, run_at: datetime) -> str:
         """The feed is asked for a run's window of days; the position takes no parameters."""
         if self.feed != APPROACHES.feed:
@@ -72,7 +76,7 @@ class Service:
             seconds = (second for batch in batches for second in batch["run_unix"].tolist())
             for number, second in enumerate(seconds):
                 if number:
-                    self.sleep(HOUR / self.requests_per_hour)
+                    self.sleep(self.pause_s)
                 url = self.request_url(datetime.fromtimestamp(second, timezone.utc))
                 status, body = self.get(url, self.timeout_s)
                 yield pd.DataFrame([(second, time.time_ns() // 1000, status, body)])

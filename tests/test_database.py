@@ -1,13 +1,18 @@
 """JDBC loading on a database inside the test process. The credentials are made up for the tests."""
 
+from datetime import datetime
+
 import pytest
 from py4j.protocol import Py4JJavaError
 
 from skyledger.datasets import APPROACHES, POSITIONS
-from skyledger.jobs.load import load_database
+from skyledger.jobs.load import UnfitRows, load_database
+from skyledger.plans.loading import database_extract
 from skyledger.scratch import materialize, new_workspace
-from skyledger.sources.database import Database, create_statement, embedded_database
-from tests.rows import staged_approaches
+from skyledger.sources.database import SETTING_PREFIX, Database, create_statement, embedded_database
+from tests.awkward import instant
+from tests.comparing import tuples
+from tests.rows import staged_approaches, staged_positions
 
 
 @pytest.fixture
@@ -50,6 +55,47 @@ def test_a_task_repeated_after_its_commit_does_not_fail_the_load(database, monke
     assert len(calls) == 2
 
 
+@pytest.fixture
+def new_york_jvm(spark):
+    zones = spark._jvm.java.util.TimeZone
+    usual = zones.getDefault()
+    zones.setDefault(zones.getTimeZone("America/New_York"))
+    yield
+    zones.setDefault(usual)
+
+
+def test_timestamps_are_utc_wall_time_through_both_changeovers(database, new_york_jvm):
+    repeated_hour = {1762061400: datetime(2025, 11, 2, 5, 30), 1762065000: datetime(2025, 11, 2, 6, 30)}
+    skipped_hour = {1741487400: datetime(2025, 3, 9, 2, 30), 1741505400: datetime(2025, 3, 9, 7, 30)}
+    expected = repeated_hour | skipped_hour
+    rows = ({"timestamp_unix": second, "timestamp_utc": instant(second)} for second in expected)
+    staged = {POSITIONS: staged_positions(database.spark, *rows)}
+    load_database(staged, database, new_workspace(database.spark))
+    assert dict(tuples(database.read(POSITIONS).select("timestamp_unix", "timestamp_utc"))) == expected
+
+
+def test_one_unfit_row_keeps_a_strict_load_from_both_tables(database):
+    staged = {
+        POSITIONS: staged_positions(database.spark, {"timestamp_unix": 1}),
+        APPROACHES: staged_approaches(database.spark, {}, {"object_id": None}),
+    }
+    with pytest.raises(UnfitRows, match="'approaches': 1"):
+        load_database(staged, database, new_workspace(database.spark), strict=True)
+    assert not any(map(database.has_table, staged))
+
+    staged[APPROACHES] = staged[APPROACHES].dropna(subset="object_id")
+    counts = load_database(staged, database, new_workspace(database.spark), strict=True)
+    assert [count.rows_inserted for count in counts.values()] == [1, 1]
+
+
+def test_a_snapshot_query_leaves_the_configured_tables_alone(database, odd):
+    session = database.spark.newSession()
+    session.conf.set(f"{SETTING_PREFIX}url", database.url)
+    database.ensure_table(POSITIONS)
+    assert database_extract(session, odd.folder).count() == odd.stored(POSITIONS).count()
+    assert database.read(POSITIONS).isEmpty()
+
+
 def test_settings_come_from_the_session_or_the_environment(spark, monkeypatch):
     session = spark.newSession()
     assert Database.from_settings(session) is None

@@ -6,13 +6,18 @@ from datetime import date
 from pathlib import Path
 from urllib.parse import parse_qs, urlsplit
 
+import pytest
+
+from skyledger.cli import main
 from skyledger.datasets import APPROACHES, POSITIONS, RESPONSE_SCHEMA
 from skyledger.jobs import extract
+from skyledger.plans import ingestion
 from skyledger.sources import services
 from skyledger.sources.landing import read_documents, read_texts
-from tests.awkward import instant
+from skyledger.transforms.responses import listed_approaches
+from tests.awkward import instant, write_snapshot
 from tests.comparing import tuples
-from tests.rows import JUNE_FIRST, frame, land_files, position
+from tests.rows import JUNE_FIRST, entry, frame, land_files, position
 
 
 def responses(spark, *replies):
@@ -58,6 +63,42 @@ def test_landed_documents_are_stamped_and_otherwise_unchanged(spark, tmp_path):
     assert "0.1234567890123456789012" in landed[1]
 
 
+def test_restamping_leaves_every_other_character_as_it_was(spark, tmp_path):
+    others = [
+        '"big":0.12345678901234567890123',
+        ' "huge" : 1e400',
+        '"deep":[{"_source":[1.10,-0]},{},"🛰,\\"_source\\":{"]',
+    ]
+    bodies = [
+        f'{{"_source":"x",{",".join(others)}}}',
+        f'{{{others[0]},"\\u005fsource":{{"a":[1,2]}},{others[1]},{others[2]},"_ingestion_ts":1}}',
+    ]
+    received = responses(spark, *((200, body) for body in [*bodies, '{"_source":1,"_source":2}']))
+    extract.land_responses(received, str(tmp_path), POSITIONS)
+    stamps = f'"_ingestion_ts":"2026-06-01T00:00:00.250000","_source":"{POSITIONS.source}"'
+    landed = [text for _, text in sorted(tuples(read_texts(spark, str(tmp_path), POSITIONS)))]
+    assert landed == [f'{{{",".join(others)},{stamps}}}'] * 2 + [f"{{{stamps}}}"]
+
+
+def test_a_string_that_holds_json_is_never_taken_for_a_list_a_map_or_an_entry(spark, tmp_path):
+    sound = entry("1", ("5", "6"), name='["a": name]')
+    (approach,) = sound["close_approach_data"]
+    listed = [
+        json.dumps(sound),
+        sound | {"close_approach_data": json.dumps([approach])},
+        sound | {"close_approach_data": [json.dumps(approach), approach]},
+    ]
+    maps = [json.dumps({"d": [sound]}), {"d": json.dumps([sound, sound])}, {"d": listed}]
+    bodies = ((200, json.dumps({"near_earth_objects": days})) for days in maps)
+    received = responses(spark, *bodies).replace("position", "approach", "feed")
+
+    extract.land_responses(received, str(tmp_path), APPROACHES)
+    counts = extract.landed_feeds(spark, str(tmp_path)).select("response_id", "entries")
+    assert sorted(tuples(counts)) == [(0, 0), (1, 0), (2, 3)]
+    found = listed_approaches(received).select("entry_no", "approach_no", "name", "distance_km")
+    assert tuples(found) == [(2, 0, sound["name"], None), (2, 1, sound["name"], 5.0)]
+
+
 def test_unusable_responses_are_quarantined_once_with_their_bodies(spark, tmp_path):
     unusable = {
         "no_response": (None, None),
@@ -97,6 +138,51 @@ def test_backfill_paces_its_requests_and_retries_twice(spark, tmp_path, monkeypa
     assert read_documents(spark, str(data), APPROACHES).count() == 3
 
 
+def echoing_feed(sleep=lambda _: None) -> services.Service:
+    """A feed that lists each day that it is asked for, without objects."""
+
+    def get(url, timeout_s):
+        first = date.fromisoformat(parse_qs(urlsplit(url).query)["start_date"][0]).toordinal()
+        days = {str(date.fromordinal(day)): [] for day in range(first, first + 8)}
+        return 200, json.dumps({"near_earth_objects": days})
+
+    return replace(services.feed_service("https://feed.invalid"), get=get, sleep=sleep)
+
+
+def test_a_stopped_backfill_keeps_what_it_fetched(spark, tmp_path):
+    def stop(_):
+        raise TimeoutError
+
+    def backfill(service):
+        feeds = read_documents(spark, str(tmp_path), APPROACHES)
+        return tuples(extract.backfill_feeds(feeds, service, str(tmp_path), windows_per_step=1))
+
+    land_files(tmp_path, "neo_raw", [{"near_earth_objects": {"2026-06-01": [], "2026-06-18": []}}])
+    with pytest.raises(TimeoutError):
+        backfill(echoing_feed(sleep=stop))
+    assert backfill(echoing_feed()) == [(date(2026, 6, 10), date(2026, 6, 17), 1, "landed")]
+
+
+def test_the_backfill_query_fetches_once_a_url_is_set(spark, tmp_path, monkeypatch):
+    days = {"2026-06-01": [], "2026-06-03": []}
+    write_snapshot(tmp_path, {"approach_feeds": [{"file_name": "a", "near_earth_objects": days}]})
+    monkeypatch.setattr(ingestion, "feed_service", lambda url: echoing_feed())
+    session = spark.newSession()
+    session.conf.set(ingestion.FEED_URL_SETTING, "https://feed.invalid")
+    assert tuples(ingestion.fetch_feed_windows(session, str(tmp_path))) == [
+        (date(2026, 6, 2), date(2026, 6, 9), 1, "landed")
+    ]
+
+
+def test_a_past_run_date_asks_for_its_own_window(spark, tmp_path, monkeypatch):
+    feed, station = echoing_feed(), replace(services.position_service(), get=lambda *_: (200, "{}"))
+    monkeypatch.setattr(services, "feed_service", lambda: feed)
+    monkeypatch.setattr(services, "position_service", lambda: station)
+    assert main(["extract", "--data", str(tmp_path), "--run-date", "2024-02-25"]) == 0
+    (landed,) = read_documents(spark, str(tmp_path), APPROACHES).collect()
+    assert sorted(landed.near_earth_objects)[::7] == ["2024-02-25", "2024-03-03"]
+
+
 def test_a_poll_records_every_attempt_and_names_the_silent_feed(spark, tmp_path):
     (tmp_path / "now.json").write_text(json.dumps(position(JUNE_FIRST)))
     answering = replace(

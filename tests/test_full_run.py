@@ -1,19 +1,21 @@
 """Hand-made documents from landed files to the report, with results worked out by hand."""
 
 import json
+import os
 from pathlib import Path
 
 import pytest
 
 from skyledger.cli import main
-from skyledger.datasets import APPROACHES, POSITIONS
-from skyledger.jobs import warehouse
+from skyledger.datasets import APPROACHES, POSITIONS, RESPONSE_SCHEMA
+from skyledger.jobs import full_run, warehouse
 from skyledger.jobs.full_run import process_documents, process_responses
 from skyledger.jobs.load import LoadCounts, rejects_path
 from skyledger.sources.database import SETTING_PREFIX, embedded_database
 from skyledger.sources.tables import curated_table
+from tests.awkward import instant
 from tests.comparing import tuples
-from tests.rows import JUNE_FIRST, entry, land_files, position
+from tests.rows import JUNE_FIRST, entry, frame, land_files, position
 
 ALPHA = {"name": "Alpha", "hazardous": True, "diameter": (0.1, 0.3), "magnitude": 19.125}
 BETA = {"name": "Beta", "hazardous": False, "diameter": (0, 0.2), "magnitude": 25}
@@ -105,12 +107,35 @@ def written_report(report_dir):
     }
 
 
-def test_documents_become_the_report_and_a_second_run_changes_nothing(spark, places):
-    _, tables_dir, report_dir = places
+def test_documents_become_the_report_and_later_runs_open_only_new_files(spark, places):
+    data_dir, _, report_dir = places
     counts = process_documents(spark, *places)
     assert counts == {POSITIONS: LoadCounts(10, 2, 1, 1, 6), APPROACHES: LoadCounts(9, 2, 0, 1, 6)}
     assert written_report(report_dir) == REPORT
 
+    # Made-up damage that keeps size and date: opening any of these files again would fail the run.
+    for file in Path(data_dir).iterdir():
+        known = file.stat()
+        file.write_text("?" * known.st_size)
+        os.utime(file, ns=(known.st_atime_ns, known.st_mtime_ns))
+    assert set(process_documents(spark, *places).values()) == {LoadCounts(0, 0, 0, 0, 0)}
+    assert written_report(report_dir) == REPORT
+
+    land_files(Path(data_dir), "iss_raw", [position(JUNE_FIRST), position(1)], first=10)
+    assert process_documents(spark, *places[:2], None)[POSITIONS] == LoadCounts(2, 0, 0, 1, 1)
+
+
+def test_a_run_that_stops_before_noting_its_files_is_repeated_harmlessly(spark, places, monkeypatch):
+    _, tables_dir, report_dir = places
+    load_documents = full_run.load_documents
+
+    def load_and_die(*arguments):
+        load_documents(*arguments)
+        raise TimeoutError
+
+    with monkeypatch.context() as patch, pytest.raises(TimeoutError):
+        patch.setattr(full_run, "load_documents", load_and_die)
+        process_documents(spark, *places)
     counts = process_documents(spark, *places)
     assert counts == {POSITIONS: LoadCounts(10, 2, 1, 7, 0), APPROACHES: LoadCounts(9, 2, 0, 7, 0)}
     assert written_report(report_dir) == REPORT
@@ -128,6 +153,12 @@ def test_the_sql_script_gives_the_same_five_results(spark, places):
     expected = [[line.replace("NÃO", "NAO") for line in lines] for lines in REPORT.values()]
     assert [list(map(as_line, tuples(result))) for result in results] == expected
 
+    assert main(["report", "--tables", tables_dir, "--output", output_dir, "--warehouse-names"]) == 0
+    assert written_report(output_dir) == REPORT
+    for name, result in zip(REPORT, results):
+        first_line = spark.read.text(f"{output_dir}/{name}").first().value
+        assert list(json.loads(first_line)) == [column.lower() for column in result.columns]
+
 
 def test_the_separate_commands_give_the_same_report(spark, places):
     data_dir, tables_dir, report_dir = places
@@ -152,6 +183,26 @@ def test_a_database_gives_the_same_report(spark, places, monkeypatch):
     assert written_report(report_dir) == REPORT
 
 
+def test_one_run_goes_from_responses_through_the_database_to_the_report(spark, tmp_path, monkeypatch):
+    bodies = [("position", document) for document in POSITION_DOCUMENTS]
+    bodies += [("approach", {"near_earth_objects": days}) for days in FEED_DAYS]
+    usual = {"run_at": instant(JUNE_FIRST), "fetched_at": instant(JUNE_FIRST), "http_status": 200}
+    rows = [
+        {"response_id": number, "feed": feed, "body": json.dumps(body), **usual}
+        for number, (feed, body) in enumerate(bodies)
+    ]
+    frame(spark, rows, RESPONSE_SCHEMA).write.parquet(f"{tmp_path}/responses")
+    places = ["--data", f"{tmp_path}/data", "--output", f"{tmp_path}/report"]
+    with embedded_database(spark) as database:
+        monkeypatch.setenv("SKYLEDGER_JDBC_URL", database.url)
+        assert main(["run", *places, "--responses", f"{tmp_path}/responses"]) == 0
+        assert written_report(tmp_path / "report") == REPORT
+
+        database.connect().createStatement().executeUpdate("DELETE FROM ISS_POSITIONS")
+        assert main(["process", *places]) == 0
+        assert written_report(tmp_path / "report") == REPORT
+
+
 def test_a_missing_kind_of_document_stops_the_run_before_any_write(spark, tmp_path):
     land_files(tmp_path / "data", "iss_raw", POSITION_DOCUMENTS)
     with pytest.raises(FileNotFoundError, match="neo_raw"):
