@@ -103,7 +103,8 @@ def _search_tables(measured: DataFrame) -> tuple[Lookup, Lookup]:
     )
     before = Window.orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     minima = F.collect_list(F.struct(F.col("block").alias("date"), "nearest")).over(before)
-    blocks = materialize(blocks.select("block", "days", _unbeaten_since(minima).alias("earlier_blocks")))
+    earlier_blocks = _unbeaten_since(minima).alias("earlier_blocks")
+    blocks = materialize(blocks.select("block", "days", earlier_blocks))
     in_block = F.filter("days", lambda day: day["date"] < F.col("reference_date"))
     by_day = blocks.withColumn("reference_date", F.explode("days.date")).select(
         "reference_date", _unbeaten_since(in_block).alias("earlier_days"), "earlier_blocks"

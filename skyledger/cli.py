@@ -67,7 +67,7 @@ def _run(
     quarantine: str | None = None,
     run_date: str | None = None,
 ) -> bool:
-    """The hourly run: ask both services, land, clean and, given tables or a database, load and report."""
+    """The hourly run: ask, land, clean and, given tables or a database, load and report."""
     received = _receive(spark, responses, quarantine, run_date)
     database = Database.from_settings(spark)
     target = tables or (database and DatabaseTarget(database, data))
@@ -142,7 +142,8 @@ def _sql(spark: SparkSession, output: str, tables: str | None = None) -> None:
 
 def _process(spark: SparkSession, data: str, output: str, tables: str | None = None) -> bool:
     """Load newly landed documents into the tables or the database, and refresh the report."""
-    full_run.process_documents(spark, data, tables or DatabaseTarget(_database(spark), data), output)
+    target = tables or DatabaseTarget(_database(spark), data)
+    full_run.process_documents(spark, data, target, output)
     return _is_delivered(report.read_status(spark, output))
 
 

@@ -187,7 +187,9 @@ def _members_except(text: Column, names: Column) -> Column:
     def kept_members(inside: Column) -> Column:
         def between(cuts: Column) -> Column:
             ends = F.slice(cuts, 2, F.size(cuts))
-            return F.transform(ends, lambda end, i: F.substr(inside, cuts[i] + 1, end - cuts[i] - 1))
+            return F.transform(
+                ends, lambda end, i: F.substr(inside, cuts[i] + 1, end - cuts[i] - 1)
+            )
 
         def is_wanted(member: Column) -> Column:
             keys = F.json_object_keys(F.concat(F.lit("{"), member, F.lit("}")))

@@ -51,7 +51,7 @@ def pareto_frontier(
 def _prune_by_cells(
     points: DataFrame, columns: Sequence[str], count: int, points_per_task: int
 ) -> DataFrame:
-    """The stripes multiply with the points so that each fits a task, up to a cell for each point."""
+    """The stripes multiply with the points so that each fits a task, up to a cell per point."""
     spark = points.sparkSession
     first, second, third = columns
     side = max(RANGES_PER_TASK * task_count(spark), math.ceil(count / points_per_task))
@@ -64,7 +64,8 @@ def _prune_by_cells(
     cells = striped.groupBy(*_STRIPES).agg(F.min(third).alias("_least"))
     bars = grid.toDF(*_STRIPES).join(cells, _STRIPES, "left").withColumn("_bar", F.col("_least"))
     for along, across in (_STRIPES, _STRIPES[::-1]):
-        earlier = Window.partitionBy(across).orderBy(along).rowsBetween(Window.unboundedPreceding, -1)
+        in_line = Window.partitionBy(across).orderBy(along)
+        earlier = in_line.rowsBetween(Window.unboundedPreceding, -1)
         bars = bars.withColumn("_bar", F.min("_bar").over(earlier))
     return (
         Lookup(bars.where("_least IS NOT NULL").drop("_least"), _STRIPES)

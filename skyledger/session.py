@@ -42,7 +42,8 @@ def on_all_cores(scan: DataFrame) -> DataFrame:
 
 def in_ordered_ranges(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     """The rows sorted, in a range for each task, so that the files written from them ascend."""
-    return rows.repartitionByRange(task_count(rows.sparkSession), *order).sortWithinPartitions(*order)
+    ranges = rows.repartitionByRange(task_count(rows.sparkSession), *order)
+    return ranges.sortWithinPartitions(*order)
 
 
 def small_table(spark: SparkSession, rows: Iterable[tuple], schema: str) -> DataFrame:

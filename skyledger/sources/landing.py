@@ -154,7 +154,8 @@ def _single_files(
     if not (listed := storage.count_input_files(files)):
         return []
     # Spark skips empty files. Measuring the others doesn't open them.
-    not_empty, total_bytes, largest = files.agg(F.count("*"), F.sum("length"), F.max("length")).first()
+    sizes = files.agg(F.count("*"), F.sum("length"), F.max("length"))
+    not_empty, total_bytes, largest = sizes.first()
     if not_empty < listed:
         raise ValueError(f"Malformed JSON in {data_dir}: a {dataset.raw_name} file is empty")
     if largest <= WHOLE_FILE_BYTES:
@@ -172,13 +173,12 @@ def _single_files(
 
 def _largest_file_not_of_lines(lines: DataFrame) -> int | None:
     """A file has a document per line unless its first line is none; it must then be read whole."""
-    is_document = F.when(F.col("value").rlike(r"\A\s*\{"), F.col("value")).otherwise("")
-    place = F.when(F.col("value").rlike(r"\S"), F.monotonically_increasing_id())
+    place = F.monotonically_increasing_id().alias("place")
     return (
-        lines.where("_metadata.file_block_start = 0")
-        .select("_metadata.file_path", "_metadata.file_size", is_document.alias("line"), place.alias("place"))
+        lines.where((F.col("_metadata.file_block_start") == 0) & F.col("value").rlike(r"\S"))
+        .select("_metadata.file_path", "_metadata.file_size", "value", place)
         .groupBy("file_path", "file_size")
-        .agg(F.min_by("line", "place").alias("first"))
+        .agg(F.min_by("value", "place").alias("first"))
         .where(~json_text.is_json_object(F.col("first")))
         .agg(F.max("file_size"))
         .first()[0]

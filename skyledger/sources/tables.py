@@ -52,7 +52,7 @@ class MonthlyTable:
     def settled(self) -> "MonthlyTable":
         """Prepare for reading: refuse a table that is in the middle of a rewrite."""
         if storage.read_note(self.spark, self._pending_note):
-            raise UnfinishedRewrite(f"{self.path} is half rewritten; its next load will finish that")
+            raise UnfinishedRewrite(f"{self.path} is half rewritten; the next load finishes that")
         return self
 
     def read(self, months: Collection[str] | None = None) -> DataFrame:

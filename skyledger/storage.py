@@ -16,7 +16,9 @@ _ANY_FILE_AGE = "36500d"
 FILES_PER_BATCH = 1000
 
 
-def file_stream(spark: SparkSession, files_per_batch: int | None = FILES_PER_BATCH) -> DataStreamReader:
+def file_stream(
+    spark: SparkSession, files_per_batch: int | None = FILES_PER_BATCH
+) -> DataStreamReader:
     """A stream reader that takes every new file, even one that was moved in with an old date."""
     reader = spark.readStream.option("maxFileAge", _ANY_FILE_AGE)
     return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader

@@ -65,13 +65,18 @@ def new_york_jvm(spark):
 
 
 def test_timestamps_are_utc_wall_time_through_both_changeovers(database, new_york_jvm):
-    repeated_hour = {1762061400: datetime(2025, 11, 2, 5, 30), 1762065000: datetime(2025, 11, 2, 6, 30)}
-    skipped_hour = {1741487400: datetime(2025, 3, 9, 2, 30), 1741505400: datetime(2025, 3, 9, 7, 30)}
-    expected = repeated_hour | skipped_hour
+    # Both passes of the local hour that repeats, then a UTC time that local clocks skip.
+    expected = {
+        1762061400: datetime(2025, 11, 2, 5, 30),
+        1762065000: datetime(2025, 11, 2, 6, 30),
+        1741487400: datetime(2025, 3, 9, 2, 30),
+        1741505400: datetime(2025, 3, 9, 7, 30),
+    }
     rows = ({"timestamp_unix": second, "timestamp_utc": instant(second)} for second in expected)
     staged = {POSITIONS: staged_positions(database.spark, *rows)}
     load_database(staged, database, new_workspace(database.spark))
-    assert dict(tuples(database.read(POSITIONS).select("timestamp_unix", "timestamp_utc"))) == expected
+    found = database.read(POSITIONS).select("timestamp_unix", "timestamp_utc")
+    assert dict(tuples(found)) == expected
 
 
 def test_one_unfit_row_keeps_a_strict_load_from_both_tables(database):

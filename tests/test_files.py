@@ -39,7 +39,8 @@ def test_documents_may_be_indented_or_one_per_line(spark, tmp_path):
 def test_a_large_file_of_lines_is_read_in_parallel_under_the_same_names(spark, tmp_path):
     lines = [position(n % 5000, n) | {"message": "x" * 50} for n in range(12_000)]
     (tmp_path / "iss_raw_1.json").write_text("\n" + "\r\n\n".join(map(json.dumps, lines)))
-    land_files(tmp_path, "iss_raw", [position(9000, -1) | {"message": "x" * 2**20}, position(9001, -2)])
+    large_and_indented = position(9000, -1) | {"message": "x" * 2**20}
+    land_files(tmp_path, "iss_raw", [large_and_indented, position(9001, -2)])
     session = spark.newSession()
     session.conf.set("spark.sql.files.maxPartitionBytes", "200k")
     documents = read_documents(session, str(tmp_path), POSITIONS)

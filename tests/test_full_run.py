@@ -125,7 +125,7 @@ def test_documents_become_the_report_and_later_runs_open_only_new_files(spark, p
     assert process_documents(spark, *places[:2], None)[POSITIONS] == LoadCounts(2, 0, 0, 1, 1)
 
 
-def test_a_run_that_stops_before_noting_its_files_is_repeated_harmlessly(spark, places, monkeypatch):
+def test_a_run_stopped_before_noting_its_files_is_repeated(spark, places, monkeypatch):
     _, tables_dir, report_dir = places
     load_documents = full_run.load_documents
 
@@ -153,7 +153,8 @@ def test_the_sql_script_gives_the_same_five_results(spark, places):
     expected = [[line.replace("NÃO", "NAO") for line in lines] for lines in REPORT.values()]
     assert [list(map(as_line, tuples(result))) for result in results] == expected
 
-    assert main(["report", "--tables", tables_dir, "--output", output_dir, "--warehouse-names"]) == 0
+    options = ["--tables", tables_dir, "--output", output_dir, "--warehouse-names"]
+    assert main(["report", *options]) == 0
     assert written_report(output_dir) == REPORT
     for name, result in zip(REPORT, results):
         first_line = spark.read.text(f"{output_dir}/{name}").first().value
@@ -183,7 +184,7 @@ def test_a_database_gives_the_same_report(spark, places, monkeypatch):
     assert written_report(report_dir) == REPORT
 
 
-def test_one_run_goes_from_responses_through_the_database_to_the_report(spark, tmp_path, monkeypatch):
+def test_one_run_goes_from_responses_to_database_to_report(spark, tmp_path, monkeypatch):
     bodies = [("position", document) for document in POSITION_DOCUMENTS]
     bodies += [("approach", {"near_earth_objects": days}) for days in FEED_DAYS]
     usual = {"run_at": instant(JUNE_FIRST), "fetched_at": instant(JUNE_FIRST), "http_status": 200}

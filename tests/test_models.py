@@ -258,7 +258,8 @@ def test_spikes_at_regular_intervals_mislead_no_fit_wherever_they_start(spark):
     spiked = positions.withColumn("latitude", F.when(is_spike, 0.0).otherwise(positions.latitude))
     fits = as_pandas(orbit.fit_orbits(spiked))
     assert len(fits) == 14 and fits.median_error_deg.max() < 0.005
-    assert np.allclose(fits[["period_s", "inclination_deg", "node_s"]], (5570, 51.6, 1000), atol=0.05)
+    parameters = fits[["period_s", "inclination_deg", "node_s"]]
+    assert np.allclose(parameters, (5570, 51.6, 1000), atol=0.05)
 
 
 def test_orbits_are_found_from_bunched_readings_and_at_the_edges_of_the_period_range(spark):

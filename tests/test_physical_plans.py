@@ -88,7 +88,8 @@ def test_reading_some_months_lists_no_others(sample):
 
     first, last = date(2026, 5, 25), date(2026, 6, 1)
     window = table.read_days(first, last)
-    assert {name.split("/")[-2] for name in window.inputFiles()} == {"month=2026-05", "month=2026-06"}
+    folders = {name.split("/")[-2] for name in window.inputFiles()}
+    assert folders == {"month=2026-05", "month=2026-06"}
     assert window.count() == table.read().where(table.date.between(first, last)).count() > 0
 
 

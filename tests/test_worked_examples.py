@@ -65,7 +65,9 @@ def forecast(batch_id, line_no, distance_km, **others):
 
 
 def test_an_approach_is_withdrawn_only_by_later_feeds_that_list_others_for_its_day(run):
-    feeds = named(feed(d1="abbc", d2="a"), feed(d1="ab", d2=""), feed(d1="ac"), feed(d1="ac", d3="z"))
+    feeds = named(
+        feed(d1="abbc", d2="a"), feed(d1="ab", d2=""), feed(d1="ac"), feed(d1="ac", d3="z")
+    )
     assert run(quality.withdrawn_approaches, approach_feeds=feeds) == rows(
         ("b", june(1), 2, "f1", "f2", 2)
     )
@@ -113,9 +115,11 @@ def test_a_run_counts_on_its_own_day_by_its_first_success(run):
 
 
 def test_declared_counts_are_compared_with_all_elements_under_all_keys(run):
-    days = {"2026-06-01": [None, entry("a")], "2026-02-30": [entry("a")], "x": None, "2026-06-02": []}
-    feeds = [{"element_count": count, "near_earth_objects": days} for count in ("003", "4", "2", " 3")]
-    assert run(quality.feed_count_check, approach_feeds=named(*feeds, {"element_count": "0"})) == rows(
+    days = {"2026-06-01": [None, entry("a")], "2026-06-02": []}
+    days |= {"2026-02-30": [entry("a")], "x": None}
+    feeds = [{"element_count": n, "near_earth_objects": days} for n in ("003", "4", "2", " 3")]
+    feeds = named(*feeds, {"element_count": "0"})
+    assert run(quality.feed_count_check, approach_feeds=feeds) == rows(
         ("f1", 3, 3, 4, 2, 2, "ok"),
         ("f2", 4, 3, 4, 2, 2, "short"),
         ("f3", 2, 3, 4, 2, 2, "over"),
@@ -125,7 +129,9 @@ def test_declared_counts_are_compared_with_all_elements_under_all_keys(run):
 
 
 def test_the_profile_tells_missing_from_unparseable(run):
-    documents = named(position("2E3", " .5 ", ""), position("NaN", "-1", "3.5d"), {"timestamp": "0"})
+    documents = named(
+        position("2E3", " .5 ", ""), position("NaN", "-1", "3.5d"), {"timestamp": "0"}
+    )
     listed = [None, entry("a", ("7", "x"), ("1", "1"), magnitude="12,75", diameter=("0", None))]
     feeds = named({"near_earth_objects": {"any": listed}})
     assert run(quality.raw_field_profile, position_docs=documents, approach_feeds=feeds) == rows(
@@ -153,7 +159,8 @@ def test_readings_conflict_as_numbers_and_not_as_text(run):
 
 
 def test_a_key_is_new_once_and_sole_only_if_no_later_feed_repeats_it(run):
-    feeds = named(feed(d1="aab"), feed(d1="ac", d2="a"), {"near_earth_objects": {"x": [entry("a")]}})
+    undated = {"near_earth_objects": {"x": [entry("a")]}}
+    feeds = named(feed(d1="aab"), feed(d1="ac", d2="a"), undated)
     assert run(quality.feed_overlap, approach_feeds=feeds) == rows(
         ("f1", 2, 2, 0, 1), ("f2", 3, 2, 1, 2), ("f3", 0, 0, 0, 0)
     )
@@ -162,7 +169,8 @@ def test_a_key_is_new_once_and_sole_only_if_no_later_feed_repeats_it(run):
 def test_a_lag_of_exactly_an_hour_is_not_late(run):
     clocks = ["T01:00:00.9", "T01:00:02", "T00:00:00", "T00:00:13", " 00:00:00"]
     stored = [reading(JUNE_FIRST + n, ingestion_ts=f"2026-06-01{t}") for n, t in enumerate(clocks)]
-    assert run(quality.ingestion_lag, stored_positions=[*stored, reading(JUNE_FIRST + DAY)]) == rows(
+    stored.append(reading(JUNE_FIRST + DAY))
+    assert run(quality.ingestion_lag, stored_positions=stored) == rows(
         (june(1), 5, 1, 1, 10, 3601, 3601), (june(2), 1, 1, 0, None, None, None)
     )
 
@@ -257,8 +265,8 @@ def test_a_tie_is_not_the_nearest_yet_and_a_null_breaks_the_change(run):
 
 
 def test_returning_to_an_earlier_forecast_is_a_revision(run):
-    staged = [forecast(1, 9, 5.0), forecast(2, 1, 5.0), forecast(2, 2, math.nan), forecast(2, 3, 8.0)]
-    staged += [forecast(3, 1, 5.0), forecast(4, 1, 5.0, velocity_kms=2.0)]
+    staged = [forecast(1, 9, 5.0), forecast(2, 1, 5.0), forecast(2, 2, math.nan)]
+    staged += [forecast(2, 3, 8.0), forecast(3, 1, 5.0), forecast(4, 1, 5.0, velocity_kms=2.0)]
     assert run(approaches.forecast_revisions, staged_approaches=staged) == rows(
         ("a", june(9), 5, 3, 5, 5, 1, 2, 3)
     )
