@@ -21,7 +21,9 @@ _CELLS_PER_PORTION = 2**20
 class BlockMaxIndex:
     """An inverted index in which an entry scores the sum of its impacts for a query's terms."""
 
-    def __init__(self, terms: np.ndarray, entries: np.ndarray, impacts: np.ndarray, threshold: float):
+    def __init__(
+        self, terms: np.ndarray, entries: np.ndarray, impacts: np.ndarray, threshold: float
+    ):
         """Each posting is a term's hash, an entry's number from 0, and the term's impact there."""
         self.threshold = threshold - _ROUNDING
         self.vocabulary, terms = np.unique(terms, return_inverse=True)
@@ -59,8 +61,8 @@ class BlockMaxIndex:
             query, entry_range = self._live_ranges(own_terms, sizes[queries])
             query += queries.start
             search = owners_of(sizes[query])
-            wanted = terms[ranges(bounds[query], sizes[query])] * self.n_ranges + entry_range[search]
-            present, blocks = find(self.blocks, wanted)
+            wanted = terms[ranges(bounds[query], sizes[query])]
+            present, blocks = find(self.blocks, wanted * self.n_ranges + entry_range[search])
             hits += [(query[hit], *rest) for hit, *rest in self._wand(search[present], blocks)]
         return tuple(map(np.concatenate, zip(*hits)))
 

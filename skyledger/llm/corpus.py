@@ -184,7 +184,9 @@ def _add_up(parcels: pa.Table) -> pa.Table:
     return pa.table(replies).filter(sizes > 0)
 
 
-def _count_of(repeated: np.ndarray, counts: np.ndarray, buckets: int, keys: np.ndarray) -> np.ndarray:
+def _count_of(
+    repeated: np.ndarray, counts: np.ndarray, buckets: int, keys: np.ndarray
+) -> np.ndarray:
     present, places = find(repeated, _slots(keys, buckets))
     result = np.ones(len(keys), np.int64)
     result[present] = counts[places]

@@ -46,7 +46,7 @@ class LeakRule:
 
 
 def split_last_sentence(items: DataFrame) -> DataFrame:
-    """For items that are one ``text``: its last sentence is the answer, unless it is the only one."""
+    """For items that are one ``text``: the last of several sentences is the answer."""
     parts = r"(?s)^(.*(?:[.?!]\s|\n))(?=\s*\S)(.*)$"
     question, answer = (F.regexp_extract("text", parts, group) for group in (1, 2))
     whole = F.coalesce(F.nullif(question, F.lit("")), "text")
@@ -147,7 +147,9 @@ class _ItemIndex:
 
 def _indexes(items: DataFrame, rule: LeakRule, words_per_index: int) -> Iterator[_ItemIndex]:
     parts = items.select(
-        F.col("item_id").cast("long"), *(_word_hashes(part).alias(part) for part in ("question", "answer"))
+        F.col("item_id").cast("long"),
+        _word_hashes("question").alias("question"),
+        _word_hashes("answer").alias("answer"),
     )
     items = materialize(
         parts.select(
@@ -171,11 +173,14 @@ def _indexes(items: DataFrame, rule: LeakRule, words_per_index: int) -> Iterator
             yield _ItemIndex(own_items, postings.where(is_own).toArrow(), rule)
 
 
-def _bm25_postings(items: DataFrame, n_pieces: Column, total_words: int, total_pieces: int) -> DataFrame:
+def _bm25_postings(
+    items: DataFrame, n_pieces: Column, total_words: int, total_pieces: int
+) -> DataFrame:
     """``(item, piece, term, impact)``: a term's share of its piece's BM25 weights."""
     in_piece = Window.partitionBy("item", "piece")
     frequencies = (
-        items.select("item", n_pieces.alias("pieces"), F.size("words").alias("size"), F.posexplode("words"))
+        items.withColumns({"pieces": n_pieces, "size": F.size("words")})
+        .select("item", "pieces", "size", F.posexplode("words"))
         .groupBy("item", F.expr("pos * pieces DIV size AS piece"), F.col("col").alias("term"))
         .agg(F.count("*").alias("frequency"))
     )
@@ -187,7 +192,8 @@ def _bm25_postings(items: DataFrame, n_pieces: Column, total_words: int, total_p
         Lookup(holders, ["term"])
         .join(frequencies)
         .withColumn("weight", rarity * F.col("frequency") * (_K1 + 1) / saturation)
-        .select("item", "piece", "term", (F.col("weight") / F.sum("weight").over(in_piece)).alias("impact"))
+        .withColumn("impact", F.col("weight") / F.sum("weight").over(in_piece))
+        .select("item", "piece", "term", "impact")
     )
 
 

@@ -27,7 +27,8 @@ def labelled_sample(
     tables are partitioned. A text that no longer fits is passed over. Copies count once, with the
     label that most of them have. Null ids and labels other than 0 and 1 are ignored.
     """
-    texts = documents.select("doc_id", utf8("text").alias("text")).withColumn("lot", F.xxhash64("text"))
+    texts = documents.select("doc_id", utf8("text").alias("text"))
+    texts = texts.withColumn("lot", F.xxhash64("text"))
     votes = (
         labels.select("doc_id", F.col("label").cast("int"))
         .where(F.col("label").isin(0, 1))

@@ -46,23 +46,28 @@ def find_common_blocks(
     Null, empty and blank texts have no blocks. Rows with the same id and text are one document and
     get the same result. Different texts under one id are ordered by digest; a null id comes last.
     """
-    texts = written(
-        documents.select(text_digest().alias("digest"), order_id().alias("id"), _lines().alias("lines"))
-        .groupBy("digest")
-        .agg(F.min("id").alias("first_id"), F.max("id").alias("last_id"), F.first("lines").alias("lines"))
-    )
-    aligned = _pairs(texts, min_block_bytes, rare_holders).select(
-        "digest", "first_id", "source_id", F.inline(_aligned_blocks(min_block_bytes))
+    texts = written(_distinct_texts(documents))
+    block = F.struct("start", "end", "source_id")
+    aligned = (
+        _pairs(texts, min_block_bytes, rare_holders)
+        .select("digest", "first_id", "source_id", F.inline(_aligned_blocks(min_block_bytes)))
+        .withColumn("of_first", block)
     )
+    # An exact copy needs no diff: it aligns with its first document from top to bottom.
     text_bytes = F.aggregate("lines.bytes", F.lit(0), lambda total, size: total + size)
-    copied = texts.where((F.col("last_id") > F.col("first_id")) & (text_bytes >= max(min_block_bytes, 1)))
-    whole = copied.selectExpr("digest", "first_id", "first_id AS source_id", "0 AS start", "size(lines) AS end")
-    block = F.struct("start", "end", "source_id")
+    copied = (
+        texts.where(F.col("last_id") > F.col("first_id"))
+        .where(text_bytes >= max(min_block_bytes, 1))
+        .withColumns({"source_id": F.col("first_id"), "start": F.lit(0), "end": F.size("lines")})
+        .withColumn("of_copies", block)
+    )
     findings = (
-        aligned.withColumn("of_first", block)
-        .unionByName(whole.withColumn("of_copies", block), allowMissingColumns=True)
+        aligned.unionByName(copied, allowMissingColumns=True)
         .groupBy("digest", "first_id")
-        .agg(*(F.sort_array(F.collect_list(name)).alias(name) for name in ("of_first", "of_copies")))
+        .agg(
+            F.sort_array(F.collect_list("of_first")).alias("of_first"),
+            F.collect_list("of_copies").alias("of_copies"),
+        )
     )
 
     def own_blocks(found: Column) -> dict[str, Column]:
@@ -89,12 +94,20 @@ def remove_common_blocks(
                 yield pa.array(kept, as_arrow)
 
     has_blocks = F.size("common_blocks") > 0
-    result = F.arrow_udf(delete, result_type)(utf8(F.when(has_blocks, F.col("text"))), "common_blocks")
+    affected = utf8(F.when(has_blocks, F.col("text")))
+    result = F.arrow_udf(delete, result_type)(affected, "common_blocks")
     text = F.when(has_blocks, result["text"].cast("string")).otherwise(F.col("text"))
     found = find_common_blocks(documents, min_block_bytes, rare_holders)
     return with_fields(found, result.withField("text", text))
 
 
+def _distinct_texts(documents: DataFrame) -> DataFrame:
+    rows = documents.select(text_digest(), order_id(), _lines()).toDF("digest", "id", "lines")
+    return rows.groupBy("digest").agg(
+        F.min("id").alias("first_id"), F.max("id").alias("last_id"), F.first("lines").alias("lines")
+    )
+
+
 def _lines() -> Column:
     """The non-blank lines of ``text``. ``occurrence`` tells repeats within a text apart."""
     as_arrow = arrow_type(_LINES)
@@ -117,7 +130,10 @@ def _pairs(texts: DataFrame, min_block_bytes: int, rare_holders: int) -> DataFra
     lines = texts.select("digest", "first_id", F.inline("lines"))
     index = (
         lines.groupBy(*key)
-        .agg(F.min(F.struct("first_id", "digest", "place")).alias("first"), F.count("*").alias("holders"))
+        .agg(
+            F.min(F.struct("first_id", "digest", "place")).alias("first"),
+            F.count("*").alias("holders"),
+        )
         .where("holders > 1")
         .selectExpr(
             *key,

@@ -11,7 +11,7 @@ def align(left: Sequence[Hashable], right: Sequence[Hashable]) -> list[Pair]:
     """Pairs of places with equal items, ascending in both sequences.
 
     Unique common items that keep their order are matched first, and then the gaps between them in
-    the same way. A gap without any matches its equal ends, or else its items in order of occurrence.
+    the same way. A gap without any matches its equal ends, or else its items as they occur.
     """
     aligned: list[Pair] = []
     gaps = [(range(len(left)), range(len(right)))]

@@ -40,7 +40,7 @@ FEATURES = (
     "finished_line_share",
 )
 
-_IN_CLASS = np.array([[byte in own for own in _BYTE_CLASSES.values()] for byte in range(256)], float)
+_IN_CLASS = np.float64([[byte in own for own in _BYTE_CLASSES.values()] for byte in range(256)])
 _SHORT_WORD_BYTES, _LONG_WORD_BYTES, _PHRASE_WORDS = 3, 20, 5
 _SENTENCE_ENDS = tuple(mark.encode() for mark in '.!?"。')
 

@@ -31,9 +31,9 @@ _MOMENTUM_DECAY, _VARIANCE_DECAY = 0.9, 0.99
 class Training:
     """How the model is fitted.
 
-    Telling words are a small part of a text, and the rest would drown them. So only the ``subwords``
-    that go most with one label, by ``min_z_score`` or more, get a vector; the others count as zero.
-    The more a subword goes with a label, the less ``penalty`` holds its vector down.
+    Telling words are a small part of a text, and the rest would drown them. So only the
+    ``subwords`` that go most with one label, by ``min_z_score`` or more, get a vector; the others
+    count as zero. The more a subword goes with a label, the less ``penalty`` holds its vector down.
     """
 
     subwords: int = 4_000
@@ -45,7 +45,7 @@ class Training:
 
 
 class SubwordModel(NamedTuple):
-    """``embeddings`` has a row for each hash bucket in ``subwords``, ``output`` a column per label."""
+    """An embedding for each hash bucket in ``subwords``, and an output column for each label."""
 
     subwords: np.ndarray
     embeddings: np.ndarray
@@ -66,17 +66,20 @@ def train_toxicity_model(
 ) -> SubwordModel:
     """Fit on whole documents with a row ``(doc_id, label)``, where 1 is toxic.
 
-    At most ``max_rows`` texts of ``max_bytes`` in all are collected. See :func:`labelled_sample` for
-    nulls and repeats. Without examples of both labels, every text gets the smoothed share of toxic
-    examples, which is 0.5 if there are none at all.
+    At most ``max_rows`` texts of ``max_bytes`` in all are collected. See :func:`labelled_sample`
+    for nulls and repeats. Without examples of both labels, every text gets the smoothed share of
+    toxic examples, which is 0.5 if there are none at all.
     """
     sample = labelled_sample(documents, labels, max_rows, max_bytes)
     examples = sample.rows.select(utf8("text").alias("text"), "label").toArrow().sort_by("text")
     targets = examples["label"].to_numpy()
-    return fit_subword_model(examples["text"].to_pylist(), targets, sample.weights[targets], training)
+    texts = examples["text"].to_pylist()
+    return fit_subword_model(texts, targets, sample.weights[targets], training)
 
 
-def score_toxicity(documents: DataFrame, model: SubwordModel, column: str = "toxicity") -> DataFrame:
+def score_toxicity(
+    documents: DataFrame, model: SubwordModel, column: str = "toxicity"
+) -> DataFrame:
     """Add the probability that each whole text is toxic. No shuffle.
 
     It depends on the text alone. Null and empty texts have the zero vector, so the bias decides.
@@ -137,7 +140,7 @@ class _Shares(NamedTuple):
     @classmethod
     def stacked(cls, parts: list["_Shares"]) -> "_Shares":
         firsts = bounds_of([part.shape[0] for part in parts])
-        moved = [(part.rows + first, part.columns, part.values) for part, first in zip(parts, firsts)]
+        moved = [(part.rows + at, part.columns, part.values) for part, at in zip(parts, firsts)]
         return cls((firsts[-1], parts[0].shape[1]), *map(np.concatenate, zip(*moved)))
 
     def transposed(self) -> "_Shares":
@@ -192,12 +195,13 @@ class _Bags:
 def _telling_subwords(
     texts: list[bytes], labels: np.ndarray, parts: list[slice], training: Training
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Subwords in ascending order, with the z-scores of a likelihood-ratio test against the label."""
+    """Subwords in ascending order, with the z-scores of a likelihood-ratio test on the label."""
     holders = np.zeros((2, 2**_BUCKET_BITS), np.int32)
     for part in parts:
         bags = _Bags(texts[part])
         use, subword = bags.uses(np.arange(len(bags.subwords)))
-        text, subword = np.divmod(distinct(bags.text[use] << _BUCKET_BITS | subword), 2**_BUCKET_BITS)
+        held = distinct(bags.text[use] << _BUCKET_BITS | subword)
+        text, subword = np.divmod(held, 2**_BUCKET_BITS)
         np.add.at(holders.ravel(), labels[part][text] << _BUCKET_BITS | subword, np.int32(1))
 
     def log_likelihood(having: np.ndarray, total: np.ndarray) -> np.ndarray:

@@ -35,14 +35,18 @@ from skyledger.storage import make_folder, names_in
 MIN_REVISIT_BYTES = 100
 INDEX_SUFFIX = ".idx"
 
-_INDEX = "archive string, offset long, length long, record_id string, record_type string, url string"
+_INDEX = """
+    archive string, offset long, length long, record_id string, record_type string, url string
+"""
 _REPORT = "source string, archive string, records long, error string"
 _RECORDS = """
     archive string, offset long, record_type string, url string, page_id long, refers_to long,
     payload binary, payload_bytes long, payload_digest string
 """
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
-_HTTP_HEAD = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+_HTTP_HEAD = (
+    b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+)
 _GZIP_MAGIC = b"\x1f\x8b"
 _GZIP_FRAMING = 16 + zlib.MAX_WBITS
 _STRETCH_BYTES = 2**20
@@ -99,8 +103,8 @@ def normalise_archives(
     up to the damage, which ``error`` describes; it does not stop the others.
     """
     make_folder(spark, target)
-    listing = spark.read.format("binaryFile").options(pathGlobFilter=pattern, recursiveFileLookup=True)
-    paths = listing.load(source).select("path").repartition(task_count(spark))
+    listing = spark.read.options(pathGlobFilter=pattern, recursiveFileLookup=True)
+    paths = listing.load(source, "binaryFile").select("path").repartition(task_count(spark))
     schema = pa.schema(arrow_type(_REPORT))
 
     def normalise_each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -148,7 +152,12 @@ def _write_stream(
 
 
 def _page_record(
-    date: str, page_id: int | None, url: str | None, payload: bytes, digest: str, original: int | None
+    date: str,
+    page_id: int | None,
+    url: str | None,
+    payload: bytes,
+    digest: str,
+    original: int | None,
 ) -> bytes:
     def record_id(page: int | None) -> str:
         return f"<{uuid.uuid5(uuid.NAMESPACE_URL, f'{page}/{digest}').urn}>"
@@ -197,7 +206,9 @@ def _normalise(source: str, target: str, level: int) -> dict:
     return report
 
 
-def _copy_as_member(header: records.Header, stream: BinaryIO, archive: BinaryIO, level: int) -> dict:
+def _copy_as_member(
+    header: records.Header, stream: BinaryIO, archive: BinaryIO, level: int
+) -> dict:
     """Append the record as a member and return its index entry.
 
     Output is held back up to a stretch, so an ordinary record that is cut off leaves no trace.

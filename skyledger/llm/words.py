@@ -24,7 +24,9 @@ class Words:
     the ``counts[t]`` words from ``bounds[t]`` on. The separators must include the space.
     """
 
-    def __init__(self, texts: Sequence[bytes], separators: bytes = WHITE_SPACE, lower: bool = False):
+    def __init__(
+        self, texts: Sequence[bytes], separators: bytes = WHITE_SPACE, lower: bool = False
+    ):
         data = b" ".join([b"", *texts, b" " * 8])
         self.data = data.lower() if lower else data
         in_word = np.frombuffer(data.translate(byte_flags(separators, False)), bool)
