@@ -3,6 +3,7 @@
 import base64
 import os
 from collections.abc import Iterator
+from functools import partial
 from pathlib import Path
 
 import numpy as np
@@ -13,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.llm.arrays import as_lists, bounds_of, owners_of
-from skyledger.llm.columns import map_texts
+from skyledger.llm.columns import map_texts, with_fields
 
 # The pre-tokenisation pattern of the GPT-2 family of vocabularies.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -46,12 +47,7 @@ def encode_texts(
     ordinary text. A null or empty text has no tokens, and bytes that are not UTF-8 are encoded as
     U+FFFD. Rows are encoded independently, so null and repeated ids do not matter.
     """
-    vocabulary = _Vocabulary(rank_file)
-
-    def encode(texts: list[bytes]) -> pa.Array:
-        ids = [vocabulary.encode(text.decode(errors="replace"), chunk_chars) for text in texts]
-        return as_lists(np.concatenate(ids), [len(own) for own in ids])
-
+    encode = partial(_Vocabulary(rank_file).encode, chunk_chars=chunk_chars)
     return documents.withColumn("token_ids", map_texts("text", encode, "array<int>"))
 
 
@@ -64,21 +60,23 @@ def decode_tokens(encoded: DataFrame, rank_file: str | Path | None = None) -> Da
     vocabulary = _Vocabulary(rank_file)
 
     def decode(lists: pa.Array) -> pa.Array:
-        sizes = lists.value_lengths().fill_null(0).to_numpy()
-        ids = lists.flatten().fill_null(-1).to_numpy()
-        readable = lists.is_valid().to_numpy(zero_copy_only=False)
-        readable[owners_of(sizes)[~np.isin(ids, vocabulary.ids)]] = False
-        bounds = bounds_of(sizes)
-        decode_bytes = vocabulary.encoding(SPLIT_PATTERN).decode_bytes
-        decoded = [
-            decode_bytes(ids[start:end].tolist()) if is_readable else None
-            for start, end, is_readable in zip(bounds, bounds[1:], readable)
-        ]
-        return pa.array(decoded, pa.binary())
+        return vocabulary.decode(lists)
 
     return encoded.withColumn("decoded", F.arrow_udf(decode, "binary")("token_ids"))
 
 
+def round_trip(documents: DataFrame, rank_file: str | Path | None = None) -> DataFrame:
+    """:func:`encode_texts` and then :func:`decode_tokens`, with one vocabulary per task."""
+    vocabulary = _Vocabulary(rank_file)
+
+    def there_and_back(texts: list[bytes]) -> pa.Array:
+        ids = vocabulary.encode(texts, CHUNK_CHARS)
+        return pa.StructArray.from_arrays([ids, vocabulary.decode(ids)], ["token_ids", "decoded"])
+
+    both = map_texts("text", there_and_back, "token_ids array<int>, decoded binary")
+    return with_fields(documents, both)
+
+
 def safe_chunks(text: str, chunk_chars: int) -> Iterator[str]:
     """Cut a text at the first safe boundary after every ``chunk_chars`` characters."""
     start = 0
@@ -108,9 +106,25 @@ class _Vocabulary:
             )
         return self._encodings[pattern]
 
-    def encode(self, text: str, chunk_chars: int) -> np.ndarray:
-        parts = [np.array(self._ids(chunk), np.int32) for chunk in safe_chunks(text, chunk_chars)]
-        return np.concatenate(parts) if parts else np.zeros(0, np.int32)
+    def encode(self, texts: list[bytes], chunk_chars: int) -> pa.Array:
+        parts, sizes = [np.zeros(0, np.int32)], np.zeros(len(texts), np.int64)
+        for number, text in enumerate(texts):
+            for chunk in safe_chunks(text.decode(errors="replace"), chunk_chars):
+                parts.append(np.array(self._ids(chunk), np.int32))
+                sizes[number] += len(parts[-1])
+        return as_lists(np.concatenate(parts), sizes)
+
+    def decode(self, lists: pa.Array) -> pa.Array:
+        sizes = lists.value_lengths().fill_null(0).to_numpy()
+        ids = lists.flatten().fill_null(-1).to_numpy()
+        readable = lists.is_valid().to_numpy(zero_copy_only=False)
+        readable[owners_of(sizes)[~np.isin(ids, self.ids)]] = False
+        bounds, decode_bytes = bounds_of(sizes), self.encoding(SPLIT_PATTERN).decode_bytes
+        decoded = [
+            decode_bytes(ids[start:end].tolist()) if is_readable else None
+            for start, end, is_readable in zip(bounds, bounds[1:], readable)
+        ]
+        return pa.array(decoded, pa.binary())
 
     def _ids(self, chunk: str) -> list[int]:
         if len(chunk) <= _LONGEST_MATCHED_CHUNK:

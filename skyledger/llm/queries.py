@@ -91,7 +91,7 @@ def license_scan(spark: SparkSession, folder: str) -> DataFrame:
 
 def bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's number of tokens, with digests of its ids and of the bytes they decode to."""
-    coded = bpe.decode_tokens(bpe.encode_texts(read_documents(spark, folder)))
+    coded = bpe.round_trip(read_documents(spark, folder))
     ids = F.concat_ws(" ", F.col("token_ids").cast("array<string>"))
     return coded.select(
         "doc_id",
