@@ -8,7 +8,7 @@ given, whatever their names, and an empty table gives an empty table.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyledger.llm.bpe import decode_tokens, encode_texts
+from skyledger.llm.bpe import round_trip
 from skyledger.llm.columns import utf8
 from skyledger.llm.decontamination import find_leaks
 from skyledger.llm.jaccard_join import JaccardJoin
@@ -65,7 +65,7 @@ def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     ``round_trips`` tells whether the ids decode to exactly the text's bytes.
     """
-    return decode_tokens(encode_texts(docs.select("doc_id", "text"))).select(
+    return round_trip(docs.select("doc_id", "text")).select(
         "doc_id",
         "token_ids",
         F.size("token_ids").cast("long").alias("n_tokens"),
@@ -91,5 +91,5 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def _boxed(docs: DataFrame) -> DataFrame:
-    """What the operators read, and the whole row where none of their columns can replace its own."""
+    """What the operators read, and the whole row where their columns cannot replace its own."""
     return docs.select("doc_id", "text", F.struct("*").alias("row"))
