@@ -5,6 +5,7 @@ a histogram per query; the bin that holds the k-th highest score becomes the ran
 Once that score is known, a last pass keeps the candidates that reach it.
 """
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -20,9 +21,9 @@ from skyledger.scratch import new_workspace, written
 SCALE = 1024
 BINS = 512
 QUERIES_PER_BLOCK = 4096
+MAX_SCORE = 2**61
 
 _RESULT = "query_id long, rank int, vec_id long, score long"
-_MAX_NORM = 2.0**30.5
 _EXACT_IN_DOUBLES = 2**53
 _TILE_VALUES = 2**20
 
@@ -37,18 +38,24 @@ class _Queries:
 
     def score(self, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Candidate ids and their scores, tile by tile. A query's own id scores below any range."""
-        number = np.float64 if self.reach.max() < _EXACT_IN_DOUBLES else np.int64
-        queries = self.vectors.astype(number)
-        step = max(1, _TILE_VALUES // max(queries.shape))
+        step = max(1, _TILE_VALUES // max(self.vectors.shape))
         for batch in batches:
             for start in range(0, len(batch), step):
                 tile = batch.slice(start, step)
                 ids = tile["vec_id"].to_numpy()
-                candidates = _matrix(tile["vector"], queries.shape[1]).astype(number)
-                scores = (queries @ candidates.T).astype(np.int64)
+                scores = self._inner_products(_matrix(tile["vector"], self.vectors.shape[1]))
                 scores[self.ids[:, None] == ids] = np.iinfo(np.int64).min
                 yield ids, scores
 
+    def _inner_products(self, candidates: np.ndarray) -> np.ndarray:
+        """Doubles multiply far faster than integers, and are exact for all but huge vectors."""
+        rounded = self.vectors.astype(float) @ candidates.T.astype(float)
+        if self.reach.max() < _EXACT_IN_DOUBLES:
+            return rounded.astype(np.int64)
+        limits = np.sign(rounded).astype(np.int64) * MAX_SCORE
+        exact = np.clip(self.vectors @ candidates.T, -MAX_SCORE, MAX_SCORE)
+        return np.where(np.abs(rounded) < 2 * MAX_SCORE, exact, limits)
+
 
 def top_k_search(
     queries: DataFrame,
@@ -58,16 +65,16 @@ def top_k_search(
     bins: int = BINS,
     queries_per_block: int = QUERIES_PER_BLOCK,
 ) -> DataFrame:
-    """``(query_id, rank, vec_id, score)``: the ``k`` best candidates of each query, or all if fewer.
+    """``(query_id, rank, vec_id, score)``: each query's ``k`` best candidates, or all if fewer.
 
     Both tables have ``vec_id`` and ``embedding``; other columns are ignored. A component ``x``
     counts as ``floor(scale * x)``, so scores are exact integers. Ties go to the smaller id, and a
     query never finds a row with its own id. Queries go to the tasks in blocks of bounded size, and
     candidates are never shuffled.
 
-    A row takes no part if its id or vector is null, a component is null or not finite, or the
-    scaled vector is so long (over 1.5e9) that scores could overflow. A shorter vector is padded
-    with zeros. Repeated rows are all searched for and can all be found.
+    A row takes no part if its id or vector is null, or a component is null or not finite. A shorter
+    vector is padded with zeros, and a score beyond :data:`MAX_SCORE` counts as that limit. Repeated
+    rows are all searched for and can all be found.
     """
     if k < 1 or bins < 2:
         raise ValueError("k must be at least 1 and bins at least 2")
@@ -83,14 +90,13 @@ def top_k_search(
 
 
 def _quantised(rows: DataFrame, scale: int) -> DataFrame:
-    scaled = F.transform("embedding", lambda x: x.cast("double") * scale)
-    in_range = F.forall(scaled, lambda x: F.abs(x) < _MAX_NORM)
+    is_finite = F.forall("embedding", lambda x: F.abs(x) < math.inf)
+    vector = F.transform("embedding", lambda x: F.floor(x.cast("double") * scale))
     norm = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda total, x: total + x.cast("double") * x))
     return (
-        rows.where(F.col("vec_id").isNotNull() & in_range)
-        .select(F.col("vec_id").cast("long"), F.transform(scaled, lambda x: F.floor(x)).alias("vector"))
+        rows.where(F.col("vec_id").isNotNull() & is_finite)
+        .select(F.col("vec_id").cast("long"), vector.alias("vector"))
         .withColumn("norm", norm)
-        .where(F.col("norm") < _MAX_NORM)
     )
 
 
@@ -107,7 +113,8 @@ def _query_blocks(queries: DataFrame, most: int, longest_candidate: float) -> It
     def fetch(names: list[str]) -> _Queries:
         block = reader.parquet(*(f"{location}/{name}" for name in names)).toArrow()
         # The Cauchy-Schwarz bound, with a margin for rounding.
-        reach = (block["norm"].to_numpy() * longest_candidate * (1 + 1e-9)).astype(np.int64) + 1
+        bound = block["norm"].to_numpy() * longest_candidate * (1 + 1e-9) + 1
+        reach = np.minimum(bound, MAX_SCORE).astype(np.int64)
         return _Queries(block["vec_id"].to_numpy(), _matrix(block["vector"], width), reach)
 
     names, rows = [], 0
