@@ -10,7 +10,8 @@ from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
-# By default a file stream skips files that are a week older than the newest it has seen.
+# A stream remembers the files that are this much older than its newest, and skips still older ones.
+FILE_AGE_SETTING = "spark.skyledger.stream.maxFileAge"
 _ANY_FILE_AGE = "36500d"
 
 FILES_PER_BATCH = 1000
@@ -19,8 +20,8 @@ FILES_PER_BATCH = 1000
 def file_stream(
     spark: SparkSession, files_per_batch: int | None = FILES_PER_BATCH
 ) -> DataStreamReader:
-    """A stream reader that takes every new file, even one that was moved in with an old date."""
-    reader = spark.readStream.option("maxFileAge", _ANY_FILE_AGE)
+    """A stream reader that by default takes every new file, even one moved in with an old date."""
+    reader = spark.readStream.option("maxFileAge", spark.conf.get(FILE_AGE_SETTING, _ANY_FILE_AGE))
     return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
 
 

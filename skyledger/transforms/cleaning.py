@@ -158,9 +158,15 @@ def typed_rows(documents: DataFrame, dataset: Dataset) -> DataFrame:
 
 
 def tally_rows(documents: DataFrame, dataset: Dataset) -> DataFrame:
-    """The first complete and first incomplete row of each key, with the ``copies`` of each."""
-    key = [*dataset.key, "is_complete"]
-    return keep_first(typed_rows(documents, dataset), key, RECIPES[dataset].arrival, "copies")
+    """The first complete and first incomplete row of each key, with the ``copies`` of each.
+
+    Most rows are copies, so only the key is parsed before they are dropped.
+    """
+    recipe = RECIPES[dataset]
+    flat = recipe.flatten(documents).withColumn("is_complete", recipe.is_complete)
+    keyed = recipe.derive(flat).select(*dict.fromkeys([*flat.columns, *dataset.key]))
+    firsts = keep_first(keyed, [*dataset.key, "is_complete"], recipe.arrival, "copies")
+    return recipe.derive(firsts).select(*dataset.clean_columns, "is_complete", "copies")
 
 
 def clean_rows(documents: DataFrame, dataset: Dataset) -> DataFrame:
