@@ -1,11 +1,11 @@
 """Substring deduplication by seed and extend.
 
-1. Winnow (Schleimer, Wilkerson and Aiken, 2003): every window of ``min_words`` words picks its short
-   word sequence with the least hash as an anchor. Equal windows pick the same one, so no repeat is
-   missed, yet only about one place in seven is an anchor.
+1. Winnow (Schleimer, Wilkerson and Aiken, 2003): every window of ``min_words`` words picks its
+   short word sequence with the least hash as an anchor. Equal windows pick the same one, so no
+   repeat is missed, yet only about one place in seven is an anchor.
 2. An anchor that occurs again anywhere in the corpus becomes a seed. It carries its flanks: the
    other words of the windows that picked it.
-3. Seeds are joined on their anchor, and each is extended to the left and right against earlier ones.
+3. Seeds are joined on their anchor, and each is extended both ways against earlier ones.
 4. Matches of at least ``min_words`` words are chained into maximal repeats.
 
 Comparing all seeds of a crowded anchor would be quadratic. Such an anchor gives a seed for each
@@ -18,7 +18,6 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -39,7 +38,8 @@ _SEEDS_AND_MATCHES = f"{_MATCHES}, anchor long, lead long, flanks array<long>"
 _REPEAT_FIELDS = _MATCH_FIELDS[2:]
 _REPEATS = """
     digest binary, first_id long,
-    repeats array<struct<start long, end long, source_id long, source_start long, whole_copy boolean>>
+    repeats array<struct<
+        start long, end long, source_id long, source_start long, whole_copy boolean>>
 """
 
 
@@ -182,9 +182,11 @@ def _extend(seeds: pa.Table, min_words: int) -> tuple[pa.Table, pa.Table]:
     """The long matches among seeds, and the seeds that no earlier one matches from end to end.
 
     Each turn extends all open seeds against the earliest open one of their anchor, which closes.
-    So does a seed that matches entirely: whatever it could offer, its source offers earlier.
+    So does a seed that matches entirely: whatever it could offer, its source offers earlier. Before
+    that, a seed tries the one before it in its own text, so that a periodic stretch is one repeat.
     """
-    seeds = seeds.sort_by([(name, "ascending") for name in ("anchor", "first_id", "digest", "start")])
+    by_arrival = ("anchor", "first_id", "digest", "start")
+    seeds = seeds.sort_by([(name, "ascending") for name in by_arrival])
     anchor, first_id, start, end, lead = (
         seeds[name].to_numpy() for name in ("anchor", "first_id", "start", "end", "lead")
     )
@@ -193,11 +195,8 @@ def _extend(seeds: pa.Table, min_words: int) -> tuple[pa.Table, pa.Table]:
     furthest_left, furthest_right = np.full((2, len(seeds)), -1)
     unsettled = np.ones(len(seeds), bool)
     found = [np.zeros((4, 0), np.int64)]
-    later = np.arange(len(seeds))
-    while len(later):
-        is_earliest = run_heads(anchor[later])
-        source = later[is_earliest][np.cumsum(is_earliest)[~is_earliest] - 1]
-        later = later[~is_earliest]
+
+    def extend(later: np.ndarray, source: np.ndarray) -> None:
         here, there = middle[later], middle[source]
         left = _agreement(flanks, here - 1, there - 1, np.minimum(lead[later], lead[source]), -1)
         right = _agreement(flanks, here, there, np.minimum(trail[later], trail[source]), 1)
@@ -208,6 +207,15 @@ def _extend(seeds: pa.Table, min_words: int) -> tuple[pa.Table, pa.Table]:
         np.maximum.at(furthest_left, later[news], left[news])
         np.maximum.at(furthest_right, later[news], right[news])
         unsettled[later] = (left < lead[later]) | (right < trail[later])
+
+    again = np.flatnonzero(~run_heads(anchor, _text_numbers(seeds)))
+    extend(again, again - 1)
+    later = np.flatnonzero(unsettled)
+    while len(later):
+        is_earliest = run_heads(anchor[later])
+        earliest = later[is_earliest][np.cumsum(is_earliest)[~is_earliest] - 1]
+        later = later[~is_earliest]
+        extend(later, earliest)
         later = later[unsettled[later]]
 
     later, source, left, right = np.hstack(found)
@@ -244,7 +252,7 @@ def _maximal(matches: pa.Table) -> pa.Table:
     start, end, source_id, source_start, whole_copy = (
         matches[name].to_numpy() for name in _REPEAT_FIELDS
     )
-    text = 2 * pc.rank(matches["digest"], tiebreaker="dense").to_numpy().astype(np.int64) + whole_copy
+    text = 2 * _text_numbers(matches) + whole_copy
     diagonal = source_start - start
 
     def end_before(order: np.ndarray, heads: np.ndarray, ends: np.ndarray) -> np.ndarray:
@@ -266,12 +274,16 @@ def _maximal(matches: pa.Table) -> pa.Table:
 
 def _repeats_by_text(matches: pa.Table) -> pa.Table:
     repeats = _maximal(matches)
-    firsts, sizes = runs(pc.rank(repeats["digest"], tiebreaker="dense").to_numpy())
+    firsts, sizes = runs(_text_numbers(repeats))
     spans = repeats.select(_REPEAT_FIELDS).to_struct_array().combine_chunks()
     texts = repeats.select(["digest", "first_id"]).take(firsts)
     return texts.append_column("repeats", as_lists(spans, sizes))
 
 
+def _text_numbers(rows: pa.Table) -> np.ndarray:
+    return rows["digest"].combine_chunks().dictionary_encode().indices.to_numpy().astype(np.int64)
+
+
 def _cut(texts: list[bytes], starts: pa.Array, ends: pa.Array) -> pa.Array:
     words = Words(texts)
     (starts, sizes), (ends, _) = from_lists(starts), from_lists(ends)
@@ -284,7 +296,8 @@ def _cut(texts: list[bytes], starts: pa.Array, ends: pa.Array) -> pa.Array:
     kept = list(texts)
     for text in np.flatnonzero(sizes):
         own = slice(words.bounds[text], words.bounds[text + 1])
-        lengths = np.diff(words.starts[own] - words.offsets[text], prepend=0, append=len(texts[text]))
+        begins = words.starts[own] - words.offsets[text]
+        lengths = np.diff(begins, prepend=0, append=len(texts[text]))
         stays = np.repeat(np.append(True, ~removed[own]), lengths)
         kept[text] = np.frombuffer(texts[text], np.uint8)[stays].tobytes()
     fields = [pa.array(kept, pa.binary()), words.counts, np.diff(bounds_of(removed)[words.bounds])]
