@@ -8,6 +8,7 @@ within one. Each retrieved item is then compared with the text, question and ans
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -17,6 +18,7 @@ from pyspark.sql import functions as F
 from skyledger.llm.arrays import as_lists, bounds_of, distinct, find, from_lists, owners_of, runs
 from skyledger.llm.block_max_wand import BlockMaxIndex
 from skyledger.llm.columns import arrow_type, map_texts
+from skyledger.llm.corpus import text_digest, with_findings
 from skyledger.llm.words import NOT_ALPHANUMERIC, Words, ngram_hashes
 from skyledger.operators.lookup import Lookup
 from skyledger.scratch import materialize, written
@@ -62,19 +64,28 @@ def find_leaks(
     """Add ``leaks``: those of the items ``(item_id, question, answer)`` that each text gives away.
 
     A leak has the item's id, its best retrieval score, and the overlapping shares of its question
-    and answer; the share of a null or empty part is null. The documents are not shuffled. An index
-    holds about ``words_per_index`` words of items at most; a larger benchmark takes a pass for each
-    index, and since BM25 statistics cover all items, the result is the same.
+    and answer; the share of a null or empty part is null. One index holds about
+    ``words_per_index`` words of items, and with one the documents are not shuffled. A larger
+    benchmark takes a pass for each index; BM25 statistics cover all items, so the result is equal.
 
     Null and empty texts leak nothing. Items without enough words are never found, repeated items
     count once, and an item's id may be null. Document ids are not used.
     """
-    leaks = F.array().cast(_LEAKS)
+    leaks, earlier_passes = F.array().cast(_LEAKS), []
     for number, index in enumerate(_indexes(items, rule, words_per_index)):
         if number:
-            documents, leaks = written(documents.withColumn("leaks", leaks)), F.col("leaks")
-        leaks = F.concat(leaks, map_texts("text", index.leaks_of, _LEAKS))
-    return documents.withColumn("leaks", F.sort_array(leaks))
+            found = documents.select(text_digest().alias("digest"), F.explode(leaks).alias("leak"))
+            earlier_passes.append(written(found))
+        leaks = map_texts("text", index.leaks_of, _LEAKS)
+
+    def with_last_pass(earlier: Column) -> Column:
+        return F.sort_array(F.array_union(F.coalesce(earlier, F.array()), leaks))
+
+    if not earlier_passes:
+        return documents.withColumn("leaks", with_last_pass(F.array()))
+    by_text = reduce(DataFrame.union, earlier_passes).groupBy("digest")
+    findings = by_text.agg(F.collect_set("leak").alias("leaks"))
+    return with_findings(documents, findings, lambda own: {"leaks": with_last_pass(own["leaks"])})
 
 
 class _ItemIndex:
