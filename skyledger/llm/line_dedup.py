@@ -4,9 +4,10 @@ A rare line that two documents share shows that they overlap. The later document
 line's first holder, both line sequences are aligned by patience diff, and the aligned blocks are
 deleted from the later one. So are blocks that the alignment shows to have moved.
 
-A frequent line would pair much of the corpus with a single document. Pairs that share only such
-lines are aligned too, but on just those lines, whose places the line index already knows. So no
-pair is lost, and no document's lines are sent to an unbounded number of others.
+A frequent line would pair much of the corpus with a single document, and a long anthology may share
+a line with each of thousands. Pairs that share only frequent lines, or next to nothing of their
+length, are aligned too, but on just the shared lines, whose places the line index already knows. So
+no pair is lost, and the work stays in proportion to the number of lines.
 """
 
 from collections import Counter
@@ -30,6 +31,7 @@ RARE_HOLDERS = 64
 _LINES = "array<struct<place int, hash long, occurrence int, bytes int>>"
 _BLOCKS = "array<struct<start int, end int>>"
 _LINES_PER_PORTION = 2**15
+_FETCHED_LINES_PER_SHARED = 256
 
 
 def find_common_blocks(
@@ -41,7 +43,7 @@ def find_common_blocks(
     skipped. A block is the non-blank lines from number ``start`` up to ``end``, which follow each
     other in document ``source_id`` as well. Blocks under ``min_block_bytes`` are taken for chance.
     A line is rare if at most ``rare_holders`` different texts have it. Repeats within one document
-    are not blocks.
+    are not blocks, and blocks from different sources may overlap.
 
     Null, empty and blank texts have no blocks. Rows with the same id and text are one document and
     get the same result. Different texts under one id are ordered by digest; a null id comes last.
@@ -127,11 +129,11 @@ def _lines() -> Column:
 def _pairs(texts: DataFrame, min_block_bytes: int, rare_holders: int) -> DataFrame:
     """Each text with each first holder of its lines, and their ``lines`` and ``source_lines``."""
     key = ["hash", "occurrence"]
-    lines = texts.select("digest", "first_id", F.inline("lines"))
+    lines = texts.select("digest", "first_id", F.size("lines").alias("length"), F.inline("lines"))
     index = (
         lines.groupBy(*key)
         .agg(
-            F.min(F.struct("first_id", "digest", "place")).alias("first"),
+            F.min(F.struct("first_id", "digest", "place", "length")).alias("first"),
             F.count("*").alias("holders"),
         )
         .where("holders > 1")
@@ -141,28 +143,31 @@ def _pairs(texts: DataFrame, min_block_bytes: int, rare_holders: int) -> DataFra
             "first.first_id AS source_id",
             "first.digest AS source",
             "first.place AS source_place",
+            "first.length AS source_length",
         )
     )
     source_line = F.struct(F.col("source_place").alias("place"), *key, "bytes")
+    both_lengths = F.max(F.col("length") + F.col("source_length"))
+    shares_enough = both_lengths <= _FETCHED_LINES_PER_SHARED * F.count("*")
     pairs = written(
         Lookup(index, key)
         .join(lines)
         .where("digest != source")
         .groupBy("digest", "first_id", "source", "source_id")
         .agg(
-            (F.min("holders") <= rare_holders).alias("shares_rare_line"),
+            ((F.min("holders") <= rare_holders) & shares_enough).alias("overlaps"),
             F.sum("bytes").alias("bytes"),
             F.sort_array(F.collect_list(F.struct("place", *key, "bytes"))).alias("lines"),
             F.sort_array(F.collect_list(source_line)).alias("source_lines"),
         )
     )
     whole_texts = (
-        pairs.where("shares_rare_line")
+        pairs.where("overlaps")
         .drop("lines", "source_lines")
         .join(texts.select("digest", "lines"), "digest")
         .join(texts.selectExpr("digest AS source", "lines AS source_lines"), "source")
     )
-    frequent_lines = pairs.where(~F.col("shares_rare_line") & (F.col("bytes") >= min_block_bytes))
+    frequent_lines = pairs.where(~F.col("overlaps") & (F.col("bytes") >= min_block_bytes))
     return whole_texts.unionByName(frequent_lines)
 
 

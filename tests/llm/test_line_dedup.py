@@ -44,7 +44,7 @@ def test_aligned_and_moved_blocks_go_from_the_later_document(spark):
     found = remove_common_blocks(documents(spark, rows)).orderBy("doc_id").collect()
     assert [row.text for row in found] == [text_of(after) for _, after in cases.values()]
     assert [row.n_removed_lines for row in found] == [0, 3, 0, 3, 3, 3]
-    assert found[3].common_blocks == [(0, 1, 2), (2, 4, 1)]
+    assert found[3].common_blocks == [(0, 1, 2), (2, 4, 1), (3, 4, 2)]
 
 
 @pytest.mark.parametrize("rare_holders", [3, 1000])
@@ -59,6 +59,13 @@ def test_lines_in_one_order_survive_once_however_many_documents_have_them(spark,
         seen.update(own)
 
 
+def test_an_anthology_of_thousands_of_documents_loses_every_quoted_line(spark):
+    lines = [prose(n, 8) for n in range(8000)]
+    rows = [*enumerate(lines), (9000, "\n".join(["own", *reversed(lines)]))]
+    (row,) = remove_common_blocks(documents(spark, rows)).where("size(common_blocks) > 0").collect()
+    assert (row.doc_id, row.text, row.n_removed_lines) == (9000, "own", 8000)
+
+
 def test_awkward_rows_without_broadcasts(unbroadcast):
     many = "\n".join(f"line {n % 9000}" for n in range(20_000))
     rows = [*awkward_rows(), (None, prose("twice", 30)), (10, many), (11, f"own\n{many}")]
