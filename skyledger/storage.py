@@ -94,7 +94,8 @@ def ordered_delivery(spark: SparkSession, folder: str) -> Iterator[str]:
         system, draft = _resolve(spark, f"{staging}/draft")
         prefix = len(system.makeQualified(draft).toString())
         files = [(path.getName(), path.toString()[prefix:], path) for path in _files(system, draft)]
-        for _, relative, path in sorted(files, key=lambda file: file[:2]):
+        # Names differ only in their numbers, so a longer one has a higher number.
+        for _, relative, path in sorted(files, key=lambda file: (len(file[0]), *file[:2])):
             _, destination = _resolve(spark, folder + relative)
             time.sleep(0.001)
             system.setTimes(path, time.time_ns() // 10**6, -1)
