@@ -36,9 +36,7 @@ def archive_landing(spark: SparkSession, data_dir: str, archive_dir: str) -> Non
             days = [day for (day,) in texts.select(_landing_day()).distinct().collect()]
             paths = storage.partition_paths(spark, folder, "landing_day", days)
             texts = unseen(texts, spark.read.json(paths, "file_name string"), ["file_name"])
-        # Ranges of names give a quiet day one file and spread a busy one over many.
-        distinct = keep_first(texts.repartitionByRange("file_name"), ["file_name"], ["file_name"])
-        by_day = distinct.select("*", _landing_day())
+        by_day = keep_first(texts, ["file_name"], ["file_name"]).select("*", _landing_day())
         landing.append_bundles(by_day, archive_dir, dataset, partition_by=["landing_day"])
 
     side_by_side(spark, archive, DATASETS)

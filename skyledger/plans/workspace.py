@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.datasets import Dataset
 from skyledger.scratch import new_workspace
-from skyledger.session import on_all_cores, together
+from skyledger.session import together
 from skyledger.sources import landing
 from skyledger.sources.clean_csv import append_staged_csv
 from skyledger.sources.snapshot import Snapshot
@@ -48,8 +48,7 @@ class Workspace:
         return curated_table(self.spark, self.tables_dir, dataset).read()
 
     def _restore_documents(self, dataset: Dataset) -> None:
-        texts = landing.as_texts(on_all_cores(self.snapshot.documents(dataset)), dataset)
-        landing.append_bundles(texts, self.data_dir, dataset)
+        landing.append_documents(self.snapshot.documents(dataset), self.data_dir, dataset)
 
     def _restore_staged(self, dataset: Dataset) -> None:
         append_staged_csv(self.snapshot.staged(dataset), self.staged_path(dataset), dataset)

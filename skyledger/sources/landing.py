@@ -46,12 +46,13 @@ def append_bundles(
 
     Each bundle holds a range of names, and streams take the bundles in the order of those ranges.
     """
-    lineage = [name for name in texts.columns if name not in ("document", *partition_by)]
-    opening = F.rtrim(F.to_json(F.struct(*lineage)), F.lit("}"))
-    line = F.concat(opening, F.lit(',"document":'), "document", F.lit("}"))
-    lines = in_ordered_ranges(texts, ["file_name"]).select(line.alias("line"), *partition_by)
-    with storage.ordered_delivery(texts.sparkSession, bundle_folder(data_dir, dataset)) as draft:
-        lines.write.partitionBy(*partition_by).text(draft)
+    _deliver(in_ordered_ranges(texts, ["file_name"]), data_dir, dataset, partition_by)
+
+
+def append_documents(documents: DataFrame, data_dir: str, dataset: Dataset) -> None:
+    """:func:`append_bundles` for typed rows, which are ordered first and so encoded only once."""
+    texts = as_texts(in_ordered_ranges(documents, ["file_name"]), dataset)
+    _deliver(texts, data_dir, dataset, ())
 
 
 def as_texts(documents: DataFrame, dataset: Dataset) -> DataFrame:
@@ -115,6 +116,17 @@ def stream_documents(
     return singles.unionByName(bundled).select("file_name", "document.*")
 
 
+def _deliver(
+    texts: DataFrame, data_dir: str, dataset: Dataset, partition_by: Sequence[str]
+) -> None:
+    lineage = [name for name in texts.columns if name not in ("document", *partition_by)]
+    opening = F.rtrim(F.to_json(F.struct(*lineage)), F.lit("}"))
+    line = F.concat(opening, F.lit(',"document":'), "document", F.lit("}"))
+    writer = texts.select(line.alias("line"), *partition_by).write.partitionBy(*partition_by)
+    with storage.ordered_delivery(texts.sparkSession, bundle_folder(data_dir, dataset)) as draft:
+        writer.text(draft)
+
+
 def _read(
     spark: SparkSession,
     data_dir: str,
