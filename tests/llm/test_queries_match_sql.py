@@ -1,11 +1,29 @@
-"""The corpus queries that SQL can state return the same rows as DuckDB on the sample."""
+"""The corpus queries that SQL can state return the same rows as DuckDB."""
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from skyledger.llm import queries
 from tests.comparing import assert_same_rows
 from tests.llm.corpora import run_duckdb
 
+BLANK_TABLES = {
+    "documents": {"doc_id": [1, 2, 3, 4], "text": [None, "", " \n", " \n"]},
+    "pages": {"page_id": [1, 2], "url": [None, ""], "html": [None, ""]},
+    "embeddings": {"vec_id": [0, 1, 2, 100], "embedding": [[0.0], [0.0], [None], None]},
+}
+
+
+@pytest.fixture(params=["sample", "blank", "empty"])
+def folder(request, sample, tmp_path):
+    if request.param == "sample":
+        return sample.folder
+    for name, columns in BLANK_TABLES.items():
+        rows = pa.table(columns)[: 0 if request.param == "empty" else None]
+        pq.write_table(rows, tmp_path / f"{name}.parquet")
+    return str(tmp_path)
+
 
 @pytest.mark.parametrize(
     ("query", "sql"),
@@ -17,7 +35,7 @@ from tests.llm.corpora import run_duckdb
         (queries.nearest_vectors, "nearest_vectors"),
     ],
 )
-def test_query_matches_its_sql(sample, query, sql):
-    expected = run_duckdb(sample.folder, sql)
-    assert len(expected)
-    assert_same_rows(query(sample.spark, sample.folder).select(*expected.column_names), expected)
+def test_query_matches_its_sql(spark, sample, folder, query, sql):
+    expected = run_duckdb(folder, sql)
+    assert len(expected) or folder != sample.folder
+    assert_same_rows(query(spark, folder).select(*expected.column_names), expected)
