@@ -140,11 +140,10 @@ class JaccardJoin:
 
         A text is named by its smallest id. The result is quadratic in a group of near copies.
         """
-        unclustered = self._postings.withColumn("component", F.col("node"))
-        links = self._verified(self._pairs_across_clusters(unclustered))
         ids = self._sets.select("node", "first_id")
         return (
-            links.join(ids, "node")
+            self._all_links()
+            .join(ids, "node")
             .join(ids.toDF("other", "other_id"), "other")
             .select(
                 F.least("first_id", "other_id").alias("doc_id"),
@@ -153,6 +152,31 @@ class JaccardJoin:
             )
         )
 
+    def link_counts(self) -> DataFrame:
+        """``(doc_id, text_id, n_links)`` for each row: how many other rows it links with.
+
+        ``text_id`` names the row's text as in :meth:`pairs`, whose cost this shares. It is null for
+        a text without words.
+        """
+        both_ways = F.array(F.array("node", "other"), F.array("other", "node"))
+        partners = (
+            self._all_links()
+            .select(F.explode(both_ways).alias("ends"))
+            .selectExpr("ends[0] AS node", "ends[1] AS other")
+            .join(self._sets.selectExpr("node AS other", "copies"), "other")
+            .groupBy("node")
+            .agg(F.sum("copies").alias("partners"))
+        )
+        rows = self.documents.select("doc_id", text_digest().alias("digest"))
+        n_links = F.zeroifnull(F.col("copies") - 1 + F.zeroifnull("partners"))
+        return rows.join(self._sets.join(partners, "node", "left"), "digest", "left").select(
+            "doc_id", F.col("first_id").alias("text_id"), n_links.alias("n_links")
+        )
+
+    def _all_links(self) -> DataFrame:
+        unclustered = self._postings.withColumn("component", F.col("node"))
+        return self._verified(self._pairs_across_clusters(unclustered))
+
     def _clustered_sets(self) -> DataFrame:
         """The sets with ``is_linked``, the node ``component`` and the id ``component_id``."""
         tried = materialize(self._pairs_with_hubs())

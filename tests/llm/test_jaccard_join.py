@@ -64,6 +64,14 @@ def test_the_threshold_is_inclusive_and_short_texts_are_one_shingle(spark):
     ]
 
 
+def test_links_are_counted_between_rows_and_do_not_follow_chains(spark):
+    texts = [prose(1, 104), prose(1, 104), prose(1, 84), prose(1, 68), "alone", None]
+    found = JaccardJoin(documents(spark, list(enumerate(texts)))).link_counts()
+    assert sorted(tuples(found)) == [
+        (0, 0, 2), (1, 0, 2), (2, 2, 3), (3, 3, 1), (4, 4, 0), (5, None, 0)
+    ]
+
+
 def test_a_large_group_of_near_copies_needs_few_verifications(spark, monkeypatch):
     words, verified, verify = prose("base", 200).split(), [], JaccardJoin._verified
     texts = [" ".join([*words[: n % 200], f"edit{n}", *words[n % 200 + 1 :]]) for n in range(600)]
