@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from skyledger.functions.evaluation import computed_once
 from skyledger.llm.arrays import as_lists, bounds_of, distinct, find, from_lists, owners_of, runs
 from skyledger.llm.block_max_wand import BlockMaxIndex
 from skyledger.llm.columns import arrow_type, map_texts
@@ -27,6 +28,7 @@ WORDS_PER_INDEX = 2**20
 
 # The customary BM25 constants for term saturation and length normalisation.
 _K1, _B = 1.2, 0.75
+_WORD = r"[0-9A-Za-z\P{ASCII}]+"
 _LEAKS = "array<struct<item_id long, score double, question_overlap double, answer_overlap double>>"
 
 
@@ -157,20 +159,17 @@ class _ItemIndex:
 
 
 def _indexes(items: DataFrame, rule: LeakRule, words_per_index: int) -> Iterator[_ItemIndex]:
-    parts = items.select(
-        F.col("item_id").cast("long"),
-        _word_hashes("question").alias("question"),
-        _word_hashes("answer").alias("answer"),
-    )
+    words = map_texts(F.concat_ws(" ", "question", "answer"), _word_hashes, "array<long>")
+    question_size = F.zeroifnull(F.regexp_count("question", F.lit(_WORD)))
     items = materialize(
-        parts.select(
-            F.xxhash64("item_id", "question", F.size("question"), "answer").alias("item"),
-            "item_id",
-            F.size("question").alias("question_size"),
-            F.concat("question", "answer").alias("words"),
+        items.select(
+            F.col("item_id").cast("long"),
+            question_size.alias("question_size"),
+            computed_once(F.struct(words.alias("words"))),
         )
         .where(F.size("words") >= max(rule.min_words, rule.ngram_words))
         .distinct()
+        .withColumn("item", F.xxhash64("item_id", "question_size", "words"))
     )
     n_pieces = F.ceil(F.size("words") / rule.piece_words)
     total_words, total_pieces = items.agg(F.sum(F.size("words")), F.sum(n_pieces)).first()
@@ -208,9 +207,6 @@ def _bm25_postings(
     )
 
 
-def _word_hashes(column: str) -> Column:
-    def hash_words(texts: list[bytes]) -> pa.Array:
-        words = Words(texts, NOT_ALPHANUMERIC, lower=True)
-        return as_lists(words.hashes().view(np.int64), words.counts)
-
-    return map_texts(column, hash_words, "array<long>")
+def _word_hashes(texts: list[bytes]) -> pa.Array:
+    words = Words(texts, NOT_ALPHANUMERIC, lower=True)
+    return as_lists(words.hashes().view(np.int64), words.counts)
