@@ -5,6 +5,9 @@ tables ``documents``, ``labels`` and ``benchmark``. All but the last return the
 given, whatever their names, and an empty table gives an empty table.
 """
 
+from collections.abc import Callable
+from functools import wraps
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,7 +23,26 @@ from skyledger.session import on_all_cores
 
 MIN_QUALITY = 0.5
 
+_BATCH_SETTING, _BATCH_SIZE = "spark.sql.execution.arrow.maxBytesPerBatch", "2m"
+
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
+
+
+def _in_small_batches(stage: Stage) -> Stage:
+    """Have the session send texts to Python in small batches, unless it has chosen a size.
+
+    Workers live on from stage to stage, and keep the memory of the largest batch that they met.
+    """
+
+    @wraps(stage)
+    def configured(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+        spark.conf.set(_BATCH_SETTING, spark.conf.get(_BATCH_SETTING, _BATCH_SIZE))
+        return stage(spark, docs, sf_dir)
+
+    return configured
+
 
+@_in_small_batches
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents that a classifier fitted on the folder's labels takes for good.
 
@@ -30,6 +52,7 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
     return scored.where(F.col("quality") >= MIN_QUALITY).select("row.*")
 
 
+@_in_small_batches
 def delete_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Delete the blocks of lines that an earlier document has, and recount ``n_chars``.
 
@@ -46,6 +69,7 @@ def delete_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     return cut.select(F.inline(kept))
 
 
+@_in_small_batches
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row, that with the smallest id, of each group of exact and near copies.
 
@@ -54,12 +78,14 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     return JaccardJoin(docs).deduplicated()
 
 
+@_in_small_batches
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that give away an item of the benchmark. Null and empty texts stay."""
     checked = find_leaks(_boxed(docs), read_test_items(spark, sf_dir))
     return checked.where(F.size("leaks") == 0).select("row.*")
 
 
+@_in_small_batches
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """``(doc_id, token_ids, n_tokens, round_trips)`` for each row; a null text has no tokens.
 
