@@ -7,6 +7,7 @@ from skyledger.operators.lookup import Lookup
 from skyledger.scratch import materialize
 
 _ENDS = ("node", "other")
+_EDGES_PER_TASK = 1_000_000
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -16,10 +17,17 @@ def connected_components(edges: DataFrame) -> DataFrame:
     drew the least lot, until no edge is left. That shrinks any graph by a constant factor on
     average, so the passes grow with the logarithm of its size.
     """
+    cores = edges.sparkSession.sparkContext.defaultParallelism
     passes: list[Lookup] = []
-    while not (edges := _distinct_edges(edges)).isEmpty():
-        passes.append(_leaders(edges, seed=len(passes)))
-        edges = _merge_one_end(_merge_one_end(edges, passes[-1]).distinct(), passes[-1])
+    edges = materialize(_distinct_edges(edges))
+    while count := edges.count():
+        # There are many passes over ever fewer edges, so tasks are sized to what is left.
+        tasks = max(cores, count // _EDGES_PER_TASK)
+        edges = edges.coalesce(tasks)
+        passes.append(Lookup(_leaders(edges, seed=len(passes)).coalesce(tasks), ["node"]))
+        half_merged = _merge_one_end(edges, passes[-1]).distinct().coalesce(tasks)
+        merged = _merge_one_end(half_merged, passes[-1])
+        edges = materialize(_distinct_edges(merged).coalesce(tasks))
     if not passes:
         return edges.selectExpr("node", "other AS component", "0L AS size")
 
@@ -35,19 +43,18 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 def _distinct_edges(edges: DataFrame) -> DataFrame:
     ordered = edges.select(F.least(*_ENDS).alias("node"), F.greatest(*_ENDS).alias("other"))
-    return materialize(ordered.where(F.col("node") != F.col("other")).distinct())
+    return ordered.where(F.col("node") != F.col("other")).distinct()
 
 
-def _leaders(edges: DataFrame, seed: int) -> Lookup:
+def _leaders(edges: DataFrame, seed: int) -> DataFrame:
     """The first pass goes by name, which collapses stars around their smallest node at once."""
     lots = {end: F.xxhash64(end, F.lit(seed)) if seed else F.lit(0) for end in _ENDS}
     drawn = F.least(*(F.struct(lots[end].alias("lot"), F.col(end).alias("end")) for end in _ENDS))
-    leaders = (
+    return (
         edges.select(F.explode(F.array(*_ENDS)).alias("node"), drawn.alias("drawn"))
         .groupBy("node")
         .agg(F.min("drawn")["end"].alias("leader"))
     )
-    return Lookup(leaders, ["node"])
 
 
 def _merge_one_end(edges: DataFrame, leaders: Lookup) -> DataFrame:

@@ -29,6 +29,8 @@ class Lookup:
         row_bytes = sum(map(_field_bytes, table.schema), F.lit(0))
         (total_bytes,) = self.table.agg(F.sum(row_bytes)).first()
         self.is_small = may_broadcast(table.sparkSession, total_bytes or 0)
+        if self.is_small:
+            self.table = self.table.coalesce(table.sparkSession.sparkContext.defaultParallelism)
 
     def join(self, rows: DataFrame, how: str = "inner", spread_by: Sequence[str] = ()) -> DataFrame:
         """``rows.join(table, key, how)`` for an inner, left, semi or anti join."""
