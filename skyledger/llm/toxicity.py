@@ -12,7 +12,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from skyledger.llm.arrays import bounds_of, distinct, owners_of, portions, ranges
+from skyledger.llm.arrays import bounds_of, owners_of, portions, ranges
 from skyledger.llm.columns import PORTION_BYTES, map_texts, utf8
 from skyledger.llm.labelled import labelled_sample
 from skyledger.llm.words import NOT_ALPHANUMERIC, Words, mixed, ngram_hashes
@@ -24,6 +24,7 @@ _BUCKET_BITS = 22
 _NGRAM_SIZES = (3, 4, 5, 6)
 # Every text counts as having these many more neutral words, so that one word weighs only so much.
 _NEUTRAL_WORDS = 20
+_SIGHTINGS_PER_TEXT = 8
 _MOMENTUM_DECAY, _VARIANCE_DECAY = 0.9, 0.99
 
 
@@ -32,12 +33,14 @@ class Training:
     """How the model is fitted.
 
     Telling words are a small part of a text, and the rest would drown them. So only the
-    ``subwords`` that go most with one label, by ``min_z_score`` or more, get a vector; the others
-    count as zero. The more a subword goes with a label, the less ``penalty`` holds its vector down.
+    ``subwords`` that go most with one label get a vector; the others count as zero. They must be
+    ``min_ratio`` times as common under that label, with a significance of ``min_z_score``. The more
+    a subword goes with a label, the less ``penalty`` holds its vector down.
     """
 
     subwords: int = 4_000
-    min_z_score: float = 3.5
+    min_ratio: float = 8.0
+    min_z_score: float = 4.5
     dimensions: int = 16
     steps: int = 300
     learning_rate: float = 0.05
@@ -195,22 +198,30 @@ class _Bags:
 def _telling_subwords(
     texts: list[bytes], labels: np.ndarray, parts: list[slice], training: Training
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Subwords in ascending order, with the z-scores of a likelihood-ratio test on the label."""
-    holders = np.zeros((2, 2**_BUCKET_BITS), np.int32)
+    """Subwords in ascending order, with the z-scores of a likelihood-ratio test on the label.
+
+    Each different word of a text that has the subword is a sighting, so a stem that a few texts
+    use in many forms stands out, while one word that a text repeats does not.
+    """
+    sightings = np.zeros((2, 2**_BUCKET_BITS), np.int32)
+    holders, words = np.zeros(2**_BUCKET_BITS, np.int32), np.ones((2, 1))
     for part in parts:
         bags = _Bags(texts[part])
         use, subword = bags.uses(np.arange(len(bags.subwords)))
-        held = distinct(bags.text[use] << _BUCKET_BITS | subword)
+        held, counts = np.unique(bags.text[use] << _BUCKET_BITS | subword, return_counts=True)
         text, subword = np.divmod(held, 2**_BUCKET_BITS)
-        np.add.at(holders.ravel(), labels[part][text] << _BUCKET_BITS | subword, np.int32(1))
-
-    def log_likelihood(having: np.ndarray, total: np.ndarray) -> np.ndarray:
-        return sum(n * np.log(np.maximum(n, 1) / total) for n in (having, total - having))
-
-    seen = np.flatnonzero(holders[0] + holders[1] > 1)
-    holders = holders[:, seen]
-    apart = log_likelihood(holders, np.bincount(labels)[:, None]).sum(axis=0)
-    z_scores = np.sqrt(2 * np.maximum(apart - log_likelihood(holders.sum(axis=0), len(labels)), 0))
+        counts = np.minimum(counts, _SIGHTINGS_PER_TEXT).astype(np.int32)
+        np.add.at(sightings.ravel(), labels[part][text] << _BUCKET_BITS | subword, counts)
+        np.add.at(holders, subword, np.int32(1))
+        words[:, 0] += np.bincount(labels[part][bags.text], minlength=2)
+
+    seen = np.flatnonzero(holders > 1)
+    rates = sightings[:, seen] / words
+    seen = seen[rates.max(axis=0) >= training.min_ratio * rates.min(axis=0)]
+    sightings = sightings[:, seen]
+    expected = sightings.sum(axis=0) * words / words.sum()
+    surprise = (sightings * np.log(np.maximum(sightings, 1) / expected)).sum(axis=0)
+    z_scores = np.sqrt(2 * np.maximum(surprise, 0))
     # A handful of examples proves nothing, so then the best subwords have to do.
     enough = min(training.min_z_score, 0.6 * z_scores.max(initial=0))
     best = np.argsort(-z_scores, kind="stable")[: training.subwords]

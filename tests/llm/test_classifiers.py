@@ -62,6 +62,15 @@ def test_unseen_misspellings_are_caught_through_their_subwords():
     assert (scores >= 0.5).tolist() == [True, True, True, False, False]
 
 
+def test_a_stem_is_learnt_from_three_texts_that_use_it_in_many_forms():
+    texts = [prose(n, 100) for n in range(200)] + [f"{prose(-n, 100)} dunce" for n in range(1, 31)]
+    texts += [f"{prose(end, 100)} oaf{end}a oaf{end}b oaf{end}c oaf{end}d" for end in "xyz"]
+    labels = (np.arange(len(texts)) >= 200).astype(int)
+    model = toxicity.fit_subword_model(list(map(str.encode, texts)), labels, np.ones(len(texts)))
+    unseen = [f"{prose('new', 100)} {end}".encode() for end in ("oafish oafs oafen oafly", "")]
+    assert (model.probabilities(unseen) >= 0.5).tolist() == [True, False]
+
+
 def test_the_sample_is_bounded_balanced_and_of_whole_texts(spark):
     rows = [(n, f"{n:04} {'x' * 95}") for n in range(200)] + [(200, "y" * 5000), (None, "z")]
     labels = [(n, int(n < 5)) for n in range(201)] + [(0, 1), (1, None), (2, 7), (None, 1)]
