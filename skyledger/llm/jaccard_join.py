@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from skyledger.functions.evaluation import computed_once
 from skyledger.llm.arrays import bounds_of, distinct, from_lists, owners_of, portions, ranges
 from skyledger.llm.columns import unused_name
 from skyledger.llm.corpus import (
@@ -175,7 +176,7 @@ class JaccardJoin:
 
     def _all_links(self) -> DataFrame:
         unclustered = self._postings.withColumn("component", F.col("node"))
-        return self._verified(self._pairs_across_clusters(unclustered))
+        return self._verified(materialize(self._pairs_across_clusters(unclustered)))
 
     def _clustered_sets(self) -> DataFrame:
         """The sets with ``is_linked``, the node ``component`` and the id ``component_id``."""
@@ -184,7 +185,8 @@ class JaccardJoin:
         own_cluster = F.coalesce("component", "node")
         postings = stars.join(self._postings, "left").withColumn("component", own_cluster)
         untried = self._pairs_across_clusters(postings).join(tried, ["node", "other"], "left_anti")
-        bridges = self._verified(untried).selectExpr("component AS node", "other_component AS other")
+        links = self._verified(materialize(untried))
+        bridges = links.selectExpr("component AS node", "other_component AS other")
         merged = connected_components(bridges).selectExpr("node AS star", "component AS merged")
 
         sets = stars.join(self._sets.drop("tokens"), "left").withColumn("star", own_cluster)
@@ -212,8 +214,10 @@ class JaccardJoin:
             )
             .where("holders > 1")
         )
+        # With the hubs saved first, adaptive execution can split a crowded shingle's partition.
         meetings = postings.join(materialize(hubs), "token").where("node != other")
-        return meetings.where(self._lengths_and_positions_allow()).select("node", "other").distinct()
+        meetings = meetings.where(self._lengths_and_positions_allow())
+        return meetings.select("node", "other").distinct()
 
     def _pairs_across_clusters(self, postings: DataFrame) -> DataFrame:
         """All candidates whose ``component`` differs, with the larger node first.
@@ -231,8 +235,9 @@ class JaccardJoin:
                 F.count("*").alias("clusters"),
             )
             .where("clusters > 1")
+            .drop("clusters")
         )
-        holders = materialize(postings.join(materialize(contested), "token"))
+        holders = materialize(Lookup(contested, ["token"]).join(postings))
         every_tile = F.explode(F.sequence(F.lit(0), F.col("tiles") - 1))
         probing = holders.where("component != largest").withColumn("tile", every_tile)
         carried = ("component", "size", "rest", "previous", *_SKETCH_PARTS)
@@ -257,7 +262,7 @@ class JaccardJoin:
         ).distinct()
 
     def _lengths_and_positions_allow(self) -> Column:
-        """The filters take the joined shingle to be the pair's first; where it is, a link passes."""
+        """The filters take the joined shingle for the pair's first; where it is, a link passes."""
         size, other_size = F.col("size"), F.col("other_size")
         by_length = self.similarity.holds(F.least(size, other_size), size, other_size)
         by_position = self.similarity.holds(F.least("rest", "other_rest"), size, other_size)
@@ -272,12 +277,15 @@ class JaccardJoin:
         return self.similarity.holds(most_overlap, F.col("size"), F.col("other_size"))
 
     def _verified(self, pairs: DataFrame) -> DataFrame:
+        """Those of the saved pairs that link. Only the sets that they name are shuffled."""
+        both = pairs
+        for end, prefix in (("node", ""), ("other", "other_")):
+            sets = self._linkable.toDF(end, f"{prefix}size", f"{prefix}tokens")
+            both = both.join(Lookup(pairs.select(end).distinct(), [end]).join(sets), end)
         size, other_size, overlap = F.col("size"), F.col("other_size"), F.col("overlap")
-        both = pairs.join(self._linkable, "node").join(
-            self._linkable.toDF("other", "other_size", "other_tokens"), "other"
-        )
+        shared = F.size(F.array_intersect("tokens", "other_tokens")).cast("long")
         return (
-            both.withColumn("overlap", F.size(F.array_intersect("tokens", "other_tokens")).cast("long"))
+            both.select("*", computed_once(F.struct(shared.alias("overlap"))))
             .where(self.similarity.holds(overlap, size, other_size))
             .select(*pairs.columns, (overlap / (size + other_size - overlap)).alias("jaccard"))
         )
@@ -331,7 +339,9 @@ def _ordered_sets(similarity: Similarity, block: Block, count_of: CountOf) -> pa
     return pa.table(rows).filter(sizes > 0)
 
 
-def _prefixes(similarity: Similarity, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _prefixes(
+    similarity: Similarity, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     """A posting for each prefix token, describing the ``rest`` tokens from it to the set's end.
 
     Their sketch divides tokens into 256 parts and has a bit for each: whether it holds an odd
