@@ -10,6 +10,7 @@ first joins each shingle's holders to the most central of them, and then complet
 the texts that are still in different clusters. No link that would join two clusters is lost.
 """
 
+import gc
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -180,14 +181,19 @@ class JaccardJoin:
 
     def _clustered_sets(self) -> DataFrame:
         """The sets with ``is_linked``, the node ``component`` and the id ``component_id``."""
+        self._release_finished_steps()
         tried = materialize(self._pairs_with_hubs())
         stars = Lookup(connected_components(self._verified(tried)).drop("size"), ["node"])
+        self._release_finished_steps()
+
         own_cluster = F.coalesce("component", "node")
         postings = stars.join(self._postings, "left").withColumn("component", own_cluster)
         untried = self._pairs_across_clusters(postings).join(tried, ["node", "other"], "left_anti")
         links = self._verified(materialize(untried))
+        self._release_finished_steps()
         bridges = links.selectExpr("component AS node", "other_component AS other")
         merged = connected_components(bridges).selectExpr("node AS star", "component AS merged")
+        self._release_finished_steps()
 
         sets = stars.join(self._sets.drop("tokens"), "left").withColumn("star", own_cluster)
         sets = Lookup(merged, ["star"]).join(sets, "left")
@@ -201,6 +207,11 @@ class JaccardJoin:
         named = Lookup(names, ["component"]).join(sets, "left")
         return named.withColumn("component_id", F.coalesce("name", "first_id"))
 
+    def _release_finished_steps(self) -> None:
+        """Spark keeps a step's shuffle files and broadcasts until its plan is garbage collected."""
+        gc.collect()
+        self.documents.sparkSession._jvm.java.lang.System.gc()
+
     def _pairs_with_hubs(self) -> DataFrame:
         """Candidates between each prefix shingle's most central holder and its other holders."""
         postings = self._postings.select("token", "node", "size", "rest")
