@@ -21,6 +21,12 @@ def is_longitude(degrees: Column) -> Column:
     return degrees.between(-180, 180)
 
 
+def unit_vector(place: Column) -> tuple[Column, Column, Column]:
+    """A struct with ``latitude`` and ``longitude`` as a point in space, in Earth radii."""
+    north, east = F.radians(place["latitude"]), F.radians(place["longitude"])
+    return F.cos(north) * F.cos(east), F.cos(north) * F.sin(east), F.sin(north)
+
+
 def great_circle_km(start: Column, end: Column) -> Column:
     """Haversine distance between two structs that have ``latitude`` and ``longitude``."""
     north, east = (

@@ -1,16 +1,21 @@
 """Queries on the station's track and orbit."""
 
+from collections.abc import Iterable
 from datetime import datetime, timezone
+from itertools import product
 
 from pyspark.sql import DataFrame, SparkSession
 
-from skyledger.analyses import track
+from skyledger.analyses import passes, track
 from skyledger.datasets import POSITIONS
 from skyledger.models import orbit
 from skyledger.models.position_forecast import forecast_positions
+from skyledger.session import small_table
 from skyledger.sources.snapshot import Snapshot
 
 FORECASTS_FROM = datetime(2026, 1, 1, tzinfo=timezone.utc)
+# Latitude and longitude of a site every twenty degrees, as far north and south as the track is seen.
+GROUND_SITES = tuple(product(range(-60, 61, 20), range(-180, 180, 20)))
 
 
 def daily_ground_track(spark: SparkSession, snapshot_dir: str) -> DataFrame:
@@ -43,6 +48,19 @@ def track_by_minute(spark: SparkSession, snapshot_dir: str) -> DataFrame:
     return track.track_by_minute(Snapshot(spark, snapshot_dir).stored(POSITIONS))
 
 
+def station_passes(
+    spark: SparkSession,
+    snapshot_dir: str,
+    sites: Iterable[tuple[float, float]] = GROUND_SITES,
+    range_km: float = passes.RANGE_KM,
+) -> DataFrame:
+    """Every pass over a ground site, with its nearest point and the wait since the one before."""
+    places = small_table(spark, sites, "site_latitude double, site_longitude double")
+    degrees = POSITIONS.field("latitude").stored_type
+    places = places.select(*(places[name].cast(degrees) for name in places.columns))
+    return passes.station_passes(Snapshot(spark, snapshot_dir).stored(POSITIONS), places, range_km)
+
+
 def orbit_fit(spark: SparkSession, snapshot_dir: str) -> DataFrame:
     """The orbital period and inclination of each well-observed day."""
     return orbit.fit_orbits(Snapshot(spark, snapshot_dir).stored(POSITIONS))
