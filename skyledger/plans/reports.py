@@ -40,6 +40,13 @@ def analytics_report(spark: SparkSession, snapshot_dir: str) -> DataFrame:
     return report.write_report(spark, work.snapshot.stored, work.output_dir)
 
 
+def warehouse_report(spark: SparkSession, snapshot_dir: str) -> DataFrame:
+    """Write the JSON report under the warehouse's names and return every field that it holds."""
+    work = Workspace(spark, snapshot_dir)
+    report.write_report(spark, work.snapshot.stored, work.output_dir, warehouse_names=True)
+    return report.read_fields(spark, work.output_dir)
+
+
 def report_with_missing_table(spark: SparkSession, snapshot_dir: str) -> DataFrame:
     """The report's status table when the positions table was never created."""
     work = Workspace(spark, snapshot_dir)

@@ -24,6 +24,7 @@ from skyledger.functions import json_text
 from skyledger.functions.evaluation import computed_once
 from skyledger.operators.lookup import may_broadcast
 from skyledger.session import in_ordered_ranges
+from skyledger.sources.text_lines import with_places
 
 Reader = DataFrameReader | DataStreamReader
 
@@ -200,24 +201,11 @@ def _largest_file_not_of_lines(lines: DataFrame) -> int | None:
 def _parse_lines(
     lines: DataFrame, document_type: StructType | StringType, few_blocks: bool
 ) -> DataFrame:
-    """A line's place in its file is that in its block, plus the lines of the blocks before."""
-    block = ["file_path", "file_block_start"]
-    numbered = lines.where(F.col("value").rlike(r"\S")).select(
-        "value",
-        *(f"_metadata.{name}" for name in ("file_name", *block)),
-        F.monotonically_increasing_id().alias("number"),
-    )
-    up_to_here = Window.partitionBy("file_path").orderBy("file_block_start")
-    shift = F.sum("lines").over(up_to_here) - F.col("lines") - F.col("first_number")
-    shifts = (
-        numbered.groupBy(*block)
-        .agg(F.count("*").alias("lines"), F.min("number").alias("first_number"))
-        .select(*block, shift.alias("shift"))
-    )
+    within_file = Window.partitionBy("file_path").orderBy("file_block_start")
     text = F.col("value")
-    landed = _landed(text, F.col("file_name"), F.col("number") + F.col("shift"), document_type)
+    placed = with_places(lines.where(text.rlike(r"\S")), within_file, few_blocks)
+    landed = _landed(text, F.col("file_name"), F.col("place"), document_type)
     checked = F.when(json_text.is_json_object(text), landed).otherwise(_malformed("file_path"))
-    placed = numbered.join(F.broadcast(shifts) if few_blocks else shifts, block)
     return placed.select(computed_once(checked))
 
 

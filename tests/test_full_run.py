@@ -82,6 +82,13 @@ REPORT = {
         "1001 Alpha 12.250 5.0000 200.0 19.13 2026-07-01 4",
     ],
 }
+WAREHOUSE_FOLDERS = (
+    "q1_iss_por_hora",
+    "q2_neo_mais_proximos",
+    "q3_distancia_mensal_neo",
+    "q4_iss_por_quadrante",
+    "q5_ranking_neos_perigosos",
+)
 
 
 @pytest.fixture
@@ -96,14 +103,14 @@ def as_line(values):
     return " ".join(map(str, values))
 
 
-def written_report(report_dir):
+def written_report(report_dir, folders=tuple(REPORT)):
     return {
         name: [
             as_line(json.loads(line, parse_float=str).values())
-            for part in sorted(Path(report_dir, name).glob("part-*"))
+            for part in sorted(Path(report_dir, folder).glob("part-*"))
             for line in part.read_text(encoding="utf-8").splitlines()
         ]
-        for name in REPORT
+        for name, folder in zip(REPORT, folders, strict=True)
     }
 
 
@@ -155,8 +162,8 @@ def test_the_sql_script_gives_the_same_five_results(spark, places):
 
     options = ["--tables", tables_dir, "--output", output_dir, "--warehouse-names"]
     assert main(["report", *options]) == 0
-    assert written_report(output_dir) == REPORT
-    for name, result in zip(REPORT, results):
+    assert written_report(output_dir, WAREHOUSE_FOLDERS) == REPORT
+    for name, result in zip(WAREHOUSE_FOLDERS, results):
         first_line = spark.read.text(f"{output_dir}/{name}").first().value
         assert list(json.loads(first_line)) == [column.lower() for column in result.columns]
 
