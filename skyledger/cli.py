@@ -51,8 +51,8 @@ _OPTIONS = {
     "every": "keep running at this interval, such as '1 hour'",
     "month": "the month, as yyyy-MM",
     "run_date": "the first day of the feed's window, as yyyy-MM-dd; today in UTC by default",
-    "warehouse_names": "name the columns as the warehouse's reports do",
-    "strict": "load nothing if any row doesn't fit",
+    "warehouse_names": "name the analyses and their columns as the warehouse's reports do",
+    "strict": "load nothing of a batch or run in which any row doesn't fit",
     "name": "the query, as the 'queries' command lists it",
     "snapshot": "the folder of the snapshot's Parquet tables",
 }
@@ -66,14 +66,21 @@ def _run(
     responses: str | None = None,
     quarantine: str | None = None,
     run_date: str | None = None,
+    strict: bool = False,
 ) -> bool:
     """The hourly run: ask, land, clean and, given tables or a database, load and report."""
-    received = _receive(spark, responses, quarantine, run_date)
-    database = Database.from_settings(spark)
+    database = _database(spark) if strict and not tables else Database.from_settings(spark)
     target = tables or (database and DatabaseTarget(database, data))
-    _show(full_run.process_responses(received, data, target, output))
+    received = _receive(spark, responses, quarantine, run_date)
+    if strict:
+        refusals = full_run.process_runs(received, data, target, output)
+        _show(refusals)
+        is_loaded = refusals.isEmpty()
+    else:
+        _show(full_run.process_responses(received, data, target, output))
+        is_loaded = True
     is_delivered = not (target and output) or _is_delivered(report.read_status(spark, output))
-    return _is_answered(received) and is_delivered
+    return _is_answered(received) and is_loaded and is_delivered
 
 
 def _extract(
@@ -90,6 +97,13 @@ def _extract(
     return _is_answered(received)
 
 
+def _replay(spark: SparkSession, data: str, responses: str) -> bool:
+    """Rerun recorded requests without the services, and land the first good reply of each."""
+    requests = extract.replay_requests(spark.read.schema(RESPONSE_SCHEMA).parquet(responses), data)
+    _show(requests.groupBy("feed", "status").count())
+    return requests.where("status = 'failed'").isEmpty()
+
+
 def _transform(spark: SparkSession, data: str) -> None:
     """Clean all landed documents into the two CSV outputs."""
     _show(transform.clean_documents(spark, data))
@@ -233,6 +247,7 @@ def _query(spark: SparkSession, name: str, snapshot: str, output: str | None = N
 _COMMANDS: dict[str, Callable[..., bool | None]] = {
     "run": _run,
     "extract": _extract,
+    "replay": _replay,
     "transform": _transform,
     "load": _load,
     "load-database": _load_database,

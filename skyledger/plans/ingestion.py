@@ -30,6 +30,12 @@ def land_approach_feeds(spark: SparkSession, snapshot_dir: str) -> DataFrame:
     return extract.landed_feeds(spark, work.data_dir)
 
 
+def extract_past_runs(spark: SparkSession, snapshot_dir: str) -> DataFrame:
+    """Rerun every recorded request, land its first good reply of three, and say how each ended."""
+    work = Workspace(spark, snapshot_dir)
+    return extract.replay_requests(work.snapshot.responses(), work.data_dir)
+
+
 def classify_responses(spark: SparkSession, snapshot_dir: str) -> DataFrame:
     """Say which responses are usable and why the others aren't, and quarantine those."""
     work = Workspace(spark, snapshot_dir)

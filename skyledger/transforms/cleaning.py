@@ -18,9 +18,10 @@ from skyledger.functions.numbers import parse_number
 from skyledger.operators.dedup import keep_first
 
 
-def flatten_positions(documents: DataFrame) -> DataFrame:
+def flatten_positions(documents: DataFrame, *keep: str) -> DataFrame:
     """One row of raw text per position document."""
     return documents.selectExpr(
+        *keep,
         "file_name",
         "`timestamp` AS timestamp_text",
         "iss_position.latitude AS latitude_text",
@@ -64,10 +65,11 @@ def approach_texts(approach: Column) -> dict[str, Column]:
     }
 
 
-def flatten_approaches(feeds: DataFrame) -> DataFrame:
+def flatten_approaches(feeds: DataFrame, *keep: str) -> DataFrame:
     """One row of raw text per feed entry, taking the first approach it lists, not the nearest."""
-    entries = feed_entries(feeds, "file_name", "_ingestion_ts")
+    entries = feed_entries(feeds, *keep, "file_name", "_ingestion_ts")
     return entries.withColumns(approach_texts(F.get("entry.close_approach_data", 0))).selectExpr(
+        *keep,
         "file_name",
         "date_no",
         "date_key",
@@ -123,7 +125,7 @@ def derive_approaches(flat: DataFrame) -> DataFrame:
 class Recipe(NamedTuple):
     """How one dataset is cleaned."""
 
-    flatten: Callable[[DataFrame], DataFrame]
+    flatten: Callable[..., DataFrame]
     derive: Callable[[DataFrame], DataFrame]
     needed: tuple[str, ...]
     arrival: tuple[str, ...]
@@ -149,11 +151,11 @@ RECIPES = {
 }
 
 
-def typed_rows(documents: DataFrame, dataset: Dataset) -> DataFrame:
+def typed_rows(documents: DataFrame, dataset: Dataset, *keep: str) -> DataFrame:
     """Every position or feed entry with its arrival order, clean columns and ``is_complete``."""
     recipe = RECIPES[dataset]
-    return recipe.derive(recipe.flatten(documents)).select(
-        *recipe.arrival, *dataset.clean_columns, recipe.is_complete.alias("is_complete")
+    return recipe.derive(recipe.flatten(documents, *keep)).select(
+        *keep, *recipe.arrival, *dataset.clean_columns, recipe.is_complete.alias("is_complete")
     )
 
 

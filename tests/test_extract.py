@@ -196,3 +196,35 @@ def test_a_poll_records_every_attempt_and_names_the_silent_feed(spark, tmp_path)
         ("position", 1, 200),
     ]
     assert extract.silent_feeds(received) == ["approach"]
+
+
+def test_a_replayed_request_lands_its_first_good_reply_of_three(spark, tmp_path):
+    late_run, weeks_later = JUNE_FIRST + 86399, JUNE_FIRST + 30 * 86400
+    replies = [
+        (1, "approach", late_run, 2, 200),
+        (2, "approach", late_run, 2, 200),
+        (3, "approach", late_run, 1, None),
+        *((number, "position", JUNE_FIRST, 1, 503) for number in (4, 5, 6)),
+        (7, "position", JUNE_FIRST, 2, 200),
+        (8, "position", late_run, 3, 200),
+        (9, "weather", late_run, 1, 200),
+    ]
+    usual = {"fetched_at": instant(weeks_later), "body": "{}"}
+    rows = [
+        {"response_id": number, "feed": feed, "run_at": instant(run), "attempt": attempt}
+        | {"http_status": status, **usual}
+        for number, feed, run, attempt, status in replies
+    ]
+    recorded, data_dir = frame(spark, rows, RESPONSE_SCHEMA), f"{tmp_path}/data"
+    requests = extract.replay_requests(recorded, data_dir)
+    assert tuples(requests.orderBy("feed", "run_at").drop("run_at")) == [
+        ("approach", "2026-06-01", "2026-06-08", 2, "landed", 1, "2026-07-01T00:00:00"),
+        ("position", None, None, 3, "failed", None, None),
+        ("position", None, None, 1, "landed", 8, "2026-07-01T00:00:00"),
+    ]
+    assert tuples(extract.landed_positions(spark, data_dir).select("response_id")) == [(8,)]
+    feeds = extract.landed_feeds(spark, data_dir).select("response_id", "window_start")
+    assert tuples(feeds) == [(1, date(2026, 6, 1))]
+
+    recorded.write.parquet(f"{tmp_path}/responses")
+    assert main(["replay", "--data", data_dir, "--responses", f"{tmp_path}/responses"]) == 1
