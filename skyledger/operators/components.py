@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.operators.lookup import Lookup
-from skyledger.scratch import materialize
+from skyledger.scratch import written
 
 _ENDS = ("node", "other")
 _EDGES_PER_TASK = 1_000_000
@@ -19,7 +19,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     cores = edges.sparkSession.sparkContext.defaultParallelism
     passes: list[Lookup] = []
-    edges = materialize(_distinct_edges(edges))
+    edges = written(_distinct_edges(edges))
     while count := edges.count():
         # There are many passes over ever fewer edges, so tasks are sized to what is left.
         tasks = max(cores, count // _EDGES_PER_TASK)
@@ -27,7 +27,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
         passes.append(Lookup(_leaders(edges, seed=len(passes)).coalesce(tasks), ["node"]))
         half_merged = _merge_one_end(edges, passes[-1]).distinct().coalesce(tasks)
         merged = _merge_one_end(half_merged, passes[-1])
-        edges = materialize(_distinct_edges(merged).coalesce(tasks))
+        # A checkpoint would keep the planner's size estimate, which each pass cubes until that one
+        # number fills the heap. A written table starts again from its true size.
+        edges = written(_distinct_edges(merged).coalesce(tasks))
     if not passes:
         return edges.selectExpr("node", "other AS component", "0L AS size")
 

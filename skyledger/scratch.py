@@ -38,7 +38,7 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 def written(rows: DataFrame) -> DataFrame:
-    """Like :func:`materialize`, as Parquet: for wide rows that are read column by column."""
+    """Like :func:`materialize`, as Parquet: read column by column, and planned by its true size."""
     location = new_workspace(rows.sparkSession)
     rows.write.parquet(location)
     return rows.sparkSession.read.schema(rows.schema).parquet(location)
