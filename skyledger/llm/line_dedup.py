@@ -1,17 +1,20 @@
 """Line deduplication by pairwise alignment.
 
-A rare line that two documents share shows that they overlap. The later document is paired with the
-line's first holder, both line sequences are aligned by patience diff, and the aligned blocks are
-deleted from the later one. So are blocks that the alignment shows to have moved.
-
-A frequent line would pair much of the corpus with a single document, and a long anthology may share
-a line with each of thousands. Pairs that share only frequent lines, or next to nothing of their
-length, are aligned too, but on just the shared lines, whose places the line index already knows. So
-no pair is lost, and the work stays in proportion to the number of lines.
+A seed is a shortest run of lines, from or up to some line, that is large enough to be a block; most
+are a single line. Every common block is covered by seeds. A document is paired with the first
+holder of each of its seeds, both line sequences are aligned by patience diff, and the aligned
+blocks are deleted from the later one. So are blocks that the alignment shows to have moved.
+
+A frequent seed may pair much of the corpus with one long document, and an anthology may share a
+line with each of thousands. If texts of very unequal length share only frequent seeds, or next to
+nothing, just those lines of the longer are fetched that the shorter has too. No other line can
+align, so the result is the same and the work goes by the shorter text.
 """
 
+from bisect import bisect_left, bisect_right
 from collections import Counter
 from collections.abc import Iterator
+from itertools import accumulate
 
 import pyarrow as pa
 import xxhash
@@ -21,17 +24,19 @@ from pyspark.sql import functions as F
 from skyledger.llm.arrays import portions
 from skyledger.llm.columns import arrow_type, map_texts, text_portions, utf8, with_fields
 from skyledger.llm.corpus import order_id, text_digest, with_findings
-from skyledger.llm.patience import align, moved
-from skyledger.operators.lookup import Lookup
+from skyledger.llm.patience import Pair, align, moved
+from skyledger.operators.lookup import Lookup, salted_join
 from skyledger.scratch import written
 
 MIN_BLOCK_BYTES = 16
 RARE_HOLDERS = 64
 
-_LINES = "array<struct<place int, hash long, occurrence int, bytes int>>"
+_LINES = "array<struct<place int, hash long, bytes int>>"
+_SEEDS = "array<struct<place int, size int, hash long, occurrence int>>"
 _BLOCKS = "array<struct<start int, end int>>"
 _LINES_PER_PORTION = 2**15
 _FETCHED_LINES_PER_SHARED = 256
+_UNEQUAL_LENGTHS = 8
 
 
 def find_common_blocks(
@@ -42,16 +47,16 @@ def find_common_blocks(
     Lines are compared by 64-bit hash without their outer ASCII white space, and blank ones are
     skipped. A block is the non-blank lines from number ``start`` up to ``end``, which follow each
     other in document ``source_id`` as well. Blocks under ``min_block_bytes`` are taken for chance.
-    A line is rare if at most ``rare_holders`` different texts have it. Repeats within one document
-    are not blocks, and blocks from different sources may overlap.
+    Repeats within one document are not blocks, and blocks may overlap. A seed is rare if at most
+    ``rare_holders`` different texts have it, which only decides how lines are fetched.
 
     Null, empty and blank texts have no blocks. Rows with the same id and text are one document and
     get the same result. Different texts under one id are ordered by digest; a null id comes last.
     """
-    texts = written(_distinct_texts(documents))
+    texts = written(_distinct_texts(documents, min_block_bytes))
     block = F.struct("start", "end", "source_id")
     aligned = (
-        _pairs(texts, min_block_bytes, rare_holders)
+        _with_lines(_pairs(texts, rare_holders), texts)
         .select("digest", "first_id", "source_id", F.inline(_aligned_blocks(min_block_bytes)))
         .withColumn("of_first", block)
     )
@@ -103,35 +108,52 @@ def remove_common_blocks(
     return with_fields(found, result.withField("text", text))
 
 
-def _distinct_texts(documents: DataFrame) -> DataFrame:
-    rows = documents.select(text_digest(), order_id(), _lines()).toDF("digest", "id", "lines")
-    return rows.groupBy("digest").agg(
-        F.min("id").alias("first_id"), F.max("id").alias("last_id"), F.first("lines").alias("lines")
+def _distinct_texts(documents: DataFrame, min_block_bytes: int) -> DataFrame:
+    rows = documents.select(text_digest(), order_id(), _lines_and_seeds(min_block_bytes))
+    return (
+        rows.toDF("digest", "id", "text")
+        .groupBy("digest")
+        .agg(F.min("id"), F.max("id"), F.first("text"))
+        .toDF("digest", "first_id", "last_id", "text")
+        .select("digest", "first_id", "last_id", "text.*", F.size("text.lines").alias("length"))
     )
 
 
-def _lines() -> Column:
-    """The non-blank lines of ``text``. ``occurrence`` tells repeats within a text apart."""
-    as_arrow = arrow_type(_LINES)
-
-    def lines_of(text: bytes) -> list[tuple]:
+def _lines_and_seeds(min_block_bytes: int) -> Column:
+    """The non-blank lines of ``text``, and its seeds. ``occurrence`` tells their repeats apart."""
+    result_type = f"lines {_LINES}, seeds {_SEEDS}"
+    as_arrow = arrow_type(result_type)
+    least = max(min_block_bytes, 1)
+
+    def hash_of(data: bytes) -> int:
+        return xxhash.xxh3_64_intdigest(data) - 2**63
+
+    def split(text: bytes) -> tuple[list[tuple], list[tuple]]:
+        lines = list(filter(None, map(bytes.strip, text.split(b"\n"))))
+        offsets = [0, *accumulate(map(len, lines))]
+        spans = set()
+        for place, offset in enumerate(offsets):
+            if offset + least <= offsets[-1]:
+                spans.add((place, bisect_left(offsets, offset + least)))
+            if offset >= least:
+                spans.add((bisect_right(offsets, offset - least) - 1, place))
         seen: Counter[int] = Counter()
-        lines = []
-        for line in filter(None, map(bytes.strip, text.split(b"\n"))):
-            line_hash = xxhash.xxh3_64_intdigest(line) - 2**63
-            seen[line_hash] += 1
-            lines.append((len(lines), line_hash, seen[line_hash], len(line)))
-        return lines
+        seeds = []
+        for start, end in sorted(spans):
+            seed_hash = hash_of(b"\n".join(lines[start:end]))
+            seen[seed_hash] += 1
+            seeds.append((start, end - start, seed_hash, seen[seed_hash]))
+        return [(place, hash_of(line), len(line)) for place, line in enumerate(lines)], seeds
 
-    return map_texts("text", lambda texts: pa.array(map(lines_of, texts), as_arrow), _LINES)
+    return map_texts("text", lambda texts: pa.array(map(split, texts), as_arrow), result_type)
 
 
-def _pairs(texts: DataFrame, min_block_bytes: int, rare_holders: int) -> DataFrame:
-    """Each text with each first holder of its lines, and their ``lines`` and ``source_lines``."""
+def _pairs(texts: DataFrame, rare_holders: int) -> DataFrame:
+    """Each text with each first holder of its seeds. ``runs`` are such seeds of several lines."""
     key = ["hash", "occurrence"]
-    lines = texts.select("digest", "first_id", F.size("lines").alias("length"), F.inline("lines"))
+    seeds = texts.select("digest", "first_id", "length", F.inline("seeds"))
     index = (
-        lines.groupBy(*key)
+        seeds.groupBy(*key)
         .agg(
             F.min(F.struct("first_id", "digest", "place", "length")).alias("first"),
             F.count("*").alias("holders"),
@@ -146,29 +168,62 @@ def _pairs(texts: DataFrame, min_block_bytes: int, rare_holders: int) -> DataFra
             "first.length AS source_length",
         )
     )
-    source_line = F.struct(F.col("source_place").alias("place"), *key, "bytes")
-    both_lengths = F.max(F.col("length") + F.col("source_length"))
+    run = F.when(F.col("size") > 1, F.struct("place", "source_place", "size"))
+    both_lengths = F.col("length") + F.col("source_length")
     shares_enough = both_lengths <= _FETCHED_LINES_PER_SHARED * F.count("*")
-    pairs = written(
+    lengths = "length", "source_length"
+    are_alike = F.greatest(*lengths) / F.least(*lengths) <= _UNEQUAL_LENGTHS
+    return written(
         Lookup(index, key)
-        .join(lines)
+        .join(seeds)
         .where("digest != source")
-        .groupBy("digest", "first_id", "source", "source_id")
+        .groupBy("digest", "first_id", "length", "source", "source_id", "source_length")
         .agg(
-            ((F.min("holders") <= rare_holders) & shares_enough).alias("overlaps"),
-            F.sum("bytes").alias("bytes"),
-            F.sort_array(F.collect_list(F.struct("place", *key, "bytes"))).alias("lines"),
-            F.sort_array(F.collect_list(source_line)).alias("source_lines"),
+            (are_alike | ((F.min("holders") <= rare_holders) & shares_enough)).alias("whole"),
+            F.collect_list(run).alias("runs"),
         )
     )
-    whole_texts = (
-        pairs.where("overlaps")
-        .drop("lines", "source_lines")
-        .join(texts.select("digest", "lines"), "digest")
-        .join(texts.selectExpr("digest AS source", "lines AS source_lines"), "source")
+
+
+def _with_lines(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+    """Add ``lines`` and ``source_lines``, each with at least all lines that both texts have."""
+    texts = texts.select("digest", "lines")
+    sources = texts.toDF("source", "source_lines")
+    whole = salted_join(pairs.where("whole"), sources, ["source"], spread_by=["digest"])
+    unequal = _with_shared_lines(pairs.where(~F.col("whole")), texts)
+    return whole.join(texts, "digest").unionByName(unequal)
+
+
+def _with_shared_lines(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+    """Add all lines of each pair's shorter text, and those of the longer that are among them."""
+    pair = ["digest", "source"]
+
+    def by_length(columns: list[str], names: list[str]) -> dict[str, Column]:
+        """Rename two columns, crosswise if the source is the shorter text."""
+        is_shorter = F.col("length") <= F.col("source_length")
+        return {
+            name: F.when(is_shorter, F.col(own)).otherwise(F.col(other))
+            for name, own, other in zip(names, columns, reversed(columns))
+        }
+
+    members = pairs.select(F.explode(F.array(*pair)).alias("digest")).distinct()
+    texts = Lookup(members, ["digest"]).join(texts, "left_semi")
+    pairs = pairs.withColumns(by_length(pair, ["shorter", "longer"]))
+    shorter = texts.toDF("shorter", "shorter_lines")
+    pairs = written(salted_join(pairs, shorter, ["shorter"], spread_by=pair))
+
+    hashes = F.explode(F.array_distinct("shorter_lines.hash")).alias("hash")
+    lines = texts.select(F.col("digest").alias("longer"), F.inline("lines"))
+    shared_lines = (
+        salted_join(pairs.select(*pair, "longer", hashes), lines, ["longer", "hash"])
+        .groupBy(*pair)
+        .agg(F.sort_array(F.collect_list(F.struct("place", "hash", "bytes"))).alias("longer_lines"))
+    )
+    return (
+        pairs.join(shared_lines, pair)
+        .withColumns(by_length(["shorter_lines", "longer_lines"], ["lines", "source_lines"]))
+        .drop("shorter", "longer", "shorter_lines", "longer_lines")
     )
-    frequent_lines = pairs.where(~F.col("overlaps") & (F.col("bytes") >= min_block_bytes))
-    return whole_texts.unionByName(frequent_lines)
 
 
 def _aligned_blocks(min_block_bytes: int) -> Column:
@@ -179,18 +234,29 @@ def _aligned_blocks(min_block_bytes: int) -> Column:
         source_hashes: list[int],
         places: list[int],
         source_places: list[int],
+        length: int,
+        source_length: int,
         sizes: list[int],
+        runs: list[dict],
     ) -> list[tuple[int, int]]:
-        blocks: list[list[int]] = []
-        follower = None
-        in_order = align(hashes, source_hashes)
-        for line, source_line in sorted(in_order + moved(hashes, source_hashes, in_order)):
-            place, source_place = places[line], source_places[source_line]
-            if (place, source_place) != follower:
-                blocks.append([place, place, 0])
-            blocks[-1][1:] = place + 1, blocks[-1][2] + sizes[line]
-            follower = (place + 1, source_place + 1)
-        return [(start, end) for start, end, size in blocks if size >= min_block_bytes]
+        size_at = dict(zip(places, sizes))
+        left, places = _with_gaps(hashes, places, length)
+        right, source_places = _with_gaps(source_hashes, source_places, source_length)
+        in_order = align(left, right)
+        matches = {
+            (places[line], source_places[source_line])
+            for line, source_line in in_order + moved(left, right, in_order)
+        }
+        # The diff may match a repeated line elsewhere, and so tear a common run apart.
+        blocks = _blocks(matches, size_at, min_block_bytes)
+        covered = {place for block in blocks for place in range(*block)}
+        torn = {
+            (run["place"] + step, run["source_place"] + step)
+            for run in runs
+            if not covered.issuperset(range(run["place"], run["place"] + run["size"]))
+            for step in range(run["size"])
+        }
+        return _blocks(matches | torn, size_at, min_block_bytes) if torn else blocks
 
     def align_pairs(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
         for columns in batches:
@@ -200,10 +266,41 @@ def _aligned_blocks(min_block_bytes: int) -> Column:
                 yield pa.array(map(blocks_of, *lists), as_arrow)
 
     return F.arrow_udf(align_pairs, _BLOCKS)(
-        "lines.hash", "source_lines.hash", "lines.place", "source_lines.place", "lines.bytes"
+        "lines.hash",
+        "source_lines.hash",
+        "lines.place",
+        "source_lines.place",
+        "length",
+        "source_length",
+        "lines.bytes",
+        "runs",
     )
 
 
+def _with_gaps(
+    hashes: list[int], places: list[int], length: int
+) -> tuple[list[int | None], list[int]]:
+    """Hashes and places with a ``None`` for each stretch left out, to align like the whole text."""
+    if len(places) == length:
+        return hashes, places
+    hash_at = dict(zip(places, hashes))
+    places = sorted({0, *places, *(place + 1 for place in places)} - {length})
+    return [hash_at.get(place) for place in places], places
+
+
+def _blocks(matches: set[Pair], size_at: dict[int, int], min_bytes: int) -> list[tuple[int, int]]:
+    """``(start, end)`` of the large enough runs of matches that are adjacent in both texts."""
+    blocks = set()
+    for start, source_start in matches:
+        if (start - 1, source_start - 1) not in matches:
+            end, size = start, 0
+            while (end, source_start + end - start) in matches:
+                end, size = end + 1, size + size_at[end]
+            if size >= min_bytes:
+                blocks.add((start, end))
+    return sorted(blocks)
+
+
 def _delete(text: bytes, blocks: list[dict]) -> tuple[bytes, int]:
     doomed = {place for block in blocks for place in range(block["start"], block["end"])}
     kept, place = [], -1

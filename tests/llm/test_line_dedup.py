@@ -6,7 +6,7 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from skyledger.llm.line_dedup import remove_common_blocks
+from skyledger.llm.line_dedup import MIN_BLOCK_BYTES, remove_common_blocks
 from skyledger.llm.patience import align
 from tests.llm.corpora import assert_passed_through, awkward_rows, documents, prose, with_clashes
 
@@ -59,6 +59,45 @@ def test_lines_in_one_order_survive_once_however_many_documents_have_them(spark,
         seen.update(own)
 
 
+def test_a_block_with_short_lines_goes_whole_however_many_documents_have_it(spark):
+    rows = [(0, text_of("1")), (1, "first half"), (2, "second half")]
+    rows += [(n, f"{text_of('a1')}\nown {n}\nfirst half\nsecond half") for n in range(3, 73)]
+    found = remove_common_blocks(documents(spark, rows)).orderBy("doc_id").collect()
+    assert [row.text for row in found] == [text if n < 4 else f"own {n}" for n, text in rows]
+
+
+def test_exactly_the_runs_that_any_earlier_document_has_go(spark):
+    chance = random.Random(1)
+    pool = [*(prose(n, 8) for n in range(6)), *(f"line {n}" for n in range(6)), *"11122"]
+    texts = [chance.sample(pool, chance.randrange(1, 12)) for _ in range(300)]
+    seen, expected = set(), []
+    for lines in texts:
+        spans = [range(start, end) for end in range(len(lines) + 1) for start in range(end)]
+        runs = {span: tuple(lines[place] for place in span) for span in spans}
+        doomed = {place for span, run in runs.items() if run in seen for place in span}
+        expected.append([line for place, line in enumerate(lines) if place not in doomed])
+        seen.update(run for run in runs.values() if len("".join(run)) >= MIN_BLOCK_BYTES)
+
+    given_rows = documents(spark, list(enumerate(map("\n".join, texts))))
+    for rare_holders in (3, 1000):
+        found = remove_common_blocks(given_rows, rare_holders=rare_holders).orderBy("doc_id")
+        assert [row.text.splitlines() for row in found.collect()] == expected
+
+
+def test_blocks_among_repeated_lines_do_not_depend_on_how_lines_are_fetched(unbroadcast):
+    chance = random.Random(1)
+    rows = [(n, text_of(chance.choices("aaabbcdefghi1123", k=1 + n % 17))) for n in range(200)]
+    for n, text in rows[::2]:
+        padding = "\n".join(f"own line {n}.{place}" for place in range(100))
+        rows[n] = (n, text.replace(text_of("b"), padding))
+    given_rows = documents(unbroadcast, rows)
+    by_line, whole = (
+        remove_common_blocks(given_rows, rare_holders=rare_holders).orderBy("doc_id").collect()
+        for rare_holders in (3, 1000)
+    )
+    assert by_line == whole
+
+
 def test_an_anthology_of_thousands_of_documents_loses_every_quoted_line(spark):
     lines = [prose(n, 8) for n in range(8000)]
     rows = [*enumerate(lines), (9000, "\n".join(["own", *reversed(lines)]))]
