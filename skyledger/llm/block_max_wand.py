@@ -36,6 +36,7 @@ class BlockMaxIndex:
         self.block_ends = self.block_starts + sizes
         self.blocks = self.keys[self.block_starts] // ENTRIES_PER_BLOCK
         self.block_maxima = np.maximum.reduceat(self.impacts, self.block_starts)
+        self.first_blocks, self.block_counts = runs(self.blocks // self.n_ranges)
 
         # Stop words have a block in every range but little impact, so the first check omits them.
         order = np.lexsort((self.impacts, self.entries))
@@ -54,26 +55,27 @@ class BlockMaxIndex:
         Query ``i`` is the next ``sizes[i]`` terms: distinct places in ``vocabulary``.
         """
         bounds = bounds_of(sizes)
-        work = np.diff(bounds_of(self.strong_counts[terms])[bounds]) + self.n_ranges
+        work = np.diff(bounds_of(self.block_counts[terms])[bounds]) + self.n_ranges
         hits = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))]
         for queries in portions(work, _CELLS_PER_PORTION):
             own_terms = terms[bounds[queries.start] : bounds[queries.stop]]
-            query, entry_range = self._live_ranges(own_terms, sizes[queries])
-            query += queries.start
-            search = owners_of(sizes[query])
-            wanted = terms[ranges(bounds[query], sizes[query])]
-            present, blocks = find(self.blocks, wanted * self.n_ranges + entry_range[search])
-            hits += [(query[hit], *rest) for hit, *rest in self._wand(search[present], blocks)]
+            live = self._live_cells(own_terms, sizes[queries])
+            # Going by the terms' blocks, even the longest query takes no more room than the index.
+            counts = self.block_counts[own_terms]
+            blocks = ranges(self.first_blocks[own_terms], counts)
+            cells = np.repeat(owners_of(sizes[queries]) * self.n_ranges, counts)
+            kept, search = find(live, cells + self.blocks[blocks] % self.n_ranges)
+            query = queries.start + live // self.n_ranges
+            hits += [(query[hit], *rest) for hit, *rest in self._wand(search, blocks[kept])]
         return tuple(map(np.concatenate, zip(*hits)))
 
-    def _live_ranges(self, terms: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The pairs of a query and a range of entries that the block maxima do not rule out."""
+    def _live_cells(self, terms: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+        """``query * n_ranges + range`` wherever the block maxima do not rule the range out."""
         counts = self.strong_counts[terms]
         blocks = ranges(self.strong_starts[terms], counts)
         cells = np.repeat(owners_of(sizes) * self.n_ranges, counts) + self.strong_ranges[blocks]
         upper_bounds = np.bincount(cells, self.strong_maxima[blocks])
-        live = np.flatnonzero(upper_bounds >= (1 - _WEAK_SHARE) * self.threshold)
-        return np.divmod(live, self.n_ranges)
+        return np.flatnonzero(upper_bounds >= (1 - _WEAK_SHARE) * self.threshold)
 
     def _wand(self, search: np.ndarray, block: np.ndarray) -> list[tuple[np.ndarray, ...]]:
         """Run all searches to their end. Each has a cursor in one block for each of its terms."""

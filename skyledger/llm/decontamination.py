@@ -1,8 +1,9 @@
 """Benchmark decontamination: retrieve test items with BM25, then verify their overlap.
 
-Test items are cut into pieces, which go into a BM25 index. Every passage of every training text is
-a query. Passages are twice as long as pieces and overlap by half, so a copied piece always lies
-within one. Each retrieved item is then compared with the text, question and answer separately.
+Questions and answers are separate entries of a BM25 index whose terms are word n-grams. Each whole
+training text is a query, since a quote may be scattered over it. An entry's threshold is the least
+that a quote of it can weigh and still be a leak, so retrieval loses none. Each retrieved item is
+then compared with the text, question and answer separately.
 """
 
 import math
@@ -16,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.functions.evaluation import computed_once
-from skyledger.llm.arrays import as_lists, bounds_of, distinct, find, from_lists, owners_of, runs
+from skyledger.llm.arrays import as_lists, bounds_of, distinct, find, from_lists, runs
 from skyledger.llm.block_max_wand import BlockMaxIndex
 from skyledger.llm.columns import arrow_type, map_texts
 from skyledger.llm.corpus import text_digest, with_findings
@@ -28,6 +29,7 @@ WORDS_PER_INDEX = 2**20
 
 # The customary BM25 constants for term saturation and length normalisation.
 _K1, _B = 1.2, 0.75
+_ROUNDING = 1e-6
 _WORD = r"[0-9A-Za-z\P{ASCII}]+"
 _LEAKS = "array<struct<item_id long, score double, question_overlap double, answer_overlap double>>"
 
@@ -36,14 +38,11 @@ _LEAKS = "array<struct<item_id long, score double, question_overlap double, answ
 class LeakRule:
     """When a text leaks a test item.
 
-    A passage must earn ``min_score`` of the BM25 score that one of the item's pieces would earn as
-    its own query. A word of the item overlaps if it lies in a run of ``ngram_words`` words that the
-    text has too. ``min_overlap`` of the question or of the answer must overlap, and ``min_words``
-    words in all, because fewer coincide by chance. ASCII case and punctuation are ignored.
+    A word of the item overlaps if it lies in a run of ``ngram_words`` words that the text has too.
+    ``min_overlap`` of the question or of the answer must overlap, and ``min_words`` words in all,
+    because fewer coincide by chance. ASCII case and punctuation are ignored.
     """
 
-    piece_words: int = 32
-    min_score: float = 0.5
     ngram_words: int = 4
     min_overlap: float = 0.5
     min_words: int = 8
@@ -65,10 +64,11 @@ def find_leaks(
 ) -> DataFrame:
     """Add ``leaks``: those of the items ``(item_id, question, answer)`` that each text gives away.
 
-    A leak has the item's id, its best retrieval score, and the overlapping shares of its question
-    and answer; the share of a null or empty part is null. One index holds about
-    ``words_per_index`` words of items, and with one the documents are not shuffled. A larger
-    benchmark takes a pass for each index; BM25 statistics cover all items, so the result is equal.
+    A leak has the item's id, a score, and the overlapping shares of its question and answer; the
+    share of a null or empty part is null. The score is the share of the question's or the answer's
+    BM25 weight that the text has, whichever is higher. One index holds about ``words_per_index``
+    words of items, and with one the documents are not shuffled. A larger benchmark takes a pass for
+    each index; BM25 statistics cover all items, so the result is equal.
 
     Null and empty texts leak nothing. Items without enough words are never found, repeated items
     count once, and an item's id may be null. Document ids are not used.
@@ -91,7 +91,10 @@ def find_leaks(
 
 
 class _ItemIndex:
-    """Some test items: the BM25 index of their pieces, and their n-grams for verification."""
+    """Some test items: the BM25 index of their parts, and their n-grams for verification.
+
+    Entry ``2 * i`` is the question of item ``i``, and the next one is its answer.
+    """
 
     def __init__(self, items: pa.Table, postings: pa.Table, rule: LeakRule):
         self.rule = rule
@@ -99,58 +102,45 @@ class _ItemIndex:
         items = items.sort_by("item")
         self.item_ids = items["item_id"].to_pylist()
         self.question_sizes = items["question_size"].to_numpy()
-        words, sizes = from_lists(items["words"])
+        self.ngrams, sizes = from_lists(items["ngrams"])
         self.bounds = bounds_of(sizes)
-        self.ngrams = ngram_hashes(words.view(np.uint64), rule.ngram_words)
 
-        n_pieces = -(-sizes // rule.piece_words)
-        self.item_of_piece = owners_of(n_pieces)
+        postings = postings.sort_by([(name, "ascending") for name in ("item", "part", "term")])
         item = np.searchsorted(items["item"].to_numpy(), postings["item"].to_numpy())
-        self.pieces = BlockMaxIndex(
-            postings["term"].to_numpy().view(np.uint64),
-            bounds_of(n_pieces)[item] + postings["piece"].to_numpy(),
-            postings["impact"].to_numpy(),
-            rule.min_score,
-        )
+        self.entries = 2 * item + postings["part"].to_numpy()
+        self.terms, self.impacts = postings["term"].to_numpy(), postings["impact"].to_numpy()
+        # In units of each entry's own threshold, one threshold serves all entries.
+        scaled = np.minimum(self.impacts / postings["threshold"].to_numpy(), 1)
+        self.parts = BlockMaxIndex(self.terms, self.entries, scaled, 1 - _ROUNDING)
 
     def leaks_of(self, texts: list[bytes]) -> pa.Array:
-        words = Words(texts, NOT_ALPHANUMERIC, lower=True)
-        hashes = words.hashes()
-        text, item, score = self._retrieve(words, hashes)
+        ngrams, sizes = _ngrams(texts, self.rule.ngram_words)
+        vocabulary = self.parts.vocabulary
+        place, terms = find(vocabulary, ngrams)
+        owners = np.searchsorted(bounds_of(sizes), place, side="right") - 1
+        owners, terms = np.divmod(distinct(owners * len(vocabulary) + terms), len(vocabulary))
+        sizes = np.bincount(owners, minlength=len(texts))
+        bounds, n_items = bounds_of(sizes), len(self.item_ids)
+
+        queries, entries, _ = self.parts.retrieve(terms, sizes)
         leaks: list[list[tuple]] = [[] for _ in texts]
-        for first, count in zip(*runs(text)):
-            own = hashes[words.bounds[text[first]] : words.bounds[text[first] + 1]]
-            whole_ngrams = max(len(own) - self.rule.ngram_words + 1, 0)
-            ngrams = distinct(ngram_hashes(own, self.rule.ngram_words)[:whole_ngrams])
-            for hit in range(first, first + count):
-                if overlaps := self._verify(item[hit], ngrams):
-                    leak = (self.item_ids[item[hit]], round(score[hit], 6), *overlaps)
-                    leaks[text[hit]].append(leak)
+        for text, item in zip(*np.divmod(distinct(queries * n_items + entries // 2), n_items)):
+            own = vocabulary[terms[bounds[text] : bounds[text + 1]]]
+            if overlaps := self._verify(item, own):
+                leaks[text].append((self.item_ids[item], self._score(item, own), *overlaps))
         return pa.array(leaks, self.leak_type)
 
-    def _retrieve(self, words: Words, hashes: np.ndarray) -> tuple[np.ndarray, ...]:
-        """``(text, item, best score)`` for the items that any passage of a text retrieves."""
-        stride, n_terms = self.rule.piece_words, len(self.pieces.vocabulary)
-        n_passages = np.maximum(-(-words.counts // stride) - 1, 1)
-        word, term = find(self.pieces.vocabulary, hashes)
-        text = words.owners()[word]
-        step = (word - words.bounds[text]) // stride
-        first, last = bounds_of(n_passages)[text], n_passages[text] - 1
-        passages = first + np.stack((np.maximum(step - 1, 0), np.minimum(step, last)))
-        passage, term = np.divmod(distinct((passages * n_terms + term).ravel()), n_terms)
-
-        passage, piece, score = self.pieces.retrieve(term, np.bincount(passage))
-        text, item = owners_of(n_passages)[passage], self.item_of_piece[piece]
-        order = np.lexsort((-score, item, text))
-        best = order[runs(text[order], item[order])[0]]
-        return text[best], item[best], score[best]
+    def _score(self, item: int, ngrams: np.ndarray) -> float:
+        start, end = np.searchsorted(self.entries, [2 * item, 2 * item + 2])
+        shared = start + find(ngrams, self.terms[start:end])[0]
+        return round(np.bincount(self.entries[shared] % 2, self.impacts[shared]).max(), 6)
 
     def _verify(self, item: int, ngrams: np.ndarray) -> list[float | None] | None:
         """The overlapping shares of question and answer, if they amount to a leak."""
         rule = self.rule
         start, end = self.bounds[item : item + 2]
-        shared, _ = find(ngrams, self.ngrams[start : end - rule.ngram_words + 1])
-        overlapping = np.zeros(end - start, bool)
+        shared, _ = find(ngrams, self.ngrams[start:end])
+        overlapping = np.zeros(end - start + rule.ngram_words - 1, bool)
         overlapping[shared[:, None] + np.arange(rule.ngram_words)] = True
         parts = np.split(overlapping, [self.question_sizes[item]])
         shares = [part.mean() if len(part) else None for part in parts]
@@ -159,23 +149,27 @@ class _ItemIndex:
 
 
 def _indexes(items: DataFrame, rule: LeakRule, words_per_index: int) -> Iterator[_ItemIndex]:
-    words = map_texts(F.concat_ws(" ", "question", "answer"), _word_hashes, "array<long>")
+    ngrams = map_texts(
+        F.concat_ws(" ", "question", "answer"),
+        lambda texts: as_lists(*_ngrams(texts, rule.ngram_words)),
+        "array<long>",
+    )
     question_size = F.zeroifnull(F.regexp_count("question", F.lit(_WORD)))
     items = materialize(
         items.select(
             F.col("item_id").cast("long"),
             question_size.alias("question_size"),
-            computed_once(F.struct(words.alias("words"))),
+            computed_once(F.struct(ngrams.alias("ngrams"))),
         )
-        .where(F.size("words") >= max(rule.min_words, rule.ngram_words))
+        .withColumn("size", F.size("ngrams") + rule.ngram_words - 1)
+        .where(F.col("size") >= max(rule.min_words, rule.ngram_words))
         .distinct()
-        .withColumn("item", F.xxhash64("item_id", "question_size", "words"))
+        .withColumn("item", F.xxhash64("item_id", "question_size", "ngrams"))
     )
-    n_pieces = F.ceil(F.size("words") / rule.piece_words)
-    total_words, total_pieces = items.agg(F.sum(F.size("words")), F.sum(n_pieces)).first()
+    (total_words,) = items.agg(F.sum("size")).first()
     if not total_words:
         return
-    postings = materialize(_bm25_postings(items, n_pieces, total_words, total_pieces))
+    postings = materialize(_with_thresholds(_bm25_postings(_parts(items, rule))))
     count = math.ceil(total_words / words_per_index)
     for number in range(count):
         is_own = F.pmod("item", F.lit(count)) == number
@@ -183,30 +177,67 @@ def _indexes(items: DataFrame, rule: LeakRule, words_per_index: int) -> Iterator
             yield _ItemIndex(own_items, postings.where(is_own).toArrow(), rule)
 
 
-def _bm25_postings(
-    items: DataFrame, n_pieces: Column, total_words: int, total_pieces: int
-) -> DataFrame:
-    """``(item, piece, term, impact)``: a term's share of its piece's BM25 weights."""
-    in_piece = Window.partitionBy("item", "piece")
+def _parts(items: DataFrame, rule: LeakRule) -> DataFrame:
+    """``(item, part, terms, needed)``: a part's n-grams, and how many of them any leak of it has.
+
+    An n-gram belongs to the part in which it begins. The question's last ones reach into the
+    answer, which therefore needs fewer of its own; if they could suffice, they belong to it too.
+    """
+    reach, question_size = rule.ngram_words - 1, F.col("question_size")
+    answer_size = F.col("size") - question_size
+    beyond_reach = answer_size * rule.min_overlap - reach
+    answer_start = question_size - F.when(beyond_reach > _ROUNDING, 0).otherwise(reach)
+
+    def part(number: int, terms: Column, words: Column) -> Column:
+        needed = F.greatest(F.ceil(words / rule.ngram_words - _ROUNDING), F.lit(1))
+        return F.struct(F.lit(number).alias("part"), terms.alias("terms"), needed.alias("needed"))
+
+    question = F.filter("ngrams", lambda _, place: place < question_size)
+    answer = F.filter("ngrams", lambda _, place: place >= answer_start)
+    parts = part(0, question, question_size * rule.min_overlap), part(1, answer, beyond_reach)
+    return items.select("item", F.inline(F.array(*parts))).where(F.size("terms") > 0)
+
+
+def _bm25_postings(parts: DataFrame) -> DataFrame:
+    """A row for each term of each part. ``impact`` is its share of the part's BM25 weights."""
+    total_parts, mean_length = parts.agg(F.count("*"), F.avg(F.size("terms"))).first()
+    in_part = Window.partitionBy("item", "part")
     frequencies = (
-        items.withColumns({"pieces": n_pieces, "size": F.size("words")})
-        .select("item", "pieces", "size", F.posexplode("words"))
-        .groupBy("item", F.expr("pos * pieces DIV size AS piece"), F.col("col").alias("term"))
+        parts.select("item", "part", "needed", F.explode("terms").alias("term"))
+        .groupBy("item", "part", "needed", "term")
         .agg(F.count("*").alias("frequency"))
     )
     holders = frequencies.groupBy("term").agg(F.count("*").alias("holders"))
-    rarity = F.log1p((total_pieces - F.col("holders") + 0.5) / (F.col("holders") + 0.5))
-    relative_length = F.sum("frequency").over(in_piece) * total_pieces / total_words
+    rarity = F.log1p((total_parts - F.col("holders") + 0.5) / (F.col("holders") + 0.5))
+    relative_length = F.sum("frequency").over(in_part) / mean_length
     saturation = F.col("frequency") + _K1 * (1 - _B + _B * relative_length)
     return (
         Lookup(holders, ["term"])
         .join(frequencies)
         .withColumn("weight", rarity * F.col("frequency") * (_K1 + 1) / saturation)
-        .withColumn("impact", F.col("weight") / F.sum("weight").over(in_piece))
-        .select("item", "piece", "term", "impact")
+        .withColumn("impact", F.col("weight") / F.sum("weight").over(in_part))
+    )
+
+
+def _with_thresholds(postings: DataFrame) -> DataFrame:
+    """``(item, part, term, impact, threshold)``: the impact of the ``needed`` lightest n-grams.
+
+    A term that a part repeats is shared out among its places.
+    """
+    in_part = Window.partitionBy("item", "part")
+    frequency = F.col("frequency")
+    per_place = F.col("impact") / frequency
+    lighter = F.sum(frequency).over(in_part.orderBy(per_place, "term")) - frequency
+    taken = F.least(F.greatest(F.col("needed") - lighter, F.lit(0)), frequency)
+    return (
+        postings.withColumn("taken", taken)
+        .withColumn("threshold", F.sum(F.col("taken") * per_place).over(in_part))
+        .select("item", "part", "term", "impact", "threshold")
     )
 
 
-def _word_hashes(texts: list[bytes]) -> pa.Array:
+def _ngrams(texts: list[bytes], ngram_words: int) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes of the texts' n-grams, end to end, and how many each text has."""
     words = Words(texts, NOT_ALPHANUMERIC, lower=True)
-    return as_lists(words.hashes().view(np.int64), words.counts)
+    hashes = ngram_hashes(words.hashes(), ngram_words)[words.remaining() >= ngram_words]
+    return hashes.view(np.int64), np.maximum(words.counts - ngram_words + 1, 0)
